@@ -1,0 +1,110 @@
+"""Bringing tables with varying column names to one layout, and other work on whole columns."""
+
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+Aliases = Mapping[str, Sequence[str]]
+
+# The ways in which a table records the order of its source, most specific first.
+_SOURCE_ORDERS = (
+    ("record_id",),
+    ("line_id", "entry_id"),
+    ("line_id",),
+    ("archive_name", "member_path", "record_no", "entry_id"),
+    ("archive_name", "member_path", "record_no"),
+)
+
+
+class MissingColumnError(ValueError):
+    """An input lacks a column that the job cannot do without."""
+
+
+def source_order(rows: DataFrame) -> list[str]:
+    """The columns that put ``rows`` in the order of their source; none if it is not recorded."""
+    present = set(rows.columns)
+    return next((list(order) for order in _SOURCE_ORDERS if present.issuperset(order)), [])
+
+
+def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns whose expressions are too costly to repeat.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into every
+    place where the filter uses it. It cannot do so below a generator, so the values are passed
+    through one that yields a single row. Filters on other columns still reach the scan.
+    """
+    names = {name: f"_computed_{name}" for name in columns}
+    values = F.struct(*(value.alias(names[name]) for name, value in columns.items()))
+    layout = dict.fromkeys([*rows.columns, *columns])
+    return rows.select("*", F.inline(F.array(values))).select(
+        *(F.col(names[name]).alias(name) if name in names else f"`{name}`" for name in layout)
+    )
+
+
+def normalize_headers(rows: DataFrame) -> DataFrame:
+    """Trim and upper-case the column names, and take double quotes out of them."""
+    return rows.toDF(*(name.replace('"', "").strip().upper() for name in rows.columns))
+
+
+def map_aliases(rows: DataFrame, aliases: Aliases) -> DataFrame:
+    """Replace the columns known under an alias by their target, and keep the others.
+
+    Where several aliases of one target are present, a row takes the first that is not null.
+    """
+    names = rows.columns
+    by_position = rows.toDF(*(f"_{position}" for position in range(len(names))))
+    columns = [(name, F.col(f"_{position}")) for position, name in enumerate(names)]
+    known = {alias for accepted in aliases.values() for alias in accepted}
+    selected = []
+    for target, accepted in aliases.items():
+        found = [column for alias in accepted for name, column in columns if name == alias]
+        if found:
+            selected.append(F.coalesce(*found).alias(target))
+    selected += [column.alias(name) for name, column in columns if name not in known]
+    return by_position.select(*selected)
+
+
+def resolve_columns(
+    rows: DataFrame, candidates: Aliases, optional: Collection[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Select ``keep`` and, for each target, the first of its candidates that ``rows`` has.
+
+    An ``optional`` target without a column is left out; any other stops the job.
+    """
+    present = rows.columns
+    selected = [F.col(name) for name in keep]
+    for target, names in candidates.items():
+        found = next((name for name in names if name in present), None)
+        if found is not None:
+            selected.append(F.col(f"`{found}`").alias(target))
+        elif target not in optional:
+            raise MissingColumnError(
+                f"No column for {target}: expected one of {list(names)}, found {present}."
+            )
+    return rows.select(*selected)
+
+
+def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give ``rows`` exactly the columns of ``schema``: extras go, missing ones are null."""
+    present = set(rows.columns)
+    return rows.select(
+        *(
+            (F.col(field.name) if field.name in present else F.lit(None))
+            .cast(field.dataType)
+            .alias(field.name)
+            for field in schema
+        )
+    )
+
+
+def fill_sentinels(rows: DataFrame, sentinels: Mapping[str, str]) -> DataFrame:
+    """Show a placeholder where a column is null, or is missing altogether."""
+    present = set(rows.columns)
+    return rows.withColumns(
+        {
+            name: F.coalesce(F.col(name), F.lit(text)) if name in present else F.lit(text)
+            for name, text in sentinels.items()
+        }
+    )

@@ -1,0 +1,83 @@
+"""Shortest paths and connected components as repeated joins.
+
+Each pass ends in a table in shared storage. That keeps the plans short, and a lost executor costs
+at most the pass that was running.
+"""
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.ordering import dedup_keep_first
+from quarterbook.sources.storage import counting, materialize
+
+
+def _stored_unless_empty(rows: DataFrame) -> DataFrame | None:
+    counted, row_count = counting(rows)
+    stored = materialize(counted)
+    return stored if row_count() else None
+
+
+def nearest_source(edges: DataFrame, sources: DataFrame, steps_per_pass: int = 4) -> DataFrame:
+    """For each reachable ``node`` the least number of ``hops`` and the nearest ``source``.
+
+    ``edges`` lead from ``node`` to ``target``, and ``sources`` has a ``node`` column. The lowest
+    source wins a tie. The search is breadth first and expands only what the last pass added.
+    """
+    edges = materialize(edges.select("node", "target").distinct())
+    frontier = sources.select("node", F.col("node").alias("source"))
+    reached = frontier.withColumn("hops", F.lit(0))
+    for done in count(0, steps_per_pass):
+        levels = []
+        for hops in range(done + 1, done + steps_per_pass + 1):
+            frontier = (
+                frontier.join(edges, "node")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min("source").alias("source"))
+            )
+            levels.append(frontier.withColumn("hops", F.lit(hops)))
+        best = dedup_keep_first(reduce(DataFrame.union, levels), ["node"], ["hops", "source"])
+        added = _stored_unless_empty(best.join(reached, "node", "anti"))
+        if added is None:
+            return reached
+        reached = reached.union(added)
+        frontier = added.where(F.col("hops") == hops).drop("hops")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label for every ``node`` that the edges ``a`` to ``b`` link to another.
+
+    Uses randomized contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of
+    the neighbour, or itself, with the lowest hash, and the graph of those names is contracted in
+    turn. The number of passes is logarithmic even for one long chain. Labels are arbitrary.
+    """
+    both_ways = edges.select("a", "b").union(edges.select("b", "a"))
+    graph = _stored_unless_empty(both_ways.where("a != b").distinct())
+    renamings = []
+    while graph is not None:
+        seed = F.lit(len(renamings))
+        ends = (
+            F.struct(F.xxhash64(end, seed).alias("hash"), F.col(end).alias("name")) for end in "ab"
+        )
+        renaming = materialize(
+            graph.groupBy(F.col("a").alias("node")).agg(
+                F.min(F.least(*ends))["name"].alias("component")
+            )
+        )
+        renamings.append(renaming)
+        for end, other in ("ab", "ba"):
+            graph = lookup_join(graph, renaming.toDF(end, f"new_{end}"), [end], spread_by=[other])
+        contracted = graph.select("new_a", "new_b").toDF("a", "b")
+        graph = _stored_unless_empty(contracted.where("a != b").distinct())
+    if not renamings:
+        return both_ways.toDF("node", "component").limit(0)
+    labels = renamings.pop()
+    for renaming in reversed(renamings):
+        later = labels.toDF("component", "final")
+        labels = lookup_join(
+            renaming, later, ["component"], spread_by=["node"], bounded_by=renaming
+        ).select("node", F.coalesce("final", "component").alias("component"))
+    return labels

@@ -1,0 +1,84 @@
+"""Joining many rows to a lookup table when a few keys hold a large share of the rows.
+
+The registry and the operator dimension grow with the data, so they cannot simply be broadcast,
+and one operator can hold a third of all lines, so they cannot simply be shuffled by key either.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarterbook.sources.storage import materialize
+
+# Only this many of the heaviest keys are spread, so any other holds under 1/2000 of the rows.
+MAX_SPREAD_KEYS = 2000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of ``rows`` is known to be within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= threshold
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[Column | str],
+    bounded_by: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join that never sends a hot key to a single task.
+
+    The lookup is broadcast when it passes a size check. The planner overrates what comes out of
+    joins and aggregates, so the check can go by ``bounded_by``, a table that the lookup cannot
+    outgrow; failing that, the lookup is written out and measured. One that really is large is
+    joined by a shuffle in which the rows of heavy keys are dealt over several tasks.
+
+    ``spread_by`` names columns that vary among the rows of one key, such as a row id. Dealing by
+    their hash is repeatable, so a task that is retried sends its rows to the same places.
+    """
+    on = list(on)
+    if fits_broadcast(lookup if bounded_by is None else bounded_by):
+        return rows.join(F.broadcast(lookup), on, how)
+    if fits_broadcast(rows):
+        return rows.join(lookup, on, how)
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by)
+
+
+def heavy_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """For the hash of each key with more than half a task's share of the rows: its share count."""
+    shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    heaviest = sizes.orderBy(F.desc("count"), "key").take(min(shares, MAX_SPREAD_KEYS) + 1)
+    if not heaviest:
+        return {}
+    (_, total), *keys = heaviest
+    return {key: math.ceil(size * shares / total) for key, size in keys if size * shares > total}
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[Column | str],
+) -> DataFrame:
+    """A shuffle join that splits each heavy key and copies only that key's lookup rows."""
+    shares = heavy_keys(rows, on)
+    if not shares:
+        return rows.join(lookup, list(on), how)
+    key = F.xxhash64(*on)
+    by_key = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in shares.items())})")
+    ways = F.when(key.isin(*shares), by_key[key]).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

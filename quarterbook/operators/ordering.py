@@ -1,0 +1,130 @@
+"""First rows, top rows, row numbers and medians, without gathering a group in one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quarterbook.sources.storage import checkpoint
+
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_OFFSET_BITS = 33
+
+
+def dedup_keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """The whole first row of each key by ``order``, and optionally the number of rows it had.
+
+    It is an aggregate rather than a window, so each task sends on one row per key.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    counts = [count_as] if count_as else []
+    firsts = rows.groupBy(*keys).agg(
+        F.min(F.struct(*order, *others)).alias("_first"),
+        *(F.count("*").alias(name) for name in counts),
+    )
+    return firsts.select(*keys, "_first.*", *counts).select(*rows.columns, *counts)
+
+
+def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows, with ``rank_no`` from 1 in front.
+
+    Each task keeps its own best ``k``. They are merged into one sorted partition, where a row's
+    position is its rank.
+    """
+    rank = (F.monotonically_increasing_id() + 1).cast("int")
+    return rows.orderBy(*order).limit(k).select(rank.alias("rank_no"), "*")
+
+
+def top_k_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank_no"
+) -> DataFrame:
+    """The first ``k`` rows of each group. Spark applies the limit before the shuffle as well."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)
+
+
+def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort ``rows`` into slices of even size, and add ``_slice`` and the ``_offset`` within it.
+
+    The slices are ranges of the whole sort key, so a large group lies in several. Their bounds
+    come from a sample and would differ from one action to the next; the checkpoint fixes them.
+    """
+    position = F.col("_position")
+    placed = rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id())
+    return (
+        checkpoint(placed)
+        .withColumns(
+            {
+                "_slice": F.shiftright(position, _OFFSET_BITS).cast("int"),
+                "_offset": position.bitwiseAND(2**_OFFSET_BITS - 1),
+            }
+        )
+        .drop("_position")
+    )
+
+
+def slice_spans(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where each group lies in ``sorted_slices``: one row per group and slice.
+
+    The span starts at offset ``_start`` and has ``_size`` rows. ``_before`` of the group's
+    ``_group_size`` rows are in earlier slices. The window sees one row per slice of a group.
+    """
+    group = Window.partitionBy(*keys)
+    spans = sliced.groupBy(*keys, "_slice").agg(
+        F.min("_offset").alias("_start"), F.count("*").alias("_size")
+    )
+    return spans.withColumns(
+        {
+            "_before": F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
+            "_group_size": F.sum("_size").over(group),
+        }
+    )
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1, in parallel, and return them in that order."""
+    sliced = sorted_slices(rows, order)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    first_numbers = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
+    number = first_numbers[F.col("_slice")] + F.col("_offset")
+    return sliced.select(*rows.columns, number.alias(name))
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 1, however large the group. Keys must not be null."""
+    sliced = sorted_slices(rows, [*keys, *order])
+    shift = F.col("_before") - F.col("_start") + 1
+    shifts = slice_spans(sliced, keys).select(*keys, "_slice", shift.alias("_shift"))
+    number = F.col("_offset") + F.col("_shift")
+    return sliced.join(shifts, [*keys, "_slice"]).select(*rows.columns, number.alias(name))
+
+
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:
+    """Per group its ``row_count`` and the two middle values, ``low`` and ``high``, exactly.
+
+    They are the same value when the count is odd. ``row_id`` lets the sort cut a long run of
+    equal values into slices too.
+    """
+    sliced = sorted_slices(rows.select(*keys, value, row_id), [*keys, value, row_id])
+    middles = F.expr("array((_group_size - 1) div 2 - _before, _group_size div 2 - _before)")
+    wanted = (
+        slice_spans(sliced, keys)
+        .withColumn("_step", F.explode(middles))
+        .where("_step >= 0 and _step < _size")
+        .select("_slice", F.expr("_start + _step").alias("_offset"), "_group_size")
+    )
+    return (
+        sliced.join(wanted, ["_slice", "_offset"])
+        .groupBy(*keys)
+        .agg(
+            F.max("_group_size").alias("row_count"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+    )

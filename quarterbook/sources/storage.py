@@ -1,0 +1,141 @@
+"""Shared storage: looking at paths, choosing work folders and cutting lineage.
+
+Paths go through the Hadoop file system of the session, so whatever Spark can read works here.
+Intermediate results are kept under ``spark.checkpoint.dir``, where they outlive any executor.
+Nothing in this module deletes a file.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+class MissingInputError(FileNotFoundError):
+    """A job was pointed at a path that holds no data."""
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.isDirectory(location)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job finished writing the table at ``path``."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def require(spark: SparkSession, path: str) -> str:
+    """Return ``path``, or stop with a clear error if there is nothing at it."""
+    if not exists(spark, path):
+        raise MissingInputError(f"Input not found: {path}. Run the stage that writes it first.")
+    return path
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    filesystem, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """One file at or under ``path`` that is neither a marker nor hidden, to tell the format by."""
+    filesystem, location = _locate(spark, require(spark, path))
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.getPath().getName().startswith(("_", ".")):
+            continue
+        found = entry.getPath().toString()
+        if entry.isFile() or (found := first_data_file(spark, found)):
+            return found
+    return None
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a Parquet table rather than raw files."""
+    return path.endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few lines of bookkeeping without running a Spark job."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a one-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="quarterbook-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/quarterbook/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, to shared storage, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, to a Parquet table in shared storage.
+
+    Unlike a checkpoint, the table tells the planner its true size and can be read by column.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "scratch")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``rows``, and a function that gives their number once an action has run over them."""
+    observation = Observation()
+    observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
+    return observed, lambda: observation.get["rows"]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
