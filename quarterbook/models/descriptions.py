@@ -27,9 +27,9 @@ def _words(description: str) -> Column:
 
 
 def _terms(words: str) -> Column:
-    """The words and each word with the one before it; the first word pairs with a start mark."""
-    before = F.array_prepend(words, "^")
-    return F.concat(words, F.zip_with(before, words, lambda one, two: F.concat_ws(" ", one, two)))
+    """The words, and each of them paired with the first, which names the kind of entry."""
+    head = F.get(words, 0)
+    return F.concat(words, F.transform(words, lambda word: F.concat_ws(" ", head, word)))
 
 
 def classify_descriptions(ledger: DataFrame) -> DataFrame:

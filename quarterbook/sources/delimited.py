@@ -5,12 +5,14 @@ carries the header of its own file, so any mix of files is read in one scan.
 """
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quarterbook.functions.text import base_name
 from quarterbook.sources import blocks, storage
 from quarterbook.sources.blocks import BLANK_LINES, CELL, LINE_END, OK, QUOTED_TEXT
 
@@ -23,15 +25,20 @@ _QUOTED_AND_REST = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The files at ``path`` that match the glob, as ``name``, ``arrived_at`` and ``content``."""
-    files = spark.read.format("binaryFile").load(
-        storage.require(spark, path), pathGlobFilter=pattern
-    )
-    return files.select(
-        F.substring_index("path", "/", -1).alias("name"),
+    """The files at ``path`` that match the glob, as ``name``, ``arrived_at`` and ``content``.
+
+    Spark lists a file of no bytes but gives no row for it. Such a file is a failed download that
+    has to be reported, so it is added from the listing, dated now.
+    """
+    scan = spark.read.format("binaryFile").load(storage.require(spark, path), pathGlobFilter=pattern)
+    files = scan.select(
+        base_name(F.col("path")).alias("name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         "content",
     )
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()]
+    empty = spark.createDataFrame(names, "name string").join(files, "name", "anti")
+    return files.union(empty.select("name", F.localtimestamp(), F.lit(b"")))
 
 
 def _matches(text: Column, pattern: str) -> Column:
