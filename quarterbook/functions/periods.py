@@ -12,8 +12,9 @@ SOURCE_QUARTER = r"(\d)T"
 SOURCE_YEAR = r"(\d{4})"
 
 
-def _number_in(text: Column, pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def number_in(text: Column, pattern: str, group: int = 1) -> Column:
+    """The digits that a group of ``pattern`` matches, as a number; null without a match."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).cast("int")
 
 
 def archive_period(
@@ -27,19 +28,24 @@ def archive_period(
     digits = F.nullif(F.regexp_extract(filename, quarter_first, 2), F.lit(""))
     year = F.when(F.length(digits) == 4, digits).otherwise(F.concat(F.lit("20"), digits))
     return (
-        F.coalesce(year.cast("int"), _number_in(filename, year_first, 1)),
-        F.coalesce(_number_in(filename, quarter_first, 1), _number_in(filename, year_first, 2)),
+        F.coalesce(year.cast("int"), number_in(filename, year_first, 1)),
+        F.coalesce(number_in(filename, quarter_first, 1), number_in(filename, year_first, 2)),
     )
 
 
+def _number_or_zero(text: Column, pattern: str) -> Column:
+    # Cheaper than try_cast, which raises and catches an exception for every text without a match.
+    return F.concat_ws("", F.lit("0"), F.regexp_extract(text, pattern, 1)).cast("int")
+
+
 def source_year(filename: Column) -> Column:
     """The first four digits in a row, or 0."""
-    return F.coalesce(_number_in(filename, SOURCE_YEAR), F.lit(0))
+    return _number_or_zero(filename, SOURCE_YEAR)
 
 
 def source_quarter(filename: Column) -> Column:
     """The first digit before an upper-case T, or 0."""
-    return F.coalesce(_number_in(filename, SOURCE_QUARTER), F.lit(0))
+    return _number_or_zero(filename, SOURCE_QUARTER)
 
 
 def quarter_start(year: Column, quarter: Column) -> Column:
@@ -68,7 +74,7 @@ def written_date(text: Column) -> Column:
     by_quarter = r"\A(\d{4})_0([1-4])\z"
     return F.coalesce(
         iso_date(F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1")),
-        quarter_start(_number_in(text, by_quarter, 1), _number_in(text, by_quarter, 2)),
+        quarter_start(number_in(text, by_quarter, 1), number_in(text, by_quarter, 2)),
     )
 
 

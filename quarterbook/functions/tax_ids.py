@@ -12,8 +12,9 @@ SECOND_CHECK_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 
 def tax_id_number(text: Column) -> Column:
     """The digits of a tax id as one number, whatever stands between them; null unless 14."""
-    digits = F.regexp_replace(text, r"[^0-9]+", "")
-    return F.when(F.length(digits) == LENGTH, digits.try_cast("long"))
+    digits = F.regexp_replace(text, r"\D+", "")
+    is_bare = text.rlike(rf"\A\d{{{LENGTH}}}\z")
+    return F.when(is_bare, text).when(F.length(digits) == LENGTH, digits).try_cast("long")
 
 
 def has_check_digits(number_column: str) -> Column:

@@ -1,19 +1,21 @@
 """The ledger along the chart of accounts, where a code is the parent of the codes that extend it.
 
-Relatives are found by cutting codes short and comparing for equality. No filing is gathered in one
-task, and no code is compared with all the others.
+Relatives are found by sorting codes or by cutting them short, never by comparing each with all.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import ratio, total_of
 from quarterbook.functions.text import is_all_digits
-from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.columns import where_computed
+from quarterbook.operators.joins import lookup_join, split_heavy
 from quarterbook.operators.ledger import (
     filter_account_prefix,
-    has_period,
     parse_amounts,
+    placed_lines,
     source_periods,
 )
 from quarterbook.sources.storage import materialize
@@ -33,46 +35,84 @@ def _coded_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _code_lengths(rows: DataFrame) -> Column:
-    """The few lengths that codes have. Only there can cutting a code give another code."""
-    return rows.select(F.length("code").alias("size")).distinct().agg(F.collect_set("size")).scalar()
+def _code_lengths(ledger: DataFrame) -> list[int]:
+    """The few lengths that codes have, ascending. Only there can cutting a code give another."""
+    lengths = ledger.select(F.length("cd_conta_contabil")).distinct().collect()
+    return sorted(length for (length,) in lengths if length) or [1]
 
 
-def parent_account_check(ledger: DataFrame) -> DataFrame:
-    """The summary accounts whose balance is not the sum of their direct children in the filing."""
-    lines = parse_amounts(_coded_lines(ledger))
-    balances = materialize(lines.groupBy(*FILING, "code").agg(total_of("amount").alias("balance")))
-    parent = [*FILING, "cd_conta_contabil"]
+def _balances(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*FILING, "code").agg(total_of("amount").alias("balance"))
+
+
+def _parents_by_sorting(lines: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each code's ``parent`` in one shuffle, for filings that fit a task.
+
+    In sorted order, the only candidate of each length is the last code of that length so far.
+    """
+    code = F.col("code")
+    earlier = Window.partitionBy(*FILING).orderBy(code).rowsBetween(Window.unboundedPreceding, -1)
+    candidates = {
+        f"last_{length}": F.last(F.when(F.length(code) == length, F.struct(code, "balance")), True)
+        for length in reversed(lengths)
+    }
+    parent = F.coalesce(
+        *(F.when(code.startswith(F.col(f"{name}.code")), F.col(name)) for name in candidates)
+    )
+    return (
+        _balances(lines.repartition(*FILING))
+        .withColumns({name: last.over(earlier) for name, last in candidates.items()})
+        .select(*FILING, "balance", parent.alias("parent"))
+    )
+
+
+def _parents_by_joining(lines: DataFrame, lengths: list[int]) -> DataFrame:
+    """The same for filings of any size, by looking up each shorter form of a code."""
+    balances = materialize(_balances(lines))
     candidates = (
-        balances.withColumn("size", F.explode(_code_lengths(balances)))
+        balances.withColumn("size", F.explode(F.lit(lengths)))
         .where(F.col("size") < F.length("code"))
-        .withColumn("cd_conta_contabil", F.left("code", "size"))
-    )
-    reported = balances.toDF(*parent, "reported")
-    children = (
-        lookup_join(candidates, reported, parent, "inner", spread_by=["code"])
-        .groupBy(*FILING, "code", "balance")
-        .agg(F.max("size").alias("size"), F.max_by("reported", "size").alias("reported"))
-        .withColumn("cd_conta_contabil", F.left("code", "size"))
+        .withColumn("stem", F.left("code", "size"))
     )
+    accounts = balances.selectExpr(*FILING, "code as stem", "struct(code, balance) as account")
     return (
-        children.groupBy(*parent, "reported")
-        .agg(total_of("balance").alias("children_total"), F.count("*").alias("child_count"))
-        .where("reported != children_total")
+        lookup_join(candidates, accounts, [*FILING, "stem"], "inner", spread_by=["code"])
+        .groupBy(*FILING, "code", "balance")
+        .agg(F.max_by("account", "size").alias("parent"))
+        .drop("code")
     )
 
 
+def parent_account_check(ledger: DataFrame) -> DataFrame:
+    """The summary accounts whose balance is not the sum of their direct children in the filing."""
+
+    def mismatches(filings: DataFrame, find_parents: Callable[..., DataFrame]) -> DataFrame:
+        parent = F.col("parent")
+        return (
+            find_parents(parse_amounts(_coded_lines(filings)), lengths)
+            .where(parent.isNotNull())
+            .groupBy(*FILING, parent.code.alias("cd_conta_contabil"), parent.balance.alias("reported"))
+            .agg(total_of("balance").alias("children_total"), F.count("*").alias("child_count"))
+            .where("reported != children_total")
+        )
+
+    lengths = _code_lengths(ledger)
+    ordinary, heavy = split_heavy(ledger, FILING)
+    found = mismatches(ordinary, _parents_by_sorting)
+    return found if heavy is None else found.union(mismatches(heavy, _parents_by_joining))
+
+
 def expense_accounts(ledger: DataFrame) -> DataFrame:
     """Each filing's expense accounts with their lines and sums, and whether they are leaves.
 
     Each line is counted under its own code and leaves a mark under the codes above it, so one
     aggregation finds the codes that nothing in their filing extends.
     """
-    lines = _coded_lines(filter_account_prefix(ledger))
+    expenses = filter_account_prefix(ledger)
     is_own = F.col("size") == F.length("code")
     return (
-        parse_amounts(lines)
-        .withColumn("size", F.explode(_code_lengths(lines)))
+        parse_amounts(_coded_lines(expenses))
+        .withColumn("size", F.explode(F.lit(_code_lengths(expenses))))
         .where(F.col("size") <= F.length("code"))
         .groupBy(*FILING, F.left("code", "size").alias("account"))
         .agg(
@@ -107,16 +147,12 @@ def account_rollup(ledger: DataFrame) -> DataFrame:
     )
 
 
-def booked_expenses(ledger: DataFrame) -> DataFrame:
-    """The expense lines whose ``amount`` is neither missing nor zero, with their period."""
-    return source_periods(parse_amounts(filter_account_prefix(ledger)).where(F.col("amount") != 0))
-
-
 def net_of_reversals(ledger: DataFrame) -> DataFrame:
     """Per registration and period: expenses before and after the negative lines."""
     amount = F.col("amount")
+    booked = where_computed(parse_amounts(filter_account_prefix(ledger)), amount != 0)
     return (
-        booked_expenses(ledger)
+        source_periods(booked)
         .groupBy("reg_ans", "ano", "trimestre")
         .agg(
             total_of(amount, amount > 0).alias("gross_total"),
@@ -133,8 +169,7 @@ def operator_sketches(ledger: DataFrame) -> DataFrame:
     # The sketch ignores an empty text, but not its hash.
     operators = F.hll_sketch_agg(F.xxhash64("reg_ans"), SKETCH_BITS)
     return (
-        booked_expenses(ledger.where(F.col("reg_ans").isNotNull()))
-        .where(has_period())
+        where_computed(placed_lines(filter_account_prefix(ledger)), F.col("amount") != 0)
         .groupBy(F.left("cd_conta_contabil", F.lit(2)).alias("account_group"), "ano", "trimestre")
         .agg(F.count("*").alias("line_count"), operators.alias("operators"))
     )

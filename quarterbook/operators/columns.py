@@ -28,19 +28,19 @@ def source_order(rows: DataFrame) -> list[str]:
     return next((list(order) for order in _SOURCE_ORDERS if present.issuperset(order)), [])
 
 
-def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace columns whose expressions are too costly to repeat.
+def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed exactly once per row, whatever is done with it later.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every
-    place where the filter uses it. It cannot do so below a generator, so the values are passed
+    place where the filter uses it. It cannot do so below a generator, so the value is passed
     through one that yields a single row. Filters on other columns still reach the scan.
     """
-    names = {name: f"_computed_{name}" for name in columns}
-    values = F.struct(*(value.alias(names[name]) for name, value in columns.items()))
-    layout = dict.fromkeys([*rows.columns, *columns])
-    return rows.select("*", F.inline(F.array(values))).select(
-        *(F.col(names[name]).alias(name) if name in names else f"`{name}`" for name in layout)
-    )
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were costly to compute, without computing them again."""
+    return with_pinned(rows, "_keep", condition).where("_keep").drop("_keep")
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:

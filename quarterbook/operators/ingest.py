@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import base_name, header_name
-from quarterbook.operators.columns import Aliases
+from quarterbook.operators.columns import Aliases, where_computed
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import EXPENSE_CLASS, is_expense, parse_amounts
 from quarterbook.operators.ordering import dedup_keep_first
@@ -65,12 +65,10 @@ def consolidate_files(
         .withColumns({f"{name}_at": _positions(aliases[name]) for name in _KEPT})
     )
     has_accounts = (F.col("status") == OK) & (F.size("cd_conta_contabil_at") > 0)
-    lines = (
-        split_records(located)
-        .withColumns({name: _first_filled_cell(f"{name}_at") for name in _KEPT})
-        .where(~has_accounts | is_expense(prefix))
-        .select(*ORIGIN, *_KEPT, "status")
+    records = split_records(located).withColumns(
+        {name: _first_filled_cell(f"{name}_at") for name in _KEPT}
     )
+    lines = where_computed(records, ~has_accounts | is_expense(prefix))
     parsed = parse_amounts(lines).withColumn("vl_saldo_final", F.col("amount"))
     return with_lineage(parsed).select(*ORIGIN, *NORMALIZED.names, "status")
 

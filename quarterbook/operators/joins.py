@@ -10,19 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.operators.sizing import fits_broadcast, shuffle_partitions
 from quarterbook.sources.storage import materialize
 
 # Only this many of the heaviest keys are spread, so any other holds under 1/2000 of the rows.
 MAX_SPREAD_KEYS = 2000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is known to be within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -55,7 +49,7 @@ def lookup_join(
 
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """For the hash of each key with more than half a task's share of the rows: its share count."""
-    shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * shuffle_partitions(rows)
     sizes = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
     heaviest = sizes.orderBy(F.desc("count"), "key").take(min(shares, MAX_SPREAD_KEYS) + 1)
     if not heaviest:
@@ -64,6 +58,15 @@ def heavy_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(size * shares / total) for key, size in keys if size * shares > total}
 
 
+def split_heavy(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key can safely be given to one task, and those of ``heavy_keys``, if any."""
+    heavy = heavy_keys(rows, on)
+    if not heavy:
+        return rows, None
+    is_heavy = F.xxhash64(*on).isin(*heavy)
+    return rows.where(~is_heavy), rows.where(is_heavy)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from quarterbook.functions import periods
 from quarterbook.functions.money import brazilian_decimal, point_decimal, total_of, zero_money
-from quarterbook.operators.columns import evaluated_once
+from quarterbook.operators.columns import where_computed
 from quarterbook.schemas import MONEY
 
 # The class of the chart of accounts that holds expenses.
@@ -22,11 +22,6 @@ def is_unparseable() -> Column:
     return F.col("outcome") == "unparseable"
 
 
-def has_period() -> Column:
-    """Whether ``source_periods`` found both the year and the quarter of a line."""
-    return (F.col("ano") > 0) & (F.col("trimestre") > 0)
-
-
 def filter_account_prefix(lines: DataFrame, prefix: str = EXPENSE_CLASS) -> DataFrame:
     """Keep the lines whose account starts with ``prefix``; all, if there is no account column."""
     return lines.where(is_expense(prefix)) if "cd_conta_contabil" in lines.columns else lines
@@ -45,7 +40,7 @@ def parse_amounts(lines: DataFrame, column: str = "vl_saldo_final") -> DataFrame
     written = F.col(column)
     value = brazilian_decimal(written) if _is_text(lines, column) else written.try_cast(MONEY)
     amount = F.col("amount")
-    return evaluated_once(lines, amount=value).withColumns(
+    return lines.withColumn("amount", value).withColumns(
         {
             "amount": F.when(written.isNotNull(), F.coalesce(amount, zero_money())),
             "outcome": F.when(written.isNull(), "missing")
@@ -59,24 +54,30 @@ def coerce_amounts(lines: DataFrame, column: str = "ValorDespesas") -> DataFrame
     """Turn a column of amounts with a decimal point into money. Anything else, null too, is 0."""
     written = F.col(column)
     value = point_decimal(written) if _is_text(lines, column) else written.try_cast(MONEY)
-    return evaluated_once(lines, **{column: F.coalesce(value, zero_money())})
+    return lines.withColumn(column, F.coalesce(value, zero_money()))
 
 
 def drop_zero_amounts(lines: DataFrame, column: str = "amount") -> DataFrame:
     """Drop zeros. Reversals and missing amounts stay, so that validation can quarantine them."""
-    return lines.where(~F.col(column).eqNullSafe(0))
+    return where_computed(lines, ~F.col(column).eqNullSafe(0))
 
 
 def source_periods(lines: DataFrame, column: str = "arquivo_origem") -> DataFrame:
     """Add ``ano``, ``trimestre`` and ``quarter_start`` from the name of each line's file."""
     name = F.col(column)
-    dated = evaluated_once(
-        lines, ano=periods.source_year(name), trimestre=periods.source_quarter(name)
+    dated = lines.withColumns(
+        {"ano": periods.source_year(name), "trimestre": periods.source_quarter(name)}
     )
     start = periods.quarter_start(F.col("ano"), F.col("trimestre"))
     return dated.withColumn("quarter_start", start)
 
 
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have a registration, a year and a quarter, with their period and amount."""
+    dated = source_periods(lines.where(F.col("reg_ans").isNotNull()))
+    return parse_amounts(where_computed(dated, F.expr("ano > 0 and trimestre > 0")))
+
+
 def lines_per_source(lines: DataFrame) -> DataFrame:
     """Each source file name with its period and its number of lines."""
     counts = lines.groupBy("arquivo_origem").agg(F.count("*").alias("line_count"))

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import plain_letters
-from quarterbook.operators.columns import evaluated_once
+from quarterbook.operators.columns import where_computed
 from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.sizing import tasks_for
 from quarterbook.sources.storage import materialize
 
 MAX_EDITS = 2
@@ -30,7 +31,8 @@ def _deletion_hashes(names: DataFrame, stretch: int) -> DataFrame:
         return F.overlay(word, F.lit(""), position, 1)
 
     return (
-        names.withColumn("padded", F.rpad("name", stretch, "_"))
+        names.repartition(tasks_for(names, bytes_per_task=1 << 20), "name")
+        .withColumn("padded", F.rpad("name", stretch, "_"))
         .withColumn("second", F.explode(F.sequence(F.lit(2), F.lit(stretch))))
         .withColumn("first", F.explode(F.sequence(F.lit(1), second - 1)))
         .select("name", F.xxhash64(without(without(text, second), first)).alias("bucket"))
@@ -59,14 +61,14 @@ def close_names(names: DataFrame) -> DataFrame:
             break
         names, stretch = crowded.distinct(), stretch * 2
     pairs = reduce(DataFrame.union, candidates).where("name < other").distinct()
-    measured = evaluated_once(pairs, edit_count=F.levenshtein("name", "other", MAX_EDITS))
-    return measured.where(F.col("edit_count") >= 0)
+    measured = pairs.withColumn("edit_count", F.levenshtein("name", "other", MAX_EDITS))
+    return where_computed(measured, F.col("edit_count") >= 0)
 
 
 def simplified_names(dim: DataFrame) -> DataFrame:
     """Each operator's ``cnpj`` with its ``name`` reduced to plain letters and digits, if any."""
-    named = evaluated_once(dim, name=plain_letters(F.col("razao_social")))
-    return materialize(named.where(F.col("name") != "").select("cnpj", "name"))
+    named = dim.select("cnpj", plain_letters(F.col("razao_social")).alias("name"))
+    return materialize(where_computed(named, F.col("name") != ""))
 
 
 def similar_operator_names(dim: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import links as markup
-from quarterbook.functions.periods import archive_period
-from quarterbook.operators.columns import evaluated_once
+from quarterbook.functions.periods import archive_period, number_in
+from quarterbook.operators.columns import where_computed
 from quarterbook.operators.graphs import nearest_source
 from quarterbook.operators.ordering import top_k_per_group
 from quarterbook.sources.storage import materialize
@@ -34,9 +34,8 @@ def page_links(pages: DataFrame) -> DataFrame:
         markup.url_parts(F.col("url")).alias("base"),
         "html",
     ).select("*", F.posexplode(markup.href_attributes(F.col("html"))).alias("index", "href"))
-    decoded = evaluated_once(
-        evaluated_once(found.drop("html"), href=markup.attribute_value(href)),
-        href=markup.decode_entities(href),
+    decoded = found.withColumn("href", markup.attribute_value(href)).withColumn(
+        "href", markup.decode_entities(href)
     )
     kind = (
         F.when(href.rlike(r"\A(?:\.\.?/\z|[?/])"), F.lit(None))
@@ -44,11 +43,10 @@ def page_links(pages: DataFrame) -> DataFrame:
         .when(href.endswith("/"), "directory")
         .otherwise("ignored")
     )
-    year = F.when(F.col("is_root"), F.regexp_extract(href, r"\A/*(\d{4})/*\z", 1).try_cast("int"))
-    useful = evaluated_once(decoded, kind=kind, folder_year=year).where(
-        "kind is not null or folder_year is not null"
-    )
-    return evaluated_once(useful, link=markup.url_parts(href)).select(
+    year = F.when(F.col("is_root"), number_in(href, r"\A/*(\d{4})/*\z"))
+    classified = decoded.withColumns({"kind": kind, "folder_year": year})
+    useful = where_computed(classified, F.expr("kind is not null or folder_year is not null"))
+    return useful.withColumn("link", markup.url_parts(href)).select(
         "page_url",
         (F.col("index") + 1).alias("link_no"),
         "href",
@@ -60,7 +58,7 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 def listing_links(pages: DataFrame) -> DataFrame:
     """One row per link of a listing, classified as archive, directory or ignored."""
-    return page_links(pages).where(F.col("kind").isNotNull()).drop("folder_year")
+    return where_computed(page_links(pages), F.col("kind").isNotNull()).drop("folder_year")
 
 
 def year_links(links: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def latest_years(links: DataFrame, n: int = 3) -> DataFrame:
 def archive_periods(rows: DataFrame, column: str = "filename") -> DataFrame:
     """Add the ``year`` and ``quarter`` in an archive's name, null where it has none."""
     year, quarter = archive_period(F.col(column))
-    return evaluated_once(rows, year=year, quarter=quarter)
+    return rows.withColumns({"year": year, "quarter": quarter})
 
 
 def _crawl(
@@ -104,7 +102,7 @@ def _crawl(
         followed = frontier.join(folders, "page_url").drop("page_url")
         frontier = condense(followed.withColumnRenamed("target_url", "page_url"))
         visits.append(frontier.withColumn("depth", F.lit(depth)))
-    dated = archive_periods(archives).where(F.col("year").isNotNull())
+    dated = where_computed(archive_periods(archives), F.col("year").isNotNull())
     return reduce(DataFrame.unionByName, visits).join(dated, "page_url")
 
 

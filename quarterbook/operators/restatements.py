@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.money import total_of
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ledger import has_period, is_expense, parse_amounts, source_periods
+from quarterbook.operators.ledger import is_expense, placed_lines, source_periods
 
 CURRENT, SUPERSEDED, UNPLACED = "current", "superseded", "unplaced"
 
@@ -13,16 +13,10 @@ _QUARTER = ("reg_ans", "ano", "trimestre")
 ACCOUNT_KEY = (*_QUARTER, "cd_conta_contabil")
 
 
-def _placed_lines(ledger: DataFrame) -> DataFrame:
-    """The lines that have a registration and a period, with their amount."""
-    dated = source_periods(ledger.where(F.col("reg_ans").isNotNull()))
-    return parse_amounts(dated.where(has_period()))
-
-
 def latest_filings(ledger: DataFrame) -> DataFrame:
     """Per registration and quarter, the archive of its last received line and what that holds."""
     deliveries = (
-        _placed_lines(ledger)
+        placed_lines(ledger)
         .groupBy(*_QUARTER, "archive_name")
         .agg(
             F.max(F.struct("received_at", "line_id")).alias("last_line"),
@@ -60,7 +54,7 @@ def latest_balances(ledger: DataFrame) -> DataFrame:
     """The last received line of each registration, quarter and expense account."""
     latest = F.max(F.struct("received_at", "line_id", "amount"))
     return (
-        _placed_lines(ledger.where(is_expense()))
+        placed_lines(ledger.where(is_expense()))
         .groupBy(*ACCOUNT_KEY)
         .agg(latest.alias("latest"), F.count("*").alias("version_count"))
         .select(*ACCOUNT_KEY, "latest.line_id", "latest.amount", "version_count")

@@ -1,0 +1,29 @@
+"""Decisions that depend on how large a table is. They go by the planner's figures and run no job."""
+
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size of ``rows``: that of its files, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions with which a shuffle starts, before Spark merges small ones."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks to give a step that does far more work than the size of ``rows`` suggests.
+
+    Spark sizes tasks by bytes, and would leave most cores idle on such a step.
+    """
+    most = shuffle_partitions(rows)
+    wanted = most if rows.isStreaming else min(estimated_bytes(rows) // bytes_per_task, most)
+    return max(wanted, rows.sparkSession.sparkContext.defaultParallelism)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from quarterbook.functions.money import total_of
 from quarterbook.functions.tax_ids import has_check_digits, restore_tax_id, tax_id_number
 from quarterbook.functions.text import is_name_present
-from quarterbook.operators.columns import evaluated_once, source_order
+from quarterbook.operators.columns import source_order, where_computed, with_pinned
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import coerce_amounts
 from quarterbook.operators.ordering import dedup_keep_first, top_k_per_group
+from quarterbook.sources.storage import materialize
 
 # The quarantine's reason column and its values, highest priority first.
 REASON = "motivo_rejeicao"
@@ -30,8 +31,8 @@ class Rule(NamedTuple):
 
 def check_tax_ids(rows: DataFrame, column: str = "cnpj", flag: str = "is_valid") -> DataFrame:
     """Add a ``flag`` for whether the tax id has correct check digits. The id is not rewritten."""
-    numbered = evaluated_once(rows, _tax_number=tax_id_number(F.col(column)))
-    return evaluated_once(numbered, **{flag: has_check_digits("_tax_number")}).drop("_tax_number")
+    numbered = with_pinned(rows, "_tax_number", tax_id_number(F.col(column)))
+    return numbered.withColumn(flag, has_check_digits("_tax_number")).drop("_tax_number")
 
 
 def rule_amount_positive(column: str = "ValorDespesas") -> Rule:
@@ -53,7 +54,7 @@ def judge(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
         for rule in (*_standard_rules(), *extra_rules)
     ]
     checked = check_tax_ids(lines, "CNPJ", "_tax_id_ok")
-    return evaluated_once(checked, **{REASON: F.coalesce(*failures)}).drop("_tax_id_ok")
+    return with_pinned(checked, REASON, F.coalesce(*failures)).drop("_tax_id_ok")
 
 
 def validate(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
@@ -72,9 +73,8 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
 def rejection_report(lines: DataFrame) -> DataFrame:
     """Per tax id with rejected lines, how often each rule failed when tested on its own."""
     faults = ("bad_id", "bad_amount", "bad_name")
-    tested = evaluated_once(
-        check_tax_ids(coerce_amounts(lines), "CNPJ", "_tax_id_ok"),
-        **{fault: (~rule.passes).cast("int") for fault, rule in zip(faults, _standard_rules())},
+    tested = check_tax_ids(coerce_amounts(lines), "CNPJ", "_tax_id_ok").withColumns(
+        {fault: (~rule.passes).cast("int") for fault, rule in zip(faults, _standard_rules())}
     )
     fault_count = F.expr(" + ".join(faults))
     return (
@@ -114,25 +114,21 @@ def audit_sample(judged: DataFrame, size: int = 20) -> DataFrame:
 
     The draw goes by the SHA-256 digest of ``record_id``, so anyone can repeat it.
     """
-    stratum = F.struct(
-        F.coalesce(REASON, F.lit("valid")).alias("verdict"),
-        F.col("Ano").alias("ano"),
-        F.col("Trimestre").alias("trimestre"),
-    )
+    stratum = ["verdict", "ano", "trimestre"]
     lines = judged.select(
-        stratum.alias("stratum"), "record_id", F.col("CNPJ").alias("cnpj"), "ValorDespesas"
-    )
-    digest = F.sha2(F.col("record_id").cast("string"), 256)
-    sizes = (
-        lines.select("stratum.*")
-        .groupBy("verdict", "ano", "trimestre")
-        .agg(F.count("*").alias("stratum_size"))
-        .select(F.struct("verdict", "ano", "trimestre").alias("stratum"), "stratum_size")
+        "record_id",
+        F.coalesce(REASON, F.lit("valid")).alias("verdict"),
+        *(F.col(name).alias(name.lower()) for name in ("Ano", "Trimestre", "CNPJ")),
+        "ValorDespesas",
     )
+    lines = materialize(lines)
+    # As a struct, a stratum with a null in it still equals itself.
+    key = F.struct(*stratum).alias("stratum")
+    sizes = lines.groupBy(*stratum).agg(key, F.count("*").alias("stratum_size")).drop(*stratum)
+    drawn = top_k_per_group(lines, stratum, [F.sha2(F.col("record_id").cast("string"), 256)], size)
     weight = F.col("stratum_size") / F.least(F.col("stratum_size"), F.lit(size))
     return (
-        top_k_per_group(lines, ["stratum"], [digest], size)
+        drawn.select("*", key)
         .join(sizes, "stratum")
-        .withColumn("weight", weight)
-        .select("record_id", "stratum.*", "cnpj", "ValorDespesas", "stratum_size", "weight")
+        .select(*lines.columns, "stratum_size", weight.alias("weight"))
     )

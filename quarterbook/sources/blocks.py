@@ -68,7 +68,7 @@ def _pattern(source: str, delimiter: str) -> re.Pattern[bytes]:
 
 
 def _record(repeat: str = "*") -> str:
-    return rf"{CELL}(?:;{CELL}){repeat}+{LINE_END}"
+    return rf"{CELL}(?:;{CELL}){repeat}+"
 
 
 class Layout:
@@ -109,16 +109,16 @@ class Layout:
             start = len(codecs.BOM_UTF8) if self._pending.startswith(codecs.BOM_UTF8) else 0
             has_two_cells = _pattern(f"{BLANK_LINES}{CELL};", ";").match(self._pending, start)
             self.delimiter = ";" if has_two_cells else ","
-            first_record = _pattern(f"{BLANK_LINES}({_record()})", self.delimiter)
+            first_record = _pattern(f"{BLANK_LINES}({_record()}){LINE_END}", self.delimiter)
             header = first_record.match(self._pending, start)
         self.header, self.data_start = header[1], header.end()
         self._pending = self._pending[header.end() :]
 
     def _find_blocks(self) -> None:
-        width = len(_pattern(f"{CELL}(?:;|{LINE_END})", self.delimiter).findall(self.header))
-        fitting = _record(f"{{0,{width - 1}}}")
+        names = _pattern(f"{CELL};", self.delimiter).findall(self.header + self.delimiter.encode())
+        fitting = _record(f"{{0,{len(names) - 1}}}") + LINE_END
         record_or_rest = _pattern(f"{BLANK_LINES}(?:{fitting}|(.*))", self.delimiter)
-        any_record = _pattern(_record(), self.delimiter)
+        any_record = _pattern(_record() + LINE_END, self.delimiter)
         while True:
             count = 0
             for match in record_or_rest.finditer(self._pending):

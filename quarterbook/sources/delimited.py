@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.functions.text import base_name
+from quarterbook.operators.sizing import tasks_for
 from quarterbook.sources import blocks, storage
 from quarterbook.sources.blocks import BLANK_LINES, CELL, LINE_END, OK, QUOTED_TEXT
 
 # The module travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(blocks)
 
-_RECORDS = rf"\G{BLANK_LINES}({CELL}(?:;{CELL})*+{LINE_END})"
-_CELLS = rf"\G({CELL})(?:;|{LINE_END})"
+_RECORDS = rf"\G{BLANK_LINES}({CELL}(?:;{CELL})*+){LINE_END}"
+_CELLS = rf"\G({CELL});"
 _QUOTED_AND_REST = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
 
 
@@ -46,18 +47,34 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, by_delimiter, 1)
 
 
-def _value(cell: Column) -> Column:
-    """Undo the quoting of a cell; an empty one is null. The last branch is rarely needed."""
+def _unquoted(cell: Column) -> Column:
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
     quoted, rest = (F.regexp_extract(cell, _QUOTED_AND_REST, group) for group in (1, 2))
     return (
-        F.when(cell.isin("", '""'), F.lit(None))
-        .when(~cell.startswith('"'), cell)
+        F.when(~cell.startswith('"'), cell)
         .when(~inside.contains('"'), inside)
         .otherwise(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
     )
 
 
+def _cells(record: str) -> Column:
+    """The cells of one record, with their quoting undone.
+
+    Nearly all records have no quotes, or one pair around each cell and nothing special inside.
+    Those are simply split; only the others go through the grammar.
+    """
+    quote, delimiter = F.lit('"'), F.col("delimiter")
+    bare = F.replace(record, quote)
+    requoted = F.concat(quote, F.replace(bare, delimiter, F.concat(quote, delimiter, quote)), quote)
+    by_grammar = F.transform(_matches(F.concat(record, delimiter), _CELLS), _unquoted)
+    is_plain = ~F.contains(record, quote) | (requoted == F.col(record))
+    return F.when(is_plain, F.split(bare, delimiter)).otherwise(by_grammar)
+
+
+def _filled(cell: Column) -> Column:
+    return F.when(cell != "", cell)
+
+
 def _blocks(files: DataFrame, zipped: bool, with_text: bool, block_bytes: int) -> DataFrame:
     cut = partial(
         blocks.cut_into_blocks, zipped=zipped, with_text=with_text, block_bytes=block_bytes
@@ -66,7 +83,7 @@ def _blocks(files: DataFrame, zipped: bool, with_text: bool, block_bytes: int) -
 
 
 def _header() -> Column:
-    return F.transform(_matches(F.col("header_line"), _CELLS), _value)
+    return F.transform(_cells("header_line"), _filled)
 
 
 def describe_files(files: DataFrame, zipped: bool = False) -> DataFrame:
@@ -87,7 +104,8 @@ def read_blocks(
     no records gives one row without text.
     """
     found = _blocks(files, zipped, True, block_bytes)
-    spread = found.repartition("name", "member_path", "first_record_no")
+    tasks = tasks_for(files, bytes_per_task=16 << 20)
+    spread = found.repartition(tasks, "name", "member_path", "first_record_no")
     return spread.withColumn("header", _header())
 
 
@@ -97,15 +115,17 @@ def split_records(file_blocks: DataFrame) -> DataFrame:
     A file whose ``status`` is not ok gives a single row with record number 0 and no cells.
     """
     is_ok = F.col("status") == OK
-    records = F.transform(
-        _matches(F.when(is_ok, F.col("text")), _RECORDS),
-        lambda record: F.zip_with("header", _matches(record, _CELLS), lambda _, cell: _value(cell)),
-    )
+    records = _matches(F.when(is_ok, F.col("text")), _RECORDS)
     return (
         file_blocks.where(~is_ok | F.col("text").isNotNull())
-        .select("*", F.posexplode_outer(records).alias("index", "cells"))
-        .withColumn("record_no", F.coalesce(F.col("first_record_no") + F.col("index"), F.lit(0)))
-        .drop("index", "first_record_no", "text", "header_line")
+        .select("*", F.posexplode_outer(records).alias("index", "record"))
+        .withColumns(
+            {
+                "record_no": F.expr("coalesce(first_record_no + index, 0)"),
+                "cells": F.zip_with("header", _cells("record"), lambda _, cell: _filled(cell)),
+            }
+        )
+        .drop("index", "record", "first_record_no", "text", "header_line")
     )
 
 

@@ -31,6 +31,7 @@ def write_csv(
 ) -> None:
     """Write ``rows`` in place of the files at ``path``, or beside them if ``mode`` is append."""
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.option("zlib.compress.level", "BEST_SPEED")
     writer.csv(path, mode=mode, compression=compression, lineSep="\n")
 
 
