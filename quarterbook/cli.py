@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 from typing import get_args
 
 from quarterbook.catalog import jobs
-from quarterbook.operators.columns import MissingColumnError
+from quarterbook.core.columns import MissingColumnError
+from quarterbook.core.storage import MissingInputError
 from quarterbook.session import build_session
-from quarterbook.sources.storage import MissingInputError
 
 
 def _add_job(commands, name: str, job: Callable) -> None:

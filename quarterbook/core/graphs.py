@@ -10,9 +10,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import dedup_keep_first
-from quarterbook.sources.storage import counting, materialize
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import dedup_keep_first
+from quarterbook.core.storage import counting, materialize
 
 
 def _stored_unless_empty(rows: DataFrame) -> DataFrame | None:

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.sizing import fits_broadcast, shuffle_partitions
-from quarterbook.sources.storage import materialize
+from quarterbook.core.sizing import fits_broadcast, shuffle_partitions
+from quarterbook.core.storage import materialize
 
 # Only this many of the heaviest keys are spread, so any other holds under 1/2000 of the rows.
 MAX_SPREAD_KEYS = 2000

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.sources.storage import checkpoint
+from quarterbook.core.storage import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -93,7 +93,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_numbers = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
     number = first_numbers[F.col("_slice")] + F.col("_offset")
-    return sliced.select(*rows.columns, number.alias(name))
+    return sliced.withColumn(name, number).drop("_slice", "_offset")
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

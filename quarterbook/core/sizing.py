@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table is. They go by the planner's figures and run no job."""
+"""Decisions that depend on how large a table is. They use the planner's figures; no job runs."""
 
 from pyspark.sql import DataFrame
 

@@ -122,7 +122,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table tells the planner its true size and can be read by column.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "scratch")
+    path = work_folder(spark, f"scratch/{spark.sparkContext.applicationId}/table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

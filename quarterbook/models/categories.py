@@ -10,10 +10,10 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.storage import checkpoint
 from quarterbook.models import features
 from quarterbook.operators.reports import star_join
 from quarterbook.schemas import NOT_AVAILABLE, NOT_PROVIDED
-from quarterbook.sources.storage import checkpoint
 
 # Operators whose tax id ends in one of these digits are held out to measure the model.
 TEST_DIGITS = ("7", "8", "9")
@@ -35,7 +35,8 @@ def predict_categories(fact: DataFrame, dim: DataFrame) -> DataFrame:
         .agg(features.values_by_group("accounts").alias("accounts"))
     )
     shown = ["cnpj", "modalidade", "fold"]
-    operators = checkpoint(star_join(usage, dim).withColumn("fold", fold).select(*shown, "accounts"))
+    labelled = star_join(usage, dim).withColumn("fold", fold)
+    operators = checkpoint(labelled.select(*shown, "accounts"))
     is_train = F.col("fold") == "train"
     indexer = StringIndexer(inputCol="modalidade", outputCol="label").fit(operators.where(is_train))
     groups = features.groups_in(operators.where(is_train), "accounts")

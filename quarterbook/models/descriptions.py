@@ -9,8 +9,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.storage import checkpoint
 from quarterbook.operators.ledger import is_expense
-from quarterbook.sources.storage import checkpoint
 
 FEATURE_COUNT = 1 << 16
 
@@ -22,8 +22,8 @@ _ACCENTED, _PLAIN = "áàâãéêíóôõúüç", "aaaaeeiooouuc"
 
 
 def _words(description: str) -> Column:
-    plain = F.translate(F.lower(description), _ACCENTED, _PLAIN)
-    return F.regexp_extract_all(plain, F.lit("[a-z]+"), 0)
+    plain = F.regexp_replace(F.translate(F.lower(description), _ACCENTED, _PLAIN), r"\p{M}", "")
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)
 
 
 def _terms(words: str) -> Column:

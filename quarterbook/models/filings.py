@@ -1,21 +1,21 @@
 """How unusual each filing is in size, account mix and reversals.
 
 A filing is compared with its operator's own filings or, where there are too few, with those of
-its business category. How far filings normally stray from that baseline is learned from
-the data with medians, so the odd filings do not set the standard they are judged by.
+its business category. How far filings normally stray from that baseline is learned from the data
+with quantiles, so the odd filings do not set the standard that they are judged by.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import dedup_keep_first, number_rows
+from quarterbook.core.storage import checkpoint, materialize
 from quarterbook.functions.money import ratio, total_of
 from quarterbook.models.features import account_group, values_by_group
 from quarterbook.operators.accounts import FILING, expense_accounts
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import source_periods
-from quarterbook.operators.ordering import dedup_keep_first, number_rows
 from quarterbook.schemas import NOT_PROVIDED
-from quarterbook.sources.storage import materialize
 
 MIN_OWN_FILINGS = 4
 ASPECTS = ("size", "mix", "reversals")
@@ -23,13 +23,16 @@ ASPECTS = ("size", "mix", "reversals")
 # Gaps are in natural logarithms or in shares. However alike filings are, this much is normal.
 LEAST_SPREAD = 0.05
 
+# Quantiles are off by at most one part in this many, in rank.
+_ACCURACY = 1000
+
 
 def _profiles(ledger: DataFrame) -> DataFrame:
     """Per filing its gross expenses, their split over account groups and the reversed share.
 
     Only leaves count, so that adding or leaving out summary lines changes nothing.
     """
-    gross, reversed_total = F.sum("gross"), F.sum("gross") - F.sum("balance")
+    gross, reversed_total = F.col("gross_total"), F.expr("gross_total - net_total")
     return (
         expense_accounts(ledger)
         .where("is_leaf")
@@ -38,74 +41,76 @@ def _profiles(ledger: DataFrame) -> DataFrame:
         .groupBy(*FILING)
         .agg(
             total_of("gross").alias("gross_total"),
+            total_of("balance").alias("net_total"),
             values_by_group("gross").alias("mix"),
-            F.coalesce(ratio(reversed_total, gross + reversed_total), F.lit(0.0)).alias("reversed"),
         )
-        .withColumn("mix", F.transform_values("mix", lambda _, part: ratio(part, F.col("gross_total"))))
+        .withColumn("mix", F.transform_values("mix", lambda _, part: ratio(part, gross)))
+        .withColumn("reversal_share", F.zeroifnull(ratio(reversed_total, gross + reversed_total)))
     )
 
 
-def _with_baseline(profiles: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the category, what a filing is ``compared_with``, and the key of that ``baseline``."""
+def _with_category(profiles: DataFrame, registry: DataFrame) -> DataFrame:
     entries = registry.selectExpr("registro_operadora as reg_ans", "entry_id", "modalidade")
-    has_history = F.col("count") >= MIN_OWN_FILINGS
-    operators = (
-        profiles.groupBy("reg_ans")
-        .count()
-        .join(dedup_keep_first(entries, ["reg_ans"], ["entry_id"]), "reg_ans", "left")
-        .fillna({"modalidade": NOT_PROVIDED})
-        .select(
-            "reg_ans",
-            "modalidade",
-            F.when(has_history, "operator").otherwise("category").alias("compared_with"),
-            F.when(has_history, F.col("reg_ans")).otherwise(F.col("modalidade")).alias("baseline"),
-        )
-    )
-    return lookup_join(profiles, operators, ["reg_ans"], spread_by=FILING, bounded_by=profiles)
+    categories = dedup_keep_first(entries, ["reg_ans"], ["entry_id"]).drop("entry_id")
+    matched = lookup_join(profiles, categories, ["reg_ans"], spread_by=FILING, bounded_by=entries)
+    return matched.fillna({"modalidade": NOT_PROVIDED})
 
 
 def _baselines(filings: DataFrame) -> DataFrame:
     """The usual size, reversed share and mix of every operator and of every category."""
-    key = ["compared_with", "baseline"]
+    key = ["compared_with", "peer"]
     members = filings.selectExpr(
-        "stack(2, 'operator', reg_ans, 'category', modalidade) as (compared_with, baseline)",
-        "gross_total",
-        "reversed",
-        "mix",
+        "*", "stack(2, 'operator', reg_ans, 'category', modalidade) as (compared_with, peer)"
     )
     levels = members.groupBy(*key).agg(
-        F.percentile_approx("gross_total", 0.5).alias("usual_total"),
-        F.percentile_approx("reversed", 0.5).alias("usual_reversed"),
+        F.count("*").alias("filing_count"),
         F.count_if(F.col("gross_total") > 0).alias("mix_count"),
+        F.percentile_approx("gross_total", 0.5, _ACCURACY).alias("usual_total"),
+        F.percentile_approx("reversal_share", 0.5, _ACCURACY).alias("usual_reversal_share"),
     )
     mixes = (
         members.select(*key, F.explode("mix").alias("account_group", "share"))
         .groupBy(*key, "account_group")
         .agg(F.sum("share").alias("share"))
         .groupBy(*key)
-        .agg(values_by_group("share").alias("summed_mix"))
+        .agg(values_by_group("share").alias("shares"))
     )
-    return levels.join(mixes, key)
+    usual_mix = F.transform_values("shares", lambda _, share: ratio(share, F.col("mix_count")))
+    baseline = F.struct(
+        "compared_with", "usual_total", "usual_reversal_share", usual_mix.alias("usual_mix")
+    )
+    return levels.join(mixes, key).select(*key, "filing_count", baseline.alias("baseline"))
 
 
-def _gaps(filings: DataFrame) -> DataFrame:
-    """How far each filing is from its baseline; for the mix that is the Hellinger distance."""
-    overlaps = F.map_zip_with(
-        "mix", "summed_mix", lambda _, own, summed: F.sqrt(own * ratio(summed, F.col("mix_count")))
-    )
-    overlap = F.aggregate(F.array_compact(F.map_values(overlaps)), F.lit(0.0), lambda a, b: a + b)
-    key = ["compared_with", "baseline"]
-    return (
-        lookup_join(filings, _baselines(filings), key, spread_by=FILING)
-        .withColumns(
-            {
-                "size": F.abs(F.log1p("gross_total") - F.log1p("usual_total")),
-                "mix": F.sqrt(F.greatest(1 - overlap, F.lit(0.0))),
-                "reversals": F.abs(F.col("reversed") - F.col("usual_reversed")),
-            }
-        )
-        .drop("summed_mix")
+def _with_baseline(filings: DataFrame, baselines: DataFrame) -> DataFrame:
+    is_own = F.col("compared_with") == "operator"
+    own = baselines.where(is_own & (F.col("filing_count") >= MIN_OWN_FILINGS))
+    matched = filings
+    for key, name, rows in (("reg_ans", "own", own), ("modalidade", "peers", baselines[~is_own])):
+        lookup = rows.select("peer", "baseline").toDF(key, name)
+        matched = lookup_join(matched, lookup, [key], spread_by=FILING)
+    chosen = matched.withColumn("baseline", F.coalesce("own", "peers"))
+    return chosen.select(*filings.columns, "baseline.*")
+
+
+def _with_gaps(filings: DataFrame) -> DataFrame:
+    """Add how far each filing is from its baseline; for the mix that is the Hellinger distance."""
+    overlaps = F.map_zip_with("mix", "usual_mix", lambda _, own, usual: F.sqrt(own * usual))
+    overlap = F.aggregate(
+        F.array_compact(F.map_values(overlaps)), F.lit(0.0), lambda so_far, part: so_far + part
     )
+    gaps = {
+        "size_gap": F.abs(F.log1p("gross_total") - F.log1p("usual_total")),
+        "mix_gap": F.sqrt(F.greatest(1 - overlap, F.lit(0.0))),
+        "reversals_gap": F.abs(F.col("reversal_share") - F.col("usual_reversal_share")),
+    }
+    return filings.withColumns(gaps).drop("mix", "usual_mix")
+
+
+def _aspect_score(aspect: str) -> Column:
+    median, high = F.col(f"{aspect}_norm")[0], F.col(f"{aspect}_norm")[1]
+    excess = F.greatest(F.col(f"{aspect}_gap") - median, F.lit(0.0))
+    return excess / F.greatest(high - median, F.lit(LEAST_SPREAD))
 
 
 def score_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
@@ -114,21 +119,19 @@ def score_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     An aspect scores 0 up to the median gap and 1 at the gap that a tenth of filings exceed.
     ``score`` is the length of the vector of the three.
     """
-    filings = materialize(_with_baseline(materialize(_profiles(ledger)), registry))
-    gaps = materialize(_gaps(filings))
-    # One row for each of the two kinds of baseline.
+    filings = materialize(_with_category(_profiles(ledger), registry))
+    gaps = checkpoint(_with_gaps(_with_baseline(filings, materialize(_baselines(filings)))))
     norms = gaps.groupBy("compared_with").agg(
-        *(F.percentile_approx(name, [0.5, 0.9]).alias(f"{name}_norm") for name in ASPECTS)
-    )
-    scores = {}
-    for name in ASPECTS:
-        median, high = F.col(f"{name}_norm")[0], F.col(f"{name}_norm")[1]
-        excess = F.greatest(F.col(name) - median, F.lit(0.0))
-        scores[f"{name}_score"] = excess / F.greatest(high - median, F.lit(LEAST_SPREAD))
-    worst = F.greatest(
-        *(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in ASPECTS)
+        *(
+            F.percentile_approx(f"{aspect}_gap", [0.5, 0.9], _ACCURACY).alias(f"{aspect}_norm")
+            for aspect in ASPECTS
+        )
     )
-    scored = source_periods(gaps.join(F.broadcast(norms), "compared_with").withColumns(scores)).select(
+    scores = {f"{aspect}_score": _aspect_score(aspect) for aspect in ASPECTS}
+    # There is one row of norms for each of the two kinds of baseline.
+    scored = gaps.join(F.broadcast(norms), "compared_with").withColumns(scores)
+    worst = F.array_position(F.array(*scores), F.greatest(*scores)).cast("int")
+    explained = source_periods(scored).select(
         *FILING,
         "ano",
         "trimestre",
@@ -136,9 +139,9 @@ def score_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         "compared_with",
         "gross_total",
         "usual_total",
-        F.col("reversed").alias("reversal_share"),
+        "reversal_share",
         *scores,
         F.sqrt(sum(F.col(name) ** 2 for name in scores)).alias("score"),
-        worst["name"].alias("main_reason"),
+        F.element_at(F.lit(list(ASPECTS)), worst).alias("main_reason"),
     )
-    return number_rows(scored, [F.desc("score"), *FILING], "rank_no")
+    return number_rows(explained, [F.desc("score"), *FILING], "rank_no")

@@ -9,9 +9,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.core.storage import checkpoint
 from quarterbook.models.features import with_features
 from quarterbook.operators.series import quarter_totals
-from quarterbook.sources.storage import checkpoint
 
 LAGS = 6
 LEVEL_REPORTS = 4
@@ -40,6 +40,20 @@ def _examples(series: DataFrame) -> DataFrame:
     )
 
 
+def _fitted_deviation(past: DataFrame) -> Column:
+    """Fit the regression to ``past`` examples and return its prediction as an expression.
+
+    The weights are rounded, so that the order in which tasks finish cannot show in a forecast.
+    """
+    train = with_features(past, F.col("inputs")).withColumn("label", _deviation(F.log("total")))
+    if train.where(F.col("label") != 0).isEmpty():
+        return F.lit(0.0)
+    model = LinearRegression(regParam=1e-3, solver="normal").fit(train)
+    weights = enumerate(model.coefficients.toArray().round(6).tolist())
+    terms = (F.col("inputs")[index] * weight for index, weight in weights)
+    return sum(terms, F.lit(round(model.intercept, 6)))
+
+
 def forecast_quarter(totals: DataFrame, target: int) -> DataFrame:
     """Forecast the quarter with index ``target`` for every operator with ``totals`` before it."""
     quarter = F.col("quarter")
@@ -47,15 +61,8 @@ def forecast_quarter(totals: DataFrame, target: int) -> DataFrame:
         F.lit(target).alias("quarter"), F.max(F.when(quarter == target, F.col("total")))
     )
     examples = checkpoint(_examples(totals.where(quarter < target).union(targets)))
-    points = with_features(examples, F.col("inputs"))
-    train = points.where(quarter < target).withColumn("label", _deviation(F.log("total")))
-    wanted = points.where(quarter == target)
-    if train.where(F.col("label") != 0).isEmpty():
-        predicted = wanted.withColumn("prediction", F.lit(0.0))
-    else:
-        predicted = LinearRegression(regParam=1e-3, solver="normal").fit(train).transform(wanted)
-    forecast = F.exp(F.col("level") + F.col("prediction"))
-    return predicted.select(
+    forecast = F.exp(F.col("level") + _fitted_deviation(examples.where(quarter < target)))
+    return examples.where(quarter == target).select(
         "cnpj", "previous_total", F.col("total").alias("actual_total"), forecast.alias("forecast")
     )
 

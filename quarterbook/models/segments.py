@@ -6,9 +6,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.storage import checkpoint
 from quarterbook.functions.money import total_of
 from quarterbook.models import features
-from quarterbook.sources.storage import checkpoint
 
 
 def segment_operators(fact: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:

@@ -8,17 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.core.columns import where_computed
+from quarterbook.core.joins import lookup_join, split_heavy
+from quarterbook.core.storage import materialize
 from quarterbook.functions.money import ratio, total_of
 from quarterbook.functions.text import is_all_digits
-from quarterbook.operators.columns import where_computed
-from quarterbook.operators.joins import lookup_join, split_heavy
 from quarterbook.operators.ledger import (
     filter_account_prefix,
     parse_amounts,
     placed_lines,
     source_periods,
 )
-from quarterbook.sources.storage import materialize
 
 FILING = ("archive_name", "arquivo_origem", "reg_ans")
 ROLLUP_LEVELS = 3
@@ -87,11 +87,11 @@ def parent_account_check(ledger: DataFrame) -> DataFrame:
     """The summary accounts whose balance is not the sum of their direct children in the filing."""
 
     def mismatches(filings: DataFrame, find_parents: Callable[..., DataFrame]) -> DataFrame:
-        parent = F.col("parent")
+        parent = F.expr("parent.code as cd_conta_contabil"), F.expr("parent.balance as reported")
         return (
             find_parents(parse_amounts(_coded_lines(filings)), lengths)
-            .where(parent.isNotNull())
-            .groupBy(*FILING, parent.code.alias("cd_conta_contabil"), parent.balance.alias("reported"))
+            .where("parent is not null")
+            .groupBy(*FILING, *parent)
             .agg(total_of("balance").alias("children_total"), F.count("*").alias("child_count"))
             .where("reported != children_total")
         )

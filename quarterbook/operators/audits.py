@@ -7,14 +7,21 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.joins import lookup_join
 from quarterbook.functions.money import total_of
 from quarterbook.functions.periods import written_date
 from quarterbook.functions.text import bare_registration
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ledger import filter_account_prefix, parse_amounts, source_periods
+from quarterbook.operators.ledger import (
+    filter_account_prefix,
+    is_expense,
+    parse_amounts,
+    source_periods,
+)
 from quarterbook.operators.validation import check_tax_ids
+from quarterbook.schemas import TOTAL
 
-PROFILED_COLUMNS = (
+# The ledger columns that hold a cell of the delivered file.
+CELL_COLUMNS = (
     "data_referencia",
     "reg_ans",
     "cd_conta_contabil",
@@ -24,10 +31,16 @@ PROFILED_COLUMNS = (
 )
 
 # The declared lengths of the dimension's columns.
-DIMENSION_LENGTHS = {"cnpj": 20, "razao_social": 255, "registro_ans": 20, "modalidade": 100, "uf": 2}
+DIMENSION_LENGTHS = {
+    "cnpj": 20,
+    "razao_social": 255,
+    "registro_ans": 20,
+    "modalidade": 100,
+    "uf": 2,
+}
 
 
-def ledger_profile(ledger: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
+def ledger_profile(ledger: DataFrame, columns: Sequence[str] = CELL_COLUMNS) -> DataFrame:
     """Per archive and text column: nulls, padded cells, distinct values and the range of lengths.
 
     Cells are counted by value first, which spreads a large archive over all tasks and measures
@@ -51,6 +64,21 @@ def ledger_profile(ledger: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
     )
 
 
+def repeated_lines(ledger: DataFrame) -> DataFrame:
+    """Each line that one file holds more than once, and the expenses that its copies add."""
+    file = ["archive_name", "arquivo_origem"]
+    copies = F.col("copy_count")
+    repeated = (
+        ledger.groupBy(*file, *CELL_COLUMNS)
+        .agg(F.min("line_id").alias("line_id"), (F.count("*") - 1).alias("copy_count"))
+        .where(copies > 0)
+    )
+    excess = F.coalesce(F.when(is_expense(), F.col("amount") * copies), F.lit(0)).cast(TOTAL)
+    return parse_amounts(repeated).select(
+        "line_id", *file, "reg_ans", "cd_conta_contabil", copies, excess.alias("excess_total")
+    )
+
+
 def registry_match_audit(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """The registrations of expense lines that have no registry entry or several.
 
@@ -68,15 +96,16 @@ def registry_match_audit(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     )
     unambiguous = (
         registered.groupBy(bare.alias("bare"))
-        .agg(F.min("reg_ans").alias("likely_registration"), F.count("*").alias("spellings"))
+        .agg(F.min("reg_ans").alias("registered"), F.count("*").alias("spellings"))
         .where(F.col("spellings") == 1)
     )
     return (
         filed.join(registered, "reg_ans", "left")
         .fillna({"entry_count": 0})
         .where(F.col("entry_count") != 1)
-        .withColumn("bare", F.when(F.col("entry_count") == 0, bare))
+        .withColumn("bare", bare)
         .join(unambiguous, "bare", "left")
+        .withColumn("likely_registration", F.when(F.col("entry_count") == 0, F.col("registered")))
         .select("reg_ans", "entry_count", "line_count", "total", "likely_registration")
     )
 

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.columns import fill_sentinels, source_order
-from quarterbook.operators.joins import lookup_join
+from quarterbook.core.columns import fill_sentinels, source_order
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import dedup_keep_first
 from quarterbook.operators.ledger import (
     drop_zero_amounts,
     filter_account_prefix,
     parse_amounts,
     source_periods,
 )
-from quarterbook.operators.ordering import dedup_keep_first
 from quarterbook.schemas import NOT_AVAILABLE
 
 

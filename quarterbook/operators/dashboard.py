@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.storage import checkpoint
 from quarterbook.operators import reports
-from quarterbook.sources.storage import checkpoint
 
 FIGURES = ("total_geral", "media_lancamento")
 

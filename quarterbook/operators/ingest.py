@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.columns import Aliases, where_computed
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import dedup_keep_first
+from quarterbook.core.storage import materialize
 from quarterbook.functions.text import base_name, header_name
-from quarterbook.operators.columns import Aliases, where_computed
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import EXPENSE_CLASS, is_expense, parse_amounts
-from quarterbook.operators.ordering import dedup_keep_first
 from quarterbook.schemas import NORMALIZED
 from quarterbook.sources.archives import describe_members, member_blocks
 from quarterbook.sources.blocks import OK
 from quarterbook.sources.delimited import split_records
-from quarterbook.sources.storage import materialize
 
 # The header names under which ledger files deliver each column, in order of preference.
 LEDGER_ALIASES = {

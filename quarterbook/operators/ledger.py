@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from quarterbook.core.columns import where_computed
 from quarterbook.functions import periods
 from quarterbook.functions.money import brazilian_decimal, point_decimal, total_of, zero_money
-from quarterbook.operators.columns import where_computed
 from quarterbook.schemas import MONEY
 
 # The class of the chart of accounts that holds expenses.

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import middle_values, top_k_per_group
+from quarterbook.core.storage import materialize
 from quarterbook.functions.money import ratio, total_of
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import middle_values, top_k_per_group
 from quarterbook.operators.reports import (
     exclude_unknown_region,
     line_totals,
     period_totals,
     star_join,
 )
-from quarterbook.sources.storage import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -90,7 +90,7 @@ def approx_amount_quantiles(fact: DataFrame, dim: DataFrame, accuracy: int = 400
 
 
 def expense_outliers(fact: DataFrame, factor: int = 10, min_lines: int = 5) -> DataFrame:
-    """Lines over ``factor`` times, or under that part of, their operator's median on the account."""
+    """Lines more than ``factor`` times above or below their operator's median on the account."""
     group = ["cnpj", "conta_contabil"]
     amount = F.col("valor_despesa")
     lines = fact.dropna(subset=group).where(amount > 0)

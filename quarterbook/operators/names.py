@@ -12,11 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.columns import where_computed
+from quarterbook.core.graphs import connected_components
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import number_rows
+from quarterbook.core.sizing import tasks_for
+from quarterbook.core.storage import materialize
 from quarterbook.functions.text import plain_letters
-from quarterbook.operators.columns import where_computed
-from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.sizing import tasks_for
-from quarterbook.sources.storage import materialize
 
 MAX_EDITS = 2
 FIRST_STRETCH = 12
@@ -31,12 +33,13 @@ def _deletion_hashes(names: DataFrame, stretch: int) -> DataFrame:
         return F.overlay(word, F.lit(""), position, 1)
 
     return (
-        names.repartition(tasks_for(names, bytes_per_task=1 << 20), "name")
-        .withColumn("padded", F.rpad("name", stretch, "_"))
+        names.withColumn("padded", F.rpad("name", stretch, "_"))
+        .repartition(tasks_for(names, bytes_per_task=1 << 20), "name", "padded")
         .withColumn("second", F.explode(F.sequence(F.lit(2), F.lit(stretch))))
         .withColumn("first", F.explode(F.sequence(F.lit(1), second - 1)))
-        .select("name", F.xxhash64(without(without(text, second), first)).alias("bucket"))
+        .select("name", text, F.xxhash64(without(without(text, second), first)).alias("bucket"))
         .distinct()
+        .drop("padded")
     )
 
 
@@ -91,3 +94,31 @@ def similar_operator_names(dim: DataFrame) -> DataFrame:
             "edit_count",
         )
     )
+
+
+def namesake_groups(dim: DataFrame) -> DataFrame:
+    """Each operator that a chain of equal or close names links to another, with their group.
+
+    ``group_id`` is the group's lowest tax id. Unlike the pairs, whose number grows with the square
+    of a name's bearers, this has one row per operator.
+    """
+    operators = number_rows(simplified_names(dim), ["cnpj"], "operator_no")
+    names = materialize(operators.groupBy("name").agg(F.min("operator_no").alias("node")))
+    edges = (
+        close_names(names.select("name"))
+        .join(names.toDF("name", "a"), "name")
+        .join(names.toDF("other", "b"), "other")
+    )
+    labels = names.join(connected_components(edges), "node", "left").select(
+        "name", F.coalesce("component", "node").alias("component")
+    )
+    members = materialize(lookup_join(operators, labels, ["name"], spread_by=["cnpj"]))
+    groups = members.groupBy("component").agg(
+        F.min("cnpj").alias("group_id"),
+        F.count("*").alias("operator_count"),
+        F.count_distinct("name").alias("spelling_count"),
+    )
+    shared = groups.where(F.col("operator_count") > 1)
+    return lookup_join(members, shared, ["component"], "inner", spread_by=["cnpj"]).select(
+        "cnpj", "group_id", "operator_count", "spelling_count"
+    )

@@ -9,12 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.columns import where_computed
+from quarterbook.core.graphs import nearest_source
+from quarterbook.core.ordering import top_k_per_group
+from quarterbook.core.storage import materialize
 from quarterbook.functions import links as markup
 from quarterbook.functions.periods import archive_period, number_in
-from quarterbook.operators.columns import where_computed
-from quarterbook.operators.graphs import nearest_source
-from quarterbook.operators.ordering import top_k_per_group
-from quarterbook.sources.storage import materialize
 
 # How many folders below a year folder the crawl looks into.
 MAX_DEPTH = 2

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.storage import materialize
 from quarterbook.functions.money import total_of
 from quarterbook.operators.consolidation import attach_identity
 from quarterbook.operators.enrichment import enrich, registry_counts
@@ -23,7 +25,6 @@ from quarterbook.operators.validation import (
     judge,
     valid_rows,
 )
-from quarterbook.sources.storage import materialize
 
 _REJECTED_TOTALS = {
     "bad_id_total": BAD_TAX_ID,
@@ -90,7 +91,7 @@ def amount_reconciliation(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         (F.count("*") - 1).cast("decimal(12,0)").alias("repeats")
     )
     taken_in = (
-        bundles.join(repeats, "reg_ans", "left")
+        lookup_join(bundles, repeats, ["reg_ans"], spread_by=["line_id"])
         .groupBy(*period)
         .agg(
             total_of(amount).alias("ledger_total"),

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.core.graphs import connected_components
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.storage import materialize
 from quarterbook.functions.periods import iso_date
 from quarterbook.functions.tax_ids import tax_id_number
-from quarterbook.operators.graphs import connected_components
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.validation import check_tax_ids
-from quarterbook.sources.storage import materialize
 
 TRACKED = ("cnpj", "razao_social", "modalidade", "uf")
 

@@ -9,12 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.ordering import top_k
+from quarterbook.core.storage import checkpoint
 from quarterbook.functions.formatting import brazilian_date, brazilian_money
 from quarterbook.functions.money import exceeds_mean, ratio, rounded_percentage, total_of
 from quarterbook.functions.text import is_known_state
-from quarterbook.operators.ordering import top_k
 from quarterbook.schemas import TOTAL
-from quarterbook.sources.storage import checkpoint
 
 
 def line_totals(fact: DataFrame, *keys: str) -> DataFrame:

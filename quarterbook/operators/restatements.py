@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.joins import lookup_join
 from quarterbook.functions.money import total_of
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import is_expense, placed_lines, source_periods
 
 CURRENT, SUPERSEDED, UNPLACED = "current", "superseded", "unplaced"

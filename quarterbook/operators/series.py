@@ -4,15 +4,15 @@ The fact is summed per operator and quarter first. A window then sees at most on
 however many lines the operator has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.storage import checkpoint, materialize
 from quarterbook.functions.money import exceeds_mean, ratio, total_of
 from quarterbook.functions.periods import indexed_quarter_start, quarter_index
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.reports import line_totals, star_join
 from quarterbook.schemas import TOTAL
-from quarterbook.sources.storage import checkpoint, materialize
 
 
 def with_quarter(fact: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def quarter_totals(fact: DataFrame) -> DataFrame:
     return line_totals(with_quarter(fact), "cnpj", "quarter").drop("line_count")
 
 
-def _timeline():
+def _timeline() -> WindowSpec:
     return Window.partitionBy("cnpj").orderBy("quarter")
 
 
@@ -49,25 +49,34 @@ def quarterly_growth(fact: DataFrame) -> DataFrame:
     )
 
 
+def _slope() -> Column:
+    """Aggregate: the least-squares slope of total on quarter, from sums that are exact.
+
+    The casts keep the products within 38 digits. A flat series gives exactly 0.
+    """
+    count = F.count("*").cast("decimal(6,0)")
+    quarter = F.col("quarter").cast("decimal(8,0)")
+    quarters = F.sum(quarter).cast("decimal(11,0)")
+    products = F.sum(quarter * F.col("total")).cast("decimal(30,2)")
+    return ratio(
+        count * products - quarters * total_of("total"),
+        count * F.sum(quarter * quarter) - quarters * quarters,
+    )
+
+
 def quarterly_volatility(fact: DataFrame) -> DataFrame:
-    """Mean, sample deviation, their ratio and the linear trend of each operator's quarter totals."""
-    count, quarter, total = F.count("*"), F.col("quarter").cast("long"), F.col("total")
-    # The slope's sums are whole numbers and cents, so a flat series gives exactly 0.
-    weight = F.col("quarter").cast("decimal(8,0)")
-    covariation = count.cast("decimal(6,0)") * F.sum(weight * total).cast("decimal(30,2)") - F.sum(
-        weight
-    ).cast("decimal(11,0)") * total_of(total)
-    spread = count * F.sum(quarter * quarter) - F.sum(quarter) * F.sum(quarter)
-    mean, deviation = ratio(F.sum(total), count), F.coalesce(F.stddev_samp(total), F.lit(0.0))
+    """Mean, sample deviation, their ratio and the trend of each operator's quarter totals."""
+    mean = ratio(F.sum("total"), F.count("*"))
+    deviation = F.coalesce(F.stddev_samp("total"), F.lit(0.0))
     return (
         quarter_totals(fact)
         .groupBy("cnpj")
         .agg(
-            count.alias("quarter_count"),
+            F.count("*").alias("quarter_count"),
             mean.alias("mean_total"),
             deviation.alias("deviation"),
             ratio(deviation, mean).alias("variation"),
-            ratio(covariation, spread).alias("trend"),
+            _slope().alias("trend"),
         )
     )
 
@@ -116,3 +125,31 @@ def filing_gaps(fact: DataFrame) -> DataFrame:
             F.col("next_report").isNotNull().alias("has_resumed"),
         )
     )
+
+
+def growth_bridge(fact: DataFrame) -> DataFrame:
+    """From each quarter's market total to the next: who entered, left, grew and shrank.
+
+    An operator's total is booked as present in its quarter and as past in the next, so one
+    aggregation lines the two up.
+    """
+    totals = checkpoint(quarter_totals(fact))
+    now, before = F.col("now"), F.col("before")
+    return (
+        totals.selectExpr(
+            "cnpj",
+            "stack(2, quarter, total, null, quarter + 1, null, total) as (quarter, now, before)",
+        )
+        .where(F.col("quarter") <= totals.agg(F.max("quarter")).scalar())
+        .groupBy("cnpj", "quarter")
+        .agg(F.sum(now).alias("now"), F.sum(before).alias("before"))
+        .groupBy(indexed_quarter_start(F.col("quarter")).alias("quarter_start"))
+        .agg(
+            total_of(before).alias("previous_total"),
+            total_of(now, before.isNull()).alias("entered"),
+            total_of(now - before, now > before).alias("grew"),
+            total_of(now - before, now < before).alias("shrank"),
+            total_of(-before, now.isNull()).alias("departed"),
+            total_of(now).alias("total"),
+        )
+    )

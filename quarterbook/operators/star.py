@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.money import total_of
-from quarterbook.functions.periods import written_date, written_quarter_start
-from quarterbook.operators.columns import (
+from quarterbook.core.columns import (
     MissingColumnError,
     fill_sentinels,
     resolve_columns,
     source_order,
 )
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import dedup_keep_first, number_rows
+from quarterbook.functions.money import total_of
+from quarterbook.functions.periods import written_date, written_quarter_start
 from quarterbook.operators.enrichment import dedup_registry, enrich
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import coerce_amounts
-from quarterbook.operators.ordering import dedup_keep_first, number_rows
 from quarterbook.operators.validation import Rule, check_tax_ids
 from quarterbook.schemas import NOT_AVAILABLE, NOT_PROVIDED
 

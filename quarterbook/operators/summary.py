@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.ordering import number_rows
 from quarterbook.functions.money import total_of
 from quarterbook.operators.enrichment import enrich
-from quarterbook.operators.ordering import number_rows
 
 GROUP = ("RazaoSocial", "UF")
 MOMENTS = ("Qtd_Registros", "Total_Despesas", "squared_cents")

@@ -6,14 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.columns import source_order, with_pinned
+from quarterbook.core.joins import lookup_join
+from quarterbook.core.ordering import dedup_keep_first, top_k_per_group
+from quarterbook.core.storage import materialize
 from quarterbook.functions.money import total_of
 from quarterbook.functions.tax_ids import has_check_digits, restore_tax_id, tax_id_number
 from quarterbook.functions.text import is_name_present
-from quarterbook.operators.columns import source_order, where_computed, with_pinned
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ledger import coerce_amounts
-from quarterbook.operators.ordering import dedup_keep_first, top_k_per_group
-from quarterbook.sources.storage import materialize
 
 # The quarantine's reason column and its values, highest priority first.
 REASON = "motivo_rejeicao"

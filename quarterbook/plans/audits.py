@@ -35,11 +35,16 @@ def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ledger_profile(read_table(spark, data_dir, "ledger_lines"))
 
 
+def repeated_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find lines that a file holds more than once, with the expenses that the copies add."""
+    return audits.repeated_lines(read_table(spark, data_dir, "ledger_lines"))
+
+
 def period_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per file whether the quarter in its name agrees with the dates on its lines."""
     return audits.period_date_mismatches(read_table(spark, data_dir, "ledger_lines"))
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every breach of the warehouse's keys, lengths and rules, which storage does not check."""
+    """List every breach of the warehouse's keys, lengths and rules; storage enforces none."""
     return audits.star_integrity_check(*read_star(spark, data_dir))

@@ -53,6 +53,15 @@ FROM ledger_lines UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
     data_referencia, reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial, vl_saldo_final))
 GROUP BY ALL"""
 
+REPEATED_LEDGER_LINES = f"""WITH {LEDGER},
+copies AS (
+    SELECT *, min(line_id) OVER (PARTITION BY archive_name, arquivo_origem, data_referencia,
+        reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial, vl_saldo_final) AS first_id
+    FROM ledger QUALIFY line_id > first_id)
+SELECT first_id AS line_id, archive_name, arquivo_origem, reg_ans, cd_conta_contabil,
+    count(*) AS copy_count, {total("amount", "is_expense")} AS excess_total
+FROM copies GROUP BY ALL"""
+
 PERIOD_DATE_MISMATCHES = rf"""WITH {LEDGER},
 dated AS (
     SELECT archive_name, arquivo_origem, quarter_start, data_referencia AS d,

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.storage import checkpoint
 from quarterbook.operators import portals
 from quarterbook.plans.outputs import output_folder
 from quarterbook.sources.archives import read_archives
 from quarterbook.sources.stage_files import write_csv
-from quarterbook.sources.storage import checkpoint
 from quarterbook.sources.tables import read_table
 
 
@@ -19,6 +19,11 @@ def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return portals.listing_links(_pages(spark, data_dir))
 
 
+def latest_years(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Each portal's most recent year folders, which shows a portal that has stopped publishing."""
+    return portals.latest_years(portals.page_links(_pages(spark, data_dir).where("is_root")), n)
+
+
 def archive_manifest(
     spark: SparkSession, data_dir: str, max_depth: int = portals.MAX_DEPTH
 ) -> DataFrame:

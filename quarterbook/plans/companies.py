@@ -30,3 +30,8 @@ def operator_identity_groups(
 def similar_operator_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find operators with equal or nearly equal names, which reports by name pool or split."""
     return names.similar_operator_names(read_table(spark, data_dir, DIMENSION))
+
+
+def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group operators with equal or nearly equal names, with one row each instead of all pairs."""
+    return names.namesake_groups(read_table(spark, data_dir, DIMENSION))

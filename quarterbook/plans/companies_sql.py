@@ -37,10 +37,22 @@ SELECT entry_id, group_id, count(*) OVER (PARTITION BY group_id) AS entry_count,
     count(DISTINCT tax_id) OVER (PARTITION BY group_id) AS tax_id_count
 FROM grouped JOIN entries USING (entry_id)"""
 
-SIMILAR_OPERATOR_NAMES = """
-WITH names AS (
-    SELECT cnpj, regexp_replace(upper(strip_accents(razao_social)), '[^A-Z0-9]', '', 'g') AS name
-    FROM dim_operadoras WHERE name <> '')
+_NAMES = """
+SELECT cnpj, regexp_replace(upper(strip_accents(razao_social)), '[^A-Z0-9]', '', 'g') AS name
+FROM dim_operadoras WHERE name <> ''"""
+
+SIMILAR_OPERATOR_NAMES = f"""WITH names AS ({_NAMES})
 SELECT a.cnpj AS cnpj_a, b.cnpj AS cnpj_b, CAST(levenshtein(a.name, b.name) AS INT) AS edit_count
 FROM names a JOIN names b ON a.cnpj < b.cnpj AND abs(length(a.name) - length(b.name)) <= 2
 WHERE edit_count <= 2"""
+
+NAMESAKE_GROUPS = f"""
+WITH RECURSIVE pairs AS ({SIMILAR_OPERATOR_NAMES}),
+links AS (SELECT cnpj_a AS one, cnpj_b AS other FROM pairs UNION SELECT cnpj_b, cnpj_a FROM pairs),
+reached AS (
+    SELECT one AS cnpj, one AS member FROM links
+    UNION SELECT cnpj, other FROM reached JOIN links ON one = member),
+grouped AS (SELECT cnpj, min(member) AS group_id FROM reached GROUP BY cnpj)
+SELECT cnpj, group_id, count(*) OVER (PARTITION BY group_id) AS operator_count,
+    count(DISTINCT name) OVER (PARTITION BY group_id) AS spelling_count
+FROM grouped JOIN ({_NAMES}) USING (cnpj)"""

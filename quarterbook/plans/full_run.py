@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core import storage
 from quarterbook.operators import reports, star, validation
 from quarterbook.operators.consolidation import consolidate
 from quarterbook.operators.ingest import ingested_lines
 from quarterbook.operators.summary import expense_summary
 from quarterbook.plans import stages
 from quarterbook.plans.outputs import output_folder, report
-from quarterbook.sources import storage
 from quarterbook.sources.archives import read_archives
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.tables import read_table, table_path, write_table

@@ -59,8 +59,9 @@ class StoredLedger:
         names = load.names.withColumn("loaded_in_run", F.lit(run_no or load.version))
         handled = self._handled.write(names, load.version)
         faults = ingest.ingest_faults(load.written.rows).count()
-        figures = {"lines": load.written.row_count - faults, "faults": faults}
-        report(self.spark, self.folder, f"load_{load.version}", archives=handled.row_count, **figures)
+        lines = load.written.row_count - faults
+        figures = {"archives": handled.row_count, "lines": lines, "faults": faults}
+        report(self.spark, self.folder, f"load_{load.version}", **figures)
 
     def lines(self) -> DataFrame:
         return ingest.ingested_lines(self._ingested.read(self._handled.versions()))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core import storage
 from quarterbook.operators import ingest
 from quarterbook.plans.outputs import output_folder, report
-from quarterbook.sources import archives, delimited, registry_files, storage
+from quarterbook.sources import archives, delimited, registry_files
 from quarterbook.sources.archives import read_archives
 from quarterbook.sources.registry_files import read_downloads
 from quarterbook.sources.stage_files import write_csv
@@ -14,14 +15,14 @@ from quarterbook.sources.tables import table_path, write_table
 def archive_members(
     spark: SparkSession, data_dir: str, archives_path: str | None = None
 ) -> DataFrame:
-    """List the ledger files in all archives: encoding, delimiter, size and whether they are sound."""
+    """List the ledger files in all archives with their encoding, delimiter, size and status."""
     return ingest.archive_members(read_archives(spark, data_dir, archives_path))
 
 
 def scan_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, archives_path: str | None = None
 ) -> DataFrame:
-    """Store every raw record of every ledger file, with its header, as the table ``raw_records``."""
+    """Store every raw record of every ledger file, with its header, in ``raw_records``."""
     records = archives.scan_archives(read_archives(spark, data_dir, archives_path))
     folder = output_folder(spark, out_dir, "scan_archives")
     return write_table(records, table_path(folder, "raw_records")).rows

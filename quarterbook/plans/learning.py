@@ -8,9 +8,13 @@ from quarterbook.sources.tables import read_table
 from quarterbook.sources.warehouse import FACT, read_star
 
 
-def forecast_operator_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each operator's expenses in the warehouse's last quarter from the ones before."""
-    return forecast.forecast_last_quarter(read_table(spark, data_dir, FACT))
+def forecast_operator_expenses(spark: SparkSession, data_dir: str, ahead: int = 0) -> DataFrame:
+    """Forecast each operator's expenses in the warehouse's last quarter from the ones before.
+
+    That quarter is held out, so the result shows how good the forecast is. With ``ahead`` of 1 the
+    forecast is for the first quarter that has not been reported yet.
+    """
+    return forecast.forecast_last_quarter(read_table(spark, data_dir, FACT), ahead)
 
 
 def segment_operators(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:

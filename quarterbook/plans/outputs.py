@@ -5,7 +5,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from quarterbook.sources import storage
+from quarterbook.core import storage
 
 log = logging.getLogger("quarterbook")
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.core import storage
+from quarterbook.core.columns import source_order
 from quarterbook.operators import consolidation, validation
-from quarterbook.operators.columns import source_order
 from quarterbook.plans.inputs import read_consolidated
 from quarterbook.plans.outputs import output_folder, report
 from quarterbook.plans.stages import store_validated
-from quarterbook.sources import storage
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.tables import read_table, table_path, write_table
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core.storage import checkpoint
 from quarterbook.operators import dashboard, markets, reports, series
 from quarterbook.plans.outputs import output_folder
 from quarterbook.sources.stage_files import write_csv
-from quarterbook.sources.storage import checkpoint
 from quarterbook.sources.tables import read_table
 from quarterbook.sources.warehouse import FACT, read_star
 
@@ -20,6 +20,24 @@ def top_regions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return reports.top_regions(*read_star(spark, data_dir), k)
 
 
+def top_operators(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The company names with the highest expenses, with their exact totals."""
+    fact, dim = read_star(spark, data_dir)
+    return reports.top_operators(reports.line_totals(fact, "cnpj"), dim, k)
+
+
+def region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact total, lines and operators of every known state, largest first."""
+    fact, dim = read_star(spark, data_dir)
+    states = reports.region_distribution(reports.line_totals(fact, "cnpj"), dim)
+    return states.orderBy(["total", "uf"], ascending=[False, True])
+
+
+def period_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole market's total and mean line in each quarter."""
+    return reports.period_mean(reports.period_totals(read_table(spark, data_dir, FACT)))
+
+
 def market_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operator's quarterly total beside the market's mean line, flagged when above it."""
     return reports.market_benchmark(read_table(spark, data_dir, FACT))
@@ -74,6 +92,11 @@ def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.filing_gaps(read_table(spark, data_dir, FACT))
 
 
+def growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each quarter's change in market expenses by who entered, grew, shrank or left."""
+    return series.growth_bridge(read_table(spark, data_dir, FACT))
+
+
 def region_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expenses by state, category and quarter with every subtotal, for drill-down."""
     return markets.region_category_cube(*read_star(spark, data_dir))

@@ -35,16 +35,24 @@ SELECT CAST(row_number() OVER (ORDER BY sum(valor_despesa) DESC, uf) AS INT) AS
     count(DISTINCT cnpj) AS qtd_operadoras
 FROM {_STAR} AND uf <> 'Não Informado' GROUP BY uf QUALIFY rank_no <= 5"""
 
+TOP_OPERATORS = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, razao_social NULLS FIRST) AS INT) AS rank_no, *
+FROM (SELECT razao_social, {_TOTAL} AS total FROM {_STAR} GROUP BY ALL) QUALIFY rank_no <= 5"""
+
+REGION_DISTRIBUTION = f"""
+SELECT uf, {_TOTAL} AS total, count(*) AS line_count, count(DISTINCT cnpj) AS operator_count
+FROM {_STAR} AND uf <> 'Não Informado' GROUP BY uf"""
+
+PERIOD_MEAN = f"""
+SELECT data_referencia, {_TOTAL} AS market_total, count(*) AS market_lines, {_MEAN} AS media_mercado
+FROM fact_despesas WHERE data_referencia IS NOT NULL AND valor_despesa IS NOT NULL GROUP BY ALL"""
+
 MARKET_BENCHMARK = f"""
-WITH market AS (
-    SELECT data_referencia, sum(valor_despesa) AS market_total, count(valor_despesa) AS n,
-        {_MEAN} AS media_mercado
-    FROM fact_despesas GROUP BY ALL)
 SELECT cnpj, data_referencia, {_TOTAL} AS total_op, count(*) AS line_count, media_mercado,
-    CAST(sum(valor_despesa) * n > market_total AS INT) AS acima_da_media
-FROM fact_despesas JOIN market USING (data_referencia)
+    CAST(sum(valor_despesa) * market_lines > market_total AS INT) AS acima_da_media
+FROM fact_despesas JOIN ({PERIOD_MEAN}) USING (data_referencia)
 WHERE cnpj IS NOT NULL AND valor_despesa IS NOT NULL
-GROUP BY cnpj, data_referencia, media_mercado, market_total, n"""
+GROUP BY cnpj, data_referencia, media_mercado, market_total, market_lines"""
 
 ABOVE_MARKET = f"""
 SELECT cnpj, razao_social, count(*) AS qtd_trimestres_acima
@@ -133,6 +141,18 @@ SELECT cnpj, min(quarter_start) AS first_missing, max(quarter_start) AS last_mis
     CAST(count(*) AS INT) AS quarter_count, max(q) < (SELECT max(q) FROM reported) AS has_resumed
 FROM runs GROUP BY cnpj, run"""
 
+GROWTH_BRIDGE = f"""WITH {_QUARTER_TOTALS},
+paired AS (
+    SELECT CAST(coalesce(a.quarter_start, b.quarter_start + INTERVAL 3 MONTH) AS DATE) AS day,
+        a.total AS later, b.total AS earlier
+    FROM quarters a FULL JOIN quarters b ON a.cnpj = b.cnpj AND a.q = b.q + 1)
+SELECT day AS quarter_start, {total("earlier")} AS previous_total,
+    {total("later", "earlier IS NULL")} AS entered,
+    {total("later - earlier", "later > earlier")} AS grew,
+    {total("later - earlier", "later < earlier")} AS shrank,
+    {total("-earlier", "later IS NULL")} AS departed, {total("later")} AS total
+FROM paired WHERE day <= (SELECT max(quarter_start) FROM quarters) GROUP BY day"""
+
 REGION_CATEGORY_CUBE = f"""
 SELECT CAST(grouping(uf, modalidade, data_referencia) AS INT) AS rolled_up, uf, modalidade,
     data_referencia, {_TOTAL} AS total, count(*) AS line_count, {_MEAN} AS mean_line,

@@ -7,10 +7,10 @@ counts are taken while writing, so reporting them costs no pass over the data.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quarterbook.core import storage
 from quarterbook.operators import consolidation, enrichment, ingest, validation
 from quarterbook.operators.summary import sort_summary
 from quarterbook.plans.outputs import log, report
-from quarterbook.sources import storage
 from quarterbook.sources.blocks import OK
 from quarterbook.sources.stage_files import deliver, write_csv
 from quarterbook.sources.tables import table_path, write_table
@@ -25,16 +25,18 @@ def store_ingested(archives: DataFrame, folder: str) -> DataFrame:
     )
     stored = write_table(rows, table_path(folder, "ingested"))
     faults = seen.get["faults"]
-    write_csv(ingest.ingest_faults(stored.rows), f"{folder}/ingest_faults.csv")
+    faults_path = f"{folder}/ingest_faults.csv"
+    write_csv(ingest.ingest_faults(stored.rows), faults_path)
     if faults:
-        log.warning("%d archives or members are unreadable; see %s/ingest_faults.csv", faults, folder)
+        log.warning("%d archives or members are unreadable; see %s", faults, faults_path)
     report(archives.sparkSession, folder, "ingest", lines=stored.row_count - faults, faults=faults)
     return ingest.ingested_lines(stored.rows)
 
 
 def store_consolidated(ledger: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
     identified, before = storage.counting(consolidation.identified_expenses(ledger, registry))
-    stored = write_table(consolidation.clean_expenses(identified), table_path(folder, "consolidated"))
+    cleaned = consolidation.clean_expenses(identified)
+    stored = write_table(cleaned, table_path(folder, "consolidated"))
     counts = {"before_cleaning": before(), "after_cleaning": stored.row_count}
     report(ledger.sparkSession, folder, "consolidate", **counts)
     return stored.rows

@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.core import storage
 from quarterbook.operators import reports, star, validation
 from quarterbook.plans.inputs import read_consolidated, read_valid
 from quarterbook.plans.outputs import log, output_folder, report
-from quarterbook.sources import storage, warehouse
+from quarterbook.sources import warehouse
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.stage_files import read_stage
 from quarterbook.sources.tables import read_table, table_path
@@ -26,7 +27,11 @@ _REPORT_SCHEMA = "report string, rank_no int, label string, measure double"
 
 
 def _load(
-    spark: SparkSession, data_dir: str, folder: str, valid_path: str | None, enriched_path: str | None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    valid_path: str | None,
+    enriched_path: str | None,
 ) -> Star:
     lines_path = valid_path or enriched_path
     valid = read_stage(spark, lines_path) if lines_path else read_valid(spark, data_dir)
@@ -128,6 +133,7 @@ def replace_fact_quarters(
         spark, lambda: warehouse.write_quarantine(judged, *paths), copy_fact_once
     )
     dated = star.with_fact_date(delivery.rows)
-    warehouse.overwrite_quarters(star.delivered_fact(dated, read_table(spark, folder, FACT)), folder)
+    new_lines = star.delivered_fact(dated, read_table(spark, folder, FACT))
+    warehouse.overwrite_quarters(new_lines, folder)
     report(spark, folder, "reload", delivered=delivery.row_count, set_aside=set_aside.row_count)
     return star.reload_summary(read_table(spark, folder, FACT), dated)

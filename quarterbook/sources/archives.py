@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core import storage
 from quarterbook.schemas import TABLES
-from quarterbook.sources import delimited, storage
+from quarterbook.sources import delimited
 from quarterbook.sources.tables import read_table_at, table_path
 
 _COLUMNS = TABLES["filing_archives"].names

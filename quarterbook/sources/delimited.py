@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quarterbook.core import storage
+from quarterbook.core.sizing import tasks_for
 from quarterbook.functions.text import base_name
-from quarterbook.operators.sizing import tasks_for
-from quarterbook.sources import blocks, storage
+from quarterbook.sources import blocks
 from quarterbook.sources.blocks import BLANK_LINES, CELL, LINE_END, OK, QUOTED_TEXT
 
 # The module travels with the tasks, so executors do not need the package installed.
@@ -31,7 +32,7 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     Spark lists a file of no bytes but gives no row for it. Such a file is a failed download that
     has to be reported, so it is added from the listing, dated now.
     """
-    scan = spark.read.format("binaryFile").load(storage.require(spark, path), pathGlobFilter=pattern)
+    scan = spark.read.load(storage.require(spark, path), "binaryFile", pathGlobFilter=pattern)
     files = scan.select(
         base_name(F.col("path")).alias("name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),

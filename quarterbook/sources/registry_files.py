@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.core import storage
+from quarterbook.core.columns import MissingColumnError, conform_schema
+from quarterbook.core.ordering import number_rows
 from quarterbook.functions.text import header_name
-from quarterbook.operators.columns import MissingColumnError, conform_schema
-from quarterbook.operators.ordering import number_rows
 from quarterbook.schemas import TABLES
-from quarterbook.sources import delimited, storage
+from quarterbook.sources import delimited
 from quarterbook.sources.blocks import OK
 from quarterbook.sources.tables import read_table_at, table_path
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarterbook.operators.columns import MissingColumnError, source_order
+from quarterbook.core import storage
+from quarterbook.core.columns import MissingColumnError, source_order
+from quarterbook.core.ordering import number_rows
 from quarterbook.schemas import POSITIONS
-from quarterbook.sources import storage
 
 _DIALECT = {
     "sep": ";",
@@ -65,13 +66,14 @@ def read_stage(spark: SparkSession, path: str, required: StructType | None = Non
     """Read what an earlier stage wrote, as a table or as text, and check for ``required``.
 
     Text columns get the types declared in ``required``; those beyond it stay text. Rows that do
-    not say where they stood in their source get a ``record_id`` that grows along each file.
+    not say where they stood in their source get a ``record_id`` in order of file and line.
     """
     required = required or StructType()
     sample = storage.first_data_file(spark, path)
     if sample is None:
         raise storage.MissingInputError(f"Input is empty: {path} holds no files.")
-    if sample.endswith(".parquet"):
+    is_table = sample.endswith(".parquet")
+    if is_table:
         rows = spark.read.parquet(path)
     else:
         declared = {field.name: field for field in [*POSITIONS, *required]}
@@ -83,4 +85,7 @@ def read_stage(spark: SparkSession, path: str, required: StructType | None = Non
         raise MissingColumnError(f"{path} lacks the columns {missing}; it has {rows.columns}.")
     if source_order(rows):
         return rows
-    return rows.select(F.monotonically_increasing_id().alias("record_id"), "*")
+    # A text file is read by one task from start to end, so this id grows along it.
+    place = F.col("_metadata.row_index") if is_table else F.monotonically_increasing_id()
+    located = rows.withColumns({"_file": F.col("_metadata.file_path"), "_place": place})
+    return number_rows(located, ["_file", "_place"], "record_id").drop("_file", "_place")

@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core import storage
 from quarterbook.schemas import TABLES
-from quarterbook.sources import storage
 
 
 class Stored(NamedTuple):

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.operators.ordering import dedup_keep_first
-from quarterbook.sources import storage
+from quarterbook.core import storage
+from quarterbook.core.ordering import dedup_keep_first
 from quarterbook.sources.tables import Stored, write_table
 
 

@@ -4,9 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core import storage
 from quarterbook.operators.validation import rejected_rows, valid_rows
 from quarterbook.schemas import TABLES
-from quarterbook.sources import storage
 from quarterbook.sources.tables import Stored, read_table, table_path, write_table
 from quarterbook.sources.versioned import VersionedTable
 

@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarterbook.core import storage
 from quarterbook.schemas import TABLES
-from quarterbook.sources import storage
 from quarterbook.sources.tables import table_path
 
 # A backlog is worked off in batches of this size, so a failure costs one batch and not all.

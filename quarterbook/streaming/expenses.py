@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.core import storage
 from quarterbook.operators import summary
 from quarterbook.operators.consolidation import as_consolidated
 from quarterbook.operators.enrichment import ATTRIBUTES, enrich
 from quarterbook.operators.validation import REASON, rejected_rows, valid_rows, validate
 from quarterbook.plans.outputs import output_folder
-from quarterbook.sources import storage
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.versioned import KeyedTable, VersionedTable
 from quarterbook.streaming.arrivals import drain_into, read_arrivals
@@ -33,8 +33,8 @@ def stream_validate_expenses(
     judged = _judged_arrivals(spark, data_dir, files_per_batch)
     registry = read_registry(spark, data_dir)
     folder = output_folder(spark, out_dir, "stream_validate_expenses")
-    added = "".join(f", {name} string" for name in ATTRIBUTES)
-    enriched = VersionedTable(spark, f"{folder}/enriched", valid_rows(judged).schema.toDDL() + added)
+    columns = [valid_rows(judged).schema.toDDL(), *(f"{name} string" for name in ATTRIBUTES)]
+    enriched = VersionedTable(spark, f"{folder}/enriched", ", ".join(columns))
     quarantine = VersionedTable(spark, f"{folder}/quarantine", judged.schema)
 
     def store(batch: DataFrame, number: int) -> None:

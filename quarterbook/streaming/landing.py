@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.core import storage
+from quarterbook.core.ordering import dedup_keep_first
 from quarterbook.functions.money import total_of
 from quarterbook.operators import ingest
 from quarterbook.operators.ledger import source_periods
-from quarterbook.operators.ordering import dedup_keep_first
 from quarterbook.plans.outputs import output_folder
 from quarterbook.schemas import INGESTED
-from quarterbook.sources import registry_files, storage
+from quarterbook.sources import registry_files
 from quarterbook.sources.tables import table_path
 from quarterbook.sources.versioned import KeyedTable, VersionedTable
 from quarterbook.streaming.arrivals import drain, drain_into, read_arrivals

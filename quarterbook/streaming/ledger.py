@@ -5,7 +5,6 @@ batch upserts only the keys that it changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterbook.operators.ledger import daily_intake
 from quarterbook.operators.restatements import ACCOUNT_KEY, latest_balances

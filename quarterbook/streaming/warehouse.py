@@ -12,7 +12,9 @@ from quarterbook.sources.warehouse import DIMENSION, FACT
 from quarterbook.streaming.arrivals import drain_into, read_arrivals
 
 _REGION = ("uf", "data_referencia")
-_TOTALS = "uf string, data_referencia date, total decimal(25,2), line_count long, operator_count long"
+_TOTALS = (
+    "uf string, data_referencia date, total decimal(25,2), line_count long, operator_count long"
+)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Input tables drawn at random from odd values. Every name, id and file is made up for the tests."""
+"""Input tables drawn at random from odd values. All names, ids and files are made up."""
 
 import random
 import zipfile
@@ -8,43 +8,49 @@ from decimal import Decimal
 from tests.support import tax_id, zipped
 
 VALID_IDS = [tax_id(number * 1234567) for number in range(1, 13)] + ["01.234.567/0001-95"]
-TAX_IDS = VALID_IDS * 3 + [
-    *(None, "", "N/A", "00000000000000", "11222333000180", "1234567000195", "1234567000195.0"),
-    *(" 01234567000195\n", "x01234567000195", "٠1234567000195", "012345670001950"),
-]
-NAMES = ["ALFA SAÚDE", "ALFA SAÚDE", "alfa saúde", "ALFA SAUDE S/A", "BETA", "BETO", "B"] * 3 + [
-    *(None, "", " ", " \t", "N/A", "n/a", 'GAMA "DO" NORTE;\nLTDA', "100% _ \\ VIDA", "😀", "￮"),
-    *("COOPERATIVA DE TRABALHO MÉDICO DO NORTE", "COOPERATIVA DE TRABALHO MÉDICO DO LESTE"),
-]
-REGISTRATIONS = [f"{number:06}" for number in range(1, 15)] * 2 + [
-    *(None, "", "1", "000002.0", " 000003 ", "0", "4.0.0", "999999"),
-]
+
+# Each pool starts with ordinary values, repeated to make them likely, and goes on with odd ones.
+TAX_IDS = VALID_IDS * 3
+TAX_IDS += [None, "", "N/A", "00000000000000", "11222333000180", "1234567000195", "1234567000195.0"]
+TAX_IDS += [" 01234567000195\n", "x01234567000195", "\u06601234567000195", "012345670001950"]
+
+NAMES = ["ALFA SAÚDE", "ALFA SAÚDE", "alfa saúde", "ALFA SAUDE S/A", "BETA", "BETO", "B"] * 3
+NAMES += [None, "", " ", "\xa0\t", "N/A", "n/a", 'GAMA "DO" NORTE;\nLTDA', "100% _ \\ VIDA"]
+NAMES += ["ALFA SAU\N{COMBINING ACUTE ACCENT}DE", "😀", "\N{HALFWIDTH WHITE CIRCLE}"]
+NAMES += ["COOPERATIVA DE TRABALHO MÉDICO DO NORTE", "COOPERATIVA DE TRABALHO MÉDICO DO LESTE"]
+
+REGISTRATIONS = [f"{number:06}" for number in range(1, 15)] * 2
+REGISTRATIONS += [None, "", "1", "000002.0", " 000003 ", "0", "4.0.0", "999999"]
+
 STATES = ["SP", "SP", "RJ", "MG", "BA", "RS", "PR", "sp", " SP", "", None, "Não Informado", "N/A"]
 CATEGORIES = ["Autogestão", "Seguradora", "Filantropia", "", None, "Não Informado", "N/A"]
-ACCOUNTS = ["4", "41", "411", "41101", "411012345", "411019999", "42", "421000001", "43"] * 2 + [
-    *(None, "", "3", "311", "311000001", " 411", "4.1.1", "41\n", "4x", "04"),
-]
-SOURCES = ["1T2024.csv", "2T2024.csv", "4T2025.TXT"] * 3 + [
-    *("3t2025.csv", "2T24.csv", "relatório.csv", "7T2025.csv", "0000_1T.csv", "2024 - 3Trim.txt"),
-]
-WRITTEN_DATES = ["2024-01-01", "15/05/2024", "2025_04", "2024-02-29"] * 2 + [
-    *(None, "", "2025-02-29", "31/04/2024", "2024_05", "0000-01-01", "0000_01", "2024-1-1", "s/d"),
-    *(" 2024-01-01", "2024-01-01\n"),
-]
-BALANCES = ["1.234,56", "10,00", "0,01", "99.999,99", "7", "250,5"] * 3 + [
-    *(None, "", " ", "0,00", "-50,00", "+1,005", "-0,004", "1000.50", "R$ 1,00", "(1,00)", "1,2,3"),
-    *("NaN", "1_000", "1,5E+3", "\t12,00\n", "9.999.999.999.999,995", "١٢", ",5", "5,", "1d"),
-]
-AMOUNTS = ["1234.56", "10.00", "0.01", "99999.99", "7", "250.5"] * 5 + [
-    *(None, "", "0", "-50.00", "0.004", "0.005", "1,5", "NaN", "Infinity", "1e3", " 12.5 ", "1e13"),
-]
-DESCRIPTIONS = ["Despesa de exames", "DESPESA DE EXAMES", "Receita de planos", "Custo da sede"] + [
-    *(None, "", " padded\t", 'a;"b"\\', "two\r\nlines", "lone\rreturn", "nul\x00;", "N/A", "#", '"'),
-    "long " * 2000,
-]
-TIMES = [None, datetime(2024, 5, 1, 12), datetime(2024, 7, 1), datetime(2024, 12, 31, 23, 59, 59)] + [
-    *(datetime(2025, 1, 1), datetime(2026, 3, 31, 23, 59), datetime(2026, 4, 1)),
-]
+
+ACCOUNTS = ["4", "41", "411", "41101", "411012345", "411019999", "42", "421000001", "43"] * 2
+ACCOUNTS += [None, "", "3", "311", "311000001", " 411", "4.1.1", "41\n", "4x", "04"]
+
+SOURCES = ["1T2024.csv", "2T2024.csv", "4T2025.TXT"] * 3
+SOURCES += ["3t2025.csv", "2T24.csv", "relatório.csv", "7T2025.csv", "0000_1T.csv", "2024 3Tri.txt"]
+
+WRITTEN_DATES = ["2024-01-01", "15/05/2024", "2025_04", "2024-02-29"] * 2
+WRITTEN_DATES += [None, "", "2025-02-29", "31/04/2024", "2024_05", "0000-01-01", "0000_01"]
+WRITTEN_DATES += ["2024-1-1", "s/d", " 2024-01-01", "2024-01-01\n"]
+
+BALANCES = ["1.234,56", "10,00", "0,01", "99.999,99", "7", "250,5"] * 3
+BALANCES += [None, "", " ", "0,00", "-50,00", "+1,005", "-0,004", "1000.50", "R$ 1,00", "(1,00)"]
+BALANCES += ["1,2,3", "NaN", "1_000", "1,5E+3", "\t12,00\n", "9.999.999.999.999,995", "\u0661\u0662", ",5"]
+BALANCES += ["5,", "1d"]
+
+AMOUNTS = ["1234.56", "10.00", "0.01", "99999.99", "7", "250.5"] * 5
+AMOUNTS += [None, "", "0", "-50.00", "0.004", "0.005", "1,5", "NaN", "Infinity", "1e3", " 12.5 "]
+AMOUNTS += ["1e13"]
+
+DESCRIPTIONS = ["Despesa de exames", "DESPESA DE EXAMES", "Receita de planos", "Custo da sede"]
+DESCRIPTIONS += [None, "", " padded\t", 'a;"b"\\', "two\r\nlines", "lone\rreturn", "nul\x00;"]
+DESCRIPTIONS += ["N/A", "#", '"', "long " * 2000]
+
+TIMES = [None, datetime(2024, 5, 1, 12), datetime(2024, 7, 1), datetime(2024, 12, 31, 23, 59, 59)]
+TIMES += [datetime(2025, 1, 1), datetime(2026, 3, 31, 23, 59), datetime(2026, 4, 1)]
+
 QUARTERS = [date(year, month, 1) for year in (2020, 2021, 2022) for month in (1, 4, 7, 10)]
 
 _LEDGER_HEADERS = [
@@ -62,11 +68,10 @@ _REGISTRY_HEADERS = [
     "CODIGO;CNPJ;RAZAO_SOCIAL;MODALIDADE;UF",
 ]
 _BROKEN_FILES = [b"", b"\r\n\n", b'A;B\n1;"open\n', b"A;B\n1;2\n1;2;3\n", b"<html>denied</html>"]
-_HREFS = [
-    *("../", "./", "?C=N&amp;O=D", "/root/", "a/", "a/", "b/", "../a/", "../../2024/", "gone/", "#top"),
-    *("1T2024.zip", "1T2024.zip", "./2t24.ZIP", "2025_3_trimestre.zip", "1t202.zip", "3t_24.zip"),
-    *("x&#47;4T2025.zip", "4T2025_b.zip", "https://two.example/2023/4T2025.zip", "1T2025.zip?x=1", ""),
-]
+_HREFS = ["../", "./", "?C=N&amp;O=D", "/root/", "a/", "a/", "b/", "../a/", "../../2024/", "gone/"]
+_HREFS += ["1T2024.zip", "1T2024.zip", "./2t24.ZIP", "2025_3_trimestre.zip", "1t202.zip", "#top"]
+_HREFS += ["3t_24.zip", "x&#47;4T2025.zip", "4T2025_b.zip", "https://two.example/2023/4T2025.zip"]
+_HREFS += ["1T2025.zip?x=1", ""]
 
 
 def _delimited(pick, header: str, pools: list[list], count: int) -> bytes:
@@ -82,7 +87,7 @@ def _delimited(pick, header: str, pools: list[list], count: int) -> bytes:
 
 def _archives(pick) -> list[tuple]:
     pools = [REGISTRATIONS, ACCOUNTS, DESCRIPTIONS, BALANCES]
-    files = [_delimited(pick, header, pools, size) for header in _LEDGER_HEADERS for size in (0, 40)]
+    files = [_delimited(pick, header, pools, n) for header in _LEDGER_HEADERS for n in (0, 40)]
     folders = ["", "", "sub/dir/"]
     contents = [
         zipped((pick(folders) + pick(SOURCES), pick(files * 2 + _BROKEN_FILES)) for _ in range(4))
@@ -99,7 +104,7 @@ def _archives(pick) -> list[tuple]:
 def _downloads(pick) -> list[tuple]:
     pools = [REGISTRATIONS, TAX_IDS, NAMES, CATEGORIES, STATES]
     sizes = (0, 10, 30)
-    files = [_delimited(pick, header, pools, size) for header in _REGISTRY_HEADERS for size in sizes]
+    files = [_delimited(pick, header, pools, n) for header in _REGISTRY_HEADERS for n in sizes]
     return [
         (f"registry_{number}.csv", pick(TIMES[1:]), content)
         for number, content in enumerate(files + _BROKEN_FILES)
@@ -116,9 +121,10 @@ def _pages(pick) -> list[tuple]:
     pages = []
     for host in ("one", "two", "three"):
         root = f"https://{host}.example/"
-        pages.append((root, True, html([pick(years) for _ in range(8)] + ["https://two.example/2024/"])))
+        links = [pick(years) for _ in range(8)] + ["https://two.example/2024/"]
+        pages.append((root, True, html(links)))
         for year in ("2021", "2023", "2024", "2025", "help", "unlinked"):
-            for folder in ("", "a/", "b/", "a/a/", "a/b/", *("a/" * depth for depth in range(3, 11))):
+            for folder in ("b/", "a/b/", *("a/" * depth for depth in range(11))):
                 content = html([pick(_HREFS) for _ in range(8)] + ["a/"])
                 pages.append((f"{root}{year}/{folder}", False, pick([content] * 12 + [None])))
     return [*pages, ("https://dead.example/", True, None), ("https://bare.example/", True, "<p>")]

@@ -66,6 +66,15 @@ def test_listing_links(spark, data_dir, portals):
     assert_rows(collection.listing_links(spark, data_dir), expected)
 
 
+def test_latest_years(spark, data_dir, portals):
+    expected = [
+        (root, *link, recency)
+        for root in portals.roots
+        for recency, link in enumerate(sorted(portals.years[root], key=lambda y: -y[0])[:3], 1)
+    ]
+    assert_rows(collection.latest_years(spark, data_dir).drop("link_no"), expected)
+
+
 def test_archive_manifest(spark, data_dir, portals):
     assert_rows(collection.archive_manifest(spark, data_dir), manifest(portals))
 
@@ -93,10 +102,10 @@ def test_collect_latest_archives(spark, data_dir, portals, landed, tmp_path):
 
 def test_portal_reachability(spark, data_dir, portals):
     nearest = portals.nearest_roots()
-    expected = [
-        (url, *nearest.get(url, (None, None)), [link[3] for link in portals.links[url]].count("archive"))
-        for url, _, _ in table_rows(data_dir, "listing_pages")
-    ]
+    expected = []
+    for url, _, _ in table_rows(data_dir, "listing_pages"):
+        kinds = [kind for *_, kind in portals.links[url]]
+        expected.append((url, *nearest.get(url, (None, None)), kinds.count("archive")))
     assert_rows(collection.portal_reachability(spark, data_dir), expected)
 
 
@@ -120,5 +129,6 @@ def test_links_are_found_as_the_html_standard_says(spark):
 
 
 def test_a_very_large_page_is_read_whole(spark):
-    html = "<!--" + "x-" * 500_000 + "-->" + "<p " + "a=b " * 50_000 + ">" + "<a href=f.zip>" * 50_000
+    html = "<!--" + "x-" * 500_000 + "-->" + "<p " + "a=b " * 50_000 + ">"
+    html += "<a href=f.zip>" * 50_000
     assert links_of(spark, html).count() == 50_000

@@ -7,7 +7,6 @@ from datetime import date
 from decimal import Decimal
 
 import numpy as np
-import pytest
 
 from quarterbook.plans import learning, ledger, reports
 from quarterbook.plans.common_sql import LEDGER
@@ -81,7 +80,7 @@ def test_the_forecast_beats_the_previous_total(spark, sample_dir):
     rows = learning.forecast_operator_expenses(spark, sample_dir).dropna().collect()
 
     def error(column):
-        return np.mean([abs(math.log(float(row[column]) / float(row.actual_total))) for row in rows])
+        return np.abs(np.log([float(row[column]) / float(row.actual_total) for row in rows])).mean()
 
     assert len(rows) >= 100
     assert error("forecast") < 0.85 * error("previous_total")
@@ -129,7 +128,8 @@ def test_categories_are_predicted_better_than_by_the_commonest(spark, data_dir):
         """SELECT cnpj, modalidade,
             CASE WHEN coalesce(modalidade, 'N/A') IN ('N/A', 'Não Informado') THEN 'unknown'
                 WHEN cnpj[-1] IN ('7', '8', '9') THEN 'test' ELSE 'train' END
-        FROM dim_operadoras WHERE cnpj IN (SELECT cnpj FROM fact_despesas WHERE valor_despesa > 0)""",
+        FROM dim_operadoras
+        WHERE cnpj IN (SELECT cnpj FROM fact_despesas WHERE valor_despesa > 0)""",
     )
     predictions = learning.predict_operator_category(spark, data_dir)
     assert_rows(predictions.drop("predicted"), expected)
@@ -200,7 +200,8 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
         usual = generator.lognormal(8, 2) * np.array([6, 3, 1, 0.01])
         for year, quarter in [(year, quarter) for year in (2024, 2025) for quarter in (1, 2, 3, 4)]:
             amounts = usual * generator.lognormal(0, 0.1, 4)
-            oddities = {"size": amounts * 100, "mix": amounts[::-1], "reversals": [*amounts, -usual[0]]}
+            reversed_too = [*amounts, -usual[0]]
+            oddities = {"size": amounts * 100, "mix": amounts[::-1], "reversals": reversed_too}
             if year == 2025:
                 amounts = oddities.get(planted.get((operator, quarter)), amounts)
             for account, amount in enumerate(amounts, 41):

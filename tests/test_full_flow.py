@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 
 from quarterbook.cli import main
+from quarterbook.core.storage import MissingInputError
 from quarterbook.operators import lookups
 from quarterbook.plans import expenses, full_run, reports, stages, warehouse
-from quarterbook.sources.storage import MissingInputError
 from quarterbook.sources.warehouse import read_star
 from tests.support import assert_rows, delivered_rows, reported, write_tables, zipped
 
@@ -94,7 +94,8 @@ def test_the_summary_is_delivered_in_order_plain_and_compressed(spark, out):
 def test_reports_run_on_the_loaded_star(spark, out, tmp_path):
     growth = [(1, BETA, "BETA", 100, 400, 300.0), (2, ALFA, "ALFA SAÚDE", 1200, 1800, 50.0)]
     assert_rows(reports.top_growth(spark, out), growth)
-    assert_rows(reports.top_regions(spark, out), [(1, "SP", 3000, 1000.0, 1), (2, "MG", 500, 250.0, 1)])
+    states = [(1, "SP", 3000, 1000.0, 1), (2, "MG", 500, 250.0, 1)]
+    assert_rows(reports.top_regions(spark, out), states)
     assert_rows(reports.above_market(spark, out), [(ALFA, "ALFA SAÚDE", 2)])
     assert_rows(reports.above_market_by_name(spark, out), [(1, "ALFA SAÚDE", 2)])
     reports.dashboard_statistics(spark, out, tmp_path)

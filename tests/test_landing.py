@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.operators.columns import MissingColumnError
+from quarterbook.core.columns import MissingColumnError
 from quarterbook.operators.ingest import LEDGER_ALIASES
 from quarterbook.plans import expenses, landing
 from quarterbook.sources import delimited
@@ -110,8 +110,8 @@ def test_scan_registry(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("block_bytes", [1, 7, 1 << 20])
 def test_random_bytes_are_split_alike_at_any_block_size(spark, block_bytes):
     generator = random.Random(block_bytes)
-    pieces = [b"a", b"bc", b" ", b";", b";", b",", b'"', b'""', b'"x"', b"\n", b"\n", b"\r\n", b"\r"]
-    pieces += [b"\x00", b"\xc3\xa9", " \x85😀".encode()]
+    pieces = [b"a", b"bc", b" ", b";", b";", b",", b'"', b'""', b'"x"', b"\n", b"\n"]
+    pieces += [b"\r\n", b"\r", b"\x00", b"\xc3\xa9", "\u2028\x85😀".encode()]
     headers = [b"", b"A;B;C;D\n", b"\xef\xbb\xbf\nA,B,C\r\n", b'"A\n";"\xe9";;\n', b'"A","B"\n']
     contents = [
         generator.choice(headers) + b"".join(generator.choices(pieces, k=generator.randrange(25)))
@@ -143,7 +143,8 @@ def test_one_large_file_is_split_by_all_tasks(spark, without_broadcasts):
 
 
 def test_only_expense_accounts_are_ingested(spark, tmp_path):
-    content = b"DATA;CD_CONTA_CONTABIL;VL_SALDO_FINAL;REG_ANS\n;1;100,00;123456\n;41;100,00;023456\n"
+    content = b"DATA;CD_CONTA_CONTABIL;VL_SALDO_FINAL;REG_ANS\n"
+    content += b";1;100,00;123456\n;41;100,00;023456\n"
     write_tables(tmp_path, {"filing_archives": [("a.zip", LANDED, zipped([("x/f.csv", content)]))]})
     line = ("a.zip", "x/f.csv", 2, "023456", "41", None, Decimal(100), "f.csv")
     assert_rows(expenses.ingest_archives(spark, tmp_path), [line])

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.operators import columns, graphs, joins, ordering
+from quarterbook.core import columns, graphs, joins, ordering, sizing
 from quarterbook.operators.summary import expense_summary
 from quarterbook.operators.validation import BAD_TAX_ID, Rule, validate
 from quarterbook.plans.companies import operator_identity_groups, similar_operator_names
@@ -40,7 +40,7 @@ def test_headers_are_normalized_mapped_and_conformed(spark):
         [("007", "411", None, "5", "x"), ("008", "412", "1", "2", "y")],
         [' "registro_ans" ', "Conta", "valor", "SALDO", "extra.info"],
     )
-    aliases = {"reg_ans": ["REGISTRO_ANS"], "vl_saldo_final": ["VALOR", "SALDO"], "descricao": ["D"]}
+    aliases = {"reg_ans": ["REGISTRO_ANS"], "vl_saldo_final": ["VALOR", "SALDO"], "absent": ["D"]}
     mapped = columns.map_aliases(columns.normalize_headers(raw), aliases)
     assert mapped.columns == ["reg_ans", "vl_saldo_final", "CONTA", "EXTRA.INFO"]
     conformed = columns.conform_schema(mapped, NORMALIZED)
@@ -92,13 +92,14 @@ def test_a_salted_join_equals_a_plain_one(skewed, lookup, without_broadcasts, ho
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, lookup, without_broadcasts):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(skewed.join(lookup, "key", "left")) >= 0.5
-        assert largest_task_share(joins.lookup_join(skewed, lookup, ["key"], spread_by=["id"])) < 0.15
+        salted = joins.lookup_join(skewed, lookup, ["key"], spread_by=["id"])
+        assert largest_task_share(salted) < 0.15
 
 
 def test_only_a_lookup_of_checked_size_is_broadcast(spark):
-    assert joins.fits_broadcast(spark.range(10))
-    assert not joins.fits_broadcast(spark.range(10**10))
-    assert not joins.fits_broadcast(spark.range(10**15).join(spark.range(10**15), "id"))
+    assert sizing.fits_broadcast(spark.range(10))
+    assert not sizing.fits_broadcast(spark.range(10**10))
+    assert not sizing.fits_broadcast(spark.range(10**15).join(spark.range(10**15), "id"))
 
 
 def test_the_first_row_is_kept_whole(spark):
@@ -143,7 +144,8 @@ def test_a_long_chain_and_a_large_star_are_each_one_identity(spark, tmp_path):
     star = [(ids[n], f"s{n}", tax_id(9999)) for n in range(2000, 3000)]
     write_tables(tmp_path, {"operator_registry": [(*row, *[None] * 6) for row in chain + star]})
     groups = operator_identity_groups(spark, tmp_path).drop("entry_id")
-    assert_rows(groups, [(min(ids[:2000]), 2000, 1001)] * 2000 + [(min(ids[2000:]), 1000, 1)] * 1000)
+    expected = [(min(ids[:2000]), 2000, 1001)] * 2000 + [(min(ids[2000:]), 1000, 1)] * 1000
+    assert_rows(groups, expected)
 
 
 def test_the_nearest_source_is_found_around_a_ring(spark):
@@ -160,7 +162,8 @@ def test_similar_names_are_all_found_among_names_that_open_alike(spark, tmp_path
     def edited(name):
         for _ in range(generator.randrange(3)):
             at = generator.randrange(len(name) + 1)
-            name = name[:at] + generator.choice(["", "A", "X"]) + name[at + generator.randrange(2) :]
+            rest = name[at + generator.randrange(2) :]
+            name = name[:at] + generator.choice(["", "A", "X"]) + rest
         return name
 
     openings = ["", "UNIAO SAUDE", "COOPERATIVA DE TRABALHO MEDICO DA REGIAO DE "]

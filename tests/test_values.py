@@ -41,7 +41,7 @@ def test_brazilian_amounts(spark):
         "0e999999999999": "0",
         "1e-999999999": "0",
     }
-    unparseable = ["", "abc", "R$ 1,00", "1,2,3", "NaN", "1_000", "١٢", "1e999999999", "1\x00"]
+    unparseable = ["", "abc", "R$ 1,00", "1,2,3", "NaN", "1_000", "\u0661\u0662", "1e999999999", "1\x00"]
     expected = [(text, Decimal(amount), "parsed") for text, amount in parsed.items()]
     expected += [(text, 0, "unparseable") for text in unparseable] + [(None, None, "missing")]
     assert_rows(parse_amounts(column_of(spark, [row[0] for row in expected]), VALUE), expected)
@@ -119,7 +119,8 @@ def test_brazilian_formats(spark):
     amounts["12345678901234567890.12"] = "12.345.678.901.234.567.890,12"
     expected = {Decimal(amount): text for amount, text in amounts.items()} | {None: "0,00"}
     assert_maps(spark, formatting.brazilian_money, expected, "decimal(30,4)")
-    assert_maps(spark, formatting.brazilian_date, {date(2025, 4, 1): "01/04/2025", None: "-"}, "date")
+    dates = {date(2025, 4, 1): "01/04/2025", None: "-"}
+    assert_maps(spark, formatting.brazilian_date, dates, "date")
 
 
 def test_percentages_are_rounded_once(spark):
@@ -134,5 +135,5 @@ def test_percentages_are_rounded_once(spark):
 
 
 def test_names_are_reduced_to_plain_letters(spark):
-    expected = {"São José S/A": "SAOJOSESA", "São 1": "SAO1", "Straße ø": "STRASSE", "…": ""}
+    expected = {"São José S/A": "SAOJOSESA", "Sa\u0303o 1": "SAO1", "Straße ø": "STRASSE", "…": ""}
     assert_maps(spark, plain_letters, expected)
