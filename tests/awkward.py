@@ -37,8 +37,8 @@ WRITTEN_DATES += ["2024-1-1", "s/d", " 2024-01-01", "2024-01-01\n"]
 
 BALANCES = ["1.234,56", "10,00", "0,01", "99.999,99", "7", "250,5"] * 3
 BALANCES += [None, "", " ", "0,00", "-50,00", "+1,005", "-0,004", "1000.50", "R$ 1,00", "(1,00)"]
-BALANCES += ["1,2,3", "NaN", "1_000", "1,5E+3", "\t12,00\n", "9.999.999.999.999,995", "\u0661\u0662", ",5"]
-BALANCES += ["5,", "1d"]
+BALANCES += ["1,2,3", "NaN", "1_000", "1,5E+3", "\t12,00\n", "9.999.999.999.999,995"]
+BALANCES += ["\u0661\u0662", ",5", "5,", "1d"]
 
 AMOUNTS = ["1234.56", "10.00", "0.01", "99999.99", "7", "250.5"] * 5
 AMOUNTS += [None, "", "0", "-50.00", "0.004", "0.005", "1,5", "NaN", "Infinity", "1e3", " 12.5 "]

@@ -41,7 +41,8 @@ def test_brazilian_amounts(spark):
         "0e999999999999": "0",
         "1e-999999999": "0",
     }
-    unparseable = ["", "abc", "R$ 1,00", "1,2,3", "NaN", "1_000", "\u0661\u0662", "1e999999999", "1\x00"]
+    unparseable = ["", "abc", "R$ 1,00", "1,2,3", "NaN", "1_000", "1e999999999", "1\x00"]
+    unparseable.append("\N{ARABIC-INDIC DIGIT ONE}")
     expected = [(text, Decimal(amount), "parsed") for text, amount in parsed.items()]
     expected += [(text, 0, "unparseable") for text in unparseable] + [(None, None, "missing")]
     assert_rows(parse_amounts(column_of(spark, [row[0] for row in expected]), VALUE), expected)
