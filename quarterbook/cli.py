@@ -1,53 +1,61 @@
-"""The command line: ``python -m quarterbook JOB DATA_DIR [options]``."""
+"""The command line: ``python -m quarterbook COMMAND DATA_DIR [options]``."""
 
 import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import get_args
 
-from quarterbook.catalog import jobs
-from quarterbook.core.columns import MissingColumnError
-from quarterbook.core.storage import MissingInputError
+from quarterbook.catalog import Command, jobs, questions
+from quarterbook.core.storage import MissingInputError, scratch_space
 from quarterbook.session import build_session
 
 
-def _add_job(commands, name: str, job: Callable) -> None:
-    """Offer a job as a command, with an option for each of its keyword parameters."""
-    description = inspect.getdoc(job).replace("``", "")
+def _add_command(commands, name: str, function: Command) -> None:
+    """Offer a function as a command. Its parameters with a default become options."""
+    description = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    command.set_defaults(function=function)
     command.add_argument("data_dir", help="the folder that holds the input tables")
-    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
-    command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    command.set_defaults(job=job)
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for parameter in list(inspect.signature(function).parameters.values())[2:]:
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-        reading = {"action": "store_true"} if kind is bool else {"type": kind}
         option = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(option, default=parameter.default, **reading)
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, type=kind)
+        elif kind is bool:
+            command.add_argument(option, action="store_true")
+        else:
+            hint = None if parameter.default is None else "default: %(default)s"
+            command.add_argument(option, type=kind, default=parameter.default, help=hint)
+    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("quarterbook", description="Run one job and show its result.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
-        _add_job(commands, name, job)
+    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    for name, function in (jobs() | questions()).items():
+        _add_command(commands, name, function)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. A missing input or a wrong value ends it with a message and status 1."""
     options = vars(build_parser().parse_args(arguments))
-    job, save_path, cores = (options.pop(name) for name in ("job", "save", "local"))
+    function, save_path, shown_rows, cores = map(options.pop, ("function", "save", "show", "local"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
-    try:
-        result = job(build_session(cores), **options)
-    except (MissingInputError, MissingColumnError) as error:
-        print(f"error: {error}", file=sys.stderr)
-        return 1
-    if save_path:
-        result.write.parquet(save_path)
-    else:
-        result.show(truncate=60)
+    spark = build_session(cores)
+    with scratch_space(spark):
+        try:
+            result = function(spark, **options)
+        except (MissingInputError, ValueError) as error:
+            print(f"error: {error}", file=sys.stderr)
+            return 1
+        if save_path:
+            result.write.parquet(save_path)
+        else:
+            result.show(shown_rows, truncate=60)
     return 0

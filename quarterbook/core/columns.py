@@ -86,16 +86,17 @@ def resolve_columns(
     return rows.select(*selected)
 
 
-def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give ``rows`` exactly the columns of ``schema``: extras go, missing ones are null."""
+def conform_schema(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Select ``keep`` and exactly the columns of ``schema``: extras go, missing ones are null."""
     present = set(rows.columns)
     return rows.select(
+        *keep,
         *(
             (F.col(field.name) if field.name in present else F.lit(None))
             .cast(field.dataType)
             .alias(field.name)
             for field in schema
-        )
+        ),
     )
 
 

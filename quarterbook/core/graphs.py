@@ -4,9 +4,12 @@ Each pass ends in a table in shared storage. That keeps the plans short, and a l
 at most the pass that was running.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,33 +50,56 @@ def nearest_source(edges: DataFrame, sources: DataFrame, steps_per_pass: int = 4
         frontier = added.where(F.col("hops") == hops).drop("hops")
 
 
+def _leaders(graph: DataFrame, seed: int) -> DataFrame:
+    """Name each ``node`` after the node of lowest hash that it reaches within a batch of edges.
+
+    Batches have a bounded size, so however many edges a node has, no task holds them all.
+    """
+
+    def lead_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.column_stack([column.to_numpy() for column in batch.columns]).reshape(-1, 2)
+            by_hash, positions = np.unique(ends, axis=0, return_inverse=True)
+            leader = np.arange(len(by_hash))
+            links = positions.reshape(-1, 2)
+            while (links[:, 0] != links[:, 1]).any():
+                np.minimum.at(leader, links.max(axis=1), links.min(axis=1))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+                links = leader[links]
+            hashes, nodes = by_hash.T
+            yield pa.record_batch({"node": nodes, "hash": hashes[leader], "name": nodes[leader]})
+
+    hashed = graph.selectExpr(f"xxhash64(a, {seed})", "a", f"xxhash64(b, {seed})", "b")
+    return (
+        hashed.mapInArrow(lead_batches, "node long, hash long, name long")
+        .groupBy("node")
+        .agg(F.min_by("name", "hash").alias("component"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for every ``node`` that the edges ``a`` to ``b`` link to another.
+    """A ``component`` label for every numbered ``node`` that the edges ``a`` to ``b`` link.
 
-    Uses randomized contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of
-    the neighbour, or itself, with the lowest hash, and the graph of those names is contracted in
-    turn. The number of passes is logarithmic even for one long chain. Labels are arbitrary.
+    Uses randomized contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of a
+    connected node with a low hash, and the graph of those names is contracted in turn. The number
+    of passes is logarithmic even for one long chain. Labels are arbitrary.
     """
-    both_ways = edges.select("a", "b").union(edges.select("b", "a"))
-    graph = _stored_unless_empty(both_ways.where("a != b").distinct())
+
+    def simple(links: DataFrame) -> DataFrame:
+        ordered = links.selectExpr("bigint(least(a, b)) as a", "bigint(greatest(a, b)) as b")
+        return ordered.where("a != b").distinct()
+
+    graph = _stored_unless_empty(simple(edges))
     renamings = []
     while graph is not None:
-        seed = F.lit(len(renamings))
-        ends = (
-            F.struct(F.xxhash64(end, seed).alias("hash"), F.col(end).alias("name")) for end in "ab"
-        )
-        renaming = materialize(
-            graph.groupBy(F.col("a").alias("node")).agg(
-                F.min(F.least(*ends))["name"].alias("component")
-            )
-        )
+        renaming = materialize(_leaders(graph, seed=len(renamings)))
         renamings.append(renaming)
         for end, other in ("ab", "ba"):
             graph = lookup_join(graph, renaming.toDF(end, f"new_{end}"), [end], spread_by=[other])
-        contracted = graph.select("new_a", "new_b").toDF("a", "b")
-        graph = _stored_unless_empty(contracted.where("a != b").distinct())
+        graph = _stored_unless_empty(simple(graph.selectExpr("new_a as a", "new_b as b")))
     if not renamings:
-        return both_ways.toDF("node", "component").limit(0)
+        return simple(edges).toDF("node", "component").limit(0)
     labels = renamings.pop()
     for renaming in reversed(renamings):
         later = labels.toDF("component", "final")

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.core.joins import lookup_join, split_heavy
 from quarterbook.core.storage import checkpoint
 
 Order = Sequence[Column | str]
@@ -128,3 +129,27 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str, row_id: str)
             F.max(value).alias("high"),
         )
     )
+
+
+def with_middle_values(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:
+    """Add the ``middle_values`` of its group to every row. Keys must not be null.
+
+    Groups that fit a task take one shuffle and a window. Only heavy ones are sorted into slices.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def value_at(position: str) -> Column:
+        return F.max(F.when(F.col("_position") == F.expr(position), F.col(value))).over(group)
+
+    ordinary, heavy = split_heavy(rows, keys)
+    numbered = ordinary.withColumns(
+        {"_position": F.row_number().over(in_order), "row_count": F.count("*").over(group)}
+    )
+    described = numbered.withColumns(
+        {"low": value_at("(row_count + 1) div 2"), "high": value_at("row_count div 2 + 1")}
+    ).drop("_position")
+    if heavy is None:
+        return described
+    middles = middle_values(heavy, keys, value, row_id)
+    return described.unionByName(lookup_join(heavy, middles, keys, spread_by=[row_id, value]))

@@ -1,7 +1,23 @@
 """Decisions that depend on how large a table is. They use the planner's figures; no job runs."""
 
+import re
+
 from pyspark.sql import DataFrame
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# A shuffle starts with a partition for this much input, up to as many as Spark can keep track of.
+BYTES_PER_PARTITION = 64 << 20
+MAX_PARTITIONS = 1 << 15
+
+_UNITS = ("", "k", "m", "g", "t", "p")
+
+
+def _byte_count(setting: str) -> int:
+    """A size as Spark settings write it, such as ``10MB``, ``10485760b`` or ``-1``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** _UNITS.index(unit)
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size of ``rows``: that of its files, and far too high after a join."""
@@ -10,13 +26,25 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= _byte_count(threshold)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions with which a shuffle starts, before Spark merges small ones."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    conf = rows.sparkSession.conf
+    return int(conf.get(INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
+
+
+def widen_shuffles_for(table: DataFrame) -> DataFrame:
+    """Return an input ``table``, after raising the session's shuffle partitions if it needs more.
+
+    The number is never lowered, and adaptive execution merges partitions that turn out small.
+    """
+    needed = min(estimated_bytes(table) // BYTES_PER_PARTITION, MAX_PARTITIONS)
+    if needed > shuffle_partitions(table):
+        table.sparkSession.conf.set(INITIAL_PARTITIONS, needed)
+    return table
 
 
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:

@@ -2,19 +2,22 @@
 
 Paths go through the Hadoop file system of the session, so whatever Spark can read works here.
 Intermediate results are kept under ``spark.checkpoint.dir``, where they outlive any executor.
-Nothing in this module deletes a file.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# The thread property that names the folder of the innermost open ``scratch_space``.
+_SCRATCH_FOLDER = "quarterbook.scratch.folder"
+
 
 class MissingInputError(FileNotFoundError):
     """A job was pointed at a path that holds no data."""
@@ -47,6 +50,12 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under ``path``; 0 if there are none."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     filesystem, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
@@ -110,6 +119,24 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/quarterbook/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give the tables that are materialized in the block a new folder, and remove it afterwards.
+
+    A DataFrame made in the block may read those tables, so it has to be used up there too.
+    """
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCRATCH_FOLDER), work_folder(spark, "scratch/space")
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    context.setLocalProperty(_SCRATCH_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_FOLDER, outer)
+        filesystem.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, to shared storage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -119,10 +146,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, to a Parquet table in shared storage.
 
-    Unlike a checkpoint, the table tells the planner its true size and can be read by column.
+    Unlike a checkpoint, the table tells the planner its true size and can be read by column. It
+    lasts as long as the ``scratch_space`` that it is made in, and stays if there is none.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, f"scratch/{spark.sparkContext.applicationId}/table")
+    folder = spark.sparkContext.getLocalProperty(_SCRATCH_FOLDER)
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "scratch/table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -23,6 +23,9 @@ from quarterbook.operators.ledger import (
 FILING = ("archive_name", "arquivo_origem", "reg_ans")
 ROLLUP_LEVELS = 3
 
+# Finding parents by sorting takes a window column per code length, so deeper charts are joined.
+MAX_SORTED_LEVELS = 16
+
 # 2^14 registers per sketch: a standard error of 0.8 percent in at most 16 KB.
 SKETCH_BITS = 14
 
@@ -37,8 +40,8 @@ def _coded_lines(ledger: DataFrame) -> DataFrame:
 
 def _code_lengths(ledger: DataFrame) -> list[int]:
     """The few lengths that codes have, ascending. Only there can cutting a code give another."""
-    lengths = ledger.select(F.length("cd_conta_contabil")).distinct().collect()
-    return sorted(length for (length,) in lengths if length) or [1]
+    lengths = _coded_lines(ledger).select(F.length("code")).distinct().collect()
+    return sorted(length for (length,) in lengths) or [1]
 
 
 def _balances(lines: DataFrame) -> DataFrame:
@@ -96,7 +99,10 @@ def parent_account_check(ledger: DataFrame) -> DataFrame:
             .where("reported != children_total")
         )
 
-    lengths = _code_lengths(ledger)
+    # The longest codes are nobody's parent.
+    lengths = _code_lengths(ledger)[:-1] or [1]
+    if len(lengths) > MAX_SORTED_LEVELS:
+        return mismatches(ledger, _parents_by_joining)
     ordinary, heavy = split_heavy(ledger, FILING)
     found = mismatches(ordinary, _parents_by_sorting)
     return found if heavy is None else found.union(mismatches(heavy, _parents_by_joining))

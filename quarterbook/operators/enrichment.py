@@ -32,20 +32,36 @@ def registry_counts(registry: DataFrame) -> DataFrame:
     )
 
 
-def enrich(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the attributes that ``rows`` lack from the first registry entry of their ``CNPJ``.
+def _entries_for(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registry with only the attributes that ``rows`` lack, under their new names."""
+    lacking = (F.col(old).alias(new) for new, old in ATTRIBUTES.items() if new not in rows.columns)
+    return registry.select(F.col("cnpj").alias("CNPJ"), "entry_id", *lacking)
 
-    No row is lost or multiplied. The attributes depend on the tax id alone, so a job that only
-    needs totals can aggregate first and enrich the totals.
-    """
-    added = {name: source for name, source in ATTRIBUTES.items() if name not in rows.columns}
-    entries = registry.select(
-        F.col("cnpj").alias("CNPJ"),
-        "entry_id",
-        *(F.col(source).alias(name) for name, source in added.items()),
-    )
-    first_entries = dedup_keep_first(entries, ["CNPJ"], ["entry_id"]).drop("entry_id")
-    spread_by = source_order(rows) or rows.columns
-    joined = lookup_join(rows, first_entries, ["CNPJ"], spread_by=spread_by, bounded_by=entries)
+
+def _first_of(entries: DataFrame) -> DataFrame:
+    return dedup_keep_first(entries, ["CNPJ"], ["entry_id"]).drop("entry_id")
+
+
+def _laid_out(joined: DataFrame, rows: DataFrame) -> DataFrame:
     filled = fill_sentinels(joined, {"Modalidade": NOT_PROVIDED, "UF": NOT_PROVIDED})
-    return filled.select(*rows.columns, *added)
+    return filled.select(*dict.fromkeys([*rows.columns, *ATTRIBUTES]))
+
+
+def enrich(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the attributes that ``lines`` lack from the first registry entry of their ``CNPJ``.
+
+    No line is lost or multiplied, and the lines of a large operator are spread over several tasks.
+    """
+    entries = _entries_for(lines, registry)
+    place = source_order(lines) or lines.columns
+    joined = lookup_join(lines, _first_of(entries), ["CNPJ"], spread_by=place, bounded_by=entries)
+    return _laid_out(joined, lines)
+
+
+def enrich_companies(companies: DataFrame, registry: DataFrame) -> DataFrame:
+    """``enrich`` for rows that have been reduced to one per company, so that no key is heavy.
+
+    The attributes depend on the tax id alone, so a job that needs only totals can aggregate first.
+    """
+    first_entries = _first_of(_entries_for(companies, registry))
+    return _laid_out(companies.join(first_entries, "CNPJ", "left"), companies)

@@ -5,16 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.columns import Aliases, where_computed
+from quarterbook.core.columns import (
+    Aliases,
+    conform_schema,
+    map_aliases,
+    normalize_headers,
+    source_order,
+    where_computed,
+)
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import dedup_keep_first
 from quarterbook.core.storage import materialize
 from quarterbook.functions.text import base_name, header_name
-from quarterbook.operators.ledger import EXPENSE_CLASS, is_expense, parse_amounts
+from quarterbook.operators.ledger import (
+    EXPENSE_CLASS,
+    filter_account_prefix,
+    is_expense,
+    parse_amounts,
+)
 from quarterbook.schemas import NORMALIZED
 from quarterbook.sources.archives import describe_members, member_blocks
 from quarterbook.sources.blocks import OK
-from quarterbook.sources.delimited import split_records
+from quarterbook.sources.delimited import split_records, with_cells
 
 # The header names under which ledger files deliver each column, in order of preference.
 LEDGER_ALIASES = {
@@ -38,13 +50,6 @@ def _positions(accepted: Sequence[str]) -> Column:
     return F.array_compact(F.concat(*map(of, accepted)))
 
 
-def _first_filled_cell(positions: str) -> Column:
-    nothing = F.lit(None).cast("string")
-    return F.aggregate(
-        positions, nothing, lambda found, index: F.coalesce(found, F.get("cells", index))
-    )
-
-
 def with_lineage(lines: DataFrame) -> DataFrame:
     """Add ``arquivo_origem``, the name of a line's file without its folders."""
     return lines.withColumn("arquivo_origem", base_name(F.col("member_path")))
@@ -65,14 +70,27 @@ def consolidate_files(
         .withColumns({f"{name}_at": _positions(aliases[name]) for name in _KEPT})
     )
     has_accounts = (F.col("status") == OK) & (F.size("cd_conta_contabil_at") > 0)
-    records = split_records(located).withColumns(
-        {name: _first_filled_cell(f"{name}_at") for name in _KEPT}
-    )
+    records = with_cells(split_records(located), {name: F.col(f"{name}_at") for name in _KEPT})
     lines = where_computed(records, ~has_accounts | is_expense(prefix))
     parsed = parse_amounts(lines).withColumn("vl_saldo_final", F.col("amount"))
     return with_lineage(parsed).select(*ORIGIN, *NORMALIZED.names, "status")
 
 
+def normalize_ledger(
+    table: DataFrame, aliases: Aliases = LEDGER_ALIASES, prefix: str = EXPENSE_CLASS
+) -> DataFrame:
+    """What ``consolidate_files`` does to archives, for a ledger that is already split into columns.
+
+    ``table`` says in ``arquivo_origem`` which file a line is from. Its source order is kept.
+    """
+    order = source_order(table)
+    carried = {name: [name.upper()] for name in (*order, "arquivo_origem")}
+    lines = filter_account_prefix(map_aliases(normalize_headers(table), carried | aliases), prefix)
+    if "vl_saldo_final" in lines.columns:
+        lines = parse_amounts(lines).withColumn("vl_saldo_final", F.col("amount"))
+    return conform_schema(lines, NORMALIZED, keep=order)
+
+
 def ingested_lines(ingested: DataFrame) -> DataFrame:
     return ingested.where(F.col("status") == OK).select(*ORIGIN, *NORMALIZED.names)
 

@@ -72,10 +72,14 @@ def source_periods(lines: DataFrame, column: str = "arquivo_origem") -> DataFram
     return dated.withColumn("quarter_start", start)
 
 
+def is_placed() -> Column:
+    """Whether a row has a registration, and ``source_periods`` found its year and quarter."""
+    return F.col("reg_ans").isNotNull() & (F.col("ano") > 0) & (F.col("trimestre") > 0)
+
+
 def placed_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a registration, a year and a quarter, with their period and amount."""
-    dated = source_periods(lines.where(F.col("reg_ans").isNotNull()))
-    return parse_amounts(where_computed(dated, F.expr("ano > 0 and trimestre > 0")))
+    return parse_amounts(where_computed(source_periods(lines), is_placed()))
 
 
 def lines_per_source(lines: DataFrame) -> DataFrame:

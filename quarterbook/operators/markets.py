@@ -1,10 +1,12 @@
 """Expenses by state and category: subtotals, leaders, quantiles and lines out of scale."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.joins import lookup_join
-from quarterbook.core.ordering import middle_values, top_k_per_group
+from quarterbook.core.ordering import top_k_per_group, with_middle_values
 from quarterbook.core.storage import materialize
 from quarterbook.functions.money import ratio, total_of
 from quarterbook.operators.reports import (
@@ -94,14 +96,10 @@ def expense_outliers(fact: DataFrame, factor: int = 10, min_lines: int = 5) -> D
     group = ["cnpj", "conta_contabil"]
     amount = F.col("valor_despesa")
     lines = fact.dropna(subset=group).where(amount > 0)
-    medians = (
-        middle_values(lines, group, "valor_despesa", "fact_id")
-        .where(F.col("row_count") >= min_lines)
-        .select(*group, ((F.col("low") + F.col("high")) / 2).cast("decimal(16,3)").alias("median"))
-    )
-    median = F.col("median")
+    median = ((F.col("low") + F.col("high")) * F.lit(Decimal("0.5"))).cast("decimal(16,3)")
     return (
-        lookup_join(lines, medians, group, "inner", spread_by=lines.columns, bounded_by=lines)
+        with_middle_values(lines, group, "valor_despesa", "fact_id")
+        .where(F.col("row_count") >= min_lines)
         .where((amount > median * factor) | (amount * factor < median))
         .select(
             "fact_id",

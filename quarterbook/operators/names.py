@@ -1,15 +1,17 @@
 """Operators whose legal names are at most two edits apart, found without comparing all pairs.
 
-If two texts are that close, deleting two characters from each makes any equally long opening
-stretch of them equal. So each name is filed under the hashes of all such deletions, and only names
-that share a hash are compared, in full. Many names may open alike ("COOPERATIVA DE ..."). Those
-that land in a crowded bucket are not compared there but filed again by a stretch twice as long,
-until it covers the whole name. No pair is missed, and the work grows with names and results.
+If two texts are that close, equally long stretches from the same end of them become equal once two
+characters are deleted from each. So a stretch is filed under the hashes of all such deletions, and
+only names that share a hash are compared, in full. Many names open or close alike ("COOPERATIVA
+DE ...", "... LTDA"). Those that land in a crowded bucket are not compared there. They are filed
+again by their other end, and then by stretches twice as long, until one covers the whole name. No
+pair is missed, and the work grows with names and results.
 """
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.columns import where_computed
@@ -25,44 +27,55 @@ FIRST_STRETCH = 12
 CROWDED = 32
 
 
-def _deletion_hashes(names: DataFrame, stretch: int) -> DataFrame:
-    """Each name with one ``bucket`` per way of deleting two of its first ``stretch`` characters."""
-    text, first, second = F.col("padded"), F.col("first"), F.col("second")
+def _shared_buckets(names: DataFrame, size: int) -> DataFrame:
+    """File each distinct ``stretch`` of ``size`` characters, and keep buckets of several names.
 
-    def without(word: Column, position: Column) -> Column:
-        return F.overlay(word, F.lit(""), position, 1)
+    A bucket holds the stretches that two insertions make of one text. The alphabet bounds their
+    number, however many names they stand for.
+    """
+    stretch, first, second = F.col("stretch"), F.col("first"), F.col("second")
+
+    def without(text: Column, position: Column) -> Column:
+        return F.overlay(text, F.lit(b""), position, 1)
 
+    bucket = Window.partitionBy("bucket")
+    name_count, longest = F.sum("name_count").over(bucket), F.max("longest").over(bucket)
+    # A bucket of whole names cannot be split further, and holds only near neighbours.
+    is_crowded = (name_count > CROWDED) & (longest > size)
     return (
-        names.withColumn("padded", F.rpad("name", stretch, "_"))
-        .repartition(tasks_for(names, bytes_per_task=1 << 20), "name", "padded")
-        .withColumn("second", F.explode(F.sequence(F.lit(2), F.lit(stretch))))
+        names.groupBy(stretch)
+        .agg(F.count("*").alias("name_count"), F.max(F.length("name")).alias("longest"))
+        .repartition(tasks_for(names, bytes_per_task=1 << 20), stretch, "longest")
+        # Which characters of the padding are deleted makes no difference, so two are enough.
+        .withColumn("second", F.explode(F.expr(f"sequence(2, least(longest + 2, {size}))")))
         .withColumn("first", F.explode(F.sequence(F.lit(1), second - 1)))
-        .select("name", text, F.xxhash64(without(without(text, second), first)).alias("bucket"))
+        .withColumn("bucket", F.xxhash64(without(without(stretch.cast("binary"), second), first)))
+        .select("bucket", stretch, "name_count", "longest")
         .distinct()
-        .drop("padded")
+        .withColumns({"is_shared": name_count > 1, "is_crowded": is_crowded})
+        .where("is_shared")
+        .select("bucket", stretch, "is_crowded")
     )
 
 
 def close_names(names: DataFrame) -> DataFrame:
     """Among distinct ``name`` values, each pair within ``MAX_EDITS``, with its ``edit_count``."""
     candidates = []
-    stretch = FIRST_STRETCH
-    while True:
-        filed = materialize(_deletion_hashes(names, stretch))
-        # A bucket of whole names cannot be split further, and holds only near neighbours.
-        is_crowded = (F.count("*") > CROWDED) & (F.max(F.length("name")) > stretch)
-        buckets = (
-            filed.groupBy("bucket")
-            .agg(F.count("*").alias("size"), is_crowded.alias("is_crowded"))
-            .where(F.col("size") > 1)
-        )
-        shared = materialize(lookup_join(filed, buckets, ["bucket"], "inner", spread_by=["name"]))
-        settled = shared.where(~F.col("is_crowded")).select("bucket", "name")
+    for attempt in count():
+        size = FIRST_STRETCH * 2 ** (attempt // 2)
+        text = F.reverse("name") if attempt % 2 else F.col("name")
+        names = names.select("name", F.rpad(text, size, "_").alias("stretch"))
+        buckets = materialize(_shared_buckets(names, size))
+        settled = lookup_join(
+            names, buckets.where("not is_crowded"), ["stretch"], "inner", spread_by=["name"]
+        ).select("bucket", "name")
         candidates.append(settled.join(settled.toDF("bucket", "other"), "bucket").drop("bucket"))
-        crowded = shared.where("is_crowded").select("name")
+        crowded = buckets.where("is_crowded").select("stretch")
         if crowded.isEmpty():
             break
-        names, stretch = crowded.distinct(), stretch * 2
+        names = materialize(
+            lookup_join(names, crowded.distinct(), ["stretch"], "semi", spread_by=["name"])
+        )
     pairs = reduce(DataFrame.union, candidates).where("name < other").distinct()
     measured = pairs.withColumn("edit_count", F.levenshtein("name", "other", MAX_EDITS))
     return where_computed(measured, F.col("edit_count") >= 0)
@@ -102,8 +115,8 @@ def namesake_groups(dim: DataFrame) -> DataFrame:
     ``group_id`` is the group's lowest tax id. Unlike the pairs, whose number grows with the square
     of a name's bearers, this has one row per operator.
     """
-    operators = number_rows(simplified_names(dim), ["cnpj"], "operator_no")
-    names = materialize(operators.groupBy("name").agg(F.min("operator_no").alias("node")))
+    operators = simplified_names(dim)
+    names = materialize(number_rows(operators.select("name").distinct(), ["name"], "node"))
     edges = (
         close_names(names.select("name"))
         .join(names.toDF("name", "a"), "name")

@@ -14,7 +14,7 @@ from quarterbook.core.joins import lookup_join
 from quarterbook.core.storage import materialize
 from quarterbook.functions.money import total_of
 from quarterbook.operators.consolidation import attach_identity
-from quarterbook.operators.enrichment import enrich, registry_counts
+from quarterbook.operators.enrichment import enrich_companies, registry_counts
 from quarterbook.operators.ledger import is_expense, is_unparseable, parse_amounts, source_periods
 from quarterbook.operators.summary import GROUP
 from quarterbook.operators.validation import (
@@ -58,7 +58,7 @@ def stage_counts(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     judged = materialize(judge(attach_identity(bundles, registry)))
     is_kept = ~F.col("sign").eqNullSafe(0)
     companies = valid_rows(judged).select("CNPJ", "RazaoSocial").distinct()
-    groups = enrich(companies, registry).select(*GROUP).distinct()
+    groups = enrich_companies(companies, registry).select(*GROUP).distinct()
     counts = [
         ledger.agg(F.count("*").alias("raw")),
         bundles.agg(

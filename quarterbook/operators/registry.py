@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from quarterbook.core.graphs import connected_components
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.storage import materialize
+from quarterbook.functions.money import total_of
 from quarterbook.functions.periods import iso_date
 from quarterbook.functions.tax_ids import tax_id_number
+from quarterbook.operators.ledger import filter_account_prefix, parse_amounts, source_periods
 from quarterbook.operators.validation import check_tax_ids
 
 TRACKED = ("cnpj", "razao_social", "modalidade", "uf")
@@ -36,6 +38,33 @@ def registry_history(registry: DataFrame) -> DataFrame:
     )
 
 
+def expenses_as_registered(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each registration's quarterly expenses with its registry version at the quarter's end.
+
+    This is an as-of join. Totals and versions are put on one timeline per registration, which has
+    at most a row per day of each, and a total takes the last version before it.
+    """
+    dated = source_periods(parse_amounts(filter_account_prefix(ledger)))
+    totals = (
+        dated.groupBy("reg_ans", "quarter_start")
+        .agg(F.count("*").alias("line_count"), total_of("amount").alias("total"))
+        .withColumn("day", F.last_day(F.add_months("quarter_start", 2)))
+    )
+    versions = registry_history(registry).select(
+        F.col("registro_operadora").alias("reg_ans"),
+        F.col("valid_from").alias("day"),
+        F.struct("version_no", *TRACKED).alias("version"),
+    )
+    is_total = F.col("line_count").isNotNull()
+    timeline = Window.partitionBy("reg_ans").orderBy(F.asc_nulls_first("day"), is_total)
+    return (
+        totals.unionByName(versions, allowMissingColumns=True)
+        .withColumn("version", F.last("version", ignorenulls=True).over(timeline))
+        .where(is_total)
+        .select("reg_ans", "quarter_start", "version.*", "line_count", "total")
+    )
+
+
 def operator_identity_groups(registry: DataFrame) -> DataFrame:
     """Give all entries that a chain of shared registrations or valid tax ids links one group.
 

@@ -6,9 +6,10 @@ weighs no more in the join than the smallest.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import top_k
 from quarterbook.core.storage import checkpoint
 from quarterbook.functions.formatting import brazilian_date, brazilian_money
@@ -40,12 +41,14 @@ def period_mean(totals: DataFrame) -> DataFrame:
     )
 
 
+def _period_bounds() -> tuple[Column, Column]:
+    day = F.col("data_referencia")
+    return F.min(day).alias("first_period"), F.max(day).alias("last_period")
+
+
 def period_bounds(fact: DataFrame) -> DataFrame:
     """One row: the earliest and the latest date of the fact."""
-    return fact.agg(
-        F.min("data_referencia").alias("first_period"),
-        F.max("data_referencia").alias("last_period"),
-    )
+    return fact.agg(*_period_bounds())
 
 
 def star_join(totals: DataFrame, dim: DataFrame) -> DataFrame:
@@ -126,12 +129,24 @@ def global_kpis(totals: DataFrame) -> DataFrame:
     return totals.agg(total_of("total").alias("total_geral"), mean.alias("media_lancamento"))
 
 
+def warehouse_overview(fact: DataFrame) -> DataFrame:
+    """One row: the dates that the fact spans, its lines and tax ids, their total and their mean."""
+    amount = F.col("valor_despesa")
+    return fact.agg(
+        *_period_bounds(),
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("data_referencia").isNull()).alias("undated_count"),
+        F.count_distinct("cnpj").alias("operator_count"),
+        total_of(amount).alias("total_geral"),
+        F.zeroifnull(ratio(F.sum(amount), F.count(amount))).alias("media_lancamento"),
+    )
+
+
 def benchmark_join(totals: DataFrame, means: DataFrame) -> DataFrame:
     """Put ``period_mean`` beside each operator's ``period_totals`` and flag those above it."""
     is_above = exceeds_mean(F.col("total"), F.col("market_total"), F.col("market_lines"))
-    # The means have one row per date, so the calendar bounds their size.
-    compared = totals.where(F.col("cnpj").isNotNull()).join(F.broadcast(means), "data_referencia")
-    return compared.select(
+    operators = totals.where(F.col("cnpj").isNotNull())
+    return lookup_join(operators, means, ["data_referencia"], "inner", spread_by=["cnpj"]).select(
         "cnpj",
         "data_referencia",
         F.col("total").alias("total_op"),

@@ -1,11 +1,18 @@
 """Corrected and resent filings: an operator's latest delivery for a quarter replaces the others."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.core.columns import where_computed
 from quarterbook.core.joins import lookup_join
-from quarterbook.functions.money import total_of
-from quarterbook.operators.ledger import is_expense, placed_lines, source_periods
+from quarterbook.functions.money import brazilian_decimal, total_of
+from quarterbook.operators.ledger import (
+    is_expense,
+    is_placed,
+    parse_amounts,
+    placed_lines,
+    source_periods,
+)
 
 CURRENT, SUPERSEDED, UNPLACED = "current", "superseded", "unplaced"
 
@@ -14,14 +21,26 @@ ACCOUNT_KEY = (*_QUARTER, "cd_conta_contabil")
 
 
 def latest_filings(ledger: DataFrame) -> DataFrame:
-    """Per registration and quarter, the archive of its last received line and what that holds."""
+    """Per registration and quarter, the archive of its last received line and what that holds.
+
+    Lines that were sent together are summed first, so only those sums are dated and sorted.
+    """
+    sendings = (
+        parse_amounts(ledger)
+        .groupBy("reg_ans", "archive_name", "arquivo_origem", "received_at")
+        .agg(
+            F.max("line_id").alias("line_id"),
+            F.count("*").alias("line_count"),
+            total_of("amount", is_expense()).alias("expense_total"),
+        )
+    )
     deliveries = (
-        placed_lines(ledger)
+        where_computed(source_periods(sendings), is_placed())
         .groupBy(*_QUARTER, "archive_name")
         .agg(
             F.max(F.struct("received_at", "line_id")).alias("last_line"),
-            F.count("*").alias("kept_count"),
-            total_of("amount", is_expense()).alias("expense_total"),
+            F.sum("line_count").alias("kept_count"),
+            total_of("expense_total").alias("expense_total"),
         )
     )
     latest = F.max(F.struct("last_line", "archive_name", "kept_count", "expense_total"))
@@ -39,12 +58,16 @@ def latest_filings(ledger: DataFrame) -> DataFrame:
 
 
 def with_standing(ledger: DataFrame, filings: DataFrame) -> DataFrame:
-    """Add each line's ``standing``: current, superseded, or unplaced for want of id or period."""
-    winners = filings.select(*_QUARTER, F.col("archive_name").alias("winner"))
+    """Add each line's ``standing``: current, superseded, or unplaced for want of id or period.
+
+    Most quarters are filed once, so the lines are joined only with those that were restated.
+    """
+    restated = filings.where(F.col("superseded_count") > 0)
+    winners = restated.select(*_QUARTER, F.col("archive_name").alias("winner"))
     standing = (
-        F.when(F.col("winner").isNull(), UNPLACED)
-        .when(F.col("winner") == F.col("archive_name"), CURRENT)
-        .otherwise(SUPERSEDED)
+        F.when(~is_placed(), UNPLACED)
+        .when(F.col("winner") != F.col("archive_name"), SUPERSEDED)
+        .otherwise(CURRENT)
     )
     matched = lookup_join(source_periods(ledger), winners, _QUARTER, spread_by=["line_id"])
     return matched.select(*ledger.columns, standing.alias("standing"))
@@ -59,3 +82,34 @@ def latest_balances(ledger: DataFrame) -> DataFrame:
         .agg(latest.alias("latest"), F.count("*").alias("version_count"))
         .select(*ACCOUNT_KEY, "latest.line_id", "latest.amount", "version_count")
     )
+
+
+def balance_continuity(ledger: DataFrame) -> DataFrame:
+    """Per registration and quarter, how its opening balances differ from the last closing ones.
+
+    An account's last received line counts. A window then sees its quarters of one year only.
+    """
+    year_of_account = Window.partitionBy("reg_ans", "cd_conta_contabil", "ano").orderBy("trimestre")
+    latest = F.max(F.struct("received_at", "line_id", "vl_saldo_inicial", "vl_saldo_final"))
+    lines = source_periods(ledger.where(F.col("cd_conta_contabil").isNotNull()))
+    opening, closing = (
+        brazilian_decimal(F.col("latest")[name]) for name in ("vl_saldo_inicial", "vl_saldo_final")
+    )
+    closed_at = F.max(closing).over(year_of_account.rangeBetween(-1, -1))
+    gap = F.col("gap")
+    widest_first = F.when(gap > 0, F.struct(-gap, "cd_conta_contabil"))
+    return (
+        where_computed(lines, is_placed())
+        .groupBy(*ACCOUNT_KEY)
+        .agg(latest.alias("latest"))
+        .select(*ACCOUNT_KEY, opening.alias("opened_at"), closed_at.alias("closed_at"))
+        .withColumn("gap", F.abs(F.col("opened_at") - F.col("closed_at")))
+        .groupBy(*_QUARTER)
+        .agg(
+            F.count(gap).alias("compared_count"),
+            F.count_if(gap > 0).alias("break_count"),
+            total_of(gap).alias("gap_total"),
+            F.min(widest_first)["cd_conta_contabil"].alias("worst_account"),
+        )
+        .where(F.col("compared_count") > 0)
+    )

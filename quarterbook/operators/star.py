@@ -13,7 +13,7 @@ from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import dedup_keep_first, number_rows
 from quarterbook.functions.money import total_of
 from quarterbook.functions.periods import written_date, written_quarter_start
-from quarterbook.operators.enrichment import dedup_registry, enrich
+from quarterbook.operators.enrichment import dedup_registry, enrich_companies
 from quarterbook.operators.ledger import coerce_amounts
 from quarterbook.operators.validation import Rule, check_tax_ids
 from quarterbook.schemas import NOT_AVAILABLE, NOT_PROVIDED
@@ -68,7 +68,7 @@ def dim_of_valid(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """The same rows as ``build_dim(enrich(valid, registry))``, enriching only the first lines."""
     order = source_order(valid)
     first_lines = dedup_keep_first(valid.select(*order, "CNPJ", "RazaoSocial"), ["CNPJ"], order)
-    return resolve_columns(enrich(first_lines, registry), DIMENSION_NAMES)
+    return resolve_columns(enrich_companies(first_lines, registry), DIMENSION_NAMES)
 
 
 def described_fact(fact: DataFrame, dim: DataFrame) -> DataFrame:
@@ -135,6 +135,5 @@ def reload_summary(fact: DataFrame, delivered: DataFrame) -> DataFrame:
     totals = fact.groupBy("data_referencia", "cnpj").agg(
         F.count("*").alias("line_count"), total_of("valor_despesa").alias("total")
     )
-    # A delivery has at most four dates for each four-digit year.
-    marked = totals.join(F.broadcast(dates), "data_referencia", "left")
+    marked = lookup_join(totals, dates, ["data_referencia"], spread_by=["cnpj"])
     return marked.fillna({"is_reloaded": False})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.ordering import number_rows
 from quarterbook.functions.money import total_of
-from quarterbook.operators.enrichment import enrich
+from quarterbook.operators.enrichment import enrich_companies
 
 GROUP = ("RazaoSocial", "UF")
 MOMENTS = ("Qtd_Registros", "Total_Despesas", "squared_cents")
@@ -43,7 +43,7 @@ def merge_moments(moments: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
 
 def company_moments(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """The sums per name and state of lines that are not enriched yet; only totals are joined."""
-    return merge_moments(enrich(line_moments(valid, ["CNPJ", "RazaoSocial"]), registry))
+    return merge_moments(enrich_companies(line_moments(valid, ["CNPJ", "RazaoSocial"]), registry))
 
 
 def with_statistics(moments: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from quarterbook.core.columns import source_order, with_pinned
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import dedup_keep_first, top_k_per_group
-from quarterbook.core.storage import materialize
 from quarterbook.functions.money import total_of
 from quarterbook.functions.tax_ids import has_check_digits, restore_tax_id, tax_id_number
 from quarterbook.functions.text import is_name_present
@@ -121,7 +120,6 @@ def audit_sample(judged: DataFrame, size: int = 20) -> DataFrame:
         *(F.col(name).alias(name.lower()) for name in ("Ano", "Trimestre", "CNPJ")),
         "ValorDespesas",
     )
-    lines = materialize(lines)
     # As a struct, a stratum with a null in it still equals itself.
     key = F.struct(*stratum).alias("stratum")
     sizes = lines.groupBy(*stratum).agg(key, F.count("*").alias("stratum_size")).drop(*stratum)

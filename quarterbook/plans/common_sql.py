@@ -9,6 +9,10 @@ def point_decimal(text: str) -> str:
     return rf"TRY_CAST(regexp_extract({text}, '\A[\s\v]*({number})[\s\v]*\z', 1) AS DECIMAL(15,2))"
 
 
+def brazilian_decimal(text: str) -> str:
+    return point_decimal(f"replace(replace({text}, '.', ''), ',', '.')")
+
+
 def is_tax_id(text: str) -> str:
     digits = f"regexp_replace({text}, '[^0-9]', '', 'g')"
 
@@ -39,7 +43,7 @@ def total(amount: str, where: str = "true") -> str:
 LEDGER = rf"""
 read_ledger AS (
     SELECT *,
-        {point_decimal("replace(replace(vl_saldo_final, '.', ''), ',', '.')")} AS parsed,
+        {brazilian_decimal("vl_saldo_final")} AS parsed,
         coalesce(TRY_CAST(regexp_extract(arquivo_origem, '\d{{4}}') AS INT), 0) AS ano,
         coalesce(TRY_CAST(regexp_extract(arquivo_origem, '(\d)T', 1) AS INT), 0) AS trimestre
     FROM ledger_lines),

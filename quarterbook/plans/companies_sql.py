@@ -1,6 +1,6 @@
 """What the jobs in ``companies`` return, in DuckDB SQL."""
 
-from quarterbook.plans.common_sql import FIRST_ENTRIES, is_tax_id
+from quarterbook.plans.common_sql import FIRST_ENTRIES, LEDGER, is_tax_id, total
 
 DEDUP_REGISTRY = f"""WITH {FIRST_ENTRIES}
 SELECT entry_id, cnpj, registro_operadora, razao_social, modalidade, uf, entry_count
@@ -21,6 +21,15 @@ SELECT registro_operadora, CAST(row_number() OVER timeline AS INT) AS version_no
     razao_social, modalidade, uf, valid_from, lead(valid_from) OVER timeline AS valid_to
 FROM changes WINDOW timeline AS (PARTITION BY registro_operadora ORDER BY valid_from)"""
 
+EXPENSES_AS_REGISTERED = f"""WITH {LEDGER}, versions AS ({REGISTRY_HISTORY}),
+totals AS (
+    SELECT reg_ans, quarter_start, quarter_start + INTERVAL 3 MONTH - INTERVAL 1 DAY AS last_day,
+        count(*) AS line_count, {total("amount")} AS total
+    FROM ledger WHERE is_expense GROUP BY ALL)
+SELECT reg_ans, quarter_start, version_no, cnpj, razao_social, modalidade, uf, line_count, total
+FROM totals LEFT JOIN versions ON registro_operadora = reg_ans AND valid_from <= last_day
+    AND coalesce(valid_to > last_day, true)"""
+
 OPERATOR_IDENTITY_GROUPS = f"""
 WITH RECURSIVE entries AS (
     SELECT entry_id, nullif(registro_operadora, '') AS registration,

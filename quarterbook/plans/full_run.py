@@ -11,6 +11,7 @@ from quarterbook.plans import stages
 from quarterbook.plans.outputs import output_folder, report
 from quarterbook.sources.archives import read_archives
 from quarterbook.sources.registry_files import read_registry
+from quarterbook.sources.stage_files import read_stage
 from quarterbook.sources.tables import read_table, table_path, write_table
 from quarterbook.sources.warehouse import write_star
 
@@ -26,7 +27,7 @@ STAGES = tuple(STAGE_TABLES)
 
 
 def _stored_output(spark: SparkSession, folder: str, stage: str) -> DataFrame:
-    rows = spark.read.parquet(table_path(folder, STAGE_TABLES[stage]))
+    rows = read_stage(spark, table_path(folder, STAGE_TABLES[stage]))
     return ingested_lines(rows) if stage == "ingest" else rows
 
 

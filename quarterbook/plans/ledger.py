@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.operators import accounts, ledger, restatements
+from quarterbook.operators import accounts, ingest, ledger, restatements
 from quarterbook.plans.outputs import output_folder
 from quarterbook.sources.stage_files import scan_stage, write_compressed
-from quarterbook.sources.tables import read_table, table_path, write_table
+from quarterbook.sources.tables import read_exports, read_table, table_path, write_table
 
 HANDED_ON = (
     "line_id",
@@ -22,6 +22,19 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_lines")
 
 
+def normalize_ledger(
+    spark: SparkSession, data_dir: str, exports_path: str | None = None
+) -> DataFrame:
+    """Reduce a ledger that is already a table to the expense lines that consolidation takes.
+
+    This is the ingest for lines that do not come in archives: ``ledger_lines``, or the Parquet
+    files at ``exports_path`` under any accepted column names. Accounts of other classes are
+    dropped, amounts are read, and missing columns are null.
+    """
+    table = read_exports(spark, exports_path) if exports_path else _lines(spark, data_dir)
+    return ingest.normalize_ledger(table)
+
+
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every Brazilian-format closing balance as exact money, marking the unreadable ones."""
     return ledger.parse_amounts(_lines(spark, data_dir)).select("line_id", "amount", "outcome")
@@ -61,6 +74,16 @@ def apply_restatements(spark: SparkSession, data_dir: str, out_dir: str | None =
     return filings.rows
 
 
+def balance_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that accounts open a quarter with the balance at which they closed the one before.
+
+    A break points to a correction that was never filed for the earlier quarter. There is one row
+    per registration and quarter, with the accounts compared and broken, the sum of the gaps without
+    their signs, and the account with the largest. A year starts afresh.
+    """
+    return restatements.balance_continuity(_lines(spark, data_dir))
+
+
 def net_of_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's quarterly expenses gross and net of the reversals that validation rejects."""
     return accounts.net_of_reversals(_lines(spark, data_dir))

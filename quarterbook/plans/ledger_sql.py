@@ -1,6 +1,10 @@
 """What the jobs in ``ledger`` return, in DuckDB SQL."""
 
-from quarterbook.plans.common_sql import LEDGER, total
+from quarterbook.plans.common_sql import LEDGER, brazilian_decimal, total
+
+NORMALIZE_LEDGER = f"""WITH {LEDGER}
+SELECT line_id, reg_ans, cd_conta_contabil, descricao, amount AS vl_saldo_final, arquivo_origem
+FROM ledger WHERE is_expense"""
 
 PARSE_AMOUNTS = f"WITH {LEDGER} SELECT line_id, amount, outcome FROM ledger"
 
@@ -26,6 +30,21 @@ SELECT reg_ans, ano, trimestre, latest AS archive_name,
     {total("amount", "is_expense AND lines.archive_name = latest")} AS expense_total
 FROM lines GROUP BY reg_ans, ano, trimestre, latest"""
 
+BALANCE_CONTINUITY = f"""WITH {LEDGER},
+latest AS (
+    SELECT *, {brazilian_decimal("vl_saldo_inicial")} AS opening FROM ledger
+    WHERE ano > 0 AND trimestre > 0
+    QUALIFY 1 = row_number() OVER (PARTITION BY reg_ans, ano, trimestre, cd_conta_contabil
+        ORDER BY received_at DESC NULLS LAST, line_id DESC)),
+compared AS (
+    SELECT reg_ans, ano, this.trimestre, cd_conta_contabil, abs(this.opening - past.parsed) AS gap
+    FROM latest this JOIN latest past USING (reg_ans, ano, cd_conta_contabil)
+    WHERE past.trimestre = this.trimestre - 1 AND gap IS NOT NULL)
+SELECT reg_ans, ano, trimestre, count(*) AS compared_count,
+    count(*) FILTER (gap > 0) AS break_count, {total("gap")} AS gap_total,
+    first(cd_conta_contabil ORDER BY gap DESC, cd_conta_contabil) FILTER (gap > 0) AS worst_account
+FROM compared GROUP BY ALL"""
+
 NET_OF_REVERSALS = f"""WITH {LEDGER}
 SELECT reg_ans, ano, trimestre, {total("amount", "amount > 0")} AS gross_total,
     {total("-amount", "amount < 0")} AS reversal_total,

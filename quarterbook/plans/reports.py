@@ -10,6 +10,14 @@ from quarterbook.sources.tables import read_table
 from quarterbook.sources.warehouse import FACT, read_star
 
 
+def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse in one row, to check a load: dates spanned, lines, operators, total and mean.
+
+    Its first and last date are the two that ``top_growth`` compares.
+    """
+    return reports.warehouse_overview(read_table(spark, data_dir, FACT))
+
+
 def top_growth(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The operators whose expenses grew most between the warehouse's first and last quarter."""
     return reports.top_growth(*read_star(spark, data_dir), k)

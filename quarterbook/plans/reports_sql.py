@@ -14,6 +14,13 @@ quarters AS (
     WHERE cnpj IS NOT NULL AND data_referencia IS NOT NULL AND valor_despesa IS NOT NULL
     GROUP BY ALL)"""
 
+WAREHOUSE_OVERVIEW = f"""
+SELECT min(data_referencia) AS first_period, max(data_referencia) AS last_period,
+    count(*) AS line_count, count(*) - count(data_referencia) AS undated_count,
+    count(DISTINCT cnpj) AS operator_count, {total("valor_despesa")} AS total_geral,
+    coalesce(avg(valor_despesa), 0) AS media_lancamento
+FROM fact_despesas"""
+
 TOP_GROWTH = f"""
 WITH totals AS (
     SELECT cnpj, razao_social, data_referencia, {_TOTAL} AS total,

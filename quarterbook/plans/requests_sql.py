@@ -34,3 +34,16 @@ SELECT cnpj,
 FROM fact_despesas
 WHERE cnpj IN (SELECT cnpj FROM api_requests WHERE route = 'history')
     AND cnpj IN (SELECT cnpj FROM dim_operadoras)"""
+
+REQUEST_OUTCOMES = f"""WITH answered AS ({LIST_OPERATORS}),
+judged AS (
+    SELECT DISTINCT request_id, CAST(requested_at AS DATE) AS requested_on, route,
+        route = 'list' AND least(page_no, page_size, 1) < 1 AS is_invalid,
+        CASE WHEN route = 'list'
+                THEN NOT is_invalid AND request_id NOT IN (SELECT request_id FROM answered)
+            WHEN route IN ('detail', 'history')
+                THEN NOT EXISTS (FROM dim_operadoras d WHERE d.cnpj = r.cnpj) END AS is_miss
+    FROM api_requests r)
+SELECT requested_on, route, count(*) AS request_count,
+    count(*) FILTER (is_invalid) AS invalid_count, count(*) FILTER (is_miss) AS miss_count
+FROM judged GROUP BY ALL"""

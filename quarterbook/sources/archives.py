@@ -7,6 +7,8 @@ from quarterbook.schemas import TABLES
 from quarterbook.sources import delimited
 from quarterbook.sources.tables import read_table_at, table_path
 
+ARCHIVE_GLOB = "*.[zZ][iI][pP]"
+
 _COLUMNS = TABLES["filing_archives"].names
 
 
@@ -15,7 +17,7 @@ def read_archives(spark: SparkSession, data_dir: str, path: str | None = None) -
     path = path or table_path(data_dir, "filing_archives")
     if storage.holds_parquet(spark, path):
         return read_table_at(spark, path, "filing_archives")
-    return delimited.read_files(spark, path, "*.[zZ][iI][pP]").toDF(*_COLUMNS)
+    return delimited.read_files(spark, path, ARCHIVE_GLOB).toDF(*_COLUMNS)
 
 
 def _by_archive(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Spark's CSV reader applies one dialect and one column order to all its files. He
 carries the header of its own file, so any mix of files is read in one scan.
 """
 
+from collections.abc import Mapping
 from functools import partial
 from urllib.parse import unquote
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.core import storage
-from quarterbook.core.sizing import tasks_for
+from quarterbook.core.sizing import tasks_for, widen_shuffles_for
 from quarterbook.functions.text import base_name
 from quarterbook.sources import blocks
 from quarterbook.sources.blocks import BLANK_LINES, CELL, LINE_END, OK, QUOTED_TEXT
@@ -24,20 +25,26 @@ cloudpickle.register_pickle_by_value(blocks)
 _RECORDS = rf"\G{BLANK_LINES}({CELL}(?:;{CELL})*+){LINE_END}"
 _CELLS = rf"\G({CELL});"
 _QUOTED_AND_REST = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
+_EMPTY_CELLS = ("", '""')
+
+
+def named_files(scan: DataFrame) -> DataFrame:
+    """The rows of a ``binaryFile`` scan or stream as ``name``, ``arrived_at`` and ``content``."""
+    return scan.select(
+        base_name(F.col("path")).alias("name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+        "content",
+    )
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The files at ``path`` that match the glob, as ``name``, ``arrived_at`` and ``content``.
+    """The files at ``path`` that match the glob, laid out by ``named_files``.
 
     Spark lists a file of no bytes but gives no row for it. Such a file is a failed download that
     has to be reported, so it is added from the listing, dated now.
     """
     scan = spark.read.load(storage.require(spark, path), "binaryFile", pathGlobFilter=pattern)
-    files = scan.select(
-        base_name(F.col("path")).alias("name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        "content",
-    )
+    files = named_files(widen_shuffles_for(scan))
     names = [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()]
     empty = spark.createDataFrame(names, "name string").join(files, "name", "anti")
     return files.union(empty.select("name", F.localtimestamp(), F.lit(b"")))
@@ -48,32 +55,38 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, by_delimiter, 1)
 
 
-def _unquoted(cell: Column) -> Column:
+def _written_cells(record: str) -> Column:
+    """The cells of one record, quotes and all. Only a record with quotes needs the grammar."""
+    by_grammar = _matches(F.concat(record, "delimiter"), _CELLS)
+    plainly = F.split(record, F.col("delimiter"))
+    return F.when(F.col(record).contains('"'), by_grammar).otherwise(plainly)
+
+
+def _value(cell: Column) -> Column:
+    """A written cell with its quoting undone; null if it is empty."""
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
     quoted, rest = (F.regexp_extract(cell, _QUOTED_AND_REST, group) for group in (1, 2))
     return (
-        F.when(~cell.startswith('"'), cell)
+        F.when(cell.isin(*_EMPTY_CELLS), F.lit(None))
+        .when(~cell.startswith('"'), cell)
         .when(~inside.contains('"'), inside)
         .otherwise(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
     )
 
 
-def _cells(record: str) -> Column:
-    """The cells of one record, with their quoting undone.
+def with_cells(records: DataFrame, indexes: Mapping[str, Column]) -> DataFrame:
+    """Add to ``split_records`` a column per name, from the first filled cell among its indexes."""
 
-    Nearly all records have no quotes, or one pair around each cell and nothing special inside.
-    Those are simply split; only the others go through the grammar.
-    """
-    quote, delimiter = F.lit('"'), F.col("delimiter")
-    bare = F.replace(record, quote)
-    requoted = F.concat(quote, F.replace(bare, delimiter, F.concat(quote, delimiter, quote)), quote)
-    by_grammar = F.transform(_matches(F.concat(record, delimiter), _CELLS), _unquoted)
-    is_plain = ~F.contains(record, quote) | (requoted == F.col(record))
-    return F.when(is_plain, F.split(bare, delimiter)).otherwise(by_grammar)
+    def first_filled(found: Column, index: Column) -> Column:
+        return F.when(~found.isin(*_EMPTY_CELLS), found).otherwise(F.get("written_cells", index))
+
+    written = {name: F.aggregate(at, F.lit(""), first_filled) for name, at in indexes.items()}
+    return records.withColumns(written).withColumns({name: _value(F.col(name)) for name in indexes})
 
 
-def _filled(cell: Column) -> Column:
-    return F.when(cell != "", cell)
+def all_cells() -> Column:
+    """The cells of a row of ``split_records``, padded with nulls to the length of its header."""
+    return F.zip_with("header", "written_cells", lambda _, cell: _value(cell))
 
 
 def _blocks(files: DataFrame, zipped: bool, with_text: bool, block_bytes: int) -> DataFrame:
@@ -84,7 +97,7 @@ def _blocks(files: DataFrame, zipped: bool, with_text: bool, block_bytes: int) -
 
 
 def _header() -> Column:
-    return F.transform(_cells("header_line"), _filled)
+    return F.transform(_written_cells("header_line"), _value)
 
 
 def describe_files(files: DataFrame, zipped: bool = False) -> DataFrame:
@@ -111,8 +124,9 @@ def read_blocks(
 
 
 def split_records(file_blocks: DataFrame) -> DataFrame:
-    """One row per record of ``read_blocks``, with ``record_no`` and as many ``cells`` as headers.
+    """One row per record of ``read_blocks``, with ``record_no`` and its ``written_cells``.
 
+    ``with_cells`` and ``all_cells`` read those, so that a cell that nobody wants is not unquoted.
     A file whose ``status`` is not ok gives a single row with record number 0 and no cells.
     """
     is_ok = F.col("status") == OK
@@ -123,7 +137,7 @@ def split_records(file_blocks: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "record_no": F.expr("coalesce(first_record_no + index, 0)"),
-                "cells": F.zip_with("header", _cells("record"), lambda _, cell: _filled(cell)),
+                "written_cells": _written_cells("record"),
             }
         )
         .drop("index", "record", "first_record_no", "text", "header_line")
@@ -133,7 +147,7 @@ def split_records(file_blocks: DataFrame) -> DataFrame:
 def raw_records(files: DataFrame, zipped: bool = False) -> DataFrame:
     """Every record of ``files`` as it was written, and an ``error`` row per unreadable file."""
     error = F.nullif("status", F.lit(OK)).alias("error")
-    records = split_records(read_blocks(files, zipped))
+    records = split_records(read_blocks(files, zipped)).withColumn("cells", all_cells())
     return records.select("name", "member_path", "record_no", "header", "cells", error)
 
 

@@ -63,11 +63,12 @@ def scan_registry(downloads: DataFrame) -> DataFrame:
         .withColumns(positions)
         .withColumn("status", F.when(is_usable, OK).otherwise(REJECTED))
     )
-    return delimited.split_records(located).select(
+    indexes = {name: F.array(name) for name in REGISTRY_HEADERS}
+    return delimited.with_cells(delimited.split_records(located), indexes).select(
         F.col("name").alias("file_name"),
         "record_no",
         "status",
-        *(F.get("cells", F.col(name)).alias(name) for name in REGISTRY_HEADERS),
+        *REGISTRY_HEADERS,
         F.col("arrived_at").alias("fetched_at"),
         "header",
     )

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quarterbook.core import storage
 from quarterbook.core.columns import MissingColumnError, source_order
 from quarterbook.core.ordering import number_rows
+from quarterbook.core.sizing import widen_shuffles_for
 from quarterbook.schemas import POSITIONS
 
 _DIALECT = {
@@ -83,6 +84,7 @@ def read_stage(spark: SparkSession, path: str, required: StructType | None = Non
     missing = [name for name in required.names if name not in rows.columns]
     if missing:
         raise MissingColumnError(f"{path} lacks the columns {missing}; it has {rows.columns}.")
+    widen_shuffles_for(rows)
     if source_order(rows):
         return rows
     # A text file is read by one task from start to end, so this id grows along it.

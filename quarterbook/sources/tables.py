@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.core import storage
+from quarterbook.core.sizing import widen_shuffles_for
 from quarterbook.schemas import TABLES
 
 
@@ -22,16 +24,40 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the file or folder ``path`` as the input table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(storage.require(spark, path))
+    return widen_shuffles_for(spark.read.schema(TABLES[name]).parquet(storage.require(spark, path)))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table_at(spark, table_path(data_dir, name), name)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Stored:
-    """Store ``rows`` at ``path`` in place of the table that is there."""
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Ledger files that were exported as Parquet, each with columns of its own, as one table.
+
+    A row gets the name of its file and its place there, as a line from an archive does.
+    """
+    exports = spark.read.parquet(storage.require(spark, path), mergeSchema=True)
+    return widen_shuffles_for(exports).withColumns(
+        {
+            "archive_name": F.lit(""),
+            "member_path": F.col("_metadata.file_path"),
+            "record_no": F.col("_metadata.row_index") + 1,
+            "arquivo_origem": F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"),
+        }
+    )
+
+
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> Stored:
+    """Store ``rows`` at ``path`` in place of the whole table that is there.
+
+    There is a directory for each value of ``partition_by``, and each file is sorted by ``sort_by``.
+    """
     counted, row_count = storage.counting(rows)
-    counted.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    if sort_by:
+        counted = counted.sortWithinPartitions(*partition_by, *sort_by)
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Stored(stored.select(*rows.columns) if partition_by else stored, row_count())

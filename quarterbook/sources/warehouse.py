@@ -14,27 +14,33 @@ FACT, DIMENSION = "fact_despesas", "dim_operadoras"
 
 
 class Star(NamedTuple):
+    """The warehouse: its expense lines and the operators that they refer to."""
+
     fact: DataFrame
     dim: DataFrame
 
+    def offer_to_sql(self) -> None:
+        self.fact.createOrReplaceTempView(FACT)
+        self.dim.createOrReplaceTempView(DIMENSION)
+
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(read_table(spark, data_dir, FACT), read_table(spark, data_dir, DIMENSION))
 
 
-def _clustered(fact: DataFrame) -> DataFrame:
-    """Sorted by tax id inside each file, so that a lookup of one operator skips most row groups."""
-    return fact.sortWithinPartitions("data_referencia", "cnpj")
-
-
 def write_fact(fact: DataFrame, folder: str) -> Stored:
-    """Replace the fact. It has a directory per date, so one quarter is read without the others."""
-    return write_table(_clustered(fact), table_path(folder, FACT), ["data_referencia"])
+    """Replace the fact.
+
+    It has a directory per date, so one quarter is read without the others, and files sorted by tax
+    id, so a lookup of one operator skips most of their pages.
+    """
+    return write_table(fact, table_path(folder, FACT), ["data_referencia"], sort_by=["cnpj"])
 
 
 def overwrite_quarters(lines: DataFrame, folder: str) -> None:
     """Replace the dates of the stored fact that occur in ``lines``; other files are not touched."""
-    writer = _clustered(lines).write.option("partitionOverwriteMode", "dynamic")
+    writer = lines.sortWithinPartitions("data_referencia", "cnpj").write
+    writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(table_path(folder, FACT), mode="overwrite", partitionBy="data_referencia")
 
 
@@ -45,9 +51,9 @@ def write_star(dim: DataFrame, fact: DataFrame, folder: str) -> Star:
         lambda: write_fact(fact, folder),
         lambda: write_table(dim, table_path(folder, DIMENSION)),
     )
-    stored_fact.rows.createOrReplaceTempView(FACT)
-    stored_dim.rows.createOrReplaceTempView(DIMENSION)
-    return Star(stored_fact.rows, stored_dim.rows)
+    star = Star(stored_fact.rows, stored_dim.rows)
+    star.offer_to_sql()
+    return star
 
 
 def versioned_dimension(spark: SparkSession, folder: str) -> VersionedTable:

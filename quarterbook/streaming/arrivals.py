@@ -1,13 +1,15 @@
-"""Reading an input table as a stream of arriving files, and draining such a stream."""
+"""Reading input as a stream of arriving files, and draining such a stream."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from quarterbook.core import storage
 from quarterbook.schemas import TABLES
+from quarterbook.sources.delimited import named_files
 from quarterbook.sources.tables import table_path
 
 # A backlog is worked off in batches of this size, so a failure costs one batch and not all.
@@ -16,6 +18,22 @@ BATCH_BYTES = 1 << 39
 # By default Spark ignores a file whose time is a week before the newest that it has seen.
 MAX_FILE_AGE = "36500d"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
 
 def read_arrivals(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
@@ -25,10 +43,35 @@ def read_arrivals(
     if not storage.is_folder(spark, path):
         # The file source takes a folder or a glob, so one file is given as a glob of itself.
         path = re.sub(r"(.)\Z", r"[\1]", path)
-    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", MAX_FILE_AGE)
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+    return _reader(spark, files_per_batch).schema(TABLES[table]).parquet(path)
+
+
+def read_landing(
+    spark: SparkSession, folder: str, table: str, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The raw files that land in ``folder``, as a stream with the columns of ``table``.
+
+    A file must be moved there whole, since it is read only once. Spark skips one of no bytes.
+    """
+    reader = _reader(spark, files_per_batch).schema(_BINARY_FILE)
+    scan = reader.load(storage.require(spark, folder), "binaryFile", pathGlobFilter=pattern)
+    return named_files(scan).toDF(*TABLES[table].names)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams that start in the block keep their state in RocksDB instead of on the heap.
+
+    Settings that the session already has are left as they are.
+    """
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def drain(writer: DataStreamWriter, folder: str) -> None:
@@ -41,6 +84,11 @@ def drain_into(rows: DataFrame, store: Callable[[DataFrame, int], None], folder:
     """Hand the new or changed ``rows`` of each batch to ``store``, with the batch's number.
 
     After a stop the last batch comes again with the same number and rows, so ``store`` must
-    replace what it wrote for that number.
+    replace what it wrote for that number. Its intermediate tables are removed after each batch.
     """
-    drain(rows.writeStream.outputMode("update").foreachBatch(store), folder)
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with storage.scratch_space(batch.sparkSession):
+            store(batch, number)
+
+    drain(rows.writeStream.outputMode("update").foreachBatch(store_batch), folder)

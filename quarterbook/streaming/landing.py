@@ -11,9 +11,10 @@ from quarterbook.operators.ledger import source_periods
 from quarterbook.plans.outputs import output_folder
 from quarterbook.schemas import INGESTED
 from quarterbook.sources import registry_files
+from quarterbook.sources.archives import ARCHIVE_GLOB
 from quarterbook.sources.tables import table_path
 from quarterbook.sources.versioned import KeyedTable, VersionedTable
-from quarterbook.streaming.arrivals import drain, drain_into, read_arrivals
+from quarterbook.streaming.arrivals import drain, drain_into, read_arrivals, read_landing
 
 _ATTRIBUTES = ("reg_ans", "razao_social", "modalidade", "uf")
 _CURRENT_REGISTRY = (
@@ -27,13 +28,19 @@ def stream_archive_ingest(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Append the expense lines of landing archives to ``ingested``, and sum that up per period.
 
     Unreadable archives and members are recorded in the same table under their own ``status``, so
-    the file sink's commit log covers lines and faults together.
+    the file sink's commit log covers lines and faults together. With ``landing_dir`` the archives
+    are the ZIP files in that folder.
     """
-    archives = read_arrivals(spark, data_dir, "filing_archives", files_per_batch)
+    table = "filing_archives"
+    if landing_dir:
+        archives = read_landing(spark, landing_dir, table, ARCHIVE_GLOB, files_per_batch)
+    else:
+        archives = read_arrivals(spark, data_dir, table, files_per_batch)
     folder = output_folder(spark, out_dir, "stream_archive_ingest")
     path = table_path(folder, "ingested")
     sink = ingest.consolidate_files(archives).writeStream.format("parquet").option("path", path)
@@ -68,12 +75,17 @@ def stream_registry_upsert(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Keep ``current_registry`` up to date, the newest download winning for each tax id.
 
-    A download arrives whole, so the files that hold an id can be counted batch by batch.
+    A download arrives whole, so the files that hold an id can be counted batch by batch. With
+    ``landing_dir`` the downloads are the files in that folder.
     """
-    downloads = read_arrivals(spark, data_dir, "registry_files", files_per_batch)
+    if landing_dir:
+        downloads = read_landing(spark, landing_dir, "registry_files", "*", files_per_batch)
+    else:
+        downloads = read_arrivals(spark, data_dir, "registry_files", files_per_batch)
     folder = output_folder(spark, out_dir, "stream_registry_upsert")
     current = KeyedTable(spark, f"{folder}/current_registry", _CURRENT_REGISTRY, ["cnpj"])
     rejected = VersionedTable(

@@ -10,7 +10,7 @@ from quarterbook.operators.ledger import daily_intake
 from quarterbook.operators.restatements import ACCOUNT_KEY, latest_balances
 from quarterbook.plans.outputs import output_folder
 from quarterbook.sources.versioned import KeyedTable
-from quarterbook.streaming.arrivals import drain_into, read_arrivals
+from quarterbook.streaming.arrivals import drain_into, read_arrivals, state_on_disk
 
 
 def stream_latest_balances(
@@ -23,7 +23,8 @@ def stream_latest_balances(
     balances = latest_balances(read_arrivals(spark, data_dir, "ledger_lines", files_per_batch))
     folder = output_folder(spark, out_dir, "stream_latest_balances")
     table = KeyedTable(spark, f"{folder}/balances", balances.schema, ACCOUNT_KEY)
-    drain_into(balances, table.upsert, folder)
+    with state_on_disk(spark):
+        drain_into(balances, table.upsert, folder)
     return table.current()
 
 

@@ -10,7 +10,11 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(4, {"spark.driver.memory": "4g"})
+    # Test tables are tiny, so compiling quickly counts for more than compiling well.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    session = build_session(
+        4, {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": jvm_options}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

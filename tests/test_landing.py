@@ -124,7 +124,7 @@ def test_random_bytes_are_split_alike_at_any_block_size(spark, block_bytes):
         for number, content in enumerate(contents)
         for row in expected_records(brute_force.parse_file(content), "failed")
     ]
-    assert_rows(records.select("name", "record_no", "header", "cells"), expected)
+    assert_rows(records.select("name", "record_no", "header", delimited.all_cells()), expected)
 
 
 def test_a_huge_cell_full_of_quotes_is_read_whole(spark):
@@ -139,7 +139,7 @@ def test_one_large_file_is_split_by_all_tasks(spark, without_broadcasts):
     records = delimited.split_records(delimited.read_blocks(files, block_bytes=1000))
     per_task = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 20_000 and max(per_task) < 8000
-    assert records.where("record_no != bigint(cells[0])").isEmpty()
+    assert records.where("record_no != bigint(written_cells[0])").isEmpty()
 
 
 def test_only_expense_accounts_are_ingested(spark, tmp_path):
