@@ -5,6 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quarterbook.core.joins import lookup_join, split_heavy
 from quarterbook.core.storage import checkpoint
@@ -31,6 +32,17 @@ def dedup_keep_first(
     return firsts.select(*keys, "_first.*", *counts).select(*rows.columns, *counts)
 
 
+def first_of_many(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``dedup_keep_first`` for many rows that mostly differ only in the first number of ``order``.
+
+    Spark sorts rows to find the least struct but hashes them to find the least number. So the rows
+    are first reduced to their distinct variants, and only those are sorted.
+    """
+    counter = next(name for name in order if isinstance(rows.schema[name].dataType, NumericType))
+    variants = rows.groupBy(*rows.drop(counter).columns).agg(F.min(counter).alias(counter))
+    return dedup_keep_first(variants.select(*rows.columns), keys, order)
+
+
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, with ``rank_no`` from 1 in front.
 

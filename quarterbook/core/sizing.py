@@ -55,3 +55,12 @@ def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     most = shuffle_partitions(rows)
     wanted = most if rows.isStreaming else min(estimated_bytes(rows) // bytes_per_task, most)
     return max(wanted, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread_if_small(table: DataFrame, *by: str) -> DataFrame:
+    """Deal a table that is too small to be scanned by all cores over them, ahead of costly work."""
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = _byte_count(spark.conf.get("spark.sql.files.openCostInBytes"))
+    is_small = estimated_bytes(table) < cores * smallest_split
+    return table.repartition(cores, *by) if is_small else table

@@ -50,12 +50,6 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files at or under ``path``; 0 if there are none."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     filesystem, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]

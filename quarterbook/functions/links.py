@@ -9,22 +9,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
-_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE}|(?!\s*+=))"
+_VALUE_IF_ANY = rf"(?:\s*+=\s*+{_VALUE}|(?!\s*+=))"
+_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+{_VALUE_IF_ANY}"
 _ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
 _HREF_NAME = r"href(?![^\s/>=])"
+_HREF = _HREF_NAME + _VALUE_IF_ANY
 
 # Comments, scripts and all other tags are matched too, so that nothing inside them is taken for a
 # link. Only a link fills the group.
-_MARKUP = "(?is)" + "|".join(
-    (
-        r"<!--(?:-?>|.*?(?:--!?>|\z))",
-        r"<script[\s/>].*?(?:</script|\z)",
-        r"<style[\s/>].*?(?:</style|\z)",
-        rf"<a[\s/](?:[\s/]++|(?!{_HREF_NAME}){_ATTRIBUTE})*+"
-        rf"({_HREF_NAME}(?:\s*+=\s*+{_VALUE}|(?!\s*+=))){_ATTRIBUTES}>",
-        rf"<[a-z][^\s/>]*+{_ATTRIBUTES}>",
-    )
+_TAGS = (
+    r"!--(?:-?>|.*?(?:--!?>|\z))",
+    r"script[\s/>].*?(?:</script|\z)",
+    r"style[\s/>].*?(?:</style|\z)",
+    rf"a[\s/](?:[\s/]++|(?!{_HREF_NAME}){_ATTRIBUTE})*+({_HREF}){_ATTRIBUTES}>",
+    rf"[a-z][^\s/>]*+{_ATTRIBUTES}>",
 )
+_MARKUP = f"(?is)<(?:{'|'.join(_TAGS)})"
 _HREF_VALUE = r"""(?is)\Ahref\s*+=?+\s*+(?:"(.*)"|'(.*)'|(.*))\z"""
 
 # An address by RFC 3986: scheme, authority, path, query and fragment, each with its separator.
@@ -37,6 +37,7 @@ def href_attributes(page: Column) -> Column:
 
 
 def attribute_value(attribute: Column) -> Column:
+    """The value of one of ``href_attributes``, without its name and quotes."""
     return F.regexp_replace(attribute, _HREF_VALUE, "$1$2$3")
 
 

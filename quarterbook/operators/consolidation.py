@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.columns import fill_sentinels, source_order
 from quarterbook.core.joins import lookup_join
-from quarterbook.core.ordering import dedup_keep_first
+from quarterbook.core.ordering import dedup_keep_first, first_of_many
 from quarterbook.operators.ledger import (
     drop_zero_amounts,
     filter_account_prefix,
@@ -25,8 +25,9 @@ def attach_identity(lines: DataFrame, registry: DataFrame) -> DataFrame:
     line, so the lines themselves are joined once and never grouped by tax id.
     """
     order = source_order(lines)
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    first_lines = lines.groupBy("reg_ans").agg(F.min(position).alias("first_line"))
+    first_lines = first_of_many(lines.select("reg_ans", *order), ["reg_ans"], order).select(
+        "reg_ans", F.struct(*order).alias("first_line")
+    )
     entries = registry.select(
         F.col("registro_operadora").alias("reg_ans"),
         "entry_id",
@@ -88,7 +89,7 @@ def canonical_names(lines: DataFrame, key: str = "cnpj", name: str = "razao_soci
     order = source_order(lines)
     identified = lines.where(F.col(key) != NOT_AVAILABLE).select(key, name, *order)
     first_names = (
-        dedup_keep_first(identified, [key], order)
+        first_of_many(identified, [key], order)
         .where(F.col(name) != NOT_AVAILABLE)
         .select(key, F.col(name).alias("first_name"))
     )

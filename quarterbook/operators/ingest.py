@@ -92,10 +92,12 @@ def normalize_ledger(
 
 
 def ingested_lines(ingested: DataFrame) -> DataFrame:
+    """The expense lines among the rows of ``consolidate_files``."""
     return ingested.where(F.col("status") == OK).select(*ORIGIN, *NORMALIZED.names)
 
 
 def ingest_faults(ingested: DataFrame) -> DataFrame:
+    """The unreadable archives and members among the rows of ``consolidate_files``."""
     return ingested.where(F.col("status") != OK).select("archive_name", "member_path", "status")
 
 

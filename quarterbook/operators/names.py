@@ -18,7 +18,7 @@ from quarterbook.core.columns import where_computed
 from quarterbook.core.graphs import connected_components
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import number_rows
-from quarterbook.core.sizing import tasks_for
+from quarterbook.core.sizing import spread_if_small, tasks_for
 from quarterbook.core.storage import materialize
 from quarterbook.functions.text import plain_letters
 
@@ -96,7 +96,8 @@ def similar_operator_names(dim: DataFrame) -> DataFrame:
     bearers = operators.groupBy("name").count()
     namesakes = bearers.where("count > 1").selectExpr("name", "name as other", "0 as edit_count")
     pairs = close_names(bearers.select("name")).union(namesakes)
-    one_side = lookup_join(operators, pairs, ["name"], "inner", spread_by=["cnpj"])
+    spread = spread_if_small(operators, "cnpj")
+    one_side = lookup_join(spread, materialize(pairs), ["name"], "inner", spread_by=["cnpj"])
     partners = operators.toDF("partner", "other")
     return (
         lookup_join(one_side, partners, ["other"], "inner", spread_by=["cnpj"])

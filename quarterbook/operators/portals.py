@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.core.columns import where_computed
 from quarterbook.core.graphs import nearest_source
 from quarterbook.core.ordering import top_k_per_group
+from quarterbook.core.sizing import spread_if_small
 from quarterbook.core.storage import materialize
 from quarterbook.functions import links as markup
 from quarterbook.functions.periods import archive_period, number_in
@@ -28,7 +29,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     page that name a year, skipped or not.
     """
     href = F.col("href")
-    found = pages.select(
+    found = spread_if_small(pages, "url").select(
         F.col("url").alias("page_url"),
         "is_root",
         markup.url_parts(F.col("url")).alias("base"),

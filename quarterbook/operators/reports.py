@@ -57,6 +57,7 @@ def star_join(totals: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def exclude_unknown_region(rows: DataFrame) -> DataFrame:
+    """Drop the rows whose state is null or the placeholder."""
     return rows.where(is_known_state(F.col("uf")))
 
 

@@ -22,6 +22,7 @@ def with_quarter(fact: DataFrame) -> DataFrame:
 
 
 def quarter_totals(fact: DataFrame) -> DataFrame:
+    """The ``total`` per tax id and ``quarter`` index."""
     return line_totals(with_quarter(fact), "cnpj", "quarter").drop("line_count")
 
 

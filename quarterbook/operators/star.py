@@ -10,7 +10,7 @@ from quarterbook.core.columns import (
     source_order,
 )
 from quarterbook.core.joins import lookup_join
-from quarterbook.core.ordering import dedup_keep_first, number_rows
+from quarterbook.core.ordering import first_of_many, number_rows
 from quarterbook.functions.money import total_of
 from quarterbook.functions.periods import written_date, written_quarter_start
 from quarterbook.operators.enrichment import dedup_registry, enrich_companies
@@ -61,13 +61,13 @@ def build_dim(enriched: DataFrame) -> DataFrame:
     lines = resolve_columns(enriched, DIMENSION_NAMES, optional=["modalidade"], keep=order)
     if "modalidade" not in lines.columns:
         lines = fill_sentinels(lines, {"modalidade": NOT_AVAILABLE})
-    return dedup_keep_first(lines, ["cnpj"], order).select(*DIMENSION_NAMES)
+    return first_of_many(lines, ["cnpj"], order).select(*DIMENSION_NAMES)
 
 
 def dim_of_valid(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """The same rows as ``build_dim(enrich(valid, registry))``, enriching only the first lines."""
     order = source_order(valid)
-    first_lines = dedup_keep_first(valid.select(*order, "CNPJ", "RazaoSocial"), ["CNPJ"], order)
+    first_lines = first_of_many(valid.select(*order, "CNPJ", "RazaoSocial"), ["CNPJ"], order)
     return resolve_columns(enrich_companies(first_lines, registry), DIMENSION_NAMES)
 
 

@@ -15,7 +15,6 @@ from quarterbook.functions.money import total_of
 from quarterbook.operators.enrichment import enrich_companies
 
 GROUP = ("RazaoSocial", "UF")
-MOMENTS = ("Qtd_Registros", "Total_Despesas", "squared_cents")
 STATISTICS = ("Total_Despesas", "Media_Despesas", "Desvio_Padrao", "Qtd_Registros")
 
 
@@ -34,6 +33,7 @@ def line_moments(lines: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
 
 
 def merge_moments(moments: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
+    """Add up the sums of ``line_moments`` that belong to one group."""
     return moments.groupBy(*keys).agg(
         F.sum("Qtd_Registros").alias("Qtd_Registros"),
         total_of("Total_Despesas").alias("Total_Despesas"),

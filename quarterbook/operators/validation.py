@@ -35,10 +35,12 @@ def check_tax_ids(rows: DataFrame, column: str = "cnpj", flag: str = "is_valid")
 
 
 def rule_amount_positive(column: str = "ValorDespesas") -> Rule:
+    """Zeros and reversals are not expenses."""
     return Rule(F.col(column) > 0, BAD_AMOUNT)
 
 
 def rule_name_present(column: str = "RazaoSocial") -> Rule:
+    """The summary groups by name, so a line without one cannot be reported."""
     return Rule(is_name_present(F.col(column)), BAD_NAME)
 
 
@@ -62,10 +64,12 @@ def validate(lines: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
 
 
 def valid_rows(judged: DataFrame) -> DataFrame:
+    """The lines that passed every rule, without the reason column."""
     return judged.where(F.col(REASON).isNull()).drop(REASON)
 
 
 def rejected_rows(judged: DataFrame) -> DataFrame:
+    """The lines that failed a rule, with their reason."""
     return judged.where(F.col(REASON).isNotNull())
 
 
@@ -108,6 +112,14 @@ def repair_rejected(rejected: DataFrame, registry: DataFrame) -> DataFrame:
     return judge(matched.withColumn("RazaoSocial", name).select(*restored.columns))
 
 
+def newly_valid(repaired: DataFrame, valid: DataFrame) -> DataFrame:
+    """The lines that ``repair_rejected`` recovered and that are not among ``valid`` yet."""
+    # As a struct, a position with a null in it still equals itself.
+    position = F.struct(*source_order(valid)).alias("position")
+    recovered = valid_rows(repaired).select(*valid.columns, position)
+    return recovered.join(valid.select(position), "position", "anti").drop("position")
+
+
 def audit_sample(judged: DataFrame, size: int = 20) -> DataFrame:
     """Up to ``size`` lines per verdict and reported quarter, weighted to stand for the rest.
 

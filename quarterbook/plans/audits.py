@@ -14,37 +14,69 @@ def _ledger_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def stage_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store in ``stage_counts`` how many rows each stage takes in, adds, drops and rejects."""
+    """Store in ``stage_counts`` how many rows each stage takes in, adds, drops and rejects.
+
+    It follows the ledger through the account filter, the registry lookup, cleaning and validation
+    to the summary. It also counts the lines with an unreadable amount or without a year or quarter,
+    which those stages let through or drop without a word.
+    """
     counts = reconciliation.stage_counts(*_ledger_and_registry(spark, data_dir))
     folder = output_folder(spark, out_dir, "stage_counts")
     return write_table(counts, table_path(folder, "stage_counts")).rows
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove per quarter where the money went between the raw ledger and the valid expenses."""
+    """Prove per quarter where the money went between the raw ledger and the valid expenses.
+
+    On each row, the ledger's total plus what repeated registry entries add equals the valid total
+    plus the totals rejected for their tax id, amount or name, to the cent.
+    """
     return reconciliation.amount_reconciliation(*_ledger_and_registry(spark, data_dir))
 
 
 def registry_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the registrations whose expenses the registry lookup would lose or multiply."""
+    """List the registrations whose expenses the registry lookup would lose or multiply.
+
+    Lines without a registry entry end in the quarantine, and lines with several count several
+    times. Each row has the lines and money at stake and, where the number was only mangled by an
+    export, the registration that was probably meant.
+    """
     return audits.registry_match_audit(*_ledger_and_registry(spark, data_dir))
 
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of each archive, to spot empty, padded or oversized cells."""
+    """Profile every text column of each archive, to spot empty, padded or oversized cells.
+
+    There is one row per archive and column, with exact counts of null, padded and distinct cells
+    and the shortest and longest length. An archive that differs from its neighbours deserves a look
+    before it is loaded.
+    """
     return audits.ledger_profile(read_table(spark, data_dir, "ledger_lines"))
 
 
 def repeated_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lines that a file holds more than once, with the expenses that the copies add."""
+    """Find lines that a file holds more than once, with the expenses that the copies add.
+
+    No stage removes such lines, because equal lines can be legitimate. A row stands for the first
+    of them and says how many copies follow.
+    """
     return audits.repeated_lines(read_table(spark, data_dir, "ledger_lines"))
 
 
 def period_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per file whether the quarter in its name agrees with the dates on its lines."""
+    """Check per file whether the quarter in its name agrees with the dates on its lines.
+
+    All stages date a line by its file's name, so a misnamed file moves money into the wrong
+    quarter. ``likely_quarter`` is the quarter that most of the file's readable dates fall in.
+    """
     return audits.period_date_mismatches(read_table(spark, data_dir, "ledger_lines"))
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every breach of the warehouse's keys, lengths and rules; storage enforces none."""
+    """List every breach of the warehouse's keys, lengths and rules; storage enforces none.
+
+    A fact line needs a known operator, the first day of a quarter and a positive amount. An
+    operator needs a valid tax id, some expenses and values within their declared lengths. A row
+    names the rule and the key of the row that breaks it.
+    """
     return audits.star_integrity_check(*read_star(spark, data_dir))

@@ -15,7 +15,12 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One resolved and classified row per link of the stored folder pages."""
+    """One resolved and classified row per link of the stored folder pages.
+
+    A link is an ``archive``, a ``directory`` or ``ignored``. Links that only navigate, such as
+    those to the parent folder or to another sort order, are left out but keep their place in
+    ``link_no``.
+    """
     return portals.listing_links(_pages(spark, data_dir))
 
 
@@ -27,7 +32,11 @@ def latest_years(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 def archive_manifest(
     spark: SparkSession, data_dir: str, max_depth: int = portals.MAX_DEPTH
 ) -> DataFrame:
-    """Every dated archive that can be reached from the portals' year folders."""
+    """Every dated archive that can be reached from the portals' year folders.
+
+    The crawl goes ``max_depth`` folders below a year and takes year and quarter from the archive's
+    name. An archive appears once for each chain of links that leads to it.
+    """
     return portals.archive_manifest(_pages(spark, data_dir), max_depth)
 
 
@@ -38,7 +47,12 @@ def collect_latest_archives(
     archives_path: str | None = None,
     n: int = 3,
 ) -> DataFrame:
-    """Find each portal's latest archives and list those not yet landed in ``to_fetch.csv``."""
+    """Find each portal's latest archives and list those not yet landed in ``to_fetch.csv``.
+
+    This is the first step of a quarterly run. It looks in a portal's three latest year folders and
+    keeps the ``n`` archives with the latest quarter, numbered in ``recency``. An archive has landed
+    if one of exactly its name has.
+    """
     landed = read_archives(spark, data_dir, archives_path)
     chosen = checkpoint(portals.latest_archives(_pages(spark, data_dir), landed, n))
     folder = output_folder(spark, out_dir, "collect_latest_archives")
@@ -49,11 +63,19 @@ def collect_latest_archives(
 def pending_archives(
     spark: SparkSession, data_dir: str, archives_path: str | None = None
 ) -> DataFrame:
-    """The backfill list: every archive that the portals offer and that has not landed."""
+    """The backfill list: every archive that the portals offer and that has not landed.
+
+    There is one row per file name, with an address to fetch it from and how often it is listed.
+    Only names are compared, so a damaged download counts as landed.
+    """
     landed = read_archives(spark, data_dir, archives_path)
     return portals.pending_archives(_pages(spark, data_dir), landed)
 
 
 def portal_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's distance from a root at any depth, to show what the limited crawl misses."""
+    """Every page's distance from a root at any depth, to show what the limited crawl misses.
+
+    ``hops`` and ``root_url`` are null for a page that no chain of folder links leads to.
+    ``archive_count`` says how many archive links are at stake on the page.
+    """
     return portals.portal_reachability(_pages(spark, data_dir))

@@ -11,12 +11,21 @@ from quarterbook.sources.warehouse import DIMENSION
 def dedup_registry(
     spark: SparkSession, data_dir: str, registry_path: str | None = None
 ) -> DataFrame:
-    """Reduce the registry to its first entry per tax id, so that lookups cannot multiply rows."""
+    """Reduce the registry to its first entry per tax id, so that lookups cannot multiply rows.
+
+    The entry is kept whole, nulls included, and ``entry_count`` says how many it stands for. These
+    are the entries that enrichment uses.
+    """
     return enrichment.dedup_registry(read_registry(spark, data_dir, registry_path))
 
 
 def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn repeated registry entries into dated versions of each operator."""
+    """Turn repeated registry entries into dated versions of each operator.
+
+    A version starts when a registration's tax id, name, category or state changes, and lasts up to
+    ``valid_to``, exclusive. Of one day's entries the last counts; entries without a real date are
+    left out.
+    """
     return registry.registry_history(read_registry(spark, data_dir))
 
 
@@ -34,12 +43,21 @@ def expenses_as_registered(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_identity_groups(
     spark: SparkSession, data_dir: str, registry_path: str | None = None
 ) -> DataFrame:
-    """Group the registry entries that any chain of shared registrations or tax ids links."""
+    """Group the registry entries that any chain of shared registrations or tax ids links.
+
+    Mergers and new registrations leave one company under several numbers. Every entry gets the
+    lowest ``entry_id`` of its group as ``group_id``, with the group's entries and valid tax ids.
+    """
     return registry.operator_identity_groups(read_registry(spark, data_dir, registry_path))
 
 
 def similar_operator_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find operators with equal or nearly equal names, which reports by name pool or split."""
+    """Find operators with equal or nearly equal names, which reports by name pool or split.
+
+    Names are compared without case, accents, spaces and punctuation. There is a row for each pair
+    of operators at most two edits apart. Where many bear one name, ``namesake_groups`` is far
+    smaller.
+    """
     return names.similar_operator_names(read_table(spark, data_dir, DIMENSION))
 
 

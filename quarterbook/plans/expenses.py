@@ -19,7 +19,12 @@ from quarterbook.sources.stage_files import deliver, read_stage, write_csv
 def ingest_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, archives_path: str | None = None
 ) -> DataFrame:
-    """Turn landed ZIP archives into one table of expense lines, delivered as ``ledger.csv``."""
+    """Turn landed ZIP archives into one table of expense lines, delivered as ``ledger.csv``.
+
+    Each file is read in its own encoding, delimiter and header, and only accounts of class 4 are
+    kept. Archives and members that cannot be read are listed in ``ingest_faults.csv`` and do not
+    stop the rest.
+    """
     archives = read_archives(spark, data_dir, archives_path)
     folder = output_folder(spark, out_dir, "ingest_archives")
     lines = stages.store_ingested(archives, folder)
@@ -34,7 +39,12 @@ def consolidate_expenses(
     ledger_path: str | None = None,
     registry_path: str | None = None,
 ) -> DataFrame:
-    """Date the expense lines, name their company, drop zeros and deliver ``consolidated.csv``."""
+    """Date the expense lines, name their company, drop zeros and deliver ``consolidated.csv``.
+
+    The ledger knows a company only by its registration, so tax id and legal name come from the
+    registry; ``N/A`` marks a line without them. All lines of a tax id get one name. Negative and
+    missing amounts stay for validation to judge.
+    """
     ledger = read_ledger(spark, data_dir, ledger_path)
     registry = read_registry(spark, data_dir, registry_path)
     folder = output_folder(spark, out_dir, "consolidate_expenses")
@@ -52,6 +62,9 @@ def validate_expenses(
 ) -> DataFrame:
     """Send each consolidated line to the valid table or, with its reason, to the quarantine.
 
+    A line needs a tax id with correct check digits, an amount above zero and a legal name, and the
+    first of these that fails is its reason. The result shows both outputs.
+
     With ``as_text`` both are also delivered as ``valid.csv`` and ``rejected.csv``.
     """
     lines = read_consolidated(spark, data_dir, consolidated_path)
@@ -70,7 +83,11 @@ def enrich_expenses(
     valid_path: str | None = None,
     registry_path: str | None = None,
 ) -> DataFrame:
-    """Add category, registration and state to the valid lines and deliver ``enriched.csv``."""
+    """Add category, registration and state to the valid lines and deliver ``enriched.csv``.
+
+    The values come from the first registry entry of a line's tax id, so no line is lost or
+    multiplied. An unknown category or state reads ``Não Informado``.
+    """
     valid = read_valid(spark, data_dir, valid_path)
     registry = read_registry(spark, data_dir, registry_path)
     folder = output_folder(spark, out_dir, "enrich_expenses")
@@ -82,7 +99,11 @@ def enrich_expenses(
 def summarize_expenses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, enriched_path: str | None = None
 ) -> DataFrame:
-    """Deliver total, mean and volatility per company name and state as ``summary.csv``."""
+    """Deliver total, mean and volatility per company name and state as ``summary.csv``.
+
+    Mean and sample deviation are per line and rounded half to even. Rows are ranked by total,
+    largest first, and a compressed copy is delivered beside them.
+    """
     if enriched_path:
         groups = summary.expense_summary(read_stage(spark, enriched_path, schemas.ENRICHED))
     else:

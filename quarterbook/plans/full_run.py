@@ -24,6 +24,7 @@ STAGE_TABLES = {
     "summarize": "summary",
 }
 STAGES = tuple(STAGE_TABLES)
+_STAGE_BEFORE = dict(zip(STAGES[1:], STAGES))
 
 
 def _stored_output(spark: SparkSession, folder: str, stage: str) -> DataFrame:
@@ -31,16 +32,16 @@ def _stored_output(spark: SparkSession, folder: str, stage: str) -> DataFrame:
     return ingested_lines(rows) if stage == "ingest" else rows
 
 
-def _due_stages(finished: int, only: str | None) -> range:
-    """The indexes of the stages to run when the first ``finished`` have been stored."""
+def _due_stages(last_finished: str | None, only: str | None) -> tuple[str, ...]:
+    """The stages to run, given the last one whose output is stored and up to date."""
+    next_index = STAGES.index(last_finished) + 1 if last_finished else 0
     if only is None:
-        return range(finished % len(STAGES), len(STAGES))
+        return STAGES[next_index:] or STAGES
     if only not in STAGES:
         raise ValueError(f"Unknown stage {only!r}; the stages are {', '.join(STAGES)}.")
-    index = STAGES.index(only)
-    if index > finished:
-        raise storage.MissingInputError(f"Run the stage {STAGES[finished]} before {only}.")
-    return range(index, index + 1)
+    if STAGES.index(only) > next_index:
+        raise storage.MissingInputError(f"Run the stage {STAGES[next_index]} before {only}.")
+    return (only,)
 
 
 def archives_to_summary(
@@ -53,26 +54,30 @@ def archives_to_summary(
 ) -> DataFrame:
     """Run every stage from ZIP archives to the delivered summary, or ``only`` one of them.
 
-    ``out_dir`` records how many stages are finished. A run that was stopped goes on after the last
-    of them, and after a complete run the next starts over. Running one stage again puts those
-    after it out of date. The result is the output of the last stage that ran.
+    ``out_dir`` records the last finished stage. A run that was stopped goes on after it, and after
+    a complete run the next starts over. Running one stage again puts those after it out of date.
+    The result is the output of the last stage that ran.
     """
     folder = output_folder(spark, out_dir, "archives_to_summary")
-    progress = f"{folder}/reports/finished_stages"
-    registry = read_registry(spark, data_dir, registry_path)
-    steps = (
-        lambda _: stages.store_ingested(read_archives(spark, data_dir, archives_path), folder),
-        lambda ledger: stages.store_consolidated(ledger, registry, folder),
-        lambda lines: stages.store_validated(lines, folder)[0],
-        lambda valid: stages.store_enriched(valid, registry, folder),
-        lambda enriched: stages.store_summary(expense_summary(enriched), folder),
-    )
-    due = _due_stages(int(storage.read_note(spark, progress) or 0), only)
-    rows = _stored_output(spark, folder, STAGES[due.start - 1]) if due.start else None
-    storage.write_note(spark, progress, str(due.start))
-    for index in due:
-        rows = steps[index](rows)
-        storage.write_note(spark, progress, str(index + 1))
+    progress = f"{folder}/reports/last_finished_stage"
+    due = _due_stages(storage.read_note(spark, progress), only)
+    needs_registry = "consolidate" in due or "enrich" in due
+    registry = read_registry(spark, data_dir, registry_path) if needs_registry else None
+    steps = {
+        "ingest": lambda archives: stages.store_ingested(archives, folder),
+        "consolidate": lambda ledger: stages.store_consolidated(ledger, registry, folder),
+        "validate": lambda lines: stages.store_validated(lines, folder).valid,
+        "enrich": lambda valid: stages.store_enriched(valid, registry, folder),
+        "summarize": lambda enriched: stages.store_summary(expense_summary(enriched), folder),
+    }
+    if before := _STAGE_BEFORE.get(due[0]):
+        rows = _stored_output(spark, folder, before)
+    else:
+        rows = read_archives(spark, data_dir, archives_path)
+    storage.write_note(spark, progress, before or "")
+    for stage in due:
+        rows = steps[stage](rows)
+        storage.write_note(spark, progress, stage)
     return rows
 
 

@@ -82,7 +82,11 @@ class StoredLedger:
 def load_new_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, archives_path: str | None = None
 ) -> DataFrame:
-    """Add newly landed archives to the ledger kept in ``out_dir``, and list all that it holds."""
+    """Add newly landed archives to the ledger kept in ``out_dir``, and list all that it holds.
+
+    An archive is known by its name and is never opened again, even if it was unreadable. A run that
+    was stopped can be started again without losing or doubling lines.
+    """
     ledger = StoredLedger(spark, output_folder(spark, out_dir, "load_new_archives"))
     ledger.load(read_archives(spark, data_dir, archives_path))
     return ledger.archives()

@@ -10,18 +10,21 @@ from quarterbook.sources.tables import read_table
 
 
 def read_ledger(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Normalized lines as the ingest delivers them, or else the raw ``ledger_lines``."""
     if path:
         return read_stage(spark, path, schemas.NORMALIZED)
     return read_table(spark, data_dir, "ledger_lines")
 
 
 def read_consolidated(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Lines as consolidation delivers them, or else ``consolidated_lines``."""
     if path:
         return read_stage(spark, path, schemas.CONSOLIDATED)
     return as_consolidated(read_table(spark, data_dir, "consolidated_lines"))
 
 
 def read_valid(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Lines as validation delivers them, or else those of ``consolidated_lines`` that pass it."""
     if path:
         return read_stage(spark, path, schemas.VALID)
     return valid_rows(validate(read_consolidated(spark, data_dir)))

@@ -15,28 +15,46 @@ from quarterbook.sources.tables import table_path, write_table
 def archive_members(
     spark: SparkSession, data_dir: str, archives_path: str | None = None
 ) -> DataFrame:
-    """List the ledger files in all archives with their encoding, delimiter, size and status."""
+    """List the ledger files in all archives with their encoding, delimiter, size and status.
+
+    A member has ``failed`` if its checksum is wrong, if it has no header, or if it has an unclosed
+    quote or a record longer than its header. An archive that cannot be opened is a ``bad_archive``.
+    The ingest reads only what is ``ok`` here.
+    """
     return ingest.archive_members(read_archives(spark, data_dir, archives_path))
 
 
 def scan_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, archives_path: str | None = None
 ) -> DataFrame:
-    """Store every raw record of every ledger file, with its header, in ``raw_records``."""
+    """Store every raw record of every ledger file, with its header, in ``raw_records``.
+
+    Nothing is mapped, trimmed or filtered, so the table answers what an operator really sent. An
+    unreadable file gives one row with an ``error`` and none of its records.
+    """
     records = archives.scan_archives(read_archives(spark, data_dir, archives_path))
     folder = output_folder(spark, out_dir, "scan_archives")
     return write_table(records, table_path(folder, "raw_records")).rows
 
 
 def header_drift(spark: SparkSession, data_dir: str, archives_path: str | None = None) -> DataFrame:
-    """Show the column names that delivered files use, what each maps to, and which are unknown."""
+    """Show the column names that delivered files use, what each maps to, and which are unknown.
+
+    The ingest ignores a column whose name it does not know, so a null ``target`` with a recent
+    ``first_landed`` may call for a new alias. ``clash_count`` counts files with two columns for one
+    target.
+    """
     return ingest.header_drift(read_archives(spark, data_dir, archives_path))
 
 
 def duplicate_deliveries(
     spark: SparkSession, data_dir: str, archives_path: str | None = None
 ) -> DataFrame:
-    """Find ledger files that were delivered more than once and would be counted twice."""
+    """Find ledger files that were delivered more than once and would be counted twice.
+
+    Files are the same if their unpacked bytes are, whatever their names. Each copy is listed with
+    the one that landed first.
+    """
     return ingest.duplicate_deliveries(read_archives(spark, data_dir, archives_path))
 
 
@@ -48,7 +66,11 @@ def scan_delimited(spark: SparkSession, data_dir: str, files_path: str | None =
 def scan_registry(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_path: str | None = None
 ) -> DataFrame:
-    """Read registry downloads into one table, listing unusable ones in ``rejected_files.csv``."""
+    """Read registry downloads into one table, listing unusable ones in ``rejected_files.csv``.
+
+    Each file is read in its own dialect and header. One that is unreadable, or has no registration
+    or no tax id column, gives a single ``rejected`` row.
+    """
     records = registry_files.scan_registry(read_downloads(spark, data_dir, files_path))
     folder = output_folder(spark, out_dir, "scan_registry")
     stored = write_table(records, table_path(folder, "registry_records"))

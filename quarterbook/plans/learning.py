@@ -18,21 +18,37 @@ def forecast_operator_expenses(spark: SparkSession, data_dir: str, ahead: int =
 
 
 def segment_operators(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """Learn peer groups of operators with a similar mix of expense accounts."""
+    """Learn peer groups of operators with a similar mix of expense accounts.
+
+    The mix is the share of each two-digit account group, so size plays no part. A large
+    ``distance`` marks an operator that fits none of the ``k`` groups well.
+    """
     return segments.segment_operators(read_table(spark, data_dir, FACT), k)
 
 
 def predict_operator_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn an operator's business category from its expenses, to fill in unknown ones."""
+    """Learn an operator's business category from its expenses, to fill in unknown ones.
+
+    Operators whose tax id ends in 7, 8 or 9 are held out as the ``test`` fold. Comparing their
+    stored and predicted category shows how far to trust the ``unknown`` fold.
+    """
     return categories.predict_categories(*read_star(spark, data_dir))
 
 
 def classify_uncoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from descriptions which lines without an account code are expenses."""
+    """Learn from descriptions which lines without an account code are expenses.
+
+    The account filter drops such lines unseen. There is one row per description, with how many of
+    its lines lack a code; a ``test`` fold of known descriptions is held out to measure the model.
+    """
     return descriptions.classify_descriptions(read_table(spark, data_dir, "ledger_lines"))
 
 
 def score_unusual_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank filings for auditors by how unusual their size, account mix and reversals are."""
+    """Rank filings for auditors by how unusual their size, account mix and reversals are.
+
+    A filing is measured against its operator's other filings, or against its category if there are
+    too few. ``main_reason`` names the aspect that strays most.
+    """
     ledger = read_table(spark, data_dir, "ledger_lines")
     return filings.score_filings(ledger, read_registry(spark, data_dir))

@@ -36,12 +36,20 @@ def normalize_ledger(
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every Brazilian-format closing balance as exact money, marking the unreadable ones."""
+    """Read every Brazilian-format closing balance as exact money, marking the unreadable ones.
+
+    ``outcome`` is ``parsed``, ``missing`` for a null, or ``unparseable``, which gives 0. Every
+    point is taken for a thousands mark, so ``1000.50`` is 100,050.
+    """
     return ledger.parse_amounts(_lines(spark, data_dir)).select("line_id", "amount", "outcome")
 
 
 def source_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date the ledger by its source file names and count the lines under each."""
+    """Date the ledger by its source file names and count the lines under each.
+
+    A year or quarter that the name does not give is 0. Without a quarter the lines fall in January;
+    without a year they have no date and play no part in reports by quarter.
+    """
     return ledger.lines_per_source(_lines(spark, data_dir))
 
 
@@ -63,6 +71,9 @@ def stage_file_round_trip(
 def apply_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let each operator's latest filing for a quarter replace its earlier ones.
 
+    Otherwise a corrected or resent filing is counted twice. The latest filing is the archive of the
+    last line received, and the result has one row per registration and quarter.
+
     All lines are stored in ``restated_ledger``, in one directory per ``standing``: ``current`` is
     the ledger to use, ``superseded`` and ``unplaced`` are kept for audit.
     """
@@ -85,17 +96,30 @@ def balance_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_of_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each operator's quarterly expenses gross and net of the reversals that validation rejects."""
+    """Each operator's quarterly expenses gross and net of the reversals that validation rejects.
+
+    All reports leave negative lines out, and so overstate an operator with a high
+    ``reversal_share``. There is one row per registration and period.
+    """
     return accounts.net_of_reversals(_lines(spark, data_dir))
 
 
 def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expenses per quarter up the account hierarchy, without counting summary accounts twice."""
+    """Expenses per quarter up the account hierarchy, without counting summary accounts twice.
+
+    There is a row for the first one, two and three digits of the codes. ``leaf_total`` sums the
+    accounts with nothing below them in their filing; ``plain_total`` sums all, as the other stages
+    do.
+    """
     return accounts.account_rollup(_lines(spark, data_dir))
 
 
 def parent_account_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find summary accounts that do not equal the sum of the accounts below them."""
+    """Find summary accounts that do not equal the sum of the accounts below them.
+
+    A code's parent is the longest other code of the same filing that it starts with. A row shows
+    the parent's ``reported`` balance beside the total and number of its children.
+    """
     return accounts.parent_account_check(_lines(spark, data_dir))
 
 

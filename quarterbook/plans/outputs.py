@@ -24,5 +24,6 @@ def report(spark: SparkSession, folder: str, stage: str, **figures: int | str) -
 
 
 def read_report(spark: SparkSession, folder: str, stage: str) -> dict[str, int | str] | None:
+    """The figures that ``report`` last kept for a stage, if any."""
     note = storage.read_note(spark, f"{folder}/reports/{stage}.json")
     return json.loads(note) if note else None

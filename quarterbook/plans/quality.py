@@ -7,34 +7,70 @@ from quarterbook.core import storage
 from quarterbook.core.columns import source_order
 from quarterbook.operators import consolidation, validation
 from quarterbook.plans.inputs import read_consolidated
-from quarterbook.plans.outputs import output_folder, report
+from quarterbook.plans.outputs import output_folder, read_report, report
 from quarterbook.plans.stages import store_validated
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.tables import read_table, table_path, write_table
 
+# The report of a replay that has begun to change the two outputs.
+_UNFINISHED = {"status": "unfinished"}
+
 
 def check_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every consolidated line by whether its tax id has correct check digits."""
+    """Flag every consolidated line by whether its tax id has correct check digits.
+
+    Only the digits count, so punctuation does no harm but a lost leading zero does. The id itself
+    is not rewritten.
+    """
     lines = read_table(spark, data_dir, "consolidated_lines")
     return validation.check_tax_ids(lines.select("record_id", "cnpj"))
 
 
 def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all lines of one tax id the same legal name, so that grouping by name keeps it whole."""
+    """Give all lines of one tax id the same legal name, so that grouping by name keeps it whole.
+
+    Appended runs may each have chosen another name. The one on the id's first line wins, unless it
+    or the id is missing; ``was_renamed`` marks the lines that changed.
+    """
     lines = read_table(spark, data_dir, "consolidated_lines")
     return consolidation.canonical_names(lines.select("record_id", "cnpj", "razao_social"))
 
 
 def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tax id, how often each rule failed, also behind a reason of higher priority."""
+    """Per tax id, how often each rule failed, also behind a reason of higher priority.
+
+    The quarantine gives a line one reason, so mending that may only uncover the next. Only ids with
+    a rejected line are listed.
+    """
     return validation.rejection_report(read_consolidated(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """Draw a repeatable sample for manual audit from each verdict and reported quarter."""
+    """Draw a repeatable sample for manual audit from each verdict and reported quarter.
+
+    Each stratum gives up to ``size`` lines, so rare verdicts are seen too. A line's ``weight`` is
+    the number of lines that it stands for.
+    """
     return validation.audit_sample(validation.validate(read_consolidated(spark, data_dir)), size)
 
 
+def _valid_and_repaired(
+    spark: SparkSession, data_dir: str, folder: str, registry: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored valid lines, and the stored new verdicts on the quarantined ones."""
+    valid_path, rejected_path, replayed_path = (
+        table_path(folder, name) for name in ("valid", "rejected", "replayed")
+    )
+    has_valid, has_quarantine = (storage.is_complete(spark, p) for p in (valid_path, rejected_path))
+    if has_valid and not has_quarantine and read_report(spark, folder, "replay") == _UNFINISHED:
+        return spark.read.parquet(valid_path), spark.read.parquet(replayed_path)
+    if has_valid and has_quarantine:
+        valid, rejected = spark.read.parquet(valid_path), spark.read.parquet(rejected_path)
+    else:
+        valid, rejected = store_validated(read_consolidated(spark, data_dir), folder)
+    return valid, write_table(validation.repair_rejected(rejected, registry), replayed_path).rows
+
+
 def replay_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_path: str | None = None
 ) -> DataFrame:
@@ -46,27 +82,18 @@ def replay_quarantine(
     """
     registry = read_registry(spark, data_dir, registry_path)
     folder = output_folder(spark, out_dir, "replay_quarantine")
-    valid_path, rejected_path, replayed_path = (
-        table_path(folder, name) for name in ("valid", "rejected", "replayed")
+    valid, repaired = _valid_and_repaired(spark, data_dir, folder, registry)
+    report(spark, folder, "replay", **_UNFINISHED)
+    released, released_count = storage.counting(validation.newly_valid(repaired, valid))
+    released.write.mode("append").parquet(table_path(folder, "valid"))
+    unrecovered = validation.rejected_rows(repaired).drop("old_reason")
+    left = write_table(unrecovered, table_path(folder, "rejected"))
+    report(spark, folder, "replay", released=released_count(), still_rejected=left.row_count)
+    return repaired.select(
+        *source_order(repaired),
+        "CNPJ",
+        "RazaoSocial",
+        "ValorDespesas",
+        "old_reason",
+        F.col(validation.REASON).alias("new_reason"),
     )
-    has_quarantine = storage.is_complete(spark, rejected_path)
-    was_stopped = not has_quarantine and storage.is_complete(spark, replayed_path)
-    if storage.is_complete(spark, valid_path) and (has_quarantine or was_stopped):
-        valid = spark.read.parquet(valid_path)
-        rejected = spark.read.parquet(rejected_path) if has_quarantine else None
-    else:
-        valid, rejected = store_validated(read_consolidated(spark, data_dir), folder)
-    if rejected is None:
-        replayed = spark.read.parquet(replayed_path)
-    else:
-        replayed = write_table(validation.repair_rejected(rejected, registry), replayed_path).rows
-
-    order = source_order(valid)
-    position = F.struct(*order).alias("position")
-    recovered = validation.valid_rows(replayed).select(*valid.columns, position)
-    released, count = storage.counting(recovered.join(valid.select(position), "position", "anti"))
-    released.drop("position").write.mode("append").parquet(valid_path)
-    left = write_table(validation.rejected_rows(replayed).drop("old_reason"), rejected_path)
-    report(spark, folder, "replay", released=count(), still_rejected=left.row_count)
-    new_reason = F.col(validation.REASON).alias("new_reason")
-    return replayed.select(*order, "CNPJ", "RazaoSocial", "ValorDespesas", "old_reason", new_reason)

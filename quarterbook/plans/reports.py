@@ -19,12 +19,19 @@ def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_growth(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The operators whose expenses grew most between the warehouse's first and last quarter."""
+    """The operators whose expenses grew most between the warehouse's first and last quarter.
+
+    The two quarters are the same for everyone, so an operator that lacks either, or did not start
+    above zero, drops out; ``filing_gaps`` shows who. Growth is in percent, and ties go by tax id.
+    """
     return reports.top_growth(*read_star(spark, data_dir), k)
 
 
 def top_regions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The states with the highest expenses, with their mean line and number of operators."""
+    """The states with the highest expenses, with their mean line and number of operators.
+
+    Operators without a known state, and lines whose operator is not in the dimension, are left out.
+    """
     return reports.top_regions(*read_star(spark, data_dir), k)
 
 
@@ -47,26 +54,42 @@ def period_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every operator's quarterly total beside the market's mean line, flagged when above it."""
+    """Every operator's quarterly total beside the market's mean line, flagged when above it.
+
+    These are the rows behind ``above_market``. The yardstick is the mean of all single lines of the
+    date, not of operators' totals.
+    """
     return reports.market_benchmark(read_table(spark, data_dir, FACT))
 
 
 def above_market(spark: SparkSession, data_dir: str, min_periods: int = 2) -> DataFrame:
-    """All operators that were above the market mean in several quarters."""
+    """All operators that were above the market mean in several quarters.
+
+    An operator is above in a quarter if its total exceeds the mean single line. It takes
+    ``min_periods`` such quarters, in a row or not.
+    """
     return reports.above_market(*read_star(spark, data_dir), min_periods)
 
 
 def above_market_by_name(
     spark: SparkSession, data_dir: str, min_periods: int = 2, k: int = 10
 ) -> DataFrame:
-    """The company names most often above the market mean, with namesakes pooled."""
+    """The company names most often above the market mean, with namesakes pooled.
+
+    Each operator is judged on its own as in ``above_market``, so a shared name can count more
+    quarters than there are.
+    """
     return reports.above_market_by_name(*read_star(spark, data_dir), min_periods, k)
 
 
 def dashboard_statistics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the dashboard's figures as one record to ``statistics.json``, and show them as rows."""
+    """Write the dashboard's figures as one record to ``statistics.json``, and show them as rows.
+
+    The sections are the grand total, the mean line, the five largest company names and the total of
+    each known state.
+    """
     record = dashboard.statistics(*read_star(spark, data_dir))
     path = f"{output_folder(spark, out_dir, 'dashboard_statistics')}/statistics.json"
     record.write.json(path, mode="overwrite", ignoreNullFields=False)
@@ -74,52 +97,92 @@ def dashboard_statistics(
 
 
 def localized_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver each operator's quarterly total and mean in Brazilian formats as ``report.csv``."""
+    """Deliver each operator's quarterly total and mean in Brazilian formats as ``report.csv``.
+
+    Money reads ``1.234,50``, with a third decimal only where a mean needs it, and a date
+    ``01/04/2025``.
+    """
     rows = checkpoint(reports.localized_report(read_table(spark, data_dir, FACT)))
     write_csv(rows, f"{output_folder(spark, out_dir, 'localized_report')}/report.csv")
     return rows
 
 
 def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every operator's quarter totals with growth on the quarter and on the year before."""
+    """Every operator's quarter totals with growth on the quarter and on the year before.
+
+    Growth is in percent, and null if that earlier quarter is missing or not above zero.
+    ``trailing_total`` covers the last four calendar quarters.
+    """
     return series.quarterly_growth(read_table(spark, data_dir, FACT))
 
 
 def quarterly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each operator's mean, volatility and trend, measured on quarter totals."""
+    """Each operator's mean, volatility and trend, measured on quarter totals.
+
+    The summary's deviation is between single lines and says little about change over time. Here
+    ``trend`` is the least-squares change per calendar quarter, and quarters without lines are left
+    out.
+    """
     return series.quarterly_volatility(read_table(spark, data_dir, FACT))
 
 
 def above_peer_streaks(spark: SparkSession, data_dir: str, min_quarters: int = 2) -> DataFrame:
-    """Runs of quarters in which an operator spent more than the average of its category."""
+    """Runs of quarters in which an operator spent more than the average of its category.
+
+    Nearly any operator with many lines is above the mean single line. This compares totals with
+    totals, and lists each unbroken run of at least ``min_quarters``.
+    """
     return series.above_peer_streaks(*read_star(spark, data_dir), min_quarters)
 
 
 def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of quarters in which an operator reported nothing."""
+    """The runs of quarters in which an operator reported nothing.
+
+    An operator is expected from its own first quarter to the warehouse's last. ``has_resumed``
+    tells a pause from an end.
+    """
     return series.filing_gaps(read_table(spark, data_dir, FACT))
 
 
 def growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each quarter's change in market expenses by who entered, grew, shrank or left."""
+    """Explain each quarter's change in market expenses by who entered, grew, shrank or left.
+
+    On each row ``previous_total`` and the four parts add up to ``total``.
+    """
     return series.growth_bridge(read_table(spark, data_dir, FACT))
 
 
 def region_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expenses by state, category and quarter with every subtotal, for drill-down."""
+    """Expenses by state, category and quarter with every subtotal, for drill-down.
+
+    A column that is summed over is null. ``rolled_up`` tells that from a stored null by adding 4
+    for the state, 2 for the category and 1 for the date.
+    """
     return markets.region_category_cube(*read_star(spark, data_dir))
 
 
 def state_market_leaders(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """The largest operators of each state and quarter, with shares and concentration."""
+    """The largest operators of each state and quarter, with shares and concentration.
+
+    ``concentration`` is the Herfindahl index of the whole market, from near 0 for many small
+    operators to 1 for a monopoly.
+    """
     return markets.state_market_leaders(*read_star(spark, data_dir), k)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and upper quantiles of line amounts per state and quarter."""
+    """Approximate median and upper quantiles of line amounts per state and quarter.
+
+    A few huge lines dominate the mean, so these make a sturdier yardstick. Each is an amount that
+    occurs, within a thousandth of the lines of its exact rank.
+    """
     return markets.approx_amount_quantiles(*read_star(spark, data_dir))
 
 
 def expense_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
-    """Lines far out of scale with the operator's other lines on the same account."""
+    """Lines far out of scale with the operator's other lines on the same account.
+
+    A misread decimal point makes an amount a hundred times too large. A line is listed if it is
+    more than ``factor`` times above or below the exact median of at least five positive lines.
+    """
     return markets.expense_outliers(read_table(spark, data_dir, FACT), factor)

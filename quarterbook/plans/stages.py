@@ -4,6 +4,8 @@ The jobs in ``expenses`` run one stage and deliver it as text; ``full_run`` chai
 counts are taken while writing, so reporting them costs no pass over the data.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ from quarterbook.sources.tables import table_path, write_table
 from quarterbook.sources.warehouse import write_quarantine
 
 
+class Verdicts(NamedTuple):
+    """The two outputs of validation, as stored."""
+
+    valid: DataFrame
+    rejected: DataFrame
+
+
 def store_ingested(archives: DataFrame, folder: str) -> DataFrame:
     """Unpack the archives into ``ingested`` and list what was unreadable in ``ingest_faults``."""
     seen = Observation()
@@ -34,6 +43,7 @@ def store_ingested(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def store_consolidated(ledger: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
+    """Store the named and dated expense lines as ``consolidated``, and count the zeros dropped."""
     identified, before = storage.counting(consolidation.identified_expenses(ledger, registry))
     cleaned = consolidation.clean_expenses(identified)
     stored = write_table(cleaned, table_path(folder, "consolidated"))
@@ -42,17 +52,18 @@ def store_consolidated(ledger: DataFrame, registry: DataFrame, folder: str) -> D
     return stored.rows
 
 
-def store_validated(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def store_validated(lines: DataFrame, folder: str) -> Verdicts:
     """Split the lines into ``valid`` and ``rejected``, and return both."""
     valid, rejected = write_quarantine(
         validation.validate(lines), table_path(folder, "valid"), table_path(folder, "rejected")
     )
     counts = {"valid": valid.row_count, "rejected": rejected.row_count}
     report(lines.sparkSession, folder, "validate", loaded=sum(counts.values()), **counts)
-    return valid.rows, rejected.rows
+    return Verdicts(valid.rows, rejected.rows)
 
 
 def store_enriched(valid: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
+    """Store the lines with their registry attributes as ``enriched``, and count the registry."""
     stored, entries = storage.side_by_side(
         valid.sparkSession,
         lambda: write_table(enrichment.enrich(valid, registry), table_path(folder, "enriched")),

@@ -50,7 +50,11 @@ def load_star_schema(
     valid_path: str | None = None,
     enriched_path: str | None = None,
 ) -> DataFrame:
-    """Replace the stored fact and dimension, and show each fact row with its operator."""
+    """Replace the stored fact and dimension, and show each fact row with its operator.
+
+    The fact has a row per valid line, dated on its quarter's first day, and the dimension a row per
+    tax id. Both can be queried by name in SQL afterwards, and ``out_dir`` can feed any report.
+    """
     folder = output_folder(spark, out_dir, "load_star_schema")
     return star.described_fact(*_load(spark, data_dir, folder, valid_path, enriched_path))
 

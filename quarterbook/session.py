@@ -11,10 +11,22 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default of 100 generated classes is fewer than one run from archives to summary uses.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine. Batch jobs want throughput from the garbage collector rather than short pauses.
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -Xmn1g -XX:+UseTransparentHugePages"
+    ),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -22,11 +34,9 @@ def build_session(
     """Start a session on the cluster that spark-submit names, or on ``local_cores`` threads."""
     chosen = dict(_SETTINGS)
     if local_cores:
-        chosen |= {
+        chosen |= _LOCAL_SETTINGS | {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.sql.files.openCostInBytes": "256k",
-            "spark.ui.showConsoleProgress": "false",
         }
     chosen |= settings or {}
     return SparkSession.builder.appName("quarterbook").config(map=chosen).getOrCreate()

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from functools import partial
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ cloudpickle.register_pickle_by_value(blocks)
 
 _RECORDS = rf"\G{BLANK_LINES}({CELL}(?:;{CELL})*+){LINE_END}"
 _CELLS = rf"\G({CELL});"
+_PLAIN_RECORD = r'\A[^"]*+(?:"[^";]*+"[^"]*+)*+\z'
 _QUOTED_AND_REST = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
 _EMPTY_CELLS = ("", '""')
 
@@ -45,8 +47,8 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """
     scan = spark.read.load(storage.require(spark, path), "binaryFile", pathGlobFilter=pattern)
     files = named_files(widen_shuffles_for(scan))
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles()]
-    empty = spark.createDataFrame(names, "name string").join(files, "name", "anti")
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"name": names})).join(files, "name", "anti")
     return files.union(empty.select("name", F.localtimestamp(), F.lit(b"")))
 
 
@@ -56,10 +58,16 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _written_cells(record: str) -> Column:
-    """The cells of one record, quotes and all. Only a record with quotes needs the grammar."""
-    by_grammar = _matches(F.concat(record, "delimiter"), _CELLS)
-    plainly = F.split(record, F.col("delimiter"))
-    return F.when(F.col(record).contains('"'), by_grammar).otherwise(plainly)
+    """The cells of one record, quotes and all.
+
+    Most records have no delimiter between quotes and are simply split; the rest need the grammar.
+    """
+    text, delimiter = F.col(record), F.col("delimiter")
+    is_plain = F.when(delimiter == ";", text.rlike(_PLAIN_RECORD)).otherwise(
+        text.rlike(_PLAIN_RECORD.replace(";", ","))
+    )
+    by_grammar = _matches(F.concat(text, delimiter), _CELLS)
+    return F.when(~text.contains('"') | is_plain, F.split(text, delimiter)).otherwise(by_grammar)
 
 
 def _value(cell: Column) -> Column:

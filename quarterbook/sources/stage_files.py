@@ -38,6 +38,7 @@ def write_csv(
 
 
 def write_compressed(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """``write_csv`` with gzip part files, which unlike one ZIP are written in parallel."""
     write_csv(rows, path, mode, compression="gzip")
 
 

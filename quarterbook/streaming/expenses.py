@@ -29,7 +29,11 @@ def stream_validate_expenses(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append arriving lines to ``enriched`` or, with their reason, to ``quarantine``."""
+    """Append arriving lines to ``enriched`` or, with their reason, to ``quarantine``.
+
+    The rules are those of ``validate_expenses`` and ``enrich_expenses``. Every line ends in exactly
+    one of the two tables, also across restarts, and the result shows both.
+    """
     judged = _judged_arrivals(spark, data_dir, files_per_batch)
     registry = read_registry(spark, data_dir)
     folder = output_folder(spark, out_dir, "stream_validate_expenses")

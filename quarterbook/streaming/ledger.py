@@ -19,7 +19,11 @@ def stream_latest_balances(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each operator's current ``balances`` as corrections arrive out of order."""
+    """Keep each operator's current ``balances`` as corrections arrive out of order.
+
+    There is a row per registration, quarter and expense account. The line received last wins,
+    whichever arrives last, and ``version_count`` counts them all.
+    """
     balances = latest_balances(read_arrivals(spark, data_dir, "ledger_lines", files_per_batch))
     folder = output_folder(spark, out_dir, "stream_latest_balances")
     table = KeyedTable(spark, f"{folder}/balances", balances.schema, ACCOUNT_KEY)
@@ -34,7 +38,11 @@ def stream_daily_intake(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep ``daily_intake`` current: volume, late lines and unreadable amounts per day."""
+    """Keep ``daily_intake`` current: volume, late lines and unreadable amounts per day.
+
+    A line is late from six months after its quarter began. A day's row is updated whenever more of
+    its lines turn up.
+    """
     days = daily_intake(read_arrivals(spark, data_dir, "ledger_lines", files_per_batch))
     folder = output_folder(spark, out_dir, "stream_daily_intake")
     table = KeyedTable(spark, f"{folder}/daily_intake", days.schema, ["received_on"])

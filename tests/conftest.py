@@ -10,11 +10,8 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # Test tables are tiny, so compiling quickly counts for more than compiling well.
-    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    session = build_session(
-        4, {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": jvm_options}
-    )
+    """Four cores, and a second attempt for a task that fails, as on a cluster."""
+    session = build_session(4, {"spark.master": "local[4,2]"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

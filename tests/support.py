@@ -5,11 +5,14 @@ import gzip
 import io
 import json
 import math
+import pkgutil
 import warnings
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
+from functools import cache
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -18,6 +21,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+import quarterbook
+from quarterbook.catalog import jobs
 from quarterbook.schemas import TABLES
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
@@ -112,6 +117,18 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
     assert len(got) == len(wanted)
 
 
+@cache
+def statements() -> dict[str, str]:
+    """The DuckDB statement of each job that has one, by the job's name."""
+    return {
+        name.lower(): sql
+        for module in pkgutil.walk_packages(quarterbook.__path__, "quarterbook.")
+        if module.name.endswith("_sql")
+        for name, sql in vars(import_module(module.name)).items()
+        if name.lower() in jobs()
+    }
+
+
 def query(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns and rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:

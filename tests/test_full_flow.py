@@ -160,3 +160,22 @@ def test_the_command_line_runs_a_job_and_explains_a_missing_input(spark, out, tm
     assert_rows(spark.read.parquet(f"{tmp_path}/result").select("uf"), [("SP",)])
     assert main(["validate_expenses", str(tmp_path)]) == 1
     assert "Input not found" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "command, arguments, printed",
+    [
+        ("find_operators", ["--term", "a", "--page", "2", "--limit", "1"], "Médica|    3|"),
+        ("show_operator", [BETA], "|Cooperativa Médica|"),
+        ("show_history", [BETA, "--show", "1"], "400.00|\n+--"),
+        ("run_sql", ["SELECT sum(valor_despesa) FROM fact_despesas"], " 3800.00|"),
+    ],
+)
+def test_the_command_line_answers_single_questions(out, capsys, command, arguments, printed):
+    assert main([command, str(out), *arguments]) == 0
+    assert printed in capsys.readouterr().out
+
+
+def test_the_command_line_explains_a_wrong_value(out, capsys):
+    assert main(["find_operators", str(out), "--page", "0"]) == 1
+    assert "numbered from 1" in capsys.readouterr().err

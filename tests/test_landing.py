@@ -5,12 +5,15 @@ from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.core.columns import MissingColumnError
 from quarterbook.operators.ingest import LEDGER_ALIASES
 from quarterbook.plans import expenses, landing
+from quarterbook.plans.ledger import normalize_ledger
 from quarterbook.sources import delimited
 from quarterbook.sources.registry_files import read_registry
 from tests import brute_force
@@ -175,3 +178,18 @@ def test_an_unusable_registry_file_stops_a_lookup(spark, tmp_path):
     (tmp_path / "registry.csv").write_text("CODIGO;CNPJ\n1;2\n")
     with pytest.raises(MissingColumnError, match="CODIGO, CNPJ"):
         read_registry(spark, "unused", str(tmp_path / "registry.csv"))
+
+
+def test_exported_tables_are_normalized_whatever_their_columns(spark, tmp_path):
+    exports = {
+        "1T2025 a+b.parquet": {"Conta": ["311", "411"], " valor ": ["1", "1.000,50"], "X": [1, 2]},
+        "2T2025.parquet": {"REG_ANS": ["007"], "CD_CONTA_CONTABIL": ["42"], "SALDO": ["n/d"]},
+    }
+    for name, columns in exports.items():
+        pq.write_table(pa.table(columns), tmp_path / name)
+    lines = normalize_ledger(spark, "unused", str(tmp_path)).drop("archive_name", "member_path")
+    expected = [
+        (2, None, "411", None, Decimal("1000.50"), "1T2025 a+b.parquet"),
+        (1, "007", "42", None, 0, "2T2025.parquet"),
+    ]
+    assert_rows(lines, expected)

@@ -13,6 +13,8 @@ from quarterbook.operators.summary import expense_summary
 from quarterbook.operators.validation import BAD_TAX_ID, Rule, validate
 from quarterbook.plans.companies import operator_identity_groups, similar_operator_names
 from quarterbook.plans.companies_sql import SIMILAR_OPERATOR_NAMES
+from quarterbook.plans.ledger import parent_account_check
+from quarterbook.plans.ledger_sql import PARENT_ACCOUNT_CHECK
 from quarterbook.schemas import CONSOLIDATED, ENRICHED, NORMALIZED
 from tests.support import assert_matches_sql, assert_rows, settings, tax_id, write_tables
 
@@ -136,6 +138,38 @@ def test_middle_values_are_exact(spark, without_broadcasts):
     ]
     table = spark.createDataFrame(rows, "id int, key int, value int")
     assert_rows(ordering.middle_values(table, ["key"], "value", "id"), expected)
+    middles = {key: rest for key, *rest in expected}
+    described = ordering.with_middle_values(table, ["key"], "value", "id")
+    assert_rows(described, [(*row, *middles[row[1]]) for row in rows])
+
+
+def test_the_median_of_a_hot_group_is_found_by_several_tasks(spark, skewed, without_broadcasts):
+    equal_values = skewed.dropna().withColumn("value", F.lit(7))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        described = ordering.with_middle_values(equal_values, ["key"], "value", "id")
+        assert largest_task_share(described) < 0.2
+
+
+def test_components_are_found_across_small_batches_of_edges(spark, without_broadcasts):
+    nodes = random.Random(8).sample(range(-(10**6), 10**6), 900)
+    groups = [nodes[:500], nodes[500:890], *zip(nodes[890::2], nodes[891::2])]
+    chain, star, *pairs = groups
+    links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *pairs, *pairs]
+    edges = spark.createDataFrame([*links, (None, nodes[0])], "a long, b long")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        labels = graphs.connected_components(edges)
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
+    assert_rows(found, [(sorted(group),) for group in groups])
+
+
+def test_parents_are_found_in_a_very_deep_chart_of_accounts(spark, tmp_path):
+    codes = ["4" * length + end for length in range(1, 40, 2) for end in ("", "1", "2")]
+    lines = [
+        (number, "a.zip", "1T2025.csv", None, "1", code, None, None, str(number), None)
+        for number, code in enumerate(codes)
+    ]
+    data_dir = write_tables(tmp_path, {"ledger_lines": lines})
+    assert_matches_sql(parent_account_check(spark, data_dir), data_dir, PARENT_ACCOUNT_CHECK)
 
 
 def test_a_long_chain_and_a_large_star_are_each_one_identity(spark, tmp_path):
@@ -156,7 +190,8 @@ def test_the_nearest_source_is_found_around_a_ring(spark):
     assert_rows(graphs.nearest_source(edges, sources).select("node", "hops", "source"), expected)
 
 
-def test_similar_names_are_all_found_among_names_that_open_alike(spark, tmp_path):
+@pytest.mark.parametrize("closing", ["", " ASSISTENCIA MEDICA E HOSPITALAR LTDA"])
+def test_similar_names_are_all_found_among_names_that_are_much_alike(spark, tmp_path, closing):
     generator = random.Random(5)
 
     def edited(name):
@@ -168,7 +203,7 @@ def test_similar_names_are_all_found_among_names_that_open_alike(spark, tmp_path
 
     openings = ["", "UNIAO SAUDE", "COOPERATIVA DE TRABALHO MEDICO DA REGIAO DE "]
     endings = ["".join(generator.choices("ABCD", k=generator.randrange(8))) for _ in range(120)]
-    names = [edited(opening + ending) for opening in openings for ending in endings * 2]
+    names = [edited(opening + ending + closing) for opening in openings for ending in endings * 2]
     operators = [(f"{number:04}", name, None, None, None) for number, name in enumerate(names)]
     data_dir = write_tables(tmp_path, {"dim_operadoras": operators})
     assert_matches_sql(similar_operator_names(spark, data_dir), data_dir, SIMILAR_OPERATOR_NAMES)

@@ -1,7 +1,9 @@
 """Streams give the same result whatever the batches, and survive a stop in the middle of one."""
 
+import os
 import re
 from collections import defaultdict
+from datetime import UTC
 from pathlib import Path
 
 import pytest
@@ -82,6 +84,27 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(
     assert_rows(job(spark, awkward_dir, tmp_path, files_per_batch=1), job(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_archive_ingest", "stream_registry_upsert"])
+def test_a_landing_folder_streams_like_the_table(spark, tmp_path, name):
+    job, table = jobs()[name], STREAMED_TABLES[name]
+    files = awkward.tables()[table]
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for delivery in (files[::2], files[1::2]):
+        for file_name, arrived_at, content in delivery:
+            (folder / file_name).write_bytes(content)
+            os.utime(folder / file_name, (0, arrived_at.replace(tzinfo=UTC).timestamp()))
+        result = job(spark, "unused", tmp_path / "out", landing_dir=str(folder))
+    assert_rows(result, job(spark, write_tables(tmp_path / "in", {table: files})))
+
+
+def test_balances_keep_state_on_disk_and_leave_the_session_alone(spark, awkward_dir, tmp_path):
+    before = spark.conf.getAll
+    jobs()["stream_latest_balances"](spark, awkward_dir, tmp_path)
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_keyed_table_reads_only_the_steps_since_its_last_full_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], full_every=3)
     for step, key in enumerate(["a", None, "b", "a", None]):
