@@ -3,18 +3,22 @@
 import random
 import statistics
 from collections import defaultdict
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.core import columns, graphs, joins, ordering, sizing
+from quarterbook.operators import search
 from quarterbook.operators.summary import expense_summary
 from quarterbook.operators.validation import BAD_TAX_ID, Rule, validate
 from quarterbook.plans.companies import operator_identity_groups, similar_operator_names
 from quarterbook.plans.companies_sql import SIMILAR_OPERATOR_NAMES
 from quarterbook.plans.ledger import parent_account_check
 from quarterbook.plans.ledger_sql import PARENT_ACCOUNT_CHECK
+from quarterbook.plans.requests import list_operators
+from quarterbook.plans.requests_sql import LIST_OPERATORS
 from quarterbook.schemas import CONSOLIDATED, ENRICHED, NORMALIZED
 from tests.support import assert_matches_sql, assert_rows, settings, tax_id, write_tables
 
@@ -172,6 +176,20 @@ def test_parents_are_found_in_a_very_deep_chart_of_accounts(spark, tmp_path):
     assert_matches_sql(parent_account_check(spark, data_dir), data_dir, PARENT_ACCOUNT_CHECK)
 
 
+def test_a_huge_page_is_made_by_several_tasks(spark, tmp_path, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(search, "RANKS_PER_RUN", 7)
+    operators = [(f"{number:04}", f"N{number % 97}", None, None, None) for number in range(3000)]
+    pages = [(1, 2**31 - 1), *((size, size) for size in range(1, 60))]
+    requests = [
+        (number, datetime(2025, 1, 1), "list", None, None, *page)
+        for number, page in enumerate(pages)
+    ]
+    data_dir = write_tables(tmp_path, {"dim_operadoras": operators, "api_requests": requests})
+    answers = list_operators(spark, data_dir)
+    assert_matches_sql(answers, data_dir, LIST_OPERATORS)
+    assert largest_task_share(answers) < 0.4
+
+
 def test_a_long_chain_and_a_large_star_are_each_one_identity(spark, tmp_path):
     ids = random.Random(4).sample(range(5000), 3000)
     chain = [(ids[n], f"r{n // 2}", tax_id((n + 1) // 2 + 1)) for n in range(2000)]
