@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from typing import get_args
 
 from quarterbook.catalog import Command, jobs, questions
-from quarterbook.core.storage import MissingInputError, scratch_space
+from quarterbook.core.storage import MissingInputError, UnsafeOutputError, scratch_space
 from quarterbook.session import build_session
 
 
@@ -42,7 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. A missing input or a wrong value ends it with a message and status 1."""
+    """Run one command. A wrong path or value ends it with a message and status 1."""
     options = vars(build_parser().parse_args(arguments))
     function, save_path, shown_rows, cores = map(options.pop, ("function", "save", "show", "local"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     with scratch_space(spark):
         try:
             result = function(spark, **options)
-        except (MissingInputError, ValueError) as error:
+        except (MissingInputError, UnsafeOutputError, ValueError) as error:
             print(f"error: {error}", file=sys.stderr)
             return 1
         if save_path:

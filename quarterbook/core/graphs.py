@@ -43,11 +43,13 @@ def nearest_source(edges: DataFrame, sources: DataFrame, steps_per_pass: int = 4
             )
             levels.append(frontier.withColumn("hops", F.lit(hops)))
         best = dedup_keep_first(reduce(DataFrame.union, levels), ["node"], ["hops", "source"])
-        added = _stored_unless_empty(best.join(reached, "node", "anti"))
-        if added is None:
-            return reached
+        is_last = F.col("hops") == hops
+        new, frontier_size = counting(best.join(reached, "node", "anti"), where=is_last)
+        added = materialize(new)
         reached = reached.union(added)
-        frontier = added.where(F.col("hops") == hops).drop("hops")
+        if not frontier_size():
+            return reached
+        frontier = added.where(is_last).drop("hops")
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:

@@ -10,9 +10,10 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # The thread property that names the folder of the innermost open ``scratch_space``.
@@ -23,6 +24,10 @@ class MissingInputError(FileNotFoundError):
     """A job was pointed at a path that holds no data."""
 
 
+class UnsafeOutputError(FileExistsError):
+    """A job was told to write where that would destroy data that is not its earlier output."""
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -74,6 +79,23 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet")
 
 
+def replaceable(rows: DataFrame, path: str) -> str:
+    """Return ``path`` if ``rows`` can safely take the place of what is there.
+
+    Spark clears a path before it writes, even one that holds someone's own files or the very
+    input of the write.
+    """
+    spark = rows.sparkSession
+    present = first_data_file(spark, path) if exists(spark, path) else None
+    if present is None:
+        return path
+    if not present.rpartition("/")[2].startswith("part-"):
+        raise UnsafeOutputError(f"Not replacing {path}: Spark did not write {present}.")
+    if any(present.endswith(unquote(urlparse(uri).path)) for uri in rows.inputFiles()):
+        raise UnsafeOutputError(f"Not replacing {path}: it is also the input.")
+    return path
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a few lines of bookkeeping without running a Spark job."""
     filesystem, location = _locate(spark, path)
@@ -150,10 +172,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """``rows``, and a function that gives their number once an action has run over them."""
+def counting(rows: DataFrame, where: Column | bool = True) -> tuple[DataFrame, Callable[[], int]]:
+    """``rows``, and a function that says how many met ``where`` once an action has read them."""
     observation = Observation()
-    observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
+    observed = rows.observe(observation, F.count_if(F.lit(where)).alias("rows"))
     return observed, lambda: observation.get["rows"]
 
 

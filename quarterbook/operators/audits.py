@@ -155,7 +155,7 @@ def star_integrity_check(fact: DataFrame, dim: DataFrame) -> DataFrame:
     day, amount = F.col("data_referencia"), F.col("valor_despesa")
     in_use = fact.select("cnpj").dropna().distinct()
     orphans = in_use.join(dim, "cnpj", "anti").withColumn("is_orphan", F.lit(True))
-    lines = lookup_join(fact, orphans, ["cnpj"], spread_by=["fact_id"], bounded_by=in_use)
+    lines = lookup_join(fact, orphans, ["cnpj"], spread_by=["fact_id", amount], bounded_by=in_use)
     fact_rules = {
         "fact_no_operator": F.col("cnpj").isNull() | F.col("is_orphan"),
         "fact_bad_date": day.isNull() | (day != F.trunc(day, "quarter")),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.operators import enrichment, names, registry
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.tables import read_table
-from quarterbook.sources.warehouse import DIMENSION
+from quarterbook.sources.warehouse import read_dimension
 
 
 def dedup_registry(
@@ -58,9 +58,9 @@ def similar_operator_names(spark: SparkSession, data_dir: str) -> DataFrame:
     of operators at most two edits apart. Where many bear one name, ``namesake_groups`` is far
     smaller.
     """
-    return names.similar_operator_names(read_table(spark, data_dir, DIMENSION))
+    return names.similar_operator_names(read_dimension(spark, data_dir))
 
 
 def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group operators with equal or nearly equal names, with one row each instead of all pairs."""
-    return names.namesake_groups(read_table(spark, data_dir, DIMENSION))
+    return names.namesake_groups(read_dimension(spark, data_dir))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators import lookups
-from quarterbook.sources.tables import read_table
-from quarterbook.sources.warehouse import DIMENSION, read_star
+from quarterbook.sources.warehouse import read_dimension, read_star
 
 
 def find_operators(
@@ -22,13 +21,13 @@ def find_operators(
 
     Each row carries the ``total`` of matches on all pages.
     """
-    found = lookups.list_operators(read_table(spark, data_dir, DIMENSION), page, limit, term)
+    found = lookups.list_operators(read_dimension(spark, data_dir), page, limit, term)
     return found.data.withColumn("total", F.lit(found.total).cast("long"))
 
 
 def show_operator(spark: SparkSession, data_dir: str, cnpj: str) -> DataFrame:
     """The operator with exactly this tax id; no row if there is none."""
-    return lookups.get_operator(read_table(spark, data_dir, DIMENSION), cnpj)
+    return lookups.get_operator(read_dimension(spark, data_dir), cnpj)
 
 
 def show_history(spark: SparkSession, data_dir: str, cnpj: str) -> DataFrame:

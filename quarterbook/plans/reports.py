@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.core.storage import checkpoint
+from quarterbook.core.storage import checkpoint, replaceable
 from quarterbook.operators import dashboard, markets, reports, series
 from quarterbook.plans.outputs import output_folder
 from quarterbook.sources.stage_files import write_csv
@@ -92,7 +92,7 @@ def dashboard_statistics(
     """
     record = dashboard.statistics(*read_star(spark, data_dir))
     path = f"{output_folder(spark, out_dir, 'dashboard_statistics')}/statistics.json"
-    record.write.json(path, mode="overwrite", ignoreNullFields=False)
+    record.write.json(replaceable(record, path), mode="overwrite", ignoreNullFields=False)
     return dashboard.statistics_rows(spark.read.schema(record.schema).json(path))
 
 

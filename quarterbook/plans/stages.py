@@ -6,7 +6,7 @@ counts are taken while writing, so reporting them costs no pass over the data.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core import storage
@@ -28,12 +28,9 @@ class Verdicts(NamedTuple):
 
 def store_ingested(archives: DataFrame, folder: str) -> DataFrame:
     """Unpack the archives into ``ingested`` and list what was unreadable in ``ingest_faults``."""
-    seen = Observation()
-    rows = ingest.consolidate_files(archives).observe(
-        seen, F.count_if(F.col("status") != OK).alias("faults")
-    )
+    rows, fault_count = storage.counting(ingest.consolidate_files(archives), F.col("status") != OK)
     stored = write_table(rows, table_path(folder, "ingested"))
-    faults = seen.get["faults"]
+    faults = fault_count()
     faults_path = f"{folder}/ingest_faults.csv"
     write_csv(ingest.ingest_faults(stored.rows), faults_path)
     if faults:

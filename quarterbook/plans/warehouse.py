@@ -15,7 +15,7 @@ from quarterbook.sources import warehouse
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.stage_files import read_stage
 from quarterbook.sources.tables import read_table, table_path
-from quarterbook.sources.warehouse import DIMENSION, FACT, Star
+from quarterbook.sources.warehouse import FACT, Star, read_dimension
 
 # The reports that follow a load, each with the columns that label and measure its rows.
 LOAD_REPORTS = {
@@ -100,14 +100,17 @@ def upsert_operator_dimension(
 ) -> DataFrame:
     """Merge the registry into the dimension kept in ``out_dir``, and show what changed.
 
-    The first run starts from the dimension in ``data_dir``. The merged table is written as a new
-    version, so readers see the old table until the new one is whole.
+    New valid tax ids are added and moved or renamed companies updated. Nothing is deleted, and a
+    null in the registry keeps the stored value.
+
+    The first run starts from the dimension in ``data_dir``, which may be the same folder. The
+    result is written as a new version, so reports see the old table until the new one is whole.
     """
     registry = read_registry(spark, data_dir, registry_path)
     folder = output_folder(spark, out_dir, "upsert_operator_dimension")
     dimension = warehouse.versioned_dimension(spark, folder)
     if not dimension.versions():
-        original = read_table(spark, data_dir, DIMENSION)
+        original = read_dimension(spark, data_dir)
         dimension.write(original.withColumn("change_kind", F.lit("unchanged")), 0)
     merged = star.merge_dimension(dimension.latest(), registry)
     return dimension.write(merged, dimension.next_version()).rows
@@ -128,7 +131,7 @@ def replace_fact_quarters(
     folder = output_folder(spark, out_dir, "replace_fact_quarters")
 
     def copy_fact_once() -> None:
-        if not storage.is_complete(spark, table_path(folder, FACT)):
+        if not warehouse.has_fact_by_date(spark, folder):
             warehouse.write_fact(read_table(spark, data_dir, FACT), folder)
 
     judged = validation.validate(lines, [star.rule_clear_quarter()])

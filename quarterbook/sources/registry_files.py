@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.core import storage
-from quarterbook.core.columns import MissingColumnError, conform_schema
+from quarterbook.core.columns import Aliases, MissingColumnError, conform_schema
 from quarterbook.core.ordering import number_rows
 from quarterbook.functions.text import header_name
 from quarterbook.schemas import TABLES
@@ -25,6 +25,9 @@ REGISTRY_HEADERS = {
     "uf": ("UF",),
 }
 
+# A registry given to a lookup may also name its registration as the enriched file does.
+LOOKUP_HEADERS = REGISTRY_HEADERS | {"reg_ans": (*REGISTRY_HEADERS["reg_ans"], "REGISTROANS")}
+
 # Without a RAZAO_SOCIAL column, the legal name is in the first one whose header contains this.
 NAME_HINT = "SOCIAL"
 
@@ -45,13 +48,13 @@ def _position(values: Column, wanted: Sequence[str | bool]) -> Column:
     return F.coalesce(*found).cast("int") - 1
 
 
-def scan_registry(downloads: DataFrame) -> DataFrame:
+def scan_registry(downloads: DataFrame, headers: Aliases = REGISTRY_HEADERS) -> DataFrame:
     """The records of all downloads under the registry's column names, with each file's header.
 
     A file that is unreadable, or lacks the registration or the tax id, gives one rejected row.
     """
     names = F.col("names")
-    positions = {name: _position(names, headers) for name, headers in REGISTRY_HEADERS.items()}
+    positions = {name: _position(names, accepted) for name, accepted in headers.items()}
     hinted = _position(F.transform(names, lambda name: name.contains(NAME_HINT)), [True])
     positions["razao_social"] = F.coalesce(positions["razao_social"], hinted)
     is_usable = F.col("reg_ans").isNotNull() & F.col("cnpj").isNotNull()
@@ -63,12 +66,12 @@ def scan_registry(downloads: DataFrame) -> DataFrame:
         .withColumns(positions)
         .withColumn("status", F.when(is_usable, OK).otherwise(REJECTED))
     )
-    indexes = {name: F.array(name) for name in REGISTRY_HEADERS}
+    indexes = {name: F.array(name) for name in headers}
     return delimited.with_cells(delimited.split_records(located), indexes).select(
         F.col("name").alias("file_name"),
         "record_no",
         "status",
-        *REGISTRY_HEADERS,
+        *headers,
         F.col("arrived_at").alias("fetched_at"),
         "header",
     )
@@ -90,7 +93,7 @@ def read_registry(spark: SparkSession, data_dir: str, path: str | None = None) -
     path = path or table_path(data_dir, "operator_registry")
     if storage.holds_parquet(spark, path):
         return read_table_at(spark, path, "operator_registry")
-    records = scan_registry(read_downloads(spark, data_dir, path))
+    records = scan_registry(read_downloads(spark, data_dir, path), LOOKUP_HEADERS)
     entries = number_rows(records, ["file_name", "record_no"], "entry_id")
     if rejected := rejected_files(entries).first():
         raise MissingColumnError(

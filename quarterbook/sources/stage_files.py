@@ -32,6 +32,8 @@ def write_csv(
     rows: DataFrame, path: str, mode: str = "overwrite", compression: str = "none"
 ) -> None:
     """Write ``rows`` in place of the files at ``path``, or beside them if ``mode`` is append."""
+    if mode == "overwrite":
+        storage.replaceable(rows, path)
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
     writer.option("zlib.compress.level", "BEST_SPEED")
     writer.csv(path, mode=mode, compression=compression, lineSep="\n")

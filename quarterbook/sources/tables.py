@@ -58,6 +58,6 @@ def write_table(
     if sort_by:
         counted = counted.sortWithinPartitions(*partition_by, *sort_by)
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(storage.replaceable(rows, path))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Stored(stored.select(*rows.columns) if partition_by else stored, row_count())

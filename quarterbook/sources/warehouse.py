@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.core import storage
+from quarterbook.core.columns import conform_schema
 from quarterbook.operators.validation import rejected_rows, valid_rows
 from quarterbook.schemas import TABLES
 from quarterbook.sources.tables import Stored, read_table, table_path, write_table
@@ -24,8 +25,31 @@ class Star(NamedTuple):
         self.dim.createOrReplaceTempView(DIMENSION)
 
 
+def versioned_dimension(spark: SparkSession, folder: str) -> VersionedTable:
+    """A dimension that is merged into: each version is whole, and says what the merge changed."""
+    schema = f"{TABLES[DIMENSION].toDDL()}, change_kind string"
+    return VersionedTable(spark, f"{folder}/{DIMENSION}", schema)
+
+
+def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operators as last merged, or as loaded if no merge has finished in ``data_dir``."""
+    merged = versioned_dimension(spark, data_dir)
+    if merged.versions():
+        return merged.latest().drop("change_kind")
+    return read_table(spark, data_dir, DIMENSION)
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(read_table(spark, data_dir, FACT), read_table(spark, data_dir, DIMENSION))
+    return Star(read_table(spark, data_dir, FACT), read_dimension(spark, data_dir))
+
+
+def has_fact_by_date(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a whole fact in the layout of ``write_fact``."""
+    path = table_path(folder, FACT)
+    if not storage.is_complete(spark, path):
+        return False
+    file = storage.first_data_file(spark, path)
+    return file is None or "/data_referencia=" in file
 
 
 def write_fact(fact: DataFrame, folder: str) -> Stored:
@@ -51,17 +75,15 @@ def write_star(dim: DataFrame, fact: DataFrame, folder: str) -> Star:
         lambda: write_fact(fact, folder),
         lambda: write_table(dim, table_path(folder, DIMENSION)),
     )
+    merged = versioned_dimension(dim.sparkSession, folder)
+    if merged.versions():
+        # Readers prefer the last version, so the new table has to follow those of earlier merges.
+        merged.write(conform_schema(stored_dim.rows, merged.schema), merged.next_version())
     star = Star(stored_fact.rows, stored_dim.rows)
     star.offer_to_sql()
     return star
 
 
-def versioned_dimension(spark: SparkSession, folder: str) -> VersionedTable:
-    """A dimension that is merged into: each version is whole, and says what the merge changed."""
-    schema = f"{TABLES[DIMENSION].toDDL()}, change_kind string"
-    return VersionedTable(spark, f"{folder}/{DIMENSION}", schema)
-
-
 def write_quarantine(
     judged: DataFrame, valid_path: str, rejected_path: str
 ) -> tuple[Stored, Stored]:

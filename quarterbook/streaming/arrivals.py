@@ -12,8 +12,9 @@ from quarterbook.schemas import TABLES
 from quarterbook.sources.delimited import named_files
 from quarterbook.sources.tables import table_path
 
-# A backlog is worked off in batches of this size, so a failure costs one batch and not all.
-BATCH_BYTES = 1 << 39
+# A backlog is worked off in batches of this much input per shuffle partition. So a partition fits
+# an executor however long the backlog is, and a failure costs one batch and not all.
+BATCH_BYTES_PER_PARTITION = 256 << 20
 
 # By default Spark ignores a file whose time is a week before the newest that it has seen.
 MAX_FILE_AGE = "36500d"
@@ -32,7 +33,8 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return reader.option("maxBytesPerTrigger", partitions * BATCH_BYTES_PER_PARTITION)
 
 
 def read_arrivals(

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from quarterbook.functions.money import total_of
 from quarterbook.operators.reports import exclude_unknown_region, line_totals, star_join
 from quarterbook.plans.outputs import output_folder
-from quarterbook.sources.tables import read_table
 from quarterbook.sources.versioned import KeyedTable, VersionedTable
-from quarterbook.sources.warehouse import DIMENSION, FACT
+from quarterbook.sources.warehouse import FACT, read_dimension
 from quarterbook.streaming.arrivals import drain_into, read_arrivals
 
 _REGION = ("uf", "data_referencia")
@@ -37,7 +36,7 @@ def stream_region_totals(
     the first batch that has it for a date, so counts are exact without a set per state.
     """
     lines = read_arrivals(spark, data_dir, FACT, files_per_batch)
-    states = exclude_unknown_region(read_table(spark, data_dir, DIMENSION)).select("cnpj", "uf")
+    states = exclude_unknown_region(read_dimension(spark, data_dir)).select("cnpj", "uf")
     folder = output_folder(spark, out_dir, "stream_region_totals")
     totals = KeyedTable(spark, f"{folder}/region_totals", _TOTALS, _REGION)
     contributions = VersionedTable(spark, f"{folder}/contributions", f"cnpj string, {_TOTALS}")

@@ -49,3 +49,10 @@ def data_dir(request) -> str:
     if request.param == "awkward_at_scale":
         request.getfixturevalue("without_broadcasts")
     return request.getfixturevalue(f"{request.param.split('_')[0]}_dir")
+
+
+@pytest.fixture
+def skewed(spark):
+    """A third of the rows share one key, and another third have none."""
+    key = "case id % 3 when 0 then 'hot' when 1 then string(id % 500) end"
+    return spark.range(30_000).selectExpr("id", f"{key} as key")

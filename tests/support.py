@@ -19,6 +19,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import quarterbook
@@ -78,6 +79,12 @@ def settings(spark, values: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task of their last stage produces."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def delivered_rows(folder: Path) -> list[dict[str, str]]:
     """The rows of a delivered text folder in file order, read without Spark."""
     rows = []

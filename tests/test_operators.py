@@ -1,65 +1,23 @@
-"""The general operators: columns, joins, ordering and graphs."""
+"""Business operators on inputs that the sample tables do not have."""
 
 import random
-import statistics
-from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.core import columns, graphs, joins, ordering, sizing
 from quarterbook.operators import search
 from quarterbook.operators.summary import expense_summary
 from quarterbook.operators.validation import BAD_TAX_ID, Rule, validate
-from quarterbook.plans.companies import operator_identity_groups, similar_operator_names
+from quarterbook.plans.companies import similar_operator_names
 from quarterbook.plans.companies_sql import SIMILAR_OPERATOR_NAMES
 from quarterbook.plans.ledger import parent_account_check
 from quarterbook.plans.ledger_sql import PARENT_ACCOUNT_CHECK
 from quarterbook.plans.requests import list_operators
 from quarterbook.plans.requests_sql import LIST_OPERATORS
-from quarterbook.schemas import CONSOLIDATED, ENRICHED, NORMALIZED
-from tests.support import assert_matches_sql, assert_rows, settings, tax_id, write_tables
-
-
-def largest_task_share(rows):
-    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(counts) / sum(counts)
-
-
-@pytest.fixture
-def skewed(spark):
-    """A third of the rows share one key, and another third have none."""
-    key = "case id % 3 when 0 then 'hot' when 1 then string(id % 500) end"
-    return spark.range(30_000).selectExpr("id", f"{key} as key")
-
-
-@pytest.fixture
-def lookup(spark):
-    rows = [("hot", 1), ("hot", 2), (None, 3), *((str(key), key) for key in range(400))]
-    return spark.createDataFrame(rows, "key string, value int")
-
-
-def test_headers_are_normalized_mapped_and_conformed(spark):
-    raw = spark.createDataFrame(
-        [("007", "411", None, "5", "x"), ("008", "412", "1", "2", "y")],
-        [' "registro_ans" ', "Conta", "valor", "SALDO", "extra.info"],
-    )
-    aliases = {"reg_ans": ["REGISTRO_ANS"], "vl_saldo_final": ["VALOR", "SALDO"], "absent": ["D"]}
-    mapped = columns.map_aliases(columns.normalize_headers(raw), aliases)
-    assert mapped.columns == ["reg_ans", "vl_saldo_final", "CONTA", "EXTRA.INFO"]
-    conformed = columns.conform_schema(mapped, NORMALIZED)
-    assert conformed.schema == NORMALIZED
-    assert_rows(conformed, [("007", None, None, 5, None), ("008", None, None, 1, None)])
-
-
-def test_the_first_candidate_column_is_resolved(spark):
-    rows = spark.createDataFrame([(1, 2)], "b int, a int")
-    resolved = columns.resolve_columns(rows, {"x": ["a", "b"], "y": ["c"]}, optional=["y"])
-    assert resolved.first().asDict() == {"x": 2}
-    with pytest.raises(columns.MissingColumnError, match="No column for y"):
-        columns.resolve_columns(rows, {"y": ["c"]})
+from quarterbook.schemas import CONSOLIDATED, ENRICHED
+from tests.support import assert_matches_sql, assert_rows, largest_task_share, tax_id, write_tables
 
 
 def test_extra_rules_rank_after_the_standard_ones(spark):
@@ -89,83 +47,6 @@ def test_summary_statistics_break_ties_to_even_and_keep_their_precision(spark):
     }
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_equals_a_plain_one(skewed, lookup, without_broadcasts, how):
-    joined = joins.lookup_join(skewed, lookup, ["key"], how, spread_by=["id"])
-    assert_rows(joined, skewed.join(lookup, "key", how))
-
-
-def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, lookup, without_broadcasts):
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        assert largest_task_share(skewed.join(lookup, "key", "left")) >= 0.5
-        salted = joins.lookup_join(skewed, lookup, ["key"], spread_by=["id"])
-        assert largest_task_share(salted) < 0.15
-
-
-def test_only_a_lookup_of_checked_size_is_broadcast(spark):
-    assert sizing.fits_broadcast(spark.range(10))
-    assert not sizing.fits_broadcast(spark.range(10**10))
-    assert not sizing.fits_broadcast(spark.range(10**15).join(spark.range(10**15), "id"))
-
-
-def test_the_first_row_is_kept_whole(spark):
-    rows = [("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")]
-    table = spark.createDataFrame(rows, "key string, position int, value string")
-    firsts = ordering.dedup_keep_first(table, ["key"], ["position"], count_as="count")
-    assert_rows(firsts, [("a", 1, None, 2), (None, 3, "z", 2)])
-
-
-def test_all_rows_are_numbered_by_several_tasks(skewed, without_broadcasts):
-    numbered = ordering.number_rows(skewed, [F.desc("id")], "number")
-    assert [row.number for row in numbered.collect()] == list(range(1, 30_001))
-    assert numbered.where("number != 30000 - id").isEmpty()
-    assert largest_task_share(numbered) < 0.4
-
-
-def test_a_hot_group_is_numbered_across_slices(spark, skewed, without_broadcasts):
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
-        numbered = ordering.number_within(skewed.dropna(), ["key"], ["id"], "number")
-        hot = numbered.where("key = 'hot'").select("id", "number")
-        assert_rows(hot, [(3 * index, index + 1) for index in range(10_000)])
-        assert largest_task_share(numbered) < 0.3
-
-
-def test_middle_values_are_exact(spark, without_broadcasts):
-    generator = random.Random(3)
-    rows = [(n, generator.choice([0, n % 200]), generator.randrange(40) ** 3) for n in range(3001)]
-    groups = defaultdict(list)
-    for _, key, value in rows:
-        groups[key].append(value)
-    expected = [
-        (key, len(values), statistics.median_low(values), statistics.median_high(values))
-        for key, values in groups.items()
-    ]
-    table = spark.createDataFrame(rows, "id int, key int, value int")
-    assert_rows(ordering.middle_values(table, ["key"], "value", "id"), expected)
-    middles = {key: rest for key, *rest in expected}
-    described = ordering.with_middle_values(table, ["key"], "value", "id")
-    assert_rows(described, [(*row, *middles[row[1]]) for row in rows])
-
-
-def test_the_median_of_a_hot_group_is_found_by_several_tasks(spark, skewed, without_broadcasts):
-    equal_values = skewed.dropna().withColumn("value", F.lit(7))
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
-        described = ordering.with_middle_values(equal_values, ["key"], "value", "id")
-        assert largest_task_share(described) < 0.2
-
-
-def test_components_are_found_across_small_batches_of_edges(spark, without_broadcasts):
-    nodes = random.Random(8).sample(range(-(10**6), 10**6), 900)
-    groups = [nodes[:500], nodes[500:890], *zip(nodes[890::2], nodes[891::2])]
-    chain, star, *pairs = groups
-    links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *pairs, *pairs]
-    edges = spark.createDataFrame([*links, (None, nodes[0])], "a long, b long")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        labels = graphs.connected_components(edges)
-    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
-    assert_rows(found, [(sorted(group),) for group in groups])
-
-
 def test_parents_are_found_in_a_very_deep_chart_of_accounts(spark, tmp_path):
     codes = ["4" * length + end for length in range(1, 40, 2) for end in ("", "1", "2")]
     lines = [
@@ -190,24 +71,6 @@ def test_a_huge_page_is_made_by_several_tasks(spark, tmp_path, without_broadcast
     assert largest_task_share(answers) < 0.4
 
 
-def test_a_long_chain_and_a_large_star_are_each_one_identity(spark, tmp_path):
-    ids = random.Random(4).sample(range(5000), 3000)
-    chain = [(ids[n], f"r{n // 2}", tax_id((n + 1) // 2 + 1)) for n in range(2000)]
-    star = [(ids[n], f"s{n}", tax_id(9999)) for n in range(2000, 3000)]
-    write_tables(tmp_path, {"operator_registry": [(*row, *[None] * 6) for row in chain + star]})
-    groups = operator_identity_groups(spark, tmp_path).drop("entry_id")
-    expected = [(min(ids[:2000]), 2000, 1001)] * 2000 + [(min(ids[2000:]), 1000, 1)] * 1000
-    assert_rows(groups, expected)
-
-
-def test_the_nearest_source_is_found_around_a_ring(spark):
-    ring = [(n, (n + step) % 40) for n in range(40) for step in (1, 39)]
-    edges = spark.createDataFrame(ring, "node int, target int")
-    sources = spark.createDataFrame([(0,), (20,)], "node int")
-    expected = [(n, *min((min(n, 40 - n), 0), (abs(n - 20), 20))) for n in range(40)]
-    assert_rows(graphs.nearest_source(edges, sources).select("node", "hops", "source"), expected)
-
-
 @pytest.mark.parametrize("closing", ["", " ASSISTENCIA MEDICA E HOSPITALAR LTDA"])
 def test_similar_names_are_all_found_among_names_that_are_much_alike(spark, tmp_path, closing):
     generator = random.Random(5)
