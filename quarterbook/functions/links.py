@@ -15,14 +15,15 @@ _ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
 _HREF_NAME = r"href(?![^\s/>=])"
 _HREF = _HREF_NAME + _VALUE_IF_ANY
 
-# Comments, scripts and all other tags are matched too, so that nothing inside them is taken for a
-# link. Only a link fills the group.
+# Comments, scripts, all other tags and one that the page's end cuts off are matched too, so that
+# nothing inside them is taken for a link. Only a link fills the group.
 _TAGS = (
     r"!--(?:-?>|.*?(?:--!?>|\z))",
     r"script[\s/>].*?(?:</script|\z)",
     r"style[\s/>].*?(?:</style|\z)",
     rf"a[\s/](?:[\s/]++|(?!{_HREF_NAME}){_ATTRIBUTE})*+({_HREF}){_ATTRIBUTES}>",
     rf"[a-z][^\s/>]*+{_ATTRIBUTES}>",
+    r"[a-z][^>]*+\z",
 )
 _MARKUP = f"(?is)<(?:{'|'.join(_TAGS)})"
 _HREF_VALUE = r"""(?is)\Ahref\s*+=?+\s*+(?:"(.*)"|'(.*)'|(.*))\z"""

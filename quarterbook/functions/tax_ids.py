@@ -20,14 +20,15 @@ def tax_id_number(text: Column) -> Column:
 def has_check_digits(number_column: str) -> Column:
     """Whether the named ``tax_id_number`` column holds a valid id. Never null.
 
-    The test is integer arithmetic that reads its input 28 times, which is why it takes a column
-    that has already been computed. Ids of one repeated digit are placeholders and never valid.
+    The test is arithmetic that reads its input 28 times, which is why it takes a column that has
+    already been computed. Ids of one repeated digit are placeholders and never valid.
     """
     number = f"`{number_column}`"
     digits = [f"({number} div {10**power} % 10)" for power in reversed(range(LENGTH))]
     conditions = [f"{number} % {'1' * LENGTH} != 0"]
     for weights in (FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS):
-        weighted = " + ".join(f"{weight} * {digit}" for weight, digit in zip(weights, digits))
+        # As doubles these small sums are exact, and compile without an overflow check per term.
+        weighted = " + ".join(f"{weight}d * {digit}" for weight, digit in zip(weights, digits))
         # Ten times the sum leaves 11 minus the sum's remainder; the last step turns 10 into 0.
         conditions.append(f"({weighted}) * 10 % 11 % 10 = {digits[len(weights)]}")
     return F.expr(f"coalesce({' and '.join(conditions)}, false)")

@@ -23,7 +23,8 @@ def is_all_digits(text: Column) -> Column:
 
 def header_name(cell: Column) -> Column:
     """A header cell without surrounding white space, in upper case."""
-    return F.upper(F.regexp_replace(cell, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
+    space = r"\p{IsWhite_Space}"
+    return F.upper(F.regexp_replace(cell, rf"\A{space}++|(?<!{space}){space}++\z", ""))
 
 
 def base_name(path: Column) -> Column:

@@ -1,5 +1,6 @@
 """Checks of the ledger before it is loaded, and of the warehouse afterwards."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -39,6 +40,14 @@ DIMENSION_LENGTHS = {
     "uf": 2,
 }
 
+# Benford's law: the share of naturally grown amounts that start with each digit.
+FIRST_DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
+
+# Chance exceeds this chi-square once in a thousand times, at eight degrees of freedom. With many
+# lines it does so over trifles, so the mean deviation must also be large (Nigrini, 2012).
+SUSPECT_CHI_SQUARE = 26.12
+SUSPECT_DEVIATION = 0.015
+
 
 def ledger_profile(ledger: DataFrame, columns: Sequence[str] = CELL_COLUMNS) -> DataFrame:
     """Per archive and text column: nulls, padded cells, distinct values and the range of lengths.
@@ -170,3 +179,30 @@ def star_integrity_check(fact: DataFrame, dim: DataFrame) -> DataFrame:
         ),
     }
     return _breaches(lines, "fact_id", fact_rules).union(_breaches(operators, "cnpj", dim_rules))
+
+
+def first_digit_screen(fact: DataFrame, min_lines: int = 50) -> DataFrame:
+    """Per operator, how far the first digits of its positive amounts are from Benford's law."""
+    amount, lines = F.col("valor_despesa"), F.col("line_count")
+    first_digit = F.left((amount * 100).cast("long").cast("string"), F.lit(1))
+    counts = F.array(*(F.count_if(F.col("digit") == str(digit)) for digit in FIRST_DIGIT_SHARES))
+    shares = list(FIRST_DIGIT_SHARES.values())
+    excesses = [F.col("counts")[index] / lines - share for index, share in enumerate(shares)]
+    deviation = sum(map(F.abs, excesses)) / len(excesses)
+    chi_square = lines * sum(excess**2 / share for excess, share in zip(excesses, shares))
+    is_unlikely = F.col("chi_square") > SUSPECT_CHI_SQUARE
+    return (
+        fact.where(F.col("cnpj").isNotNull() & (amount > 0))
+        .withColumn("digit", first_digit)
+        .groupBy("cnpj")
+        .agg(F.count("*").alias("line_count"), counts.alias("counts"))
+        .where(lines >= min_lines)
+        .select(
+            "cnpj",
+            lines,
+            deviation.alias("mean_deviation"),
+            chi_square.alias("chi_square"),
+            F.array_position(F.array(*excesses), F.greatest(*excesses)).alias("excess_digit"),
+        )
+        .withColumn("is_suspect", is_unlikely & (F.col("mean_deviation") > SUSPECT_DEVIATION))
+    )

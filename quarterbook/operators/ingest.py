@@ -119,15 +119,20 @@ def header_drift(archives: DataFrame, aliases: Aliases = LEDGER_ALIASES) -> Data
     targets = F.create_map(
         *(F.lit(text) for key, names in aliases.items() for name in names for text in (name, key))
     )
+
+    def has_several_columns(target: Column) -> Column:
+        return F.size(F.filter("targets", lambda other: other == target)) > 1
+
     cells = (
         describe_members(archives)
         .withColumn("targets", F.transform("header", lambda cell: targets[header_name(cell)]))
+        .withColumn("clashing", F.filter(F.lit(list(aliases)), has_several_columns))
         .withColumn("spelling", F.explode(F.array_compact("header")))
         .withColumn("header_name", header_name(F.col("spelling")))
         .withColumn("target", targets[F.col("header_name")])
     )
     member = F.struct("archive_name", "member_path")
-    clashes = F.size(F.filter("targets", lambda other: other == F.col("target"))) > 1
+    clashes = F.array_contains("clashing", F.col("target"))
     return cells.groupBy("header_name", "target").agg(
         F.count_distinct(member).alias("member_count"),
         F.count_distinct("spelling").alias("spelling_count"),

@@ -93,3 +93,19 @@ UNION ALL SELECT 'dim_no_expenses', cnpj FROM dim_operadoras ANTI JOIN fact_desp
 UNION ALL SELECT 'dim_too_long', cnpj FROM dim_operadoras
     WHERE length(cnpj) > 20 OR length(registro_ans) > 20 OR length(razao_social) > 255
         OR length(modalidade) > 100 OR length(uf) > 2"""
+
+FIRST_DIGIT_SCREEN = """
+WITH operators AS (
+    SELECT cnpj, count(*) AS line_count, unnest(range(1, 10)) AS digit,
+        list(regexp_extract(CAST(valor_despesa AS VARCHAR), '[1-9]')) AS digits
+    FROM fact_despesas WHERE cnpj IS NOT NULL AND valor_despesa > 0
+    GROUP BY cnpj HAVING line_count >= 50),
+shares AS (
+    SELECT cnpj, line_count, digit, log10(1 + 1 / digit) AS expected,
+        len([d FOR d IN digits IF d = CAST(digit AS VARCHAR)]) / line_count - expected AS excess
+    FROM operators)
+SELECT cnpj, line_count, avg(abs(excess)) AS mean_deviation,
+    line_count * sum(excess * excess / expected) AS chi_square,
+    arg_max(digit, excess) AS excess_digit,
+    chi_square > 26.12 AND mean_deviation > 0.015 AS is_suspect
+FROM shares GROUP BY cnpj, line_count"""

@@ -10,6 +10,12 @@ from quarterbook.core import storage
 from quarterbook.core.sizing import widen_shuffles_for
 from quarterbook.schemas import TABLES
 
+# Whatever the session says, a table is replaced whole and gets the marker that restarts look for.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class Stored(NamedTuple):
     """A table that was just written: its rows as read back, and how many they are."""
@@ -57,7 +63,7 @@ def write_table(
     counted, row_count = storage.counting(rows)
     if sort_by:
         counted = counted.sortWithinPartitions(*partition_by, *sort_by)
-    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = counted.write.mode("overwrite").options(**_WRITE_OPTIONS)
     writer.partitionBy(*partition_by).parquet(storage.replaceable(rows, path))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Stored(stored.select(*rows.columns) if partition_by else stored, row_count())

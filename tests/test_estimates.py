@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import numpy as np
 
-from quarterbook.plans import learning, ledger, reports
+from quarterbook.plans import audits, learning, ledger, reports
 from quarterbook.plans.common_sql import LEDGER
 from tests.support import assert_rows, query, table_rows, write_tables
 
@@ -162,6 +162,35 @@ def test_descriptions_are_classified_better_than_by_a_constant(spark, data_dir):
         assert sum(row.predicted != row.is_expense for row in test) <= 0.25 * constant_errors
 
 
+def test_held_out_labels_do_not_inform_the_classifiers(spark, sample_dir, tmp_path):
+    operators = [
+        (*row[:3], "Outra", row[4]) if row[0].endswith(("7", "8", "9")) else row
+        for row in table_rows(sample_dir, "dim_operadoras")
+    ]
+    lines = [
+        (*row[:5], "1", *row[6:]) if len(row[6] or "") % 5 == 0 else row
+        for row in table_rows(sample_dir, "ledger_lines")
+    ]
+    fact = table_rows(sample_dir, "fact_despesas")
+    relabelled = write_tables(
+        tmp_path, {"dim_operadoras": operators, "ledger_lines": lines, "fact_despesas": fact}
+    )
+    for job in (learning.predict_operator_category, learning.classify_uncoded_lines):
+        before, after = (job(spark, folder) for folder in (sample_dir, relabelled))
+        key = before.columns[0]
+        assert_rows(after.select(key, "predicted"), before.select(key, "predicted"))
+
+
+def test_invented_amounts_fail_the_first_digit_screen(spark, tmp_path):
+    generator = np.random.default_rng(9)
+    amounts = {"grown": generator.lognormal(8, 2, 2000), "capped": generator.uniform(450, 500, 60)}
+    pairs = [(name, Decimal(f"{value:.2f}")) for name in amounts for value in amounts[name]]
+    lines = [(number, name, None, None, value) for number, (name, value) in enumerate(pairs)]
+    screened = audits.first_digit_screen(spark, write_tables(tmp_path, {"fact_despesas": lines}))
+    assert screened.count() == 2
+    assert_rows(screened.where("is_suspect").select("cnpj", "excess_digit"), [("capped", 4)])
+
+
 def test_models_cope_with_a_single_example(spark, tmp_path):
     lines = [(n, "a1", date(2025, month, 1), None, Decimal(5)) for n, month in enumerate((1, 4))]
     tables = {

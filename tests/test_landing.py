@@ -84,6 +84,13 @@ def test_header_drift(spark, data_dir, members):
     assert_rows(landing.header_drift(spark, data_dir), expected)
 
 
+def test_a_file_that_is_one_huge_header_is_profiled(spark, tmp_path):
+    content = b"VALOR;" * 100_000 + b"a" + b" " * 200_000 + b"b"
+    write_tables(tmp_path, {"filing_archives": [("a.zip", LANDED, zipped([("f.csv", content)]))]})
+    drift = landing.header_drift(spark, tmp_path).select("target", "member_count", "clash_count")
+    assert_rows(drift, [("vl_saldo_final", 1, 1), (None, 1, 0)])
+
+
 def test_duplicate_deliveries(spark, data_dir, members):
     originals, expected = {}, []
     for member in sorted(members, key=lambda m: (m.landed_at, m.archive, m.path)):
