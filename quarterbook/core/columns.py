@@ -29,13 +29,13 @@ def source_order(rows: DataFrame) -> list[str]:
 
 
 def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed exactly once per row, whatever is done with it later.
+    """Add or replace a column that is computed exactly once per row, however it is used later.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every
     place where the filter uses it. It cannot do so below a generator, so the value is passed
     through one that yields a single row. Filters on other columns still reach the scan.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -70,6 +70,8 @@ def overwrite_quarters(lines: DataFrame, folder: str) -> None:
 
 def write_star(dim: DataFrame, fact: DataFrame, folder: str) -> Star:
     """Replace both tables and offer them to SQL by name. ``folder`` can then feed any report."""
+    for rows, name in ((fact, FACT), (dim, DIMENSION)):
+        storage.replaceable(rows, table_path(folder, name))
     stored_fact, stored_dim = storage.side_by_side(
         fact.sparkSession,
         lambda: write_fact(fact, folder),
@@ -87,7 +89,12 @@ def write_star(dim: DataFrame, fact: DataFrame, folder: str) -> Star:
 def write_quarantine(
     judged: DataFrame, valid_path: str, rejected_path: str
 ) -> tuple[Stored, Stored]:
-    """Store each judged line in exactly one of two tables; only rejected ones keep the reason."""
+    """Store each judged line in exactly one of two tables; only rejected ones keep the reason.
+
+    If either path may not be replaced, neither is.
+    """
+    for path in (valid_path, rejected_path):
+        storage.replaceable(judged, path)
     valid, rejected = storage.side_by_side(
         judged.sparkSession,
         lambda: write_table(valid_rows(judged), valid_path),
