@@ -10,7 +10,8 @@ from quarterbook.operators.ledger import daily_intake
 from quarterbook.operators.restatements import ACCOUNT_KEY, latest_balances
 from quarterbook.plans.outputs import output_folder
 from quarterbook.sources.versioned import KeyedTable
-from quarterbook.streaming.arrivals import drain_into, read_arrivals, state_on_disk
+from quarterbook.streaming.arrivals import drain_into, read_arrivals
+from quarterbook.streaming.state import large_state, small_state
 
 
 def stream_latest_balances(
@@ -27,7 +28,7 @@ def stream_latest_balances(
     balances = latest_balances(read_arrivals(spark, data_dir, "ledger_lines", files_per_batch))
     folder = output_folder(spark, out_dir, "stream_latest_balances")
     table = KeyedTable(spark, f"{folder}/balances", balances.schema, ACCOUNT_KEY)
-    with state_on_disk(spark):
+    with large_state(spark):
         drain_into(balances, table.upsert, folder)
     return table.current()
 
@@ -46,5 +47,6 @@ def stream_daily_intake(
     days = daily_intake(read_arrivals(spark, data_dir, "ledger_lines", files_per_batch))
     folder = output_folder(spark, out_dir, "stream_daily_intake")
     table = KeyedTable(spark, f"{folder}/daily_intake", days.schema, ["received_on"])
-    drain_into(days, table.upsert, folder)
+    with small_state(spark):
+        drain_into(days, table.upsert, folder)
     return table.current()
