@@ -5,11 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.core import storage
 from quarterbook.functions.money import total_of
 from quarterbook.operators import ingest
 from quarterbook.plans.outputs import output_folder, report
 from quarterbook.schemas import INGESTED
 from quarterbook.sources.archives import read_archives
+from quarterbook.sources.stage_files import write_csv
 from quarterbook.sources.tables import Stored
 from quarterbook.sources.versioned import VersionedTable
 
@@ -55,15 +57,22 @@ class StoredLedger:
         return OpenLoad(version, new.select("archive_name"), written)
 
     def finish(self, load: OpenLoad, run_no: int | None = None) -> None:
-        """Make a load count, labelled with ``run_no`` or else with its version."""
+        """List a load's faults and make it count, labelled with ``run_no`` or else its version."""
+        label = f"load_{load.version}"
+        faults, fault_count = storage.counting(ingest.ingest_faults(load.written.rows))
+        write_csv(faults, f"{self.folder}/ingest_faults/{label}.csv")
         names = load.names.withColumn("loaded_in_run", F.lit(run_no or load.version))
         handled = self._handled.write(names, load.version)
-        faults = ingest.ingest_faults(load.written.rows).count()
-        lines = load.written.row_count - faults
-        figures = {"archives": handled.row_count, "lines": lines, "faults": faults}
-        report(self.spark, self.folder, f"load_{load.version}", **figures)
+        lines = load.written.row_count - fault_count()
+        figures = {"archives": handled.row_count, "lines": lines, "faults": fault_count()}
+        report(self.spark, self.folder, label, **figures)
+
+    def exists(self) -> bool:
+        """Whether a load has ever begun in this folder."""
+        return storage.exists(self.spark, self._ingested.path)
 
     def lines(self) -> DataFrame:
+        """The expense lines of all finished loads."""
         return ingest.ingested_lines(self._ingested.read(self._handled.versions()))
 
     def faults(self) -> DataFrame:
@@ -84,8 +93,9 @@ def load_new_archives(
 ) -> DataFrame:
     """Add newly landed archives to the ledger kept in ``out_dir``, and list all that it holds.
 
-    An archive is known by its name and is never opened again, even if it was unreadable. A run that
-    was stopped can be started again without losing or doubling lines.
+    An archive is known by its name and is never opened again. That holds for the unreadable ones
+    too, which are listed under ``ingest_faults``. A run that was stopped can be started again
+    without losing or doubling lines. Consolidation takes the folder as its ``ledger_path``.
     """
     ledger = StoredLedger(spark, output_folder(spark, out_dir, "load_new_archives"))
     ledger.load(read_archives(spark, data_dir, archives_path))

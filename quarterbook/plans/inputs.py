@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook import schemas
 from quarterbook.operators.consolidation import as_consolidated
 from quarterbook.operators.validation import valid_rows, validate
+from quarterbook.plans.incremental import StoredLedger
 from quarterbook.sources.stage_files import read_stage
 from quarterbook.sources.tables import read_table
 
 
 def read_ledger(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Normalized lines as the ingest delivers them, or else the raw ``ledger_lines``."""
-    if path:
-        return read_stage(spark, path, schemas.NORMALIZED)
-    return read_table(spark, data_dir, "ledger_lines")
+    """Normalized lines as an ingest delivers or stores them, or else the raw ``ledger_lines``."""
+    if not path:
+        return read_table(spark, data_dir, "ledger_lines")
+    stored = StoredLedger(spark, path)
+    return stored.lines() if stored.exists() else read_stage(spark, path, schemas.NORMALIZED)
 
 
 def read_consolidated(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -22,9 +22,7 @@ _SETTINGS = {
 # On one machine. Batch jobs want throughput from the garbage collector rather than short pauses.
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "4g",
-    "spark.driver.defaultJavaOptions": (
-        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -Xmn1g -XX:+UseTransparentHugePages"
-    ),
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn1g",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from quarterbook.core import storage
 from quarterbook.core.ordering import dedup_keep_first
+from quarterbook.core.sizing import widen_shuffles_for
 from quarterbook.sources.tables import Stored, write_table
 
 
@@ -42,7 +43,7 @@ class VersionedTable:
         if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+        return widen_shuffles_for(reader.parquet(*map(self._folder, versions)))
 
     def read_before(self, version: int) -> DataFrame:
         return self.read([earlier for earlier in self.versions() if earlier < version])

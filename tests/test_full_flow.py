@@ -108,7 +108,9 @@ def test_reports_run_on_the_loaded_star(spark, out, tmp_path):
     }
 
 
-def test_single_questions_to_the_loaded_star(spark, out):
+@pytest.mark.parametrize("shallow_ranks", [lookups.SHALLOW_RANKS, 0])
+def test_single_questions_to_the_loaded_star(spark, out, monkeypatch, shallow_ranks):
+    monkeypatch.setattr(lookups, "SHALLOW_RANKS", shallow_ranks)
     fact, dim = read_star(spark, out)
     page = lookups.list_operators(dim, page=2, limit=2)
     assert ([row.razao_social for row in page.data.collect()], page.total) == (["GAMA"], 3)
