@@ -2,7 +2,7 @@
 
 ``functions`` holds column expressions, ``operators`` and ``models`` turn DataFrames into
 DataFrames, ``sources`` reads and writes files, and ``plans`` and ``streaming`` wire those into
-runnable jobs.
+runnable jobs. ``core`` has the joins, sorts and storage that keep all of them safe at scale.
 """
 
 __version__ = "0.1.0"

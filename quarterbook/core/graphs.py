@@ -62,9 +62,11 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             ends = np.column_stack([column.to_numpy() for column in batch.columns]).reshape(-1, 2)
             by_hash, positions = np.unique(ends, axis=0, return_inverse=True)
+            # From here on a node is its position in the order of hashes.
             leader = np.arange(len(by_hash))
             links = positions.reshape(-1, 2)
             while (links[:, 0] != links[:, 1]).any():
+                # Hook the higher end of each link to the lower, then follow the hooks to the top.
                 np.minimum.at(leader, links.max(axis=1), links.min(axis=1))
                 while (leader[leader] != leader).any():
                     leader = leader[leader]

@@ -40,6 +40,7 @@ def lookup_join(
     if fits_broadcast(lookup if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(lookup), on, how)
     if fits_broadcast(rows):
+        # Even all of these rows would not overload a task.
         return rows.join(lookup, on, how)
     lookup = materialize(lookup)
     if fits_broadcast(lookup):

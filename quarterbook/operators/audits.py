@@ -58,10 +58,10 @@ def ledger_profile(ledger: DataFrame, columns: Sequence[str] = CELL_COLUMNS) ->
     cell, count = F.col("cell"), F.col("count")
     is_padded = F.btrim(cell, F.lit(" \t")) != cell
     return (
-        ledger.unpivot("archive_name", list(columns), "column_name", "cell")
-        .groupBy("archive_name", "column_name", "cell")
+        ledger.select("archive_name", F.posexplode(F.array(*columns)).alias("position", "cell"))
+        .groupBy("archive_name", "position", "cell")
         .count()
-        .groupBy("archive_name", "column_name")
+        .groupBy("archive_name", F.get(F.lit(list(columns)), "position").alias("column_name"))
         .agg(
             F.sum(count).alias("line_count"),
             F.sum(F.when(cell.isNull(), count).otherwise(0)).alias("null_count"),
