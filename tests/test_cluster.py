@@ -1,6 +1,7 @@
 """What jobs need on a cluster: shared scratch storage, wide shuffles and safe retries."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -36,6 +37,13 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert file_of(table).is_relative_to(urlparse(shared).path)
 
 
+def test_a_cluster_never_falls_back_on_a_folder_of_one_machine():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(session)
+
+
 def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
     def new_file() -> Path:
         return file_of(storage.materialize(spark.range(1, numPartitions=1)))
