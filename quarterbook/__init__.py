@@ -5,4 +5,11 @@ DataFrames, ``sources`` reads and writes files, and ``plans`` and ``streaming``
 runnable jobs. ``core`` has the joins, sorts and storage that keep all of them safe at scale.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args
 
 from quarterbook.catalog import Command, jobs, questions
@@ -33,17 +33,21 @@ def _add_command(commands, name: str, function: Command) -> None:
     command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("quarterbook", description="Run one job and show its result.")
+def build_parser(
+    program: str = "quarterbook", offered: Mapping[str, Command] | None = None
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description="Run one job and show its result.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for name, function in (jobs() | questions()).items():
+    for name, function in (offered or jobs() | questions()).items():
         _add_command(commands, name, function)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> int:
     """Run one command. A wrong path or value ends it with a message and status 1."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     function, save_path, shown_rows, cores = map(options.pop, ("function", "save", "show", "local"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)

@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import dedup_keep_first
-from quarterbook.core.storage import counting, materialize
-
-
-def _stored_unless_empty(rows: DataFrame) -> DataFrame | None:
-    counted, row_count = counting(rows)
-    stored = materialize(counted)
-    return stored if row_count() else None
+from quarterbook.core.storage import counting, materialize, materialize_unless_empty
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame, steps_per_pass: int = 4) -> DataFrame:
@@ -52,6 +46,18 @@ def nearest_source(edges: DataFrame, sources: DataFrame, steps_per_pass: int = 4
         frontier = added.where(is_last).drop("hops")
 
 
+def lowest_linked(links: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of ``nodes`` numbered from 0, the lowest that the pairs in ``links`` join it to."""
+    leader = np.arange(nodes)
+    while (links[:, 0] != links[:, 1]).any():
+        # Hook the higher end of each link to the lower, then follow the hooks to the top.
+        np.minimum.at(leader, links.max(axis=1), links.min(axis=1))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+        links = leader[links]
+    return leader
+
+
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     """Name each ``node`` after the node of lowest hash that it reaches within a batch of edges.
 
@@ -62,15 +68,7 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             ends = np.column_stack([column.to_numpy() for column in batch.columns]).reshape(-1, 2)
             by_hash, positions = np.unique(ends, axis=0, return_inverse=True)
-            # From here on a node is its position in the order of hashes.
-            leader = np.arange(len(by_hash))
-            links = positions.reshape(-1, 2)
-            while (links[:, 0] != links[:, 1]).any():
-                # Hook the higher end of each link to the lower, then follow the hooks to the top.
-                np.minimum.at(leader, links.max(axis=1), links.min(axis=1))
-                while (leader[leader] != leader).any():
-                    leader = leader[leader]
-                links = leader[links]
+            leader = lowest_linked(positions.reshape(-1, 2), len(by_hash))
             hashes, nodes = by_hash.T
             yield pa.record_batch({"node": nodes, "hash": hashes[leader], "name": nodes[leader]})
 
@@ -94,14 +92,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ordered = links.selectExpr("bigint(least(a, b)) as a", "bigint(greatest(a, b)) as b")
         return ordered.where("a != b").distinct()
 
-    graph = _stored_unless_empty(simple(edges))
+    graph = materialize_unless_empty(simple(edges))
     renamings = []
     while graph is not None:
         renaming = materialize(_leaders(graph, seed=len(renamings)))
         renamings.append(renaming)
         for end, other in ("ab", "ba"):
             graph = lookup_join(graph, renaming.toDF(end, f"new_{end}"), [end], spread_by=[other])
-        graph = _stored_unless_empty(simple(graph.selectExpr("new_a as a", "new_b as b")))
+        graph = materialize_unless_empty(simple(graph.selectExpr("new_a as a", "new_b as b")))
     if not renamings:
         return simple(edges).toDF("node", "component").limit(0)
     labels = renamings.pop()

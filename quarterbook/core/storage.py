@@ -33,6 +33,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
@@ -179,6 +185,17 @@ def counting(rows: DataFrame, where: Column | bool = True) -> tuple[DataFrame, C
     return observed, lambda: observation.get["rows"]
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows written."""
+    counted, row_count = counting(rows)
+    return materialize(counted), row_count()
+
+
+def materialize_unless_empty(rows: DataFrame) -> DataFrame | None:
+    stored, row_count = materialize_counted(rows)
+    return stored if row_count else None
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -9,7 +9,6 @@ from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,9 +19,6 @@ from quarterbook.functions.text import base_name
 from quarterbook.sources import blocks
 from quarterbook.sources.blocks import BLANK_LINES, CELL, LINE_END, OK, QUOTED_TEXT
 
-# The module travels with the tasks, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(blocks)
-
 _RECORDS = rf"\G{BLANK_LINES}({CELL}(?:;{CELL})*+){LINE_END}"
 _CELLS = rf"\G({CELL});"
 _PLAIN_RECORD = r'\A[^"]*+(?:"[^";]*+"[^"]*+)*+\z'
