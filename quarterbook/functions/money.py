@@ -7,22 +7,32 @@ from quarterbook.schemas import MONEY, TOTAL
 
 # Spark's own cast also takes non-ASCII digits and control characters, and it does not come back
 # from an exponent in the millions, so a pattern decides what is handed to it.
-_DIGITS = r"(?:\d++(?:\.\d*+)?|\.\d++)"
-_NUMBER = rf"\A\s*+[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\s*+\z"
-_ZERO_WITH_EXPONENT = r"(?:0++\.?0*+|\.0++)[eE][+-]?\d++"
-_VANISHING = rf"\A\s*+[+-]?(?:{_ZERO_WITH_EXPONENT}|{_DIGITS}[eE]-0*+\d{{5,}})\s*+\z"
+_NUMBER = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_SHORT_NUMBER = r"\A\s*+[+-]?\d{1,20}+(?:\.\d{0,20}+)?\s*+\z"
 
 
 def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 
 
+def _shortened(number: Column) -> Column:
+    """A number of any length as a few digits and a small exponent that round to the same cents.
+
+    Money has 15 digits and the next decides the rounding. Beyond the bounds put on the magnitude,
+    a number is 0 or too large either way.
+    """
+    digits = F.ltrim(F.replace(F.regexp_extract(number, r"[\d.]++", 0), F.lit(".")), F.lit("0"))
+    decimals = F.length(F.regexp_extract(number, r"\.(\d*+)", 1))
+    exponent = F.regexp_extract(F.concat(number, F.lit(" e0")), r"[eE](\S++)", 1).cast("double")
+    magnitude = F.least(F.greatest(F.length(digits) - decimals + exponent, F.lit(-9)), F.lit(20))
+    sign = F.regexp_extract(number, r"\A\s*+(-?)", 1)
+    return F.format_string("%s0.%.16s0e%d", sign, digits, magnitude.cast("int"))
+
+
 def point_decimal(text: Column) -> Column:
     """Read ``1234.56`` or ``1.2e3`` as cents, half away from zero; null if it is no such amount."""
-    return F.coalesce(
-        F.when(text.rlike(_NUMBER), text.try_cast(MONEY)),
-        F.when(text.rlike(_VANISHING), zero_money()),
-    )
+    number = F.when(text.rlike(_SHORT_NUMBER), text).when(text.rlike(_NUMBER), _shortened(text))
+    return number.try_cast(MONEY)
 
 
 def brazilian_decimal(text: Column) -> Column:

@@ -40,6 +40,9 @@ def test_brazilian_amounts(spark):
         "9.999.999.999.999,994": "9999999999999.99",
         "0e999999999999": "0",
         "1e-999999999": "0",
+        f"5{'0' * 10_000}e-10000": "5",
+        f"-0,{'0' * 99_999}1005E+100000": "-1.01",
+        f"{'0' * 1_000_000}7,004{'9' * 1_000_000}": "7",
     }
     unparseable = ["", "abc", "R$ 1,00", "1,2,3", "NaN", "1_000", "1e999999999", "1\x00"]
     unparseable.append("\N{ARABIC-INDIC DIGIT ONE}")
