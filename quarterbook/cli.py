@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from typing import get_args
 
 from quarterbook.catalog import Command, jobs, questions
+from quarterbook.core.sizing import sized_shuffles
 from quarterbook.core.storage import MissingInputError, UnsafeOutputError, scratch_space
 from quarterbook.session import build_session
 
@@ -23,6 +24,8 @@ def _add_command(commands, name: str, function: Command) -> None:
         option = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=kind)
+        elif Sequence[str] in get_args(parameter.annotation):
+            command.add_argument(option, nargs="+", metavar="PATH")
         elif kind is bool:
             command.add_argument(option, action="store_true")
         else:
@@ -52,7 +55,7 @@ def main(
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
     spark = build_session(cores)
-    with scratch_space(spark):
+    with scratch_space(spark), sized_shuffles(spark):
         try:
             result = function(spark, **options)
         except (MissingInputError, UnsafeOutputError, ValueError) as error:

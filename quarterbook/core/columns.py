@@ -28,6 +28,16 @@ def source_order(rows: DataFrame) -> list[str]:
     return next((list(order) for order in _SOURCE_ORDERS if present.issuperset(order)), [])
 
 
+def has_unique_order(rows: DataFrame) -> bool:
+    """Whether ``source_order`` tells all rows apart.
+
+    Consolidation replaces a line's registration by every registry entry that has it. From then on
+    the line's position may be shared, and needs the ``entry_id`` beside it.
+    """
+    order = set(source_order(rows))
+    return bool(order & {"record_id", "entry_id"} or (order and "reg_ans" in rows.columns))
+
+
 def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add or replace a column that is computed exactly once per row, however it is used later.
 

@@ -16,6 +16,11 @@ from quarterbook.core.storage import materialize
 # Only this many of the heaviest keys are spread, so any other holds under 1/2000 of the rows.
 MAX_SPREAD_KEYS = 2000
 
+# A stream's keys cannot be counted ahead, so each of them is spread over this many tasks.
+STREAM_SPREAD = 16
+
+_SALT = "_lookup_salt"
+
 
 def lookup_join(
     rows: DataFrame,
@@ -25,6 +30,7 @@ def lookup_join(
     *,
     spread_by: Sequence[Column | str],
     bounded_by: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that never sends a hot key to a single task.
 
@@ -35,23 +41,25 @@ def lookup_join(
 
     ``spread_by`` names columns that vary among the rows of one key, such as a row id. Dealing by
     their hash is repeatable, so a task that is retried sends its rows to the same places.
+    Finding the heavy keys takes a pass over ``rows``, unless ``counts`` has each key's ``count``.
     """
     on = list(on)
     if fits_broadcast(lookup if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(lookup), on, how)
-    if fits_broadcast(rows):
+    if not rows.isStreaming and fits_broadcast(rows):
         # Even all of these rows would not overload a task.
         return rows.join(lookup, on, how)
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    return salted_join(rows, lookup, on, how, spread_by=spread_by)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by, counts=counts)
 
 
-def heavy_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def heavy_keys(rows: DataFrame, on: Sequence[str], weight: Column | int = 1) -> dict[int, int]:
     """For the hash of each key with more than half a task's share of the rows: its share count."""
     shares = 2 * shuffle_partitions(rows)
-    sizes = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    weighted = rows.select(F.xxhash64(*on).alias("key"), F.lit(weight).alias("count"))
+    sizes = weighted.rollup("key").agg(F.sum("count").alias("count"))
     heaviest = sizes.orderBy(F.desc("count"), "key").take(min(shares, MAX_SPREAD_KEYS) + 1)
     if not heaviest:
         return {}
@@ -68,6 +76,18 @@ def split_heavy(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFram
     return rows.where(~is_heavy), rows.where(is_heavy)
 
 
+def _ways(rows: DataFrame, on: Sequence[str], counts: DataFrame | None) -> Column | None:
+    """Over how many tasks each key is dealt; nothing if one will do for every key."""
+    if rows.isStreaming:
+        return F.lit(STREAM_SPREAD)
+    shares = heavy_keys(rows, on) if counts is None else heavy_keys(counts, on, F.col("count"))
+    if not shares:
+        return None
+    key = F.xxhash64(*on)
+    by_key = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in shares.items())})")
+    return F.when(key.isin(*shares), by_key[key]).otherwise(1)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -75,14 +95,12 @@ def salted_join(
     how: str = "left",
     *,
     spread_by: Sequence[Column | str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that splits each heavy key and copies only that key's lookup rows."""
-    shares = heavy_keys(rows, on)
-    if not shares:
+    ways = _ways(rows, on, counts)
+    if ways is None:
         return rows.join(lookup, list(on), how)
-    key = F.xxhash64(*on)
-    by_key = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in shares.items())})")
-    ways = F.when(key.isin(*shares), by_key[key]).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), ways))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copied, [*on, _SALT], how).drop(_SALT)

@@ -36,11 +36,18 @@ def first_of_many(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """``dedup_keep_first`` for many rows that mostly differ only in the first number of ``order``.
 
     Spark sorts rows to find the least struct but hashes them to find the least number. So the rows
-    are first reduced to their distinct variants, and only those are sorted.
+    are first reduced to their distinct variants, and only those are sorted. Each key also gets the
+    ``count`` of its rows.
     """
     counter = next(name for name in order if isinstance(rows.schema[name].dataType, NumericType))
-    variants = rows.groupBy(*rows.drop(counter).columns).agg(F.min(counter).alias(counter))
-    return dedup_keep_first(variants.select(*rows.columns), keys, order)
+    first = F.min(F.struct(*order, *rows.drop(*keys, *order).columns))
+    return (
+        rows.groupBy(*rows.drop(counter).columns)
+        .agg(F.min(counter).alias(counter), F.count("*").alias("count"))
+        .groupBy(*keys)
+        .agg(first.alias("_first"), F.sum("count").alias("count"))
+        .select(*keys, "_first.*", "count")
+    )
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:

@@ -1,10 +1,13 @@
 """Decisions that depend on how large a table is. They use the planner's figures; no job runs."""
 
 import re
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MAY_WIDEN = "spark.quarterbook.widenShuffles"
 
 # A shuffle starts with a partition for this much input, up to as many as Spark can keep track of.
 BYTES_PER_PARTITION = 64 << 20
@@ -36,14 +39,41 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(conf.get(INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Iterator[None]:
+    """Change settings of the session for the block. ``None`` stands for one that is not set."""
+
+    def apply(values: Mapping[str, str | None]) -> None:
+        for name, value in values.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    apply(settings)
+    try:
+        yield
+    finally:
+        apply(earlier)
+
+
+def sized_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, shuffles widen with the tables that are read. After it they are reset."""
+    initial = spark.conf.get(INITIAL_PARTITIONS, None)
+    return temporary_settings(spark, {_MAY_WIDEN: "true", INITIAL_PARTITIONS: initial})
+
+
 def widen_shuffles_for(table: DataFrame) -> DataFrame:
-    """Return an input ``table``, after raising the session's shuffle partitions if it needs more.
+    """Return an input ``table``. Within ``sized_shuffles``, give it the partitions that it needs.
 
     The number is never lowered, and adaptive execution merges partitions that turn out small.
     """
-    needed = min(estimated_bytes(table) // BYTES_PER_PARTITION, MAX_PARTITIONS)
-    if needed > shuffle_partitions(table):
-        table.sparkSession.conf.set(INITIAL_PARTITIONS, needed)
+    conf = table.sparkSession.conf
+    if conf.get(_MAY_WIDEN, None):
+        needed = min(estimated_bytes(table) // BYTES_PER_PARTITION, MAX_PARTITIONS)
+        if needed > shuffle_partitions(table):
+            conf.set(INITIAL_PARTITIONS, needed)
     return table
 
 

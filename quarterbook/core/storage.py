@@ -4,13 +4,13 @@ Paths go through the Hadoop file system of the session, so whatever Spark can re
 Intermediate results are kept under ``spark.checkpoint.dir``, where they outlive any executor.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import unquote, urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # The thread property that names the folder of the innermost open ``scratch_space``.
 _SCRATCH_FOLDER = "quarterbook.scratch.folder"
 
+# A glob for what Spark leaves in a table's folder: part files, markers and unfinished attempts.
+_WRITTEN_BY_SPARK = "{part-[0-9]*-*-*-*-*-*,_SUCCESS,.*.crc,_temporary,.spark-staging-*}"
+
 
 class MissingInputError(FileNotFoundError):
     """A job was pointed at a path that holds no data."""
@@ -85,6 +88,34 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet")
 
 
+def _foreign_entry(spark: SparkSession, path: str) -> str | None:
+    """Anything at or under ``path`` that is not part of a table as Spark writes one."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.isDirectory(location):
+        return path
+    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    written = filesystem.globStatus(_locate(spark, f"{escaped}/{_WRITTEN_BY_SPARK}")[1]) or []
+    entries = filesystem.listStatus(location)
+    # Counting settles a folder of nothing but part files without fetching their names.
+    if len(entries) == len(written):
+        return None
+    known = {entry.getPath().toString() for entry in written}
+    for other in {entry.getPath().toString() for entry in entries} - known:
+        is_partition = "=" in other.rpartition("/")[2]
+        if found := _foreign_entry(spark, other) if is_partition else other:
+            return found
+    return None
+
+
+def _reads(rows: DataFrame, file: str) -> bool:
+    """Whether ``file`` is among those of ``rows``. The list of them stays in the JVM."""
+    spark = rows.sparkSession
+    as_paths = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").stringToPath
+    inputs = getattr(spark._jvm, "scala.Predef").genericWrapArray(as_paths(rows._jdf.inputFiles()))
+    uri = _locate(spark, file)[1].toUri().toString()
+    return inputs.contains(_locate(spark, uri)[1])
+
+
 def replaceable(rows: DataFrame, path: str) -> str:
     """Return ``path`` if ``rows`` can safely take the place of what is there.
 
@@ -92,13 +123,12 @@ def replaceable(rows: DataFrame, path: str) -> str:
     input of the write.
     """
     spark = rows.sparkSession
-    present = first_data_file(spark, path) if exists(spark, path) else None
-    if present is None:
+    if not exists(spark, path):
         return path
-    if not present.rpartition("/")[2].startswith("part-"):
-        raise UnsafeOutputError(f"Not replacing {path}: Spark did not write {present}.")
-    if any(present.endswith(unquote(urlparse(uri).path)) for uri in rows.inputFiles()):
+    if (present := first_data_file(spark, path)) and _reads(rows, present):
         raise UnsafeOutputError(f"Not replacing {path}: it is also the input.")
+    if foreign := _foreign_entry(spark, path):
+        raise UnsafeOutputError(f"Not replacing {path}: Spark did not write {foreign}.")
     return path
 
 
@@ -169,12 +199,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, to a Parquet table in shared storage.
 
     Unlike a checkpoint, the table tells the planner its true size and can be read by column. It
-    lasts as long as the ``scratch_space`` that it is made in, and stays if there is none.
+    lasts as long as the ``scratch_space`` that it is made in, or else as the application.
     """
     spark = rows.sparkSession
     folder = spark.sparkContext.getLocalProperty(_SCRATCH_FOLDER)
     path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "scratch/table")
     rows.write.parquet(path)
+    if not folder:
+        filesystem, location = _locate(spark, path)
+        filesystem.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,10 +1,11 @@
 """Where a streaming aggregation keeps its state. A stream takes these settings when it starts."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from quarterbook.core.sizing import temporary_settings
+
 SMALL_STATE_PARTITIONS = 4
 
 _ROCKSDB = {
@@ -16,27 +17,12 @@ _ROCKSDB = {
 }
 
 
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     """For state that grows with the data: RocksDB, not the heap, unless the session has chosen."""
     unset = {name: value for name, value in _ROCKSDB.items() if spark.conf.get(name, None) is None}
-    return _temporary_settings(spark, unset)
+    return temporary_settings(spark, unset)
 
 
 def small_state(spark: SparkSession) -> AbstractContextManager[None]:
     """For state that the calendar bounds: few partitions, since each writes files every batch."""
-    return _temporary_settings(spark, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)})
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)})

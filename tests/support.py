@@ -18,7 +18,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -95,6 +95,11 @@ def delivered_rows(folder: Path) -> list[dict[str, str]]:
     return rows
 
 
+def json_records(folder: Path) -> list[dict]:
+    parts = sorted(Path(folder).glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 def reported(folder: Path, stage: str) -> dict:
     return json.loads(Path(folder, "reports", f"{stage}.json").read_text())
 
@@ -136,6 +141,20 @@ def statements() -> dict[str, str]:
     }
 
 
+def _spark_type(kind) -> str:
+    if kind.id == "list":
+        return f"array<{_spark_type(kind.children[0][1])}>"
+    if kind.id == "struct":
+        return f"struct<{','.join(f'{name}:{_spark_type(one)}' for name, one in kind.children)}>"
+    return _SPARK_TYPES.get(kind.id, str(kind).lower())
+
+
+def _as_in_spark(value):
+    if isinstance(value, list):
+        return list(map(_as_in_spark, value))
+    return Row(**value) if isinstance(value, dict) else value
+
+
 def query(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns and rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -145,8 +164,8 @@ def query(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         result = connection.execute(sql)
-        kinds = [(name, str(kind).lower()) for name, kind, *_ in result.description]
-        return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in kinds], result.fetchall()
+        columns = [(name, _spark_type(kind)) for name, kind, *_ in result.description]
+        return columns, [tuple(map(_as_in_spark, row)) for row in result.fetchall()]
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:

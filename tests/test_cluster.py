@@ -59,15 +59,15 @@ def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
     assert earlier.exists() and later.exists() and not outer.parent.parent.exists()
 
 
-def test_shuffles_widen_with_the_input_and_never_narrow(spark):
+def test_shuffles_widen_with_the_input_but_only_for_the_job(spark):
     small, gigabytes, petabytes = (spark.range(2**power) for power in (10, 30, 50))
-    usual = sizing.shuffle_partitions(small)
-    try:
+    usual, before = sizing.shuffle_partitions(small), spark.conf.getAll
+    with sizing.sized_shuffles(spark):
         tables = map(sizing.widen_shuffles_for, (small, gigabytes, small, petabytes))
         widths = [sizing.shuffle_partitions(table) for table in tables]
-    finally:
-        spark.conf.unset(sizing.INITIAL_PARTITIONS)
     assert widths == [usual, 128, 128, sizing.MAX_PARTITIONS]
+    sizing.widen_shuffles_for(petabytes)
+    assert spark.conf.getAll == before
 
 
 @pytest.mark.parametrize("threshold, fits", [("8k", True), ("1MB", True), ("8191b", False)])
