@@ -1,16 +1,94 @@
 """Reaching files from inside a Python task, where Spark's own file system layer is out of reach."""
 
+import io
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from quarterbook.core import storage
+
+_LISTING = pa.schema(
+    {"name": pa.string(), "arrived_at": pa.timestamp("us"), "path": pa.string(), "size": pa.int64()}
+)
+LISTING = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
 
 # Hadoop's names for the stores that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class StoreError(Exception):
+    """The store failed to deliver a file. That says nothing about the file's content."""
+
+
 def filesystem_of(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a ``storage.qualified`` path, and the path within it."""
     scheme, _, rest = path.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
+class StoredFile(io.RawIOBase):
+    """A file of any size as a seekable stream. It raises ``StoreError`` where the store fails."""
+
+    def __init__(self, path: str):
+        self._path, self._file = path, None
+        try:
+            filesystem, inner_path = filesystem_of(path)
+            self._file = filesystem.open_input_file(inner_path)
+        except (OSError, pa.ArrowException) as error:
+            raise StoreError(f"Cannot open {path}: {error}") from error
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            left = max(self._file.size() - self._file.tell(), 0)
+            return self._file.read(left if size < 0 else min(size, left))
+        except (OSError, pa.ArrowException) as error:
+            raise StoreError(f"Cannot read {self._path}: {error}") from error
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(f"No such position in {self._path}.") from error
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+
+def _listed(path: str, suffix: str) -> Iterator[dict]:
+    filesystem, inner_path = filesystem_of(path)
+    own = filesystem.get_file_info(inner_path)
+    for entry in [own] if own.is_file else filesystem.get_file_info(fs.FileSelector(inner_path)):
+        name = entry.base_name
+        is_marker = name == "_SUCCESS" or (name.startswith(".") and name.endswith(".crc"))
+        if entry.is_file and name.lower().endswith(suffix) and not is_marker:
+            own_path = path if own.is_file else f"{path}/{name}"
+            yield dict(zip(_LISTING.names, (name, entry.mtime_ns // 1000, own_path, entry.size)))
+
+
+def list_files(spark: SparkSession, paths: Sequence[str], suffix: str = "") -> DataFrame:
+    """The ``LISTING`` of the files at or in ``paths`` whose names end in ``suffix``, in any case.
+
+    Unlike Spark's file sources it keeps empty files and names that start with ``_`` or ``.``, but
+    for Hadoop's own markers. No file is opened, and the listing is stored, so it stays as it is.
+    """
+    paths = sorted({storage.qualified(spark, storage.require(spark, path)) for path in paths})
+
+    def list_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield pa.RecordBatch.from_pylist(list(_listed(paths[number], suffix)), _LISTING)
+
+    tasks = min(len(paths), spark.sparkContext.defaultParallelism) or 1
+    numbers = spark.range(len(paths), numPartitions=tasks)
+    return storage.materialize(numbers.mapInArrow(list_paths, LISTING))

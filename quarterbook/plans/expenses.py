@@ -12,12 +12,16 @@ from quarterbook.plans import stages
 from quarterbook.plans.inputs import read_consolidated, read_ledger, read_valid
 from quarterbook.plans.outputs import output_folder
 from quarterbook.sources.archives import read_archives
+from quarterbook.sources.delimited import Paths
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.stage_files import deliver, read_stage, write_csv
 
 
 def ingest_archives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, archives_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    archives_path: Paths | None = None,
 ) -> DataFrame:
     """Turn landed ZIP archives into one table of expense lines, delivered as ``ledger.csv``.
 

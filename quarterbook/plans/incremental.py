@@ -10,7 +10,8 @@ from quarterbook.functions.money import total_of
 from quarterbook.operators import ingest
 from quarterbook.plans.outputs import output_folder, report
 from quarterbook.schemas import INGESTED
-from quarterbook.sources.archives import read_archives
+from quarterbook.sources.archives import only_named, read_archives
+from quarterbook.sources.delimited import Paths
 from quarterbook.sources.stage_files import write_csv
 from quarterbook.sources.tables import Stored
 from quarterbook.sources.versioned import VersionedTable
@@ -46,15 +47,13 @@ class StoredLedger:
 
     def begin(self, archives: DataFrame) -> OpenLoad | None:
         """Unpack and write the archives whose names are new; an unreadable one counts too."""
-        new = archives.join(self._handled.read(), "archive_name", "anti")
-        count, since = new.agg(F.count("*"), F.min("landed_at").cast("string")).first()
-        if not count:
+        names = archives.select("archive_name").join(self._handled.read(), "archive_name", "anti")
+        new = storage.materialize_unless_empty(names)
+        if new is None:
             return None
-        # True of every new archive, but it lets the scan skip the bytes of older ones.
-        new = new.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
         version = self._handled.next_version()
-        written = self._ingested.write(ingest.consolidate_files(new), version)
-        return OpenLoad(version, new.select("archive_name"), written)
+        written = self._ingested.write(ingest.consolidate_files(only_named(archives, new)), version)
+        return OpenLoad(version, new, written)
 
     def finish(self, load: OpenLoad, run_no: int | None = None) -> None:
         """List a load's faults and make it count, labelled with ``run_no`` or else its version."""
@@ -89,7 +88,10 @@ class StoredLedger:
 
 
 def load_new_archives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, archives_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    archives_path: Paths | None = None,
 ) -> DataFrame:
     """Add newly landed archives to the ledger kept in ``out_dir``, and list all that it holds.
 

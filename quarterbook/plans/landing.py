@@ -7,13 +7,14 @@ from quarterbook.operators import ingest
 from quarterbook.plans.outputs import output_folder, report
 from quarterbook.sources import archives, delimited, registry_files
 from quarterbook.sources.archives import read_archives
+from quarterbook.sources.delimited import Paths
 from quarterbook.sources.registry_files import read_downloads
 from quarterbook.sources.stage_files import write_csv
 from quarterbook.sources.tables import table_path, write_table
 
 
 def archive_members(
-    spark: SparkSession, data_dir: str, archives_path: str | None = None
+    spark: SparkSession, data_dir: str, archives_path: Paths | None = None
 ) -> DataFrame:
     """List the ledger files in all archives with their encoding, delimiter, size and status.
 
@@ -25,7 +26,10 @@ def archive_members(
 
 
 def scan_archives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, archives_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    archives_path: Paths | None = None,
 ) -> DataFrame:
     """Store every raw record of every ledger file, with its header, in ``raw_records``.
 
@@ -37,7 +41,9 @@ def scan_archives(
     return write_table(records, table_path(folder, "raw_records")).rows
 
 
-def header_drift(spark: SparkSession, data_dir: str, archives_path: str | None = None) -> DataFrame:
+def header_drift(
+    spark: SparkSession, data_dir: str, archives_path: Paths | None = None
+) -> DataFrame:
     """Show the column names that delivered files use, what each maps to, and which are unknown.
 
     The ingest ignores a column whose name it does not know, so a null ``target`` with a recent
@@ -48,7 +54,7 @@ def header_drift(spark: SparkSession, data_dir: str, archives_path: str | None =
 
 
 def duplicate_deliveries(
-    spark: SparkSession, data_dir: str, archives_path: str | None = None
+    spark: SparkSession, data_dir: str, archives_path: Paths | None = None
 ) -> DataFrame:
     """Find ledger files that were delivered more than once and would be counted twice.
 
@@ -58,13 +64,16 @@ def duplicate_deliveries(
     return ingest.duplicate_deliveries(read_archives(spark, data_dir, archives_path))
 
 
-def scan_delimited(spark: SparkSession, data_dir: str, files_path: str | None = None) -> DataFrame:
+def scan_delimited(
+    spark: SparkSession, data_dir: str, files_path: Paths | None = None
+) -> DataFrame:
     """Show every raw record of loose delimited files, by default of the registry downloads."""
-    return delimited.scan_delimited(read_downloads(spark, data_dir, files_path))
+    downloads = read_downloads(spark, data_dir, files_path)
+    return delimited.scan_delimited(delimited.files_of(downloads, registry_files.DOWNLOADS))
 
 
 def scan_registry(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_path: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_path: Paths | None = None
 ) -> DataFrame:
     """Read registry downloads into one table, listing unusable ones in ``rejected_files.csv``.
 

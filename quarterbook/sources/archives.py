@@ -1,23 +1,48 @@
 """The landed ZIP archives and the ledger files inside them."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarterbook.core import storage
-from quarterbook.schemas import TABLES
 from quarterbook.sources import delimited
-from quarterbook.sources.tables import read_table_at, table_path
+from quarterbook.sources.delimited import Paths, files_of
 
-ARCHIVE_GLOB = "*.[zZ][iI][pP]"
+ARCHIVES = "filing_archives"
+ARCHIVE_SUFFIX = ".zip"
 
-_COLUMNS = TABLES["filing_archives"].names
+# A scan is narrowed to the table files that hold the wanted archives if these are at most so many.
+MAX_NAMED_FILES = 10_000
 
 
-def read_archives(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The ``filing_archives`` table, or ``path``: another such table or a folder of ZIP files."""
-    path = path or table_path(data_dir, "filing_archives")
-    if storage.holds_parquet(spark, path):
-        return read_table_at(spark, path, "filing_archives")
-    return delimited.read_files(spark, path, ARCHIVE_GLOB).toDF(*_COLUMNS)
+def read_archives(spark: SparkSession, data_dir: str, paths: Paths | None = None) -> DataFrame:
+    """The ``filing_archives`` table, or ``paths``: another such table, ZIP files or folders."""
+    return delimited.read_files(spark, data_dir, ARCHIVES, paths, ARCHIVE_SUFFIX)
+
+
+def only_named(archives: DataFrame, names: DataFrame) -> DataFrame:
+    """The archives whose ``archive_name`` is in ``names``, chosen before any bytes are read.
+
+    A listed file that is not chosen is never opened. Of a table, only the files that hold a chosen
+    archive are scanned, and in those only the row groups of its landing times.
+    """
+    names = names.select("archive_name")
+    try:
+        file = archives.metadataColumn("_metadata").file_path
+    except AnalysisException:
+        file = None
+    if file is not None and "zip_bytes" in archives.columns:
+        places = archives.select("archive_name", "landed_at", file.alias("file"))
+        spans = (
+            places.join(names, "archive_name", "semi")
+            .groupBy("file")
+            .agg(F.min("landed_at").alias("since"))
+            .take(MAX_NAMED_FILES + 1)
+        )
+        if len(spans) <= MAX_NAMED_FILES:
+            since = min((span.since.isoformat() for span in spans), default=None)
+            is_recent = F.col("landed_at") >= F.lit(since).cast("timestamp_ntz")
+            archives = archives.where(file.isin([span.file for span in spans]) & is_recent)
+    return archives.join(names, "archive_name", "semi")
 
 
 def _by_archive(rows: DataFrame) -> DataFrame:
@@ -26,14 +51,14 @@ def _by_archive(rows: DataFrame) -> DataFrame:
 
 def describe_members(archives: DataFrame) -> DataFrame:
     """One row per ledger file, and one per archive that cannot be opened."""
-    return _by_archive(delimited.describe_files(archives.select(*_COLUMNS), zipped=True))
+    return _by_archive(delimited.describe_files(files_of(archives, ARCHIVES), zipped=True))
 
 
 def member_blocks(archives: DataFrame) -> DataFrame:
     """The ledger files as blocks of whole records, ready for ``delimited.split_records``."""
-    return _by_archive(delimited.read_blocks(archives.select(*_COLUMNS), zipped=True))
+    return _by_archive(delimited.read_blocks(files_of(archives, ARCHIVES), zipped=True))
 
 
 def scan_archives(archives: DataFrame) -> DataFrame:
     """Every raw record of every ledger file; what cannot be read gives one ``error`` row."""
-    return _by_archive(delimited.raw_records(archives.select(*_COLUMNS), zipped=True))
+    return _by_archive(delimited.raw_records(files_of(archives, ARCHIVES), zipped=True))

@@ -7,24 +7,22 @@ blocks into records and cells is left to Spark, which can spread them over the c
 
 import codecs
 import hashlib
-import io
-import lzma
 import re
-import struct
 import zipfile
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
 
+from quarterbook.sources.zip_parts import DAMAGE, open_part, open_source
+
 OK, FAILED, BAD_ARCHIVE = "ok", "failed", "bad_archive"
-LEDGER_SUFFIXES = (".csv", ".txt")
 BLOCK_BYTES = 1 << 20
+_HEADER_CHUNK_BYTES = 1 << 12
 
-# A quote that is still open after this many bytes is taken to be unclosed.
-MAX_RECORD_BYTES = 1 << 29
+# A Spark value has under 2 GiB, and a byte of Latin-1 can take two in UTF-8.
+MAX_VALUE_BYTES = (1 << 30) - 1024
 
 SCHEMA = pa.schema(
     {
@@ -49,18 +47,9 @@ CELL = rf'(?:"{QUOTED_TEXT}"|(?!"))[^;\r\n]*+(?:\r(?!\n)[^;\r\n]*+)*+'
 LINE_END = r"\r?\n"
 BLANK_LINES = rf"(?:{LINE_END})*+"
 
-# What zipfile and its codecs raise for damaged, encrypted or unsupported content.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+
+class RecordTooLargeError(Exception):
+    """A valid file has a record that Spark cannot hold. Skipping the file would lose data."""
 
 
 def _pattern(source: str, delimiter: str) -> re.Pattern[bytes]:
@@ -71,67 +60,118 @@ def _record(repeat: str = "*") -> str:
     return rf"{CELL}(?:;{CELL}){repeat}+"
 
 
+class _Scanner:
+    """Reads a file in chunks. ``pending`` is the record that is still open, and the last chunk."""
+
+    def __init__(self, stream: BinaryIO, delimiter: str, chunk_bytes: int):
+        self.pending, self.at_end = b"", False
+        self._stream, self._delimiter, self._chunk_bytes = stream, delimiter, chunk_bytes
+        self._bytes_read = 0
+
+    def read_on(self) -> bytes:
+        """Add the next chunk and return it. The end of the file ends a line, but not a quote."""
+        if self.at_end:
+            raise ValueError("no header, or a quote that is never closed")
+        if len(self.pending) > self._chunk_bytes:
+            self.pending = self._outline(self.pending)
+        wanted = max(self._chunk_bytes, len(self.pending))
+        chunk = self._stream.read(wanted)
+        self.at_end = len(chunk) < wanted
+        added = chunk + b"\r\n" if self.at_end else chunk
+        self.pending += added
+        self._bytes_read += len(added)
+        return chunk
+
+    def advance(self, index: int) -> int:
+        """Drop ``pending`` up to ``index`` and any blank lines there; return the offset reached."""
+        blank = _pattern(BLANK_LINES, self._delimiter).match(self.pending, index)
+        self.pending = self.pending[blank.end() :]
+        return self._bytes_read - len(self.pending)
+
+    def split_last(self, record: bytes) -> tuple[int, bytes]:
+        """How many cells of ``record`` end in a delimiter, and what follows them."""
+        rests = _pattern(f"{CELL};|(.+)", self._delimiter).findall(record)
+        return rests.count(b""), b"".join(rests[-1:])
+
+    def _outline(self, record: bytes) -> bytes:
+        """A few bytes after which any text reads as it does after the unfinished ``record``.
+
+        That keeps a huge cell, or all that follows an unclosed quote, from piling up in memory.
+        """
+        finished, last = self.split_last(record)
+        if _pattern(f'"{QUOTED_TEXT}', self._delimiter).fullmatch(last):
+            last = b'"'
+        elif _pattern(f'"{QUOTED_TEXT}"', self._delimiter).fullmatch(last):
+            last = b'""'
+        elif last:
+            last = b"x"
+        return finished * self._delimiter.encode() + last
+
+
+def _first_record(open_file: Callable[[], BinaryIO], delimiter: str) -> tuple[int, int]:
+    """The number of cells in a file's header, and the offset at which its data start."""
+    with open_file() as stream:
+        scanner = _Scanner(stream, delimiter, _HEADER_CHUNK_BYTES)
+        has_mark = scanner.read_on().startswith(codecs.BOM_UTF8)
+        scanner.advance(len(codecs.BOM_UTF8) if has_mark else 0)
+        whole_record = _pattern(f"({_record()}){LINE_END}", delimiter)
+        while not (header := whole_record.match(scanner.pending)):
+            scanner.read_on()
+            scanner.advance(0)
+        return scanner.split_last(header[1])[0] + 1, scanner.advance(header.end())
+
+
+def _check_size(size: int) -> int:
+    if size > MAX_VALUE_BYTES:
+        raise RecordTooLargeError(f"a record of about {size:,} bytes is more than Spark can hold")
+    return size
+
+
 class Layout:
-    """What one pass over a file finds: its dialect, its header and where its blocks end.
+    """What one pass over a file finds: its dialect, its header and the sizes of its blocks.
 
     Raises ``ValueError`` for a file without a header, with an unclosed quote or with a record
-    longer than the header. Only one block is in memory at a time.
+    longer than the header. Only the header and one chunk are in memory at a time.
     """
 
-    def __init__(self, stream: BinaryIO, block_bytes: int):
+    def __init__(self, open_file: Callable[[], BinaryIO], block_bytes: int):
         self.encoding = "UTF-8"
         self.digest = hashlib.sha256()
-        self.blocks: list[tuple[int, int]] = []
-        self._stream, self._block_bytes = stream, block_bytes
         self._utf8 = codecs.getincrementaldecoder("utf-8")()
-        self._pending, self._at_end = b"", False
-        self._find_header()
-        self._find_blocks()
+        self.delimiter = ";"
+        width, self.data_start = _first_record(open_file, ";")
+        if width < 2:
+            self.delimiter = ","
+            width, self.data_start = _first_record(open_file, ",")
+        with open_file() as stream:
+            opening = stream.read(_check_size(self.data_start))
+            self._take_in(opening, is_last=False)
+            self.blocks = list(self._blocks(_Scanner(stream, self.delimiter, block_bytes), width))
+        header = _pattern(f"{BLANK_LINES}({_record()})", self.delimiter)
+        self.header = header.match(opening.removeprefix(codecs.BOM_UTF8))[1]
 
-    def _read_on(self) -> None:
-        if self._at_end or len(self._pending) > MAX_RECORD_BYTES:
-            raise ValueError("no header, or a quote that is never closed")
-        wanted = max(self._block_bytes, len(self._pending))
-        chunk = self._stream.read(wanted)
-        self._at_end = len(chunk) < wanted
+    def _take_in(self, chunk: bytes, is_last: bool) -> None:
         self.digest.update(chunk)
         if self.encoding == "UTF-8":
             try:
-                self._utf8.decode(chunk, self._at_end)
+                self._utf8.decode(chunk, is_last)
             except UnicodeDecodeError:
                 self.encoding = "ISO-8859-1"
-        self._pending += chunk + b"\r\n" if self._at_end else chunk
-
-    def _find_header(self) -> None:
-        header = None
-        while header is None:
-            self._read_on()
-            start = len(codecs.BOM_UTF8) if self._pending.startswith(codecs.BOM_UTF8) else 0
-            has_two_cells = _pattern(f"{BLANK_LINES}{CELL};", ";").match(self._pending, start)
-            self.delimiter = ";" if has_two_cells else ","
-            first_record = _pattern(f"{BLANK_LINES}({_record()}){LINE_END}", self.delimiter)
-            header = first_record.match(self._pending, start)
-        self.header, self.data_start = header[1], header.end()
-        self._pending = self._pending[header.end() :]
-
-    def _find_blocks(self) -> None:
-        names = _pattern(f"{CELL};", self.delimiter).findall(self.header + self.delimiter.encode())
-        fitting = _record(f"{{0,{len(names) - 1}}}") + LINE_END
-        record_or_rest = _pattern(f"{BLANK_LINES}(?:{fitting}|(.*))", self.delimiter)
+
+    def _blocks(self, scanner: _Scanner, width: int) -> Iterator[tuple[int, int]]:
+        fitting = _record(f"{{0,{width - 1}}}") + LINE_END
+        record_or_rest = _pattern(f"{BLANK_LINES}{fitting}|(.+)", self.delimiter)
         any_record = _pattern(_record() + LINE_END, self.delimiter)
-        while True:
-            count = 0
-            for match in record_or_rest.finditer(self._pending):
-                if match.lastindex:
-                    break
-                count += 1
-            self.blocks.append((match.start(1), count))
-            self._pending = match[1]
-            if any_record.match(self._pending):
+        start = 0
+        while scanner.pending or not scanner.at_end:
+            self._take_in(scanner.read_on(), scanner.at_end)
+            rests = record_or_rest.findall(scanner.pending)
+            end = scanner.advance(len(scanner.pending) - len(rests[-1]))
+            if any_record.match(scanner.pending):
                 raise ValueError("a record has more cells than the header")
-            if self._at_end and not self._pending:
-                return
-            self._read_on()
+            if count := rests.count(b""):
+                yield end - start, count
+                start = end
 
 
 def _file_rows(open_file: Callable[[], BinaryIO], with_text: bool, block_bytes: int):
@@ -140,9 +180,8 @@ def _file_rows(open_file: Callable[[], BinaryIO], with_text: bool, block_bytes:
     The file is judged whole before its first block is sent, so no part of a bad file gets out.
     """
     try:
-        with open_file() as stream:
-            layout = Layout(stream, block_bytes)
-    except _DAMAGE:
+        layout = Layout(open_file, block_bytes)
+    except DAMAGE:
         yield {"status": FAILED}
         return
     facts = {
@@ -160,40 +199,42 @@ def _file_rows(open_file: Callable[[], BinaryIO], with_text: bool, block_bytes:
         stream.read(layout.data_start)
         record_no = 1
         for size, count in layout.blocks:
-            text = stream.read(size).decode(layout.encoding) + "\r\n"
+            text = stream.read(_check_size(size)).decode(layout.encoding) + "\r\n"
             if count:
                 yield facts | {"first_record_no": record_no, "text": text}
             record_no += count
 
 
-def _archive_rows(content: bytes, with_text: bool, block_bytes: int):
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except _DAMAGE:
+def _part_rows(part: dict, with_text: bool, block_bytes: int):
+    if part["members"] is None:
         yield {"member_path": "", "status": BAD_ARCHIVE}
         return
-    last_by_path = {member.filename: member for member in archive.infolist()}
-    for path, member in last_by_path.items():
-        if path.lower().endswith(LEDGER_SUFFIXES):
-            for row in _file_rows(partial(archive.open, member), with_text, block_bytes):
+    with open_part(part) as stream, zipfile.ZipFile(stream) as archive:
+        for path in part["members"]:
+            for row in _file_rows(partial(archive.open, path), with_text, block_bytes):
                 yield row | {"member_path": path}
 
 
+def _rows(source: dict, with_text: bool, block_bytes: int):
+    try:
+        if "members" in source:
+            yield from _part_rows(source, with_text, block_bytes)
+        else:
+            yield from _file_rows(partial(open_source, source), with_text, block_bytes)
+    except RecordTooLargeError as error:
+        raise RecordTooLargeError(f"Cannot read {source['name']}: {error}.") from None
+
+
 def cut_into_blocks(
-    batches: Iterable[pa.RecordBatch], zipped: bool, with_text: bool, block_bytes: int
+    batches: Iterable[pa.RecordBatch], with_text: bool, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Map batches of ``name``, ``arrived_at`` and ``content`` to batches of ``SCHEMA``."""
+    """Map batches of loose files, or of ``zip_parts``, to batches of ``SCHEMA``."""
     rows, size = [], 0
     for batch in batches:
-        for name, arrived_at, cell in zip(*batch.columns):
-            origin = {"name": name.as_py(), "arrived_at": arrived_at.value}
-            content = cell.as_py()
-            if zipped:
-                found = _archive_rows(content, with_text, block_bytes)
-            else:
-                found = _file_rows(partial(io.BytesIO, content), with_text, block_bytes)
-            for row in found:
-                rows.append(row | origin)
+        for index in range(len(batch)):
+            (source,) = batch.slice(index, 1).to_pylist()
+            for row in _rows(source, with_text, block_bytes):
+                rows.append(row | {"name": source["name"], "arrived_at": source["arrived_at"]})
                 size += len(row.get("text", "")) + 1024
                 if size >= 8 * BLOCK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, SCHEMA)

@@ -4,20 +4,23 @@ Spark's CSV reader applies one dialect and one column order to all its files. He
 carries the header of its own file, so any mix of files is read in one scan.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
-from urllib.parse import unquote
+from os import PathLike
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.core import storage
-from quarterbook.core.sizing import tasks_for, widen_shuffles_for
-from quarterbook.functions.text import base_name
-from quarterbook.sources import blocks
+from quarterbook.core.files import list_files
+from quarterbook.core.sizing import shuffle_partitions, tasks_for
+from quarterbook.schemas import TABLES
+from quarterbook.sources import blocks, zip_parts
 from quarterbook.sources.blocks import BLANK_LINES, CELL, LINE_END, OK, QUOTED_TEXT
+from quarterbook.sources.tables import read_table_at, table_path
+
+Paths = str | Sequence[str]
 
 _RECORDS = rf"\G{BLANK_LINES}({CELL}(?:;{CELL})*+){LINE_END}"
 _CELLS = rf"\G({CELL});"
@@ -26,26 +29,31 @@ _QUOTED_AND_REST = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
 _EMPTY_CELLS = ("", '""')
 
 
-def named_files(scan: DataFrame) -> DataFrame:
-    """The rows of a ``binaryFile`` scan or stream as ``name``, ``arrived_at`` and ``content``."""
-    return scan.select(
-        base_name(F.col("path")).alias("name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        "content",
-    )
+def as_table(listing: DataFrame, table: str) -> DataFrame:
+    """A listing under the column names of a ``table`` of files, with a ``path`` for their bytes."""
+    return listing.select("name", "arrived_at", "path").toDF(*TABLES[table].names[:2], "path")
 
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The files at ``path`` that match the glob, laid out by ``named_files``.
+def read_files(
+    spark: SparkSession, data_dir: str, table: str, paths: Paths | None, suffix: str = ""
+) -> DataFrame:
+    """The ``table`` of raw files, or ``paths``: another such table, or files and folders of them.
 
-    Spark lists a file of no bytes but gives no row for it. Such a file is a failed download that
-    has to be reported, so it is added from the listing, dated now.
+    Files outside a table are only listed. The task that unpacks one opens it, whatever its size.
     """
-    scan = spark.read.load(storage.require(spark, path), "binaryFile", pathGlobFilter=pattern)
-    files = named_files(widen_shuffles_for(scan))
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
-    empty = spark.createDataFrame(pa.table({"name": names})).join(files, "name", "anti")
-    return files.union(empty.select("name", F.localtimestamp(), F.lit(b"")))
+    if paths is None or isinstance(paths, str | PathLike):
+        paths = [paths or table_path(data_dir, table)]
+    paths = list(map(str, paths))
+    if len(paths) == 1 and storage.holds_parquet(spark, *paths):
+        return read_table_at(spark, *paths, table)
+    return as_table(list_files(spark, paths, suffix), table)
+
+
+def files_of(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of ``read_files`` as ``name``, ``arrived_at``, and ``content`` or ``path``."""
+    name, arrived_at, content = TABLES[table].names
+    source = F.col(content).alias("content") if content in rows.columns else "path"
+    return rows.select(F.col(name).alias("name"), F.col(arrived_at).alias("arrived_at"), source)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -93,11 +101,20 @@ def all_cells() -> Column:
     return F.zip_with("header", "written_cells", lambda _, cell: _value(cell))
 
 
+def _tasks(files: DataFrame) -> int:
+    """The planner sizes a listing by its names, so listed files get a whole shuffle's tasks."""
+    by_size = tasks_for(files, bytes_per_task=16 << 20)
+    return max(by_size, shuffle_partitions(files)) if "path" in files.columns else by_size
+
+
 def _blocks(files: DataFrame, zipped: bool, with_text: bool, block_bytes: int) -> DataFrame:
-    cut = partial(
-        blocks.cut_into_blocks, zipped=zipped, with_text=with_text, block_bytes=block_bytes
-    )
-    return files.mapInArrow(cut, from_arrow_schema(blocks.SCHEMA, prefer_timestamp_ntz=True))
+    sources = files.repartition(_tasks(files), "name") if "path" in files.columns else files
+    if zipped:
+        split = partial(zip_parts.split_archives, part_bytes=block_bytes)
+        schema = from_arrow_schema(zip_parts.SCHEMA, prefer_timestamp_ntz=True)
+        sources = sources.mapInArrow(split, schema).repartition(_tasks(files), "name", "start")
+    cut = partial(blocks.cut_into_blocks, with_text=with_text, block_bytes=block_bytes)
+    return sources.mapInArrow(cut, from_arrow_schema(blocks.SCHEMA, prefer_timestamp_ntz=True))
 
 
 def _header() -> Column:
@@ -107,7 +124,7 @@ def _header() -> Column:
 def describe_files(files: DataFrame, zipped: bool = False) -> DataFrame:
     """One row per file: ``status``, dialect, ``header``, ``record_count`` and SHA-256 ``digest``.
 
-    ``files`` has three columns: a name, an arrival time and the bytes.
+    ``files`` has the columns that ``files_of`` gives.
     """
     found = _blocks(files, zipped, False, blocks.BLOCK_BYTES)
     return found.withColumn("header", _header()).drop("header_line", "first_record_no", "text")
@@ -122,8 +139,7 @@ def read_blocks(
     no records gives one row without text.
     """
     found = _blocks(files, zipped, True, block_bytes)
-    tasks = tasks_for(files, bytes_per_task=16 << 20)
-    spread = found.repartition(tasks, "name", "member_path", "first_record_no")
+    spread = found.repartition(_tasks(files), "name", "member_path", "first_record_no")
     return spread.withColumn("header", _header())
 
 

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.core import storage
-from quarterbook.core.columns import Aliases, MissingColumnError, conform_schema
+from quarterbook.core.columns import Aliases, MissingColumnError, conform_schema, where_computed
 from quarterbook.core.ordering import number_rows
 from quarterbook.functions.text import header_name
 from quarterbook.schemas import TABLES
 from quarterbook.sources import delimited
 from quarterbook.sources.blocks import OK
+from quarterbook.sources.delimited import Paths, files_of
 from quarterbook.sources.tables import read_table_at, table_path
 
+DOWNLOADS = "registry_files"
 REJECTED = "rejected"
 
 # The header names of each registry column. The first one that a file has is used.
@@ -31,15 +33,10 @@ LOOKUP_HEADERS = REGISTRY_HEADERS | {"reg_ans": (*REGISTRY_HEADERS["reg_ans"], "
 # Without a RAZAO_SOCIAL column, the legal name is in the first one whose header contains this.
 NAME_HINT = "SOCIAL"
 
-_COLUMNS = TABLES["registry_files"].names
 
-
-def read_downloads(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The ``registry_files`` table, or ``path``: another such table, a folder or a single file."""
-    path = path or table_path(data_dir, "registry_files")
-    if storage.holds_parquet(spark, path):
-        return read_table_at(spark, path, "registry_files")
-    return delimited.read_files(spark, path).toDF(*_COLUMNS)
+def read_downloads(spark: SparkSession, data_dir: str, paths: Paths | None = None) -> DataFrame:
+    """The ``registry_files`` table, or ``paths``: another such table, files or folders."""
+    return delimited.read_files(spark, data_dir, DOWNLOADS, paths)
 
 
 def _position(values: Column, wanted: Sequence[str | bool]) -> Column:
@@ -58,8 +55,9 @@ def scan_registry(downloads: DataFrame, headers: Aliases = REGISTRY_HEADERS) ->
     hinted = _position(F.transform(names, lambda name: name.contains(NAME_HINT)), [True])
     positions["razao_social"] = F.coalesce(positions["razao_social"], hinted)
     is_usable = F.col("reg_ans").isNotNull() & F.col("cnpj").isNotNull()
+    is_first_block = F.coalesce("first_record_no", F.lit(1)) == 1
     located = (
-        delimited.read_blocks(downloads.select(*_COLUMNS))
+        delimited.read_blocks(files_of(downloads, DOWNLOADS))
         .withColumn(
             "names", F.transform("header", lambda cell: header_name(F.replace(cell, F.lit('"'))))
         )
@@ -67,7 +65,8 @@ def scan_registry(downloads: DataFrame, headers: Aliases = REGISTRY_HEADERS) ->
         .withColumn("status", F.when(is_usable, OK).otherwise(REJECTED))
     )
     indexes = {name: F.array(name) for name in headers}
-    return delimited.with_cells(delimited.split_records(located), indexes).select(
+    records = delimited.split_records(where_computed(located, is_usable | is_first_block))
+    return delimited.with_cells(records, indexes).select(
         F.col("name").alias("file_name"),
         "record_no",
         "status",

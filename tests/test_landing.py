@@ -1,6 +1,9 @@
 """Reading archives and registry downloads. All damaged and odd files are made up for the tests."""
 
+import io
 import random
+import tracemalloc
+import zipfile
 from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
@@ -8,16 +11,25 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from quarterbook.core.columns import MissingColumnError
 from quarterbook.operators.ingest import LEDGER_ALIASES
 from quarterbook.plans import expenses, landing
 from quarterbook.plans.ledger import normalize_ledger
-from quarterbook.sources import delimited
+from quarterbook.sources import archives, blocks, delimited
 from quarterbook.sources.registry_files import read_registry
 from tests import brute_force
-from tests.support import assert_rows, delivered_rows, reported, table_rows, write_tables, zipped
+from tests.support import (
+    assert_rows,
+    delivered_rows,
+    largest_task_share,
+    reported,
+    table_rows,
+    write_tables,
+    zipped,
+)
 
 LANDED = datetime(2025, 5, 1)
 FILES = "name string, arrived_at timestamp_ntz, content binary"
@@ -118,7 +130,8 @@ def test_scan_registry(spark, data_dir, tmp_path):
 
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 1 << 20])
-def test_random_bytes_are_split_alike_at_any_block_size(spark, block_bytes):
+def test_random_bytes_are_split_alike_at_any_block_size(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(blocks, "_HEADER_CHUNK_BYTES", max(block_bytes, 3))
     generator = random.Random(block_bytes)
     pieces = [b"a", b"bc", b" ", b";", b";", b",", b'"', b'""', b'"x"', b"\n", b"\n"]
     pieces += [b"\r\n", b"\r", b"\x00", b"\xc3\xa9", "\u2028\x85😀".encode()]
@@ -160,17 +173,83 @@ def test_only_expense_accounts_are_ingested(spark, tmp_path):
     assert_rows(expenses.ingest_archives(spark, tmp_path), [line])
 
 
+def landed(folder, files: list[tuple]) -> str:
+    folder.mkdir()
+    for name, _, content in files:
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def test_a_landing_folder_reads_like_the_table(spark, awkward_dir, tmp_path):
-    archives = table_rows(awkward_dir, "filing_archives")
-    archives.append(("1º T 100% [final]+.Zip", LANDED, archives[0][2]))
-    landing_folder = tmp_path / "landing"
-    landing_folder.mkdir()
-    (landing_folder / "notes.pdf").write_bytes(b"not an archive")
-    for name, _, content in archives:
-        (landing_folder / name).write_bytes(content)
-    data_dir = write_tables(tmp_path, {"filing_archives": archives})
+    files = table_rows(awkward_dir, "filing_archives")
+    odd_names = "1º T 100% [final]+.Zip", "_b.zip", ".c.zip"
+    files += [(name, LANDED, files[0][2]) for name in odd_names]
+    folder = landed(tmp_path / "landing %20", [*files, ("notes.pdf", LANDED, b"not an archive")])
+    data_dir = write_tables(tmp_path, {"filing_archives": files})
     for job in (landing.scan_archives, expenses.ingest_archives):
-        assert_rows(job(spark, "unused", archives_path=str(landing_folder)), job(spark, data_dir))
+        assert_rows(job(spark, "unused", archives_path=folder), job(spark, data_dir))
+    chosen = landing.archive_members(spark, "unused", [f"{folder}/_b.zip", f"{folder}/1T2024.zip"])
+    assert {row.archive_name for row in chosen.collect()} == {"_b.zip", "1T2024.zip"}
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_the_members_of_one_archive_are_unpacked_by_several_tasks(
+    spark, tmp_path, monkeypatch, in_folder
+):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 100)
+    content = zipped([(f"{n}.csv", b"A;B\n" + b"%d;x\n" % n * 30) for n in range(60)], method=0)
+    files = [("a.zip", LANDED, content.replace(b"17;x", b"17;y", 1))]
+    folder = landed(tmp_path / "landing", files) if in_folder else None
+    data_dir = write_tables(tmp_path, {"filing_archives": files})
+    found = archives.describe_members(archives.read_archives(spark, data_dir, folder))
+    assert largest_task_share(found) < 0.5
+    expected = [(f"{n}.csv", *(("failed", None) if n == 17 else ("ok", 30))) for n in range(60)]
+    assert_rows(found.select("member_path", "status", "record_count"), expected)
+
+
+def test_an_archive_may_be_larger_than_any_spark_value(spark, tmp_path):
+    with open(tmp_path / "huge.zip", "wb") as file:
+        # A hole, which takes no room on disk.
+        file.seek(5 << 30)
+        with zipfile.ZipFile(file, "w") as archive:
+            archive.writestr("f.csv", "A;B\n1;2\n")
+    records = landing.scan_archives(spark, "unused", archives_path=str(tmp_path))
+    assert_rows(records.select("cells"), [(["1", "2"],)])
+
+
+def test_a_file_that_the_store_fails_to_deliver_is_not_called_damaged(spark, tmp_path):
+    listed = archives.read_archives(spark, "", landed(tmp_path / "in", [("a.zip", LANDED, b"")]))
+    (tmp_path / "in" / "a.zip").unlink()
+    with pytest.raises(PythonException, match="Cannot open"):
+        archives.describe_members(listed).collect()
+
+
+@pytest.mark.parametrize("opening", [b'A;B\n1;"', b'"'])
+def test_an_unclosed_quote_is_found_without_holding_the_rest_of_the_file(opening):
+    content = opening + b"2;3\n" * 2_000_000
+    tracemalloc.start()
+    try:
+        with pytest.raises(ValueError, match="never closed"):
+            blocks.Layout(lambda: io.BytesIO(content), block_bytes=1 << 14)
+        assert tracemalloc.get_traced_memory()[1] < len(content) / 10
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_valid_record_too_large_for_spark_stops_the_job(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_VALUE_BYTES", 1000)
+    files = spark.createDataFrame([("big.csv", LANDED, b"A;B\n1;" + b"x" * 5000)], FILES)
+    assert_rows(delimited.describe_files(files).select("status", "record_count"), [("ok", 1)])
+    with pytest.raises(PythonException, match="big.csv: a record of about 5,004 bytes"):
+        delimited.scan_delimited(files).collect()
+
+
+def test_a_rejected_registry_file_of_several_blocks_gives_one_row(spark, tmp_path):
+    content = b"CODIGO;CNPJ\n" + b"123456;11222333000181\n" * 150_000
+    data_dir = write_tables(tmp_path, {"registry_files": [("r.csv", LANDED, content)]})
+    rejected = ("r.csv", 0, "rejected", *[None] * 5)
+    assert_rows(landing.scan_registry(spark, data_dir, tmp_path), [rejected])
+    assert reported(tmp_path, "registry") == {"records": 0, "rejected_files": 1}
 
 
 def test_a_folder_of_registry_files_reads_like_the_table(spark, awkward_dir, tmp_path):
