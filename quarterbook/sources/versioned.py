@@ -6,7 +6,7 @@ run harmless. Earlier steps are never touched; expiring them is left to the stor
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +45,6 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return widen_shuffles_for(reader.parquet(*map(self._folder, versions)))
 
-    def read_before(self, version: int) -> DataFrame:
-        return self.read([earlier for earlier in self.versions() if earlier < version])
-
     def latest(self) -> DataFrame:
         """The last finished step, for a table that is written whole each time."""
         return self.read(self.versions()[-1:]).drop("version")
@@ -59,50 +56,35 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A table with one row per key, whose steps hold only the rows that changed.
 
-    Every ``full_every``-th step holds all rows, so a reader never needs more steps than that.
+    Writing a step neither reads nor lists the earlier ones. ``compact`` folds them into a snapshot
+    now and then, so that a reader needs few.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        full_every: int = 16,
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
     ):
         super().__init__(spark, path, schema)
-        self.keys, self.full_every = list(keys), full_every
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """The newest row of each key, optionally as it was ``before`` a step."""
-        versions = [number for number in self.versions() if before is None or number < before]
-        last_full = max((number for number in versions if number % self.full_every == 0), default=0)
-        needed = [number for number in versions if number >= last_full]
-        rows = self.read(needed)
-        return self._newest(rows) if len(needed) > 1 else rows.drop("version")
-
-    def upsert(self, changed: DataFrame, version: int) -> None:
-        """Let ``changed``, which has one row per key, replace the stored rows of those keys."""
-        if version > 0 and version % self.full_every == 0:
-            earlier = self.current(before=version).withColumn("version", F.lit(0))
-            later = changed.select(*self.schema.names, F.lit(version).alias("version"))
-            changed = self._newest(earlier.unionByName(later))
-        self.write(changed, version)
-
-    def merge(
-        self, arrived: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert what ``combine`` makes of the ``arrived`` rows and the stored rows of their keys.
-
-        Only earlier steps are read, so repeating a step does not count its rows twice.
-        """
-        if any(number < version for number in self.versions()):
-            arrived = storage.materialize(arrived)
-            key = F.struct(*self.keys).alias("_key")
-            stored = self.current(before=version).select(*arrived.columns, key)
-            arrived = stored.join(arrived.select(key), "_key", "semi").drop("_key").union(arrived)
-        self.upsert(combine(arrived), version)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = rows.withColumn("version", -F.col("version"))
-        return dedup_keep_first(newest_first, self.keys, ["version"]).drop("version")
+        self.keys = list(keys)
+        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
+
+    def current(self) -> DataFrame:
+        """The newest row of each key."""
+        return self._folded(*self._needed())
+
+    def compact(self, max_steps: int = 16) -> None:
+        """Store all rows as a snapshot, if more than ``max_steps`` steps follow the last one."""
+        snapshots, steps = self._needed()
+        if len(steps) > max_steps:
+            self._snapshots.write(self._folded(snapshots, steps), steps[-1])
+
+    def _needed(self) -> tuple[list[int], list[int]]:
+        """The number of the last snapshot, if there is one, and those of the steps since."""
+        snapshots = self._snapshots.versions()[-1:]
+        return snapshots, [step for step in self.versions() if step > max(snapshots, default=-1)]
+
+    def _folded(self, snapshots: list[int], steps: list[int]) -> DataFrame:
+        rows = self._snapshots.read(snapshots).union(self.read(steps))
+        if len(snapshots + steps) > 1:
+            newest_first = rows.withColumn("version", -F.col("version"))
+            rows = dedup_keep_first(newest_first, self.keys, ["version"])
+        return rows.drop("version")

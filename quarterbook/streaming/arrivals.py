@@ -1,15 +1,19 @@
 """Reading input as a stream of arriving files, and draining such a stream."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from quarterbook.core import storage
+from quarterbook.core.files import LISTING
 from quarterbook.schemas import TABLES
-from quarterbook.sources.delimited import named_files
+from quarterbook.sources.delimited import as_table
 from quarterbook.sources.tables import table_path
+from quarterbook.sources.versioned import KeyedTable
 
 # A backlog is worked off in batches of this much input per shuffle partition. So a partition fits
 # an executor however long the backlog is, and a failure costs one batch and not all.
@@ -18,15 +22,19 @@ BATCH_BYTES_PER_PARTITION = 256 << 20
 # By default Spark ignores a file whose time is a week before the newest that it has seen.
 MAX_FILE_AGE = "36500d"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) * BATCH_BYTES_PER_PARTITION
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+
+def read_new_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that turn up at ``path``, a folder or a glob, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return reader.option("maxBytesPerTrigger", partitions * BATCH_BYTES_PER_PARTITION)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(path)
 
 
 def read_arrivals(
@@ -37,19 +45,25 @@ def read_arrivals(
     if not storage.is_folder(spark, path):
         # The file source takes a folder or a glob, so one file is given as a glob of itself.
         path = re.sub(r"(.)\Z", r"[\1]", path)
-    return _reader(spark, files_per_batch).schema(TABLES[table]).parquet(path)
+    return read_new_files(spark, path, TABLES[table], files_per_batch)
 
 
 def read_landing(
-    spark: SparkSession, folder: str, table: str, pattern: str, files_per_batch: int | None = None
+    landed: DataFrame, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The raw files that land in ``folder``, as a stream with the columns of ``table``.
+    """The files of the listing ``landed`` as a stream, under the column names of ``table``.
 
-    A file must be moved there whole, since it is read only once. Spark skips one of no bytes.
+    Names that were not seen before are logged in ``folder``, a log file for each batch to come, and
+    the stream follows that log. A file must be moved in whole, since it is read only once.
     """
-    reader = _reader(spark, files_per_batch).schema(_BINARY_FILE)
-    scan = reader.load(storage.require(spark, folder), "binaryFile", pathGlobFilter=pattern)
-    return named_files(scan).toDF(*TABLES[table].names)
+    spark, log = landed.sparkSession, table_path(folder, "arrivals")
+    if storage.exists(spark, log):
+        landed = landed.join(spark.read.schema(LISTING).parquet(log), "name", "anti")
+    count, size = landed.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    if count or not storage.exists(spark, log):
+        batches = landed.repartition(size // _batch_bytes(spark) + 1, "name")
+        batches.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(log, "append")
+    return as_table(read_new_files(spark, log, LISTING, files_per_batch=1), table)
 
 
 def drain(writer: DataStreamWriter, folder: str) -> None:
@@ -70,3 +84,15 @@ def drain_into(rows: DataFrame, store: Callable[[DataFrame, int], None], folder:
             store(batch, number)
 
     drain(rows.writeStream.outputMode("update").foreachBatch(store_batch), folder)
+
+
+def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, name: str) -> DataFrame:
+    """Drain a streaming ``aggregate`` into the keyed table ``name``, and return all of that table.
+
+    Spark keeps the running values in its state store, and a batch writes only the keys that it
+    changed. So it costs what arrived, however much is stored.
+    """
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, keys)
+    drain_into(aggregate, table.write, folder)
+    table.compact()
+    return table.current()

@@ -9,13 +9,9 @@ from quarterbook.operators.enrichment import ATTRIBUTES, enrich
 from quarterbook.operators.validation import REASON, rejected_rows, valid_rows, validate
 from quarterbook.plans.outputs import output_folder
 from quarterbook.sources.registry_files import read_registry
-from quarterbook.sources.versioned import KeyedTable, VersionedTable
-from quarterbook.streaming.arrivals import drain_into, read_arrivals
-
-_SUMMARY = (
-    "RazaoSocial string, UF string, Total_Despesas decimal(25,2), Media_Despesas double,"
-    " Desvio_Padrao double, Qtd_Registros long, squared_cents decimal(38,0)"
-)
+from quarterbook.sources.versioned import VersionedTable
+from quarterbook.streaming.arrivals import drain_into, keep_current, read_arrivals
+from quarterbook.streaming.state import large_state
 
 
 def _judged_arrivals(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -42,6 +38,7 @@ def stream_validate_expenses(
     quarantine = VersionedTable(spark, f"{folder}/quarantine", judged.schema)
 
     def store(batch: DataFrame, number: int) -> None:
+        batch = storage.materialize(batch)
         storage.side_by_side(
             spark,
             lambda: enriched.write(enrich(valid_rows(batch), registry), number),
@@ -61,18 +58,10 @@ def stream_expense_summary(
 ) -> DataFrame:
     """Keep the company and state ``summary`` current without reading earlier lines again.
 
-    Each batch is summed per tax id, and the sums are added to those stored for its groups.
+    A group's statistics come from three exact sums, to which each batch adds its own.
     """
     valid = valid_rows(_judged_arrivals(spark, data_dir, files_per_batch))
-    registry = read_registry(spark, data_dir)
+    groups = summary.expense_summary(enrich(valid, read_registry(spark, data_dir)))
     folder = output_folder(spark, out_dir, "stream_expense_summary")
-    table = KeyedTable(spark, f"{folder}/summary", _SUMMARY, summary.GROUP)
-
-    def add_up(moments: DataFrame) -> DataFrame:
-        return summary.with_statistics(summary.merge_moments(moments))
-
-    def store(batch: DataFrame, number: int) -> None:
-        table.merge(summary.company_moments(batch, registry), number, add_up)
-
-    drain_into(valid.select("CNPJ", "RazaoSocial", "ValorDespesas"), store, folder)
-    return table.current().drop("squared_cents")
+    with large_state(spark):
+        return keep_current(groups, summary.GROUP, folder, "summary")

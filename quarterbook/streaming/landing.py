@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.core import storage
+from quarterbook.core.files import list_files
 from quarterbook.core.ordering import dedup_keep_first
 from quarterbook.functions.money import total_of
 from quarterbook.operators import ingest
@@ -11,15 +12,24 @@ from quarterbook.operators.ledger import source_periods
 from quarterbook.plans.outputs import output_folder
 from quarterbook.schemas import INGESTED
 from quarterbook.sources import registry_files
-from quarterbook.sources.archives import ARCHIVE_GLOB
+from quarterbook.sources.archives import ARCHIVE_SUFFIX, ARCHIVES
+from quarterbook.sources.registry_files import DOWNLOADS
 from quarterbook.sources.tables import table_path
-from quarterbook.sources.versioned import KeyedTable, VersionedTable
-from quarterbook.streaming.arrivals import drain, drain_into, read_arrivals, read_landing
+from quarterbook.sources.versioned import VersionedTable
+from quarterbook.streaming.arrivals import (
+    drain,
+    drain_into,
+    keep_current,
+    read_arrivals,
+    read_landing,
+    read_new_files,
+)
+from quarterbook.streaming.state import large_state
 
-_ATTRIBUTES = ("reg_ans", "razao_social", "modalidade", "uf")
-_CURRENT_REGISTRY = (
+# After the tax id come the columns that decide which download wins, and then what it says.
+_ENTRIES = (
     "cnpj string, fetched_at timestamp_ntz, file_name string, reg_ans string, razao_social string,"
-    " modalidade string, uf string, file_count long"
+    " modalidade string, uf string"
 )
 
 
@@ -36,12 +46,12 @@ def stream_archive_ingest(
     the file sink's commit log covers lines and faults together. With ``landing_dir`` the archives
     are the ZIP files in that folder.
     """
-    table = "filing_archives"
+    folder = output_folder(spark, out_dir, "stream_archive_ingest")
     if landing_dir:
-        archives = read_landing(spark, landing_dir, table, ARCHIVE_GLOB, files_per_batch)
+        landed = list_files(spark, [landing_dir], ARCHIVE_SUFFIX)
+        archives = read_landing(landed, folder, ARCHIVES, files_per_batch)
     else:
-        archives = read_arrivals(spark, data_dir, table, files_per_batch)
-    folder = output_folder(spark, out_dir, "stream_archive_ingest")
+        archives = read_arrivals(spark, data_dir, ARCHIVES, files_per_batch)
     path = table_path(folder, "ingested")
     sink = ingest.consolidate_files(archives).writeStream.format("parquet").option("path", path)
     drain(sink, folder)
@@ -62,10 +72,10 @@ def stream_archive_ingest(
 
 
 def _newest_download(entries: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("fetched_at", "file_name", *_ATTRIBUTES))
+    newest = F.max(F.struct(*entries.drop("cnpj").columns))
     return (
         entries.groupBy("cnpj")
-        .agg(newest.alias("newest"), F.sum("file_count").alias("file_count"))
+        .agg(newest.alias("newest"), F.count("*").alias("file_count"))
         .select("cnpj", "newest.*", "file_count")
     )
 
@@ -79,15 +89,17 @@ def stream_registry_upsert(
 ) -> DataFrame:
     """Keep ``current_registry`` up to date, the newest download winning for each tax id.
 
-    A download arrives whole, so the files that hold an id can be counted batch by batch. With
-    ``landing_dir`` the downloads are the files in that folder.
+    One stream reduces each download to its first entry per tax id, and a second folds those into
+    the table. The second starts only when the first has committed all its batches, so it sees each
+    once. With ``landing_dir`` the downloads are the files in that folder.
     """
+    folder = output_folder(spark, out_dir, "stream_registry_upsert")
     if landing_dir:
-        downloads = read_landing(spark, landing_dir, "registry_files", "*", files_per_batch)
+        landed = list_files(spark, [landing_dir])
+        downloads = read_landing(landed, folder, DOWNLOADS, files_per_batch)
     else:
-        downloads = read_arrivals(spark, data_dir, "registry_files", files_per_batch)
-    folder = output_folder(spark, out_dir, "stream_registry_upsert")
-    current = KeyedTable(spark, f"{folder}/current_registry", _CURRENT_REGISTRY, ["cnpj"])
+        downloads = read_arrivals(spark, data_dir, DOWNLOADS, files_per_batch)
+    entries = VersionedTable(spark, f"{folder}/first_entries", _ENTRIES)
     rejected = VersionedTable(
         spark, f"{folder}/rejected_files", "file_name string, columns_found string"
     )
@@ -96,12 +108,14 @@ def stream_registry_upsert(
         records = storage.materialize(registry_files.scan_registry(batch))
         identified = records.where(F.col("cnpj").isNotNull()).drop("status", "header")
         firsts = dedup_keep_first(identified, ["cnpj", "file_name"], ["record_no"])
-        arrived = firsts.drop("record_no").withColumn("file_count", F.lit(1))
         storage.side_by_side(
             spark,
-            lambda: current.merge(arrived, number, _newest_download),
+            lambda: entries.write(firsts, number),
             lambda: rejected.write(registry_files.rejected_files(records), number),
         )
 
-    drain_into(downloads, store, folder)
-    return current.current().drop("fetched_at")
+    drain_into(downloads, store, entries.path)
+    arrived = read_new_files(spark, f"{entries.path}/version=*/part-*", entries.schema)
+    with large_state(spark):
+        current = keep_current(_newest_download(arrived), ["cnpj"], folder, "current_registry")
+    return current.drop("fetched_at")

@@ -1,16 +1,11 @@
-"""Streams of raw ledger lines.
-
-Both jobs are streaming aggregations: Spark keeps the running values in its state store, and each
-batch upserts only the keys that it changed.
-"""
+"""Streams of raw ledger lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators.ledger import daily_intake
 from quarterbook.operators.restatements import ACCOUNT_KEY, latest_balances
 from quarterbook.plans.outputs import output_folder
-from quarterbook.sources.versioned import KeyedTable
-from quarterbook.streaming.arrivals import drain_into, read_arrivals
+from quarterbook.streaming.arrivals import keep_current, read_arrivals
 from quarterbook.streaming.state import large_state, small_state
 
 
@@ -27,10 +22,8 @@ def stream_latest_balances(
     """
     balances = latest_balances(read_arrivals(spark, data_dir, "ledger_lines", files_per_batch))
     folder = output_folder(spark, out_dir, "stream_latest_balances")
-    table = KeyedTable(spark, f"{folder}/balances", balances.schema, ACCOUNT_KEY)
     with large_state(spark):
-        drain_into(balances, table.upsert, folder)
-    return table.current()
+        return keep_current(balances, ACCOUNT_KEY, folder, "balances")
 
 
 def stream_daily_intake(
@@ -46,7 +39,5 @@ def stream_daily_intake(
     """
     days = daily_intake(read_arrivals(spark, data_dir, "ledger_lines", files_per_batch))
     folder = output_folder(spark, out_dir, "stream_daily_intake")
-    table = KeyedTable(spark, f"{folder}/daily_intake", days.schema, ["received_on"])
     with small_state(spark):
-        drain_into(days, table.upsert, folder)
-    return table.current()
+        return keep_current(days, ["received_on"], folder, "daily_intake")

@@ -3,25 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.core.joins import lookup_join
 from quarterbook.functions.money import total_of
-from quarterbook.operators.reports import exclude_unknown_region, line_totals, star_join
+from quarterbook.operators.reports import exclude_unknown_region
 from quarterbook.plans.outputs import output_folder
-from quarterbook.sources.versioned import KeyedTable, VersionedTable
 from quarterbook.sources.warehouse import FACT, read_dimension
-from quarterbook.streaming.arrivals import drain_into, read_arrivals
+from quarterbook.streaming.arrivals import keep_current, read_arrivals
+from quarterbook.streaming.state import large_state
 
 _REGION = ("uf", "data_referencia")
-_TOTALS = (
-    "uf string, data_referencia date, total decimal(25,2), line_count long, operator_count long"
-)
-
-
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_REGION).agg(
-        total_of("total").alias("total"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("operator_count").alias("operator_count"),
-    )
 
 
 def stream_region_totals(
@@ -32,25 +22,19 @@ def stream_region_totals(
 ) -> DataFrame:
     """Keep ``region_totals`` per state and quarter current as fact lines arrive.
 
-    What each batch adds per operator and date is kept in ``contributions``. An operator counts in
-    the first batch that has it for a date, so counts are exact without a set per state.
+    The first line of an operator for a date is joined by a marker without an amount. Counting the
+    markers gives exact numbers of operators without a set of them per state.
     """
-    lines = read_arrivals(spark, data_dir, FACT, files_per_batch)
+    lines = read_arrivals(spark, data_dir, FACT, files_per_batch).dropna(subset="valor_despesa")
     states = exclude_unknown_region(read_dimension(spark, data_dir)).select("cnpj", "uf")
+    markers = lines.select("cnpj", "data_referencia").dropDuplicates()
+    marked = lines.unionByName(markers, allowMissingColumns=True)
+    located = lookup_join(marked, states, ["cnpj"], "inner", spread_by=["fact_id", "valor_despesa"])
+    totals = located.groupBy(*_REGION).agg(
+        total_of("valor_despesa").alias("total"),
+        F.count("valor_despesa").alias("line_count"),
+        F.count_if(F.isnull("valor_despesa")).alias("operator_count"),
+    )
     folder = output_folder(spark, out_dir, "stream_region_totals")
-    totals = KeyedTable(spark, f"{folder}/region_totals", _TOTALS, _REGION)
-    contributions = VersionedTable(spark, f"{folder}/contributions", f"cnpj string, {_TOTALS}")
-
-    def store(batch: DataFrame, number: int) -> None:
-        key = F.struct("cnpj", "data_referencia").alias("key")
-        earlier = contributions.read_before(number).where("operator_count = 1")
-        arrived = (
-            star_join(line_totals(batch, "cnpj", "data_referencia"), states)
-            .select("*", key)
-            .join(earlier.select(key, F.lit(True).alias("is_counted")), "key", "left")
-            .withColumn("operator_count", F.col("is_counted").isNull().cast("long"))
-        )
-        totals.merge(_add_up(contributions.write(arrived, number).rows), number, _add_up)
-
-    drain_into(lines.select("cnpj", "data_referencia", "valor_despesa"), store, folder)
-    return totals.current()
+    with large_state(spark):
+        return keep_current(totals, _REGION, folder, "region_totals")

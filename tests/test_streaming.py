@@ -3,7 +3,8 @@
 import os
 import re
 from collections import defaultdict
-from datetime import UTC
+from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from quarterbook.catalog import jobs
 from quarterbook.sources.versioned import KeyedTable, VersionedTable
 from quarterbook.streaming import landing
 from tests import awkward, brute_force
-from tests.support import add_file, assert_rows, table_rows, write_tables
+from tests.support import add_file, assert_rows, settings, table_rows, tax_id, write_tables
 
 STREAMED_TABLES = {
     "stream_archive_ingest": "filing_archives",
@@ -105,10 +106,58 @@ def test_balances_keep_state_on_disk_and_leave_the_session_alone(spark, awkward_
     assert spark.conf.getAll == before
 
 
-def test_a_keyed_table_reads_only_the_steps_since_its_last_full_one(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], full_every=3)
+def test_an_empty_or_rejected_download_is_recorded_once_across_restarts(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, content in [("_empty.zip", b""), ("large.zip", b"A;B\n" + b"12;34\n" * 500_000)]:
+        (folder / name).write_bytes(content)
+        landing.stream_archive_ingest(spark, "", tmp_path / "a", landing_dir=str(folder))
+        landing.stream_registry_upsert(spark, "", tmp_path / "r", landing_dir=str(folder))
+    names = [("_empty.zip",), ("large.zip",)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/a/ingested.parquet").select("archive_name"), names)
+    assert_rows(spark.read.parquet(f"{tmp_path}/r/rejected_files").select("file_name"), names)
+
+
+def bytes_scanned(spark) -> int:
+    """What all tasks of the session have read from files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalInputBytes()
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_region_totals", "stream_expense_summary", "stream_registry_upsert"]
+)
+def test_a_late_batch_reads_no_more_than_an_early_one(spark, tmp_path, monkeypatch, name):
+    ids, day = [tax_id(number) for number in range(1, 41)], datetime(2025, 1, 1)
+    streamed = {
+        "fact_despesas": [(1, cnpj, day.date(), None, Decimal(1)) for cnpj in ids],
+        "consolidated_lines": [(1, cnpj, cnpj, "1", "2025", "1") for cnpj in ids],
+        "registry_files": [(cnpj, day, f"REG_ANS;CNPJ\n1;{cnpj}".encode()) for cnpj in ids],
+    }
+    dim = [(cnpj, None, None, None, cnpj) for cnpj in ids]
+    write_tables(tmp_path, {"dim_operadoras": dim, "operator_registry": []})
+    write_tables(tmp_path, streamed, files=len(ids))
+    totals, write = {}, VersionedTable.write
+
+    def write_and_measure(table, rows, version):
+        stored = write(table, rows, version)
+        totals.setdefault(table.path, []).append(bytes_scanned(spark))
+        return stored
+
+    monkeypatch.setattr(VersionedTable, "write", write_and_measure)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert jobs()[name](spark, tmp_path, files_per_batch=1).count() == len(ids)
+    scanned = max(totals.values(), key=len)
+    assert len(scanned) == len(ids)
+    assert 0 < scanned[-1] - scanned[-11] < 1.2 * (scanned[11] - scanned[1])
+
+
+def test_a_keyed_table_reads_only_the_steps_since_its_last_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     for step, key in enumerate(["a", None, "b", "a", None]):
-        table.upsert(spark.createDataFrame([(key, step)], table.schema), step)
+        table.write(spark.createDataFrame([(key, step)], table.schema), step)
+        table.compact(max_steps=3)
     assert_rows(table.current(), [("a", 3), ("b", 2), (None, 4)])
-    steps_read = {Path(file).parent.name for file in table.current().inputFiles()}
-    assert steps_read == {"version=3", "version=4"}
+    folders = (Path(file.removeprefix("file:")).parent for file in table.current().inputFiles())
+    assert set(folders) == {tmp_path / "snapshots" / "version=3", tmp_path / "version=4"}
