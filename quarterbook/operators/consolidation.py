@@ -1,11 +1,15 @@
 """From ledger lines, which know only a registration number, to lines of named companies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.columns import fill_sentinels, source_order
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import dedup_keep_first, first_of_many
+from quarterbook.core.sizing import fits_broadcast
+from quarterbook.core.storage import materialize
 from quarterbook.operators.ledger import (
     drop_zero_amounts,
     filter_account_prefix,
@@ -26,7 +30,7 @@ def attach_identity(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """
     order = source_order(lines)
     first_lines = first_of_many(lines.select("reg_ans", *order), ["reg_ans"], order).select(
-        "reg_ans", F.struct(*order).alias("first_line")
+        "reg_ans", F.struct(*order).alias("first_line"), "count"
     )
     entries = registry.select(
         F.col("registro_operadora").alias("reg_ans"),
@@ -34,6 +38,9 @@ def attach_identity(lines: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("cnpj").alias("CNPJ"),
         "razao_social",
     )
+    if not fits_broadcast(entries):
+        # The lines will be shuffled, and these counts also say which registrations to spread.
+        first_lines = materialize(first_lines)
     in_use = lookup_join(entries, first_lines, ["reg_ans"], "inner", spread_by=["entry_id"])
     first_names = dedup_keep_first(in_use, ["CNPJ"], ["first_line", "entry_id"]).select(
         "CNPJ", F.col("razao_social").alias("first_name")
@@ -43,7 +50,9 @@ def attach_identity(lines: DataFrame, registry: DataFrame) -> DataFrame:
     ).select(
         "reg_ans", "entry_id", "CNPJ", F.coalesce("first_name", "razao_social").alias("RazaoSocial")
     )
-    return lookup_join(lines, identities, ["reg_ans"], spread_by=order, bounded_by=entries)
+    return lookup_join(
+        lines, identities, ["reg_ans"], spread_by=order, bounded_by=entries, counts=first_lines
+    )
 
 
 def identified_expenses(ledger: DataFrame, registry: DataFrame) -> DataFrame:
@@ -51,7 +60,7 @@ def identified_expenses(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     return attach_identity(source_periods(parse_amounts(filter_account_prefix(ledger))), registry)
 
 
-def clean_expenses(identified: DataFrame) -> DataFrame:
+def clean_expenses(identified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop the zeros from ``identified_expenses`` and lay the rest out as consolidated lines."""
     lines = drop_zero_amounts(identified).select(
         *source_order(identified),
@@ -60,13 +69,14 @@ def clean_expenses(identified: DataFrame) -> DataFrame:
         F.col("trimestre").alias("Trimestre"),
         F.col("ano").alias("Ano"),
         F.col("amount").alias("ValorDespesas"),
+        *keep,
     )
     return fill_sentinels(lines, {"CNPJ": NOT_AVAILABLE, "RazaoSocial": NOT_AVAILABLE})
 
 
-def consolidate(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """The consolidated lines of a raw or already normalized ledger."""
-    return clean_expenses(identified_expenses(ledger, registry))
+def consolidate(ledger: DataFrame, registry: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The consolidated lines of a raw or normalized ledger, with its columns ``keep`` as well."""
+    return clean_expenses(identified_expenses(ledger, registry), keep)
 
 
 def as_consolidated(table: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Building the warehouse's expense fact and operator dimension, and keeping them up to date."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.columns import (
     MissingColumnError,
+    conform_schema,
     fill_sentinels,
     resolve_columns,
     source_order,
@@ -16,16 +19,23 @@ from quarterbook.functions.periods import written_date, written_quarter_start
 from quarterbook.operators.enrichment import dedup_registry, enrich_companies
 from quarterbook.operators.ledger import coerce_amounts
 from quarterbook.operators.validation import Rule, check_tax_ids
-from quarterbook.schemas import NOT_AVAILABLE, NOT_PROVIDED
+from quarterbook.schemas import NOT_AVAILABLE, NOT_PROVIDED, TABLES
 
 # The input column names that a load accepts. The first one present is used.
 DATE_NAMES = ("Data", "DATA", "data", "DATA_EVENTO")
-FACT_NAMES = {"cnpj": ("CNPJ", "cnpj"), "valor_despesa": ("ValorDespesas", "VALOR", "valor")}
+FACT_NAMES = {
+    "fact_id": ("fact_id", "record_id"),
+    "cnpj": ("CNPJ", "cnpj"),
+    "data_referencia": ("data_referencia",),
+    "conta_contabil": ("cd_conta_contabil", "conta_contabil"),
+    "valor_despesa": ("ValorDespesas", "VALOR", "valor"),
+}
 DIMENSION_NAMES = {
     "cnpj": ("CNPJ", "cnpj"),
     "razao_social": ("RazaoSocial", "RAZAO_SOCIAL"),
-    "uf": ("UF", "uf"),
+    "registro_ans": ("RegistroANS", "REGISTRO_ANS"),
     "modalidade": ("Modalidade", "MODALIDADE"),
+    "uf": ("UF", "uf"),
 }
 
 UNCLEAR_QUARTER = "Período Indefinido"
@@ -49,19 +59,30 @@ def with_fact_date(lines: DataFrame) -> DataFrame:
     return lines.withColumn("data_referencia", day)
 
 
+def with_fact_ids(valid: DataFrame) -> DataFrame:
+    """Number the lines from 1 in source order and without gaps, as ``fact_id``."""
+    return number_rows(valid, source_order(valid), "fact_id")
+
+
 def build_fact(valid: DataFrame) -> DataFrame:
-    """One fact row per valid line. Equal lines are legitimate and all stay."""
-    fact = resolve_columns(with_fact_date(valid), FACT_NAMES, keep=["data_referencia"])
-    return coerce_amounts(fact, "valor_despesa").select("cnpj", "data_referencia", "valor_despesa")
+    """One fact row per valid line. Equal lines are legitimate and all stay.
+
+    A row has the id of its line, or a new one if the lines have none. It has an account only if the
+    lines do, so that a report which needs accounts can tell that there are none.
+    """
+    if not set(FACT_NAMES["fact_id"]) & set(valid.columns):
+        valid = with_fact_ids(valid)
+    fact = resolve_columns(with_fact_date(valid), FACT_NAMES, optional=["conta_contabil"])
+    return coerce_amounts(fact, "valor_despesa").withColumn("fact_id", fact.fact_id.cast("long"))
 
 
 def build_dim(enriched: DataFrame) -> DataFrame:
     """One dimension row per tax id, described by its first enriched line."""
     order = source_order(enriched)
-    lines = resolve_columns(enriched, DIMENSION_NAMES, optional=["modalidade"], keep=order)
+    lines = resolve_columns(enriched, DIMENSION_NAMES, ["registro_ans", "modalidade"], keep=order)
     if "modalidade" not in lines.columns:
         lines = fill_sentinels(lines, {"modalidade": NOT_AVAILABLE})
-    return first_of_many(lines, ["cnpj"], order).select(*DIMENSION_NAMES)
+    return conform_schema(first_of_many(lines, ["cnpj"], order), TABLES["dim_operadoras"])
 
 
 def dim_of_valid(valid: DataFrame, registry: DataFrame) -> DataFrame:
@@ -73,7 +94,25 @@ def dim_of_valid(valid: DataFrame, registry: DataFrame) -> DataFrame:
 
 def described_fact(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Each fact row with its operator's dimension row."""
-    return lookup_join(fact, dim, ["cnpj"], "inner", spread_by=fact.columns)
+    return lookup_join(fact, dim, ["cnpj"], "inner", spread_by=["fact_id"])
+
+
+def key_faults(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """One row: how many keys of either table are null or repeated, and how many tax ids of the fact
+    have no operator. All three are 0 in a sound warehouse.
+    """
+
+    def bad_keys(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).count().where(f"count > 1 or {key} is null")
+
+    faults = {
+        "bad_fact_ids": bad_keys(fact, "fact_id"),
+        "bad_operator_ids": bad_keys(dim, "cnpj"),
+        "missing_operators": fact.select("cnpj").distinct().join(dim, "cnpj", "anti"),
+    }
+    named = (rows.select(F.lit(name).alias("fault")) for name, rows in faults.items())
+    counts = (F.count_if(F.col("fault") == name).alias(name) for name in faults)
+    return reduce(DataFrame.union, named).agg(*counts)
 
 
 def merge_dimension(stored: DataFrame, registry: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.core.storage import checkpoint
 from quarterbook.operators import portals
 from quarterbook.plans.outputs import output_folder
+from quarterbook.plans.stages import store_choice
 from quarterbook.sources.archives import read_archives
-from quarterbook.sources.stage_files import write_csv
+from quarterbook.sources.delimited import Paths
 from quarterbook.sources.tables import read_table
 
 
@@ -44,7 +44,7 @@ def collect_latest_archives(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    archives_path: str | None = None,
+    archives_path: Paths | None = None,
     n: int = 3,
 ) -> DataFrame:
     """Find each portal's latest archives and list those not yet landed in ``to_fetch.csv``.
@@ -54,14 +54,12 @@ def collect_latest_archives(
     if one of exactly its name has.
     """
     landed = read_archives(spark, data_dir, archives_path)
-    chosen = checkpoint(portals.latest_archives(_pages(spark, data_dir), landed, n))
     folder = output_folder(spark, out_dir, "collect_latest_archives")
-    write_csv(chosen.where("not already_landed").drop("already_landed"), f"{folder}/to_fetch.csv")
-    return chosen
+    return store_choice(_pages(spark, data_dir), landed, folder, n)
 
 
 def pending_archives(
-    spark: SparkSession, data_dir: str, archives_path: str | None = None
+    spark: SparkSession, data_dir: str, archives_path: Paths | None = None
 ) -> DataFrame:
     """The backfill list: every archive that the portals offer and that has not landed.
 

@@ -1,6 +1,7 @@
 """Jobs that run the whole flow, from raw input to a finished report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.core import storage
 from quarterbook.operators import reports, star, validation
@@ -9,11 +10,12 @@ from quarterbook.operators.ingest import ingested_lines
 from quarterbook.operators.summary import expense_summary
 from quarterbook.plans import stages
 from quarterbook.plans.outputs import output_folder, report
-from quarterbook.sources.archives import read_archives
+from quarterbook.sources.archives import only_named, read_archives
+from quarterbook.sources.delimited import Paths
 from quarterbook.sources.registry_files import read_registry
-from quarterbook.sources.stage_files import read_stage
+from quarterbook.sources.stage_files import deliver, read_stage
 from quarterbook.sources.tables import read_table, table_path, write_table
-from quarterbook.sources.warehouse import write_star
+from quarterbook.sources.warehouse import Star, write_star
 
 # The stages in order, and the table that each leaves for the next.
 STAGE_TABLES = {
@@ -48,7 +50,7 @@ def archives_to_summary(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    archives_path: str | None = None,
+    archives_path: Paths | None = None,
     registry_path: str | None = None,
     only: str | None = None,
 ) -> DataFrame:
@@ -81,6 +83,68 @@ def archives_to_summary(
     return rows
 
 
+def portals_to_consolidated(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    archives_path: Paths | None = None,
+    registry_path: str | None = None,
+) -> DataFrame:
+    """Choose each portal's latest archives, ingest only those, and deliver ``consolidated.csv``.
+
+    No other archive is opened. A chosen one that has not landed is listed in ``to_fetch.csv``, and
+    an unreadable one in ``ingest_faults.csv``; no older archive takes the place of either.
+    """
+    pages = read_table(spark, data_dir, "listing_pages")
+    landed = read_archives(spark, data_dir, archives_path)
+    registry = read_registry(spark, data_dir, registry_path)
+    folder = output_folder(spark, out_dir, "portals_to_consolidated")
+    with storage.scratch_space(spark):
+        names = stages.store_choice(pages, landed, folder).selectExpr("filename as archive_name")
+        ledger = stages.store_ingested(only_named(landed, names.distinct()), folder)
+        lines = stages.store_consolidated(ledger, registry, folder)
+    deliver(lines, f"{folder}/consolidated")
+    return lines
+
+
+def _load_ledger(spark: SparkSession, data_dir: str, folder: str, without_gaps: bool) -> Star:
+    """Store the quarantine and the star of the raw ledger. Ids ``without_gaps`` cost a sort."""
+    ledger = read_table(spark, data_dir, "ledger_lines")
+    registry = read_registry(spark, data_dir)
+    with storage.scratch_space(spark):
+        lines = validation.validate(consolidate(ledger, registry, keep=["cd_conta_contabil"]))
+        judged = storage.materialize(lines.withColumn("fact_id", F.monotonically_increasing_id()))
+        valid, rejected = validation.valid_rows(judged), validation.rejected_rows(judged)
+        numbered = star.with_fact_ids(valid.drop("RazaoSocial")) if without_gaps else valid
+        dim, fact = star.dim_of_valid(valid, registry), star.build_fact(numbered)
+        warehouse, quarantine = storage.side_by_side(
+            spark,
+            lambda: write_star(dim, fact, folder),
+            lambda: write_table(rejected.drop("fact_id"), table_path(folder, "rejected")),
+        )
+    report(spark, folder, "validate", rejected=quarantine.row_count)
+    return warehouse
+
+
+def ledger_to_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the raw ledger as a warehouse that every report can read, and show its lines.
+
+    The fact keeps each line's account and numbers the lines in source order, so loading twice gives
+    the same ids. Rejected lines go to the quarantine. The keys of what was stored are checked, and
+    a breach stops the job.
+    """
+    folder = output_folder(spark, out_dir, "ledger_to_warehouse")
+    warehouse = _load_ledger(spark, data_dir, folder, without_gaps=True)
+    faults = star.key_faults(*warehouse).first().asDict()
+    report(spark, folder, "keys", **faults)
+    if any(faults.values()):
+        raise ValueError(f"The warehouse in {folder} breaks its keys: {faults}.")
+    fact, dim = warehouse
+    return star.described_fact(fact, dim).select(*fact.columns, *dim.drop("cnpj").columns)
+
+
 def ledger_to_top_growth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -88,15 +152,5 @@ def ledger_to_top_growth(
 
     On the way it stores the quarantine and the star schema, and answers from the stored tables.
     """
-    ledger = read_table(spark, data_dir, "ledger_lines")
-    registry = read_registry(spark, data_dir)
     folder = output_folder(spark, out_dir, "ledger_to_top_growth")
-    judged = storage.materialize(validation.validate(consolidate(ledger, registry)))
-    valid = validation.valid_rows(judged)
-    warehouse, rejected = storage.side_by_side(
-        spark,
-        lambda: write_star(star.dim_of_valid(valid, registry), star.build_fact(valid), folder),
-        lambda: write_table(validation.rejected_rows(judged), table_path(folder, "rejected")),
-    )
-    report(spark, folder, "validate", rejected=rejected.row_count)
-    return reports.top_growth(*warehouse)
+    return reports.top_growth(*_load_ledger(spark, data_dir, folder, without_gaps=False))

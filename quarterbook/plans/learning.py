@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.models import categories, descriptions, filings, forecast, segments
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.tables import read_table
-from quarterbook.sources.warehouse import FACT, read_star
+from quarterbook.sources.warehouse import read_fact, read_star
 
 
 def forecast_operator_expenses(spark: SparkSession, data_dir: str, ahead: int = 0) -> DataFrame:
@@ -14,7 +14,7 @@ def forecast_operator_expenses(spark: SparkSession, data_dir: str, ahead: int =
     That quarter is held out, so the result shows how good the forecast is. With ``ahead`` of 1 the
     forecast is for the first quarter that has not been reported yet.
     """
-    return forecast.forecast_last_quarter(read_table(spark, data_dir, FACT), ahead)
+    return forecast.forecast_last_quarter(read_fact(spark, data_dir), ahead)
 
 
 def segment_operators(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
@@ -23,7 +23,7 @@ def segment_operators(spark: SparkSession, data_dir: str, k: int = 6) -> DataFra
     The mix is the share of each two-digit account group, so size plays no part. A large
     ``distance`` marks an operator that fits none of the ``k`` groups well.
     """
-    return segments.segment_operators(read_table(spark, data_dir, FACT), k)
+    return segments.segment_operators(read_fact(spark, data_dir, needs=["conta_contabil"]), k)
 
 
 def predict_operator_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def predict_operator_category(spark: SparkSession, data_dir: str) -> DataFrame:
     Operators whose tax id ends in 7, 8 or 9 are held out as the ``test`` fold. Comparing their
     stored and predicted category shows how far to trust the ``unknown`` fold.
     """
-    return categories.predict_categories(*read_star(spark, data_dir))
+    return categories.predict_categories(*read_star(spark, data_dir, needs=["conta_contabil"]))
 
 
 def classify_uncoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.core.storage import checkpoint, replaceable
+from quarterbook.core.storage import checkpoint
 from quarterbook.operators import dashboard, markets, reports, series
 from quarterbook.plans.outputs import output_folder
-from quarterbook.sources.stage_files import write_csv
-from quarterbook.sources.tables import read_table
-from quarterbook.sources.warehouse import FACT, read_star
+from quarterbook.sources.stage_files import write_csv, write_json
+from quarterbook.sources.warehouse import read_fact, read_star
 
 
 def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +14,7 @@ def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Its first and last date are the two that ``top_growth`` compares.
     """
-    return reports.warehouse_overview(read_table(spark, data_dir, FACT))
+    return reports.warehouse_overview(read_fact(spark, data_dir))
 
 
 def top_growth(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -50,7 +49,7 @@ def region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's total and mean line in each quarter."""
-    return reports.period_mean(reports.period_totals(read_table(spark, data_dir, FACT)))
+    return reports.period_mean(reports.period_totals(read_fact(spark, data_dir)))
 
 
 def market_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def market_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the rows behind ``above_market``. The yardstick is the mean of all single lines of the
     date, not of operators' totals.
     """
-    return reports.market_benchmark(read_table(spark, data_dir, FACT))
+    return reports.market_benchmark(read_fact(spark, data_dir))
 
 
 def above_market(spark: SparkSession, data_dir: str, min_periods: int = 2) -> DataFrame:
@@ -92,7 +91,7 @@ def dashboard_statistics(
     """
     record = dashboard.statistics(*read_star(spark, data_dir))
     path = f"{output_folder(spark, out_dir, 'dashboard_statistics')}/statistics.json"
-    record.write.json(replaceable(record, path), mode="overwrite", ignoreNullFields=False)
+    write_json(record, path)
     return dashboard.statistics_rows(spark.read.schema(record.schema).json(path))
 
 
@@ -102,7 +101,7 @@ def localized_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Money reads ``1.234,50``, with a third decimal only where a mean needs it, and a date
     ``01/04/2025``.
     """
-    rows = checkpoint(reports.localized_report(read_table(spark, data_dir, FACT)))
+    rows = checkpoint(reports.localized_report(read_fact(spark, data_dir)))
     write_csv(rows, f"{output_folder(spark, out_dir, 'localized_report')}/report.csv")
     return rows
 
@@ -113,7 +112,7 @@ def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     Growth is in percent, and null if that earlier quarter is missing or not above zero.
     ``trailing_total`` covers the last four calendar quarters.
     """
-    return series.quarterly_growth(read_table(spark, data_dir, FACT))
+    return series.quarterly_growth(read_fact(spark, data_dir))
 
 
 def quarterly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,7 @@ def quarterly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     ``trend`` is the least-squares change per calendar quarter, and quarters without lines are left
     out.
     """
-    return series.quarterly_volatility(read_table(spark, data_dir, FACT))
+    return series.quarterly_volatility(read_fact(spark, data_dir))
 
 
 def above_peer_streaks(spark: SparkSession, data_dir: str, min_quarters: int = 2) -> DataFrame:
@@ -141,7 +140,7 @@ def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     An operator is expected from its own first quarter to the warehouse's last. ``has_resumed``
     tells a pause from an end.
     """
-    return series.filing_gaps(read_table(spark, data_dir, FACT))
+    return series.filing_gaps(read_fact(spark, data_dir))
 
 
 def growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +148,7 @@ def growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     On each row ``previous_total`` and the four parts add up to ``total``.
     """
-    return series.growth_bridge(read_table(spark, data_dir, FACT))
+    return series.growth_bridge(read_fact(spark, data_dir))
 
 
 def region_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,4 +184,5 @@ def expense_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> Da
     A misread decimal point makes an amount a hundred times too large. A line is listed if it is
     more than ``factor`` times above or below the exact median of at least five positive lines.
     """
-    return markets.expense_outliers(read_table(spark, data_dir, FACT), factor)
+    fact = read_fact(spark, data_dir, needs=["fact_id", "conta_contabil"])
+    return markets.expense_outliers(fact, factor)

@@ -1,4 +1,4 @@
-"""The five stages from archives to summary, each stored as a table for the next.
+"""The stages from portal pages to summary, each stored as a table for the next.
 
 The jobs in ``expenses`` run one stage and deliver it as text; ``full_run`` chains them all. Row
 counts are taken while writing, so reporting them costs no pass over the data.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core import storage
-from quarterbook.operators import consolidation, enrichment, ingest, validation
+from quarterbook.operators import consolidation, enrichment, ingest, portals, validation
 from quarterbook.operators.summary import sort_summary
 from quarterbook.plans.outputs import log, report
 from quarterbook.sources.blocks import OK
@@ -26,6 +26,13 @@ class Verdicts(NamedTuple):
     rejected: DataFrame
 
 
+def store_choice(pages: DataFrame, landed: DataFrame, folder: str, n: int = 3) -> DataFrame:
+    """Choose each portal's ``n`` latest archives, and list those not landed in ``to_fetch.csv``."""
+    chosen = storage.materialize(portals.latest_archives(pages, landed, n))
+    write_csv(chosen.where("not already_landed").drop("already_landed"), f"{folder}/to_fetch.csv")
+    return chosen
+
+
 def store_ingested(archives: DataFrame, folder: str) -> DataFrame:
     """Unpack the archives into ``ingested`` and list what was unreadable in ``ingest_faults``."""
     rows, fault_count = storage.counting(ingest.consolidate_files(archives), F.col("status") != OK)

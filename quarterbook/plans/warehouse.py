@@ -34,13 +34,17 @@ def _load(
     enriched_path: str | None,
 ) -> Star:
     lines_path = valid_path or enriched_path
-    valid = read_stage(spark, lines_path) if lines_path else read_valid(spark, data_dir)
-    fact = star.build_fact(valid)
-    if enriched_path:
-        dim = star.build_dim(read_stage(spark, enriched_path))
-    else:
-        dim = star.dim_of_valid(valid, read_registry(spark, data_dir))
-    return warehouse.write_star(dim, fact, folder)
+    with storage.scratch_space(spark):
+        if lines_path:
+            valid = read_stage(spark, lines_path)
+        else:
+            valid = storage.materialize(read_valid(spark, data_dir))
+        fact = star.build_fact(valid)
+        if enriched_path:
+            dim = star.build_dim(read_stage(spark, enriched_path) if valid_path else valid)
+        else:
+            dim = star.dim_of_valid(valid, read_registry(spark, data_dir))
+        return warehouse.write_star(dim, fact, folder)
 
 
 def load_star_schema(
@@ -53,10 +57,13 @@ def load_star_schema(
     """Replace the stored fact and dimension, and show each fact row with its operator.
 
     The fact has a row per valid line, dated on its quarter's first day, and the dimension a row per
-    tax id. Both can be queried by name in SQL afterwards, and ``out_dir`` can feed any report.
+    tax id. Both can be queried by name in SQL afterwards, and ``out_dir`` can feed the reports.
+    Consolidated lines have no accounts; for reports on those, load with ``ledger_to_warehouse``.
     """
     folder = output_folder(spark, out_dir, "load_star_schema")
-    return star.described_fact(*_load(spark, data_dir, folder, valid_path, enriched_path))
+    return star.described_fact(*_load(spark, data_dir, folder, valid_path, enriched_path)).select(
+        "cnpj", "data_referencia", "valor_despesa", "razao_social", "uf", "modalidade"
+    )
 
 
 def _answer(name: str, stored: Star, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarterbook.core import storage
-from quarterbook.core.columns import MissingColumnError, source_order
+from quarterbook.core.columns import MissingColumnError, has_unique_order, source_order
 from quarterbook.core.ordering import number_rows
 from quarterbook.core.sizing import widen_shuffles_for
 from quarterbook.schemas import POSITIONS
@@ -53,6 +53,11 @@ def deliver(rows: DataFrame, path: str) -> None:
     )
 
 
+def write_json(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` in place of the files at ``path``, one record to a line and nulls included."""
+    rows.write.json(storage.replaceable(rows, path), mode="overwrite", ignoreNullFields=False)
+
+
 def _reader(spark: SparkSession):
     return spark.read.options(**_DIALECT, multiLine=True, charToEscapeQuoteEscaping='"')
 
@@ -69,8 +74,8 @@ def scan_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_stage(spark: SparkSession, path: str, required: StructType | None = None) -> DataFrame:
     """Read what an earlier stage wrote, as a table or as text, and check for ``required``.
 
-    Text columns get the types declared in ``required``; those beyond it stay text. Rows that do
-    not say where they stood in their source get a ``record_id`` in order of file and line.
+    Text columns get the types declared in ``required``; those beyond it stay text. Rows without a
+    position of their own get a ``record_id``, in order of any that they share, of file and of line.
     """
     required = required or StructType()
     sample = storage.first_data_file(spark, path)
@@ -88,9 +93,10 @@ def read_stage(spark: SparkSession, path: str, required: StructType | None = Non
     if missing:
         raise MissingColumnError(f"{path} lacks the columns {missing}; it has {rows.columns}.")
     widen_shuffles_for(rows)
-    if source_order(rows):
+    if has_unique_order(rows):
         return rows
     # A text file is read by one task from start to end, so this id grows along it.
     place = F.col("_metadata.row_index") if is_table else F.monotonically_increasing_id()
     located = rows.withColumns({"_file": F.col("_metadata.file_path"), "_place": place})
-    return number_rows(located, ["_file", "_place"], "record_id").drop("_file", "_place")
+    order = [*source_order(rows), "_file", "_place"]
+    return number_rows(located, order, "record_id").drop("_file", "_place")

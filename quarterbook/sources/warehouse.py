@@ -1,11 +1,12 @@
 """The stored star schema and the quarantine."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.core import storage
-from quarterbook.core.columns import conform_schema
+from quarterbook.core.columns import MissingColumnError, conform_schema
 from quarterbook.operators.validation import rejected_rows, valid_rows
 from quarterbook.schemas import TABLES
 from quarterbook.sources.tables import Stored, read_table, table_path, write_table
@@ -39,8 +40,20 @@ def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DIMENSION)
 
 
-def read_star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(read_table(spark, data_dir, FACT), read_dimension(spark, data_dir))
+def read_fact(spark: SparkSession, data_dir: str, needs: Sequence[str] = ()) -> DataFrame:
+    """The expense lines. A column that is not stored reads as null, unless the job ``needs`` it."""
+    fact, path = read_table(spark, data_dir, FACT), table_path(data_dir, FACT)
+    if needs and (file := storage.first_data_file(spark, path)):
+        if missing := sorted(set(needs) - set(spark.read.parquet(file).columns)):
+            raise MissingColumnError(
+                f"{path} lacks the columns {missing}, which this job needs. "
+                "ledger_to_warehouse loads a fact that has them."
+            )
+    return fact
+
+
+def read_star(spark: SparkSession, data_dir: str, needs: Sequence[str] = ()) -> Star:
+    return Star(read_fact(spark, data_dir, needs), read_dimension(spark, data_dir))
 
 
 def has_fact_by_date(spark: SparkSession, folder: str) -> bool:
@@ -52,18 +65,23 @@ def has_fact_by_date(spark: SparkSession, folder: str) -> bool:
     return file is None or "/data_referencia=" in file
 
 
+def _by_date(fact: DataFrame) -> DataFrame:
+    """Bring each date into as few tasks as its size allows, so that it gets few, large files."""
+    return fact.hint("rebalance", "data_referencia")
+
+
 def write_fact(fact: DataFrame, folder: str) -> Stored:
     """Replace the fact.
 
     It has a directory per date, so one quarter is read without the others, and files sorted by tax
     id, so a lookup of one operator skips most of their pages.
     """
-    return write_table(fact, table_path(folder, FACT), ["data_referencia"], sort_by=["cnpj"])
+    return write_table(_by_date(fact), table_path(folder, FACT), ["data_referencia"], ["cnpj"])
 
 
 def overwrite_quarters(lines: DataFrame, folder: str) -> None:
     """Replace the dates of the stored fact that occur in ``lines``; other files are not touched."""
-    writer = lines.sortWithinPartitions("data_referencia", "cnpj").write
+    writer = _by_date(lines).sortWithinPartitions("data_referencia", "cnpj").write
     writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(table_path(folder, FACT), mode="overwrite", partitionBy="data_referencia")
 
@@ -91,13 +109,14 @@ def write_quarantine(
 ) -> tuple[Stored, Stored]:
     """Store each judged line in exactly one of two tables; only rejected ones keep the reason.
 
-    If either path may not be replaced, neither is.
+    If either path may not be replaced, neither is. The lines are judged once, for the first table,
+    and cached for the second.
     """
     for path in (valid_path, rejected_path):
         storage.replaceable(judged, path)
-    valid, rejected = storage.side_by_side(
-        judged.sparkSession,
-        lambda: write_table(valid_rows(judged), valid_path),
-        lambda: write_table(rejected_rows(judged), rejected_path),
-    )
-    return valid, rejected
+    judged.persist()
+    try:
+        valid = write_table(valid_rows(judged), valid_path)
+        return valid, write_table(rejected_rows(judged), rejected_path)
+    finally:
+        judged.unpersist()

@@ -157,6 +157,43 @@ def test_a_complete_run_is_replaced_by_the_next(spark, raw, tmp_path):
     assert len(delivered_rows(tmp_path / "summary.csv.gz")) == 1
 
 
+def test_only_the_archives_that_the_portals_offer_last_are_consolidated(spark, raw, tmp_path):
+    def page(*links: str) -> str:
+        return "".join(f'<a href="{link}">x</a>' for link in links)
+
+    def archive(name: str, text: str) -> tuple:
+        return f"{name}.zip", datetime(2026, 1, 1), zipped([(f"{name}.csv", text.encode())])
+
+    offered = page(*(f"{quarter}T2025.zip" for quarter in (1, 2, 3, 4)))
+    portals = ["https://one.example/", "https://mirror.example/"]
+    tables = {
+        "listing_pages": [
+            *((url, True, page("2025/")) for url in portals),
+            *((f"{url}2025/", False, offered) for url in portals),
+        ],
+        "filing_archives": [
+            archive("1T2025", FIRST_QUARTER),
+            archive("2T2025", SECOND_QUARTER),
+            archive("3T2025", ""),
+        ],
+    }
+    data_dir, out = write_tables(tmp_path, tables), tmp_path / "out"
+    lines = full_run.portals_to_consolidated(spark, data_dir, out, None, raw["registry_path"])
+    expected = [
+        (1, 1, ALFA, "ALFA SAÚDE", 1800),
+        (2, 3, BETA, "BETA", 400),
+        (3, 1, ALFA, "ALFA SAÚDE", -50),
+        (4, 5, "11222333000180", "DELTA", -10),
+        (5, 6, "10000008000101", "N/A", 70),
+        (6, None, "N/A", "N/A", 80),
+    ]
+    origin = "2T2025.zip", "2T2025.csv"
+    assert_rows(lines, [(*origin, *line, 2, 2025, amount) for *line, amount in expected])
+    assert {row["filename"] for row in delivered_rows(out / "to_fetch.csv")} == {"4T2025.zip"}
+    assert reported(out, "ingest") == {"lines": 6, "faults": 1}
+    assert len(delivered_rows(out / "consolidated.csv.gz")) == len(expected)
+
+
 def test_the_command_line_runs_a_job_and_explains_a_missing_input(spark, out, tmp_path, capsys):
     assert main(["top_regions", str(out), "--k", "1", "--save", f"{tmp_path}/result"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/result").select("uf"), [("SP",)])
