@@ -3,7 +3,7 @@
 Relatives are found by sorting codes or by cutting them short, never by comparing each with all.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +15,16 @@ from quarterbook.functions.money import ratio, total_of
 from quarterbook.functions.text import is_all_digits
 from quarterbook.operators.ledger import (
     filter_account_prefix,
+    is_expense,
     parse_amounts,
     placed_lines,
     source_periods,
 )
+from quarterbook.operators.restatements import QUARTER, latest_archives
+from quarterbook.schemas import TOTAL
 
 FILING = ("archive_name", "arquivo_origem", "reg_ans")
+REVENUE_CLASS = "3"
 ROLLUP_LEVELS = 3
 
 # Finding parents by sorting takes a window column per code length, so deeper charts are joined.
@@ -29,26 +33,33 @@ MAX_SORTED_LEVELS = 16
 # 2^14 registers per sketch: a standard error of 0.8 percent in at most 16 KB.
 SKETCH_BITS = 14
 
+_SUMS = ("line_count", "balance", "gross")
 
-def _coded_lines(ledger: DataFrame) -> DataFrame:
-    """The lines that belong to a filing and have a plain numeric ``code``."""
-    code = F.col("cd_conta_contabil")
-    return ledger.where(F.col("reg_ans").isNotNull() & is_all_digits(code)).select(
-        *FILING, code.alias("code"), "vl_saldo_final"
-    )
 
+def _balances(ledger: DataFrame, filing: Sequence[str] = FILING) -> DataFrame:
+    """The lines and sums of each plain numeric ``code`` in each ``filing``.
 
-def _code_lengths(ledger: DataFrame) -> list[int]:
-    """The few lengths that codes have, ascending. Only there can cutting a code give another."""
-    lengths = _coded_lines(ledger).select(F.length("code")).distinct().collect()
-    return sorted(length for (length,) in lengths) or [1]
+    They are stored, since all that follows takes several passes and the ledger should take one.
+    """
+    code, amount = F.col("cd_conta_contabil"), F.col("amount")
+    return materialize(
+        parse_amounts(ledger.where(F.col("reg_ans").isNotNull() & is_all_digits(code)))
+        .groupBy(*filing, code.alias("code"))
+        .agg(
+            F.count("*").alias("line_count"),
+            total_of(amount).alias("balance"),
+            total_of(amount, amount > 0).alias("gross"),
+        )
+    )
 
 
-def _balances(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*FILING, "code").agg(total_of("amount").alias("balance"))
+def _parent_lengths(balances: DataFrame) -> list[int]:
+    """The few lengths at which cutting a code can give another: all that occur but the longest."""
+    lengths = balances.select(F.length("code")).distinct().collect()
+    return sorted(length for (length,) in lengths)[:-1] or [1]
 
 
-def _parents_by_sorting(lines: DataFrame, lengths: list[int]) -> DataFrame:
+def _parents_by_sorting(balances: DataFrame, lengths: list[int]) -> DataFrame:
     """Each code's ``parent`` in one shuffle, for filings that fit a task.
 
     In sorted order, the only candidate of each length is the last code of that length so far.
@@ -62,16 +73,12 @@ def _parents_by_sorting(lines: DataFrame, lengths: list[int]) -> DataFrame:
     parent = F.coalesce(
         *(F.when(code.startswith(F.col(f"{name}.code")), F.col(name)) for name in candidates)
     )
-    return (
-        _balances(lines.repartition(*FILING))
-        .withColumns({name: last.over(earlier) for name, last in candidates.items()})
-        .select(*FILING, "balance", parent.alias("parent"))
-    )
+    placed = balances.withColumns({name: last.over(earlier) for name, last in candidates.items()})
+    return placed.select(*FILING, "balance", parent.alias("parent"))
 
 
-def _parents_by_joining(lines: DataFrame, lengths: list[int]) -> DataFrame:
+def _parents_by_joining(balances: DataFrame, lengths: list[int]) -> DataFrame:
     """The same for filings of any size, by looking up each shorter form of a code."""
-    balances = materialize(_balances(lines))
     candidates = (
         balances.withColumn("size", F.explode(F.lit(lengths)))
         .where(F.col("size") < F.length("code"))
@@ -92,42 +99,68 @@ def parent_account_check(ledger: DataFrame) -> DataFrame:
     def mismatches(filings: DataFrame, find_parents: Callable[..., DataFrame]) -> DataFrame:
         parent = F.expr("parent.code as cd_conta_contabil"), F.expr("parent.balance as reported")
         return (
-            find_parents(parse_amounts(_coded_lines(filings)), lengths)
+            find_parents(filings, lengths)
             .where("parent is not null")
             .groupBy(*FILING, *parent)
             .agg(total_of("balance").alias("children_total"), F.count("*").alias("child_count"))
             .where("reported != children_total")
         )
 
-    # The longest codes are nobody's parent.
-    lengths = _code_lengths(ledger)[:-1] or [1]
+    balances = _balances(ledger)
+    lengths = _parent_lengths(balances)
     if len(lengths) > MAX_SORTED_LEVELS:
-        return mismatches(ledger, _parents_by_joining)
-    ordinary, heavy = split_heavy(ledger, FILING)
+        return mismatches(balances, _parents_by_joining)
+    ordinary, heavy = split_heavy(balances, FILING)
     found = mismatches(ordinary, _parents_by_sorting)
     return found if heavy is None else found.union(mismatches(heavy, _parents_by_joining))
 
 
-def expense_accounts(ledger: DataFrame) -> DataFrame:
-    """Each filing's expense accounts with their lines and sums, and whether they are leaves.
+def _with_leaves(balances: DataFrame, filing: Sequence[str] = FILING) -> DataFrame:
+    """The ``_balances`` of each ``account``, and whether it ``is_leaf``.
 
-    Each line is counted under its own code and leaves a mark under the codes above it, so one
-    aggregation finds the codes that nothing in their filing extends.
+    Each code leaves a mark under the codes above it, so one aggregation finds the codes that
+    nothing in their filing extends.
     """
-    expenses = filter_account_prefix(ledger)
-    is_own = F.col("size") == F.length("code")
+    size, is_own = F.col("size"), F.col("size") == F.length("code")
+    sizes = F.array_union(F.lit(_parent_lengths(balances)), F.array(F.length("code")))
+    own = (F.max(F.when(is_own, F.col(name))).alias(name) for name in _SUMS)
+    return (
+        balances.withColumn("size", F.explode(sizes))
+        .where(size <= F.length("code"))
+        .groupBy(*filing, F.left("code", size).alias("account"))
+        .agg(*own, F.bool_and(is_own).alias("is_leaf"))
+        .where(F.col("line_count") > 0)
+    )
+
+
+def expense_accounts(ledger: DataFrame) -> DataFrame:
+    """Each filing's expense accounts with their lines and sums, and whether they are leaves."""
+    return _with_leaves(_balances(filter_account_prefix(ledger)))
+
+
+def expense_to_revenue(ledger: DataFrame) -> DataFrame:
+    """Per registration and quarter, revenue and expenses on the leaves of its latest filing."""
+    in_classes = ledger.where(is_expense() | F.col("cd_conta_contabil").startswith(REVENUE_CLASS))
+    delivery = [*QUARTER, "archive_name"]
+    balances = _balances(source_periods(in_classes), delivery)
+    is_revenue = F.col("account").startswith(REVENUE_CLASS)
+    revenue, expenses = F.col("revenue"), F.col("expenses")
     return (
-        parse_amounts(_coded_lines(expenses))
-        .withColumn("size", F.explode(F.lit(_code_lengths(expenses))))
-        .where(F.col("size") <= F.length("code"))
-        .groupBy(*FILING, F.left("code", "size").alias("account"))
+        _with_leaves(balances, delivery)
+        .where("is_leaf")
+        .groupBy(*delivery)
         .agg(
-            F.count_if(is_own).alias("line_count"),
-            total_of("amount", is_own).alias("balance"),
-            total_of("amount", is_own & (F.col("amount") > 0)).alias("gross"),
-            F.bool_and(is_own).alias("is_leaf"),
+            total_of("balance", is_revenue).alias("revenue"),
+            total_of("balance", ~is_revenue).alias("expenses"),
+        )
+        .join(latest_archives(ledger), delivery, "semi")
+        .select(
+            *QUARTER,
+            revenue,
+            expenses,
+            (revenue - expenses).cast(TOTAL).alias("surplus"),
+            ratio(expenses, revenue).alias("expense_ratio"),
         )
-        .where(F.col("line_count") > 0)
     )
 
 

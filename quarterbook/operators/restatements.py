@@ -16,8 +16,17 @@ from quarterbook.operators.ledger import (
 
 CURRENT, SUPERSEDED, UNPLACED = "current", "superseded", "unplaced"
 
-_QUARTER = ("reg_ans", "ano", "trimestre")
-ACCOUNT_KEY = (*_QUARTER, "cd_conta_contabil")
+QUARTER = ("reg_ans", "ano", "trimestre")
+ACCOUNT_KEY = (*QUARTER, "cd_conta_contabil")
+
+
+def latest_archives(ledger: DataFrame) -> DataFrame:
+    """The archives of ``latest_filings`` alone, for which no amount has to be read."""
+    sendings = ledger.groupBy("reg_ans", "archive_name", "arquivo_origem", "received_at").agg(
+        F.max("line_id").alias("line_id")
+    )
+    latest = F.max_by("archive_name", F.struct("received_at", "line_id")).alias("archive_name")
+    return where_computed(source_periods(sendings), is_placed()).groupBy(*QUARTER).agg(latest)
 
 
 def latest_filings(ledger: DataFrame) -> DataFrame:
@@ -36,7 +45,7 @@ def latest_filings(ledger: DataFrame) -> DataFrame:
     )
     deliveries = (
         where_computed(source_periods(sendings), is_placed())
-        .groupBy(*_QUARTER, "archive_name")
+        .groupBy(*QUARTER, "archive_name")
         .agg(
             F.max(F.struct("received_at", "line_id")).alias("last_line"),
             F.sum("line_count").alias("kept_count"),
@@ -45,10 +54,10 @@ def latest_filings(ledger: DataFrame) -> DataFrame:
     )
     latest = F.max(F.struct("last_line", "archive_name", "kept_count", "expense_total"))
     return (
-        deliveries.groupBy(*_QUARTER)
+        deliveries.groupBy(*QUARTER)
         .agg(latest.alias("latest"), F.sum("kept_count").alias("line_count"))
         .select(
-            *_QUARTER,
+            *QUARTER,
             "latest.archive_name",
             "latest.kept_count",
             F.expr("line_count - latest.kept_count").alias("superseded_count"),
@@ -61,15 +70,22 @@ def with_standing(ledger: DataFrame, filings: DataFrame) -> DataFrame:
     """Add each line's ``standing``: current, superseded, or unplaced for want of id or period.
 
     Most quarters are filed once, so the lines are joined only with those that were restated.
+    ``filings`` also says which quarters are heavy. Unplaced lines, which it does not count, are
+    kept apart by their ids.
     """
+    filings = filings.withColumn("stray", F.lit(0).cast("long"))
+    key = [*QUARTER, "stray"]
+    counts = filings.select(*key, F.expr("kept_count + superseded_count").alias("count"))
     restated = filings.where(F.col("superseded_count") > 0)
-    winners = restated.select(*_QUARTER, F.col("archive_name").alias("winner"))
+    winners = restated.select(*key, F.col("archive_name").alias("winner"))
     standing = (
         F.when(~is_placed(), UNPLACED)
         .when(F.col("winner") != F.col("archive_name"), SUPERSEDED)
         .otherwise(CURRENT)
     )
-    matched = lookup_join(source_periods(ledger), winners, _QUARTER, spread_by=["line_id"])
+    stray = F.when(is_placed(), 0).otherwise(F.col("line_id"))
+    lines = source_periods(ledger).withColumn("stray", stray)
+    matched = lookup_join(lines, winners, key, spread_by=["line_id"], counts=counts)
     return matched.select(*ledger.columns, standing.alias("standing"))
 
 
@@ -104,7 +120,7 @@ def balance_continuity(ledger: DataFrame) -> DataFrame:
         .agg(latest.alias("latest"))
         .select(*ACCOUNT_KEY, opening.alias("opened_at"), closed_at.alias("closed_at"))
         .withColumn("gap", F.abs(F.col("opened_at") - F.col("closed_at")))
-        .groupBy(*_QUARTER)
+        .groupBy(*QUARTER)
         .agg(
             F.count(gap).alias("compared_count"),
             F.count_if(gap > 0).alias("break_count"),

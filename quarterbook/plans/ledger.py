@@ -114,6 +114,16 @@ def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_rollup(_lines(spark, data_dir))
 
 
+def expense_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each operator's quarterly expenses against its revenue, whatever its size.
+
+    Only the latest filing of a quarter counts, and in it only accounts with nothing below them. An
+    ``expense_ratio`` above 1 marks an operator that spends more than it earns; it is null unless
+    there is revenue.
+    """
+    return accounts.expense_to_revenue(_lines(spark, data_dir))
+
+
 def parent_account_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find summary accounts that do not equal the sum of the accounts below them.
 

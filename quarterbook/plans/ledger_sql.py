@@ -84,3 +84,18 @@ children AS (
 SELECT archive_name, arquivo_origem, reg_ans, code AS cd_conta_contabil, balance AS reported,
     {total("child_balance")} AS children_total, count(*) AS child_count
 FROM children GROUP BY ALL HAVING sum(child_balance) <> balance"""
+
+EXPENSE_TO_REVENUE = rf"""WITH {LEDGER},
+kept AS (
+    SELECT reg_ans, ano, trimestre, cd_conta_contabil AS code, amount
+    FROM ledger SEMI JOIN ({APPLY_RESTATEMENTS}) USING (reg_ans, ano, trimestre, archive_name)
+    WHERE regexp_full_match(cd_conta_contabil, '[34]\d*')),
+leaves AS (
+    FROM kept a WHERE NOT EXISTS (
+        FROM kept b WHERE a.reg_ans = b.reg_ans AND a.ano = b.ano AND a.trimestre = b.trimestre
+            AND starts_with(b.code, a.code) AND b.code <> a.code))
+SELECT reg_ans, ano, trimestre, {total("amount", "code[1] = '3'")} AS revenue,
+    {total("amount", "code[1] = '4'")} AS expenses,
+    CAST(revenue - expenses AS DECIMAL(25,2)) AS surplus,
+    CASE WHEN revenue > 0 THEN expenses / revenue END AS expense_ratio
+FROM leaves GROUP BY reg_ans, ano, trimestre"""
