@@ -182,25 +182,38 @@ def star_integrity_check(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def first_digit_screen(fact: DataFrame, min_lines: int = 50) -> DataFrame:
-    """Per operator, how far the first digits of its positive amounts are from Benford's law."""
-    amount, lines = F.col("valor_despesa"), F.col("line_count")
-    first_digit = F.left((amount * 100).cast("long").cast("string"), F.lit(1))
-    counts = F.array(*(F.count_if(F.col("digit") == str(digit)) for digit in FIRST_DIGIT_SHARES))
-    shares = list(FIRST_DIGIT_SHARES.values())
-    excesses = [F.col("counts")[index] / lines - share for index, share in enumerate(shares)]
-    deviation = sum(map(F.abs, excesses)) / len(excesses)
-    chi_square = lines * sum(excess**2 / share for excess, share in zip(excesses, shares))
+    """Per operator, how far the first digits of its positive amounts are from Benford's law.
+
+    An account comes back every quarter with much the same amount, which is no new evidence. So the
+    lines of one account, or of one amount where there is no account, are a series that counts once.
+    """
+    amount, series = F.col("valor_despesa"), F.col("series_count")
+    digit = F.when(amount > 0, F.left((amount * 100).cast("long").cast("string"), F.lit(1)))
+    shares = {f"digit_{number}": share for number, share in FIRST_DIGIT_SHARES.items()}
+    own_shares = (
+        F.try_divide(F.count_if(F.col("digit") == str(number)), F.count("digit")).alias(name)
+        for number, name in zip(FIRST_DIGIT_SHARES, shares)
+    )
+    is_scored = F.col("line_count") >= min_lines
+    excesses = [F.when(is_scored, F.col(name) - share) for name, share in shares.items()]
+    chi_square = series * sum(gap**2 / share for gap, share in zip(excesses, shares.values()))
     is_unlikely = F.col("chi_square") > SUSPECT_CHI_SQUARE
     return (
-        fact.where(F.col("cnpj").isNotNull() & (amount > 0))
-        .withColumn("digit", first_digit)
+        fact.where(F.col("cnpj").isNotNull())
+        .withColumn("digit", digit)
+        .groupBy("cnpj", "conta_contabil", F.when(F.isnull("conta_contabil"), amount))
+        .agg(F.count("digit").alias("lines"), *own_shares)
         .groupBy("cnpj")
-        .agg(F.count("*").alias("line_count"), counts.alias("counts"))
-        .where(lines >= min_lines)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count_if(F.col("lines") > 0).alias("series_count"),
+            *(F.avg(name).alias(name) for name in shares),
+        )
         .select(
             "cnpj",
-            lines,
-            deviation.alias("mean_deviation"),
+            "line_count",
+            series,
+            (sum(map(F.abs, excesses)) / len(excesses)).alias("mean_deviation"),
             chi_square.alias("chi_square"),
             F.array_position(F.array(*excesses), F.greatest(*excesses)).alias("excess_digit"),
         )

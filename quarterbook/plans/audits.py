@@ -6,7 +6,7 @@ from quarterbook.operators import audits, reconciliation
 from quarterbook.plans.outputs import output_folder
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.tables import read_table, table_path, write_table
-from quarterbook.sources.warehouse import FACT, read_star
+from quarterbook.sources.warehouse import read_fact, read_star
 
 
 def _ledger_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -79,14 +79,15 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     operator needs a valid tax id, some expenses and values within their declared lengths. A row
     names the rule and the key of the row that breaks it.
     """
-    return audits.star_integrity_check(*read_star(spark, data_dir))
+    return audits.star_integrity_check(*read_star(spark, data_dir, needs=["fact_id"]))
 
 
 def first_digit_screen(spark: SparkSession, data_dir: str, min_lines: int = 50) -> DataFrame:
     """Screen each operator's amounts for first digits that real bookings would hardly have.
 
     Estimated, capped or invented figures break Benford's law although no single line stands out.
-    Operators with at least ``min_lines`` positive lines get a row, and ``excess_digit`` says which
-    of their amounts to look at first. A suspect result is a reason to look, not a finding.
+    Every operator gets a row, with scores if it has at least ``min_lines`` positive lines, and
+    ``excess_digit`` says which amounts to look at first. A suspect result is a reason to look, not
+    a finding.
     """
-    return audits.first_digit_screen(read_table(spark, data_dir, FACT), min_lines)
+    return audits.first_digit_screen(read_fact(spark, data_dir), min_lines)

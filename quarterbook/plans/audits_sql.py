@@ -95,17 +95,22 @@ UNION ALL SELECT 'dim_too_long', cnpj FROM dim_operadoras
         OR length(modalidade) > 100 OR length(uf) > 2"""
 
 FIRST_DIGIT_SCREEN = """
-WITH operators AS (
-    SELECT cnpj, count(*) AS line_count, unnest(range(1, 10)) AS digit,
-        list(regexp_extract(CAST(valor_despesa AS VARCHAR), '[1-9]')) AS digits
-    FROM fact_despesas WHERE cnpj IS NOT NULL AND valor_despesa > 0
-    GROUP BY cnpj HAVING line_count >= 50),
+WITH lines AS (
+    SELECT cnpj, CAST(regexp_extract(CAST(valor_despesa AS VARCHAR), '[1-9]') AS INT) AS first,
+        1 / count(*) OVER (
+            PARTITION BY cnpj, conta_contabil, if(conta_contabil IS NULL, valor_despesa, 0))
+            AS weight
+    FROM fact_despesas WHERE valor_despesa > 0),
 shares AS (
-    SELECT cnpj, line_count, digit, log10(1 + 1 / digit) AS expected,
-        len([d FOR d IN digits IF d = CAST(digit AS VARCHAR)]) / line_count - expected AS excess
-    FROM operators)
-SELECT cnpj, line_count, avg(abs(excess)) AS mean_deviation,
-    line_count * sum(excess * excess / expected) AS chi_square,
+    SELECT cnpj, digit, count(*) AS lines, CAST(sum(weight) AS BIGINT) AS series,
+        log10(1 + 1 / digit) AS expected,
+        CASE WHEN count(*) >= 50 THEN sum(if(first = digit, weight, 0)) / series - expected END
+            AS excess
+    FROM lines, range(1, 10) AS digits(digit) GROUP BY cnpj, digit)
+SELECT cnpj, coalesce(max(lines), 0) AS line_count, coalesce(max(series), 0) AS series_count,
+    avg(abs(excess)) AS mean_deviation,
+    series_count * sum(excess * excess / expected) AS chi_square,
     arg_max(digit, excess) AS excess_digit,
     chi_square > 26.12 AND mean_deviation > 0.015 AS is_suspect
-FROM shares GROUP BY cnpj, line_count"""
+FROM (SELECT DISTINCT cnpj FROM fact_despesas WHERE cnpj IS NOT NULL) LEFT JOIN shares USING (cnpj)
+GROUP BY cnpj"""

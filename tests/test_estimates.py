@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 
@@ -181,14 +182,20 @@ def test_held_out_labels_do_not_inform_the_classifiers(spark, sample_dir, tmp_pa
         assert_rows(after.select(key, "predicted"), before.select(key, "predicted"))
 
 
-def test_invented_amounts_fail_the_first_digit_screen(spark, tmp_path):
+def test_invented_amounts_fail_the_first_digit_screen_and_recurring_ones_do_not(spark, tmp_path):
     generator = np.random.default_rng(9)
-    amounts = {"grown": generator.lognormal(8, 2, 2000), "capped": generator.uniform(450, 500, 60)}
-    pairs = [(name, Decimal(f"{value:.2f}")) for name in amounts for value in amounts[name]]
-    lines = [(number, name, None, None, value) for number, (name, value) in enumerate(pairs)]
+    booked = [("grown", None, value) for value in generator.lognormal(8, 2, 2000)]
+    booked += [("capped", None, value) for value in generator.uniform(450, 500, 60)]
+    booked += [("small", None, 5), ("reversed", None, -5)]
+    for operator, account in product(range(50), range(10)):
+        quarters = generator.lognormal(8, 2) * generator.uniform(0.95, 1.05, 12)
+        booked += [(f"recurring {operator}", f"4{account}", value) for value in quarters]
+    lines = [(0, name, None, account, Decimal(f"{value:.2f}")) for name, account, value in booked]
     screened = audits.first_digit_screen(spark, write_tables(tmp_path, {"fact_despesas": lines}))
-    assert screened.count() == 2
+    assert screened.count() == 54
     assert_rows(screened.where("is_suspect").select("cnpj", "excess_digit"), [("capped", 4)])
+    unscored = screened.where("is_suspect is null and chi_square is null")
+    assert_rows(unscored.select("cnpj", "line_count"), [("small", 1), ("reversed", 0)])
 
 
 def test_models_cope_with_a_single_example(spark, tmp_path):
