@@ -6,6 +6,7 @@ The jobs in ``requests`` answer a whole log of such questions at once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.core.columns import conform_schema
 from quarterbook.operators import lookups
 from quarterbook.sources.warehouse import read_dimension, read_star
 
@@ -19,10 +20,14 @@ def find_operators(
 ) -> DataFrame:
     """One page of the operators whose name or tax id contains ``term``, sorted by name.
 
-    Each row carries the ``total`` of matches on all pages.
+    Each row carries the ``total`` of matches on all pages, the ``page`` and the ``limit``. An empty
+    page is one row with those three and no operator.
     """
     found = lookups.list_operators(read_dimension(spark, data_dir), page, limit, term)
-    return found.data.withColumn("total", F.lit(found.total).cast("long"))
+    is_empty = (page - 1) * limit >= found.total
+    rows = conform_schema(spark.range(1), found.data.schema) if is_empty else found.data
+    envelope = {"total": found.total, "page": page, "limit": limit}
+    return rows.withColumns({name: F.lit(value).cast("long") for name, value in envelope.items()})
 
 
 def show_operator(spark: SparkSession, data_dir: str, cnpj: str) -> DataFrame:

@@ -47,3 +47,24 @@ judged AS (
 SELECT requested_on, route, count(*) AS request_count,
     count(*) FILTER (is_invalid) AS invalid_count, count(*) FILTER (is_miss) AS miss_count
 FROM judged GROUP BY ALL"""
+
+_OPERATOR = "struct_pack(d.cnpj, d.razao_social, d.uf, d.modalidade)"
+
+ANSWER_REQUESTS = f"""WITH counted AS ({SEARCH_MATCH_COUNTS}),
+pages AS (
+    SELECT request_id, list({_OPERATOR} ORDER BY rank_no) AS page
+    FROM ({LIST_OPERATORS}) d GROUP BY request_id)
+SELECT request_id, route,
+    CASE WHEN NOT is_valid THEN 422
+        WHEN route IN ('list', 'statistics') THEN 200
+        WHEN route IN ('detail', 'history') AND d.cnpj IS NOT NULL THEN 200 ELSE 404 END AS status,
+    CASE WHEN route = 'history' AND d.cnpj IS NOT NULL
+        THEN (SELECT count(*) FROM fact_despesas f WHERE f.cnpj = d.cnpj)
+        ELSE counted.total END AS total,
+    CASE WHEN is_valid THEN page_no END AS page_no,
+    CASE WHEN is_valid THEN page_size END AS page_size,
+    CASE WHEN is_valid THEN coalesce(page, [])
+        WHEN route = 'detail' AND d.cnpj IS NOT NULL THEN [{_OPERATOR}] END AS operators
+FROM (SELECT DISTINCT request_id, route, cnpj FROM api_requests) r
+LEFT JOIN counted USING (request_id) LEFT JOIN pages USING (request_id)
+LEFT JOIN dim_operadoras d ON d.cnpj = r.cnpj"""
