@@ -7,7 +7,7 @@ import numpy as np
 from quarterbook.llm.fitting import minimize, sigmoid
 
 # The penalty on a weight is its absolute value, rounded off within this distance of zero.
-_SMOOTHING = 0.01
+_SMOOTHING = 0.2
 
 
 @dataclass(frozen=True)
@@ -37,26 +37,35 @@ class FactorizationMachine:
         return sigmoid(self.bias + linear + pairs / np.sqrt(1 + by_row(values**2)))
 
 
+def _lifts(examples: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How unevenly each feature is spread over the two labels, as a smoothed log ratio."""
+    positive, negative = (side.astype(examples.dtype) @ examples for side in (labels, 1 - labels))
+    expected = negative * (positive.sum() + 1) / (negative.sum() + 1)
+    return np.abs(np.log((positive + 1) / (expected + 1)))
+
+
 def fit_machine(
     examples: np.ndarray,
     labels: np.ndarray,
     rank: int,
-    weight_penalty: float = 0.1,
-    factor_penalty: float = 0.5,
-    steps: int = 200,
+    weight_penalty: float = 1.0,
+    factor_penalty: float = 5.0,
+    steps: int = 150,
 ) -> FactorizationMachine:
     """Minimize the logistic loss on a matrix with a row per example.
 
-    The L1 penalty leaves weight to few features. The L2 penalty takes the factors to zero unless
-    pairs explain something that single features do not.
+    Weights have an adaptive L1 penalty (Zou, 2006), which is light where a feature's lift is high.
+    Factors have an L2 penalty, which takes them to zero unless pairs explain something that single
+    features do not.
     """
     width = examples.shape[1]
     squares = examples**2
     scales = 1 / np.sqrt(1 + squares.sum(axis=1))
+    units = (_lifts(examples, labels) + 0.1) ** 2
 
     def machine_at(point: np.ndarray) -> FactorizationMachine:
         bias, weights, factors = np.split(point, [1, 1 + width])
-        return FactorizationMachine(bias[0], weights, factors.reshape(width, rank))
+        return FactorizationMachine(bias[0], weights * units, factors.reshape(width, rank))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         machine = machine_at(point.astype(examples.dtype))
@@ -64,14 +73,15 @@ def fit_machine(
         pairs = ((sums**2).sum(axis=1) - squares @ norms) / 2
         logits = (machine.bias + examples @ machine.weights + scales * pairs).astype(float)
         errors = (sigmoid(logits) - labels).astype(examples.dtype)
-        sizes = np.hypot(machine.weights, _SMOOTHING)
+        in_units = machine.weights / units
+        sizes = np.hypot(in_units, _SMOOTHING)
         scaled = errors * scales
         by_factor = (scaled * sums.T @ examples).T - (scaled @ squares)[:, None] * machine.factors
         value = (np.logaddexp(0, logits) - labels * logits).sum()
         penalty = weight_penalty * sizes.sum(dtype=float) + factor_penalty * norms.sum() / 2
         return value + penalty, np.r_[
             errors.sum(dtype=float),
-            errors @ examples + weight_penalty * machine.weights / sizes,
+            errors @ examples * units + weight_penalty * in_units / sizes,
             (by_factor + factor_penalty * machine.factors).ravel(),
         ]
 

@@ -21,8 +21,8 @@ from quarterbook.llm.factorization import FactorizationMachine, fit_machine
 from quarterbook.llm.fitting import labelled_sample
 from quarterbook.llm.words import NOT_PUNCTUATION, split_words
 
-# Beside a word, its first letters are a term, which the other forms of the word share.
-STEM_LETTERS = 4
+# Beside a word, its first so many letters are terms, which the other forms of the word share.
+STEM_LETTERS = (4, 6)
 
 
 @dataclass(frozen=True)
@@ -33,19 +33,20 @@ class ToxicityModel:
     machine: FactorizationMachine
 
 
+def _hashes(terms: pa.Array, seed: int) -> np.ndarray:
+    encoded = terms.cast(pa.binary()).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter((xxh32_intdigest(one, seed) for one in distinct), np.int64)[encoded.indices]
+
+
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hash of each word and of its stem, and the bounds of each text among them."""
+    """The 32-bit hash of each word and of its stems, and the bounds of each text among them."""
     words = split_words(texts, NOT_PUNCTUATION)
     numbers, distinct = words.numbered()
     plain = pc.replace_substring_regex(pc.utf8_lower(distinct), r"[\pP\pZ\p{Cf}]", "")
-    hashes = [
-        np.fromiter((xxh32_intdigest(term, seed) for term in terms.to_numpy(False)), np.int64)
-        for seed, terms in enumerate(
-            kind.cast(pa.binary())
-            for kind in (plain, pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS))
-        )
-    ]
-    return np.column_stack(hashes)[numbers].ravel(), 2 * words.bounds
+    forms = [plain, *(pc.utf8_slice_codeunits(plain, 0, letters) for letters in STEM_LETTERS)]
+    hashes = np.column_stack([_hashes(form, seed) for seed, form in enumerate(forms)])
+    return hashes[numbers].ravel(), len(forms) * words.bounds
 
 
 def _counted(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
