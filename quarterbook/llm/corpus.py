@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.core import storage
-from quarterbook.core.sizing import spread_if_small
+from quarterbook.core.sizing import spread_if_small, widen_shuffles_for
 from quarterbook.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all the columns that it has, so that a pipeline can pass them on."""
-    return spark.read.parquet(storage.require(spark, table_path(data_dir, name)))
+    path = storage.require(spark, table_path(data_dir, name))
+    return widen_shuffles_for(spark.read.parquet(path))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
