@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.core import storage
-from quarterbook.core.sizing import spread_if_small
+from quarterbook.core.sizing import sized_shuffles, spread_if_small, widen_shuffles_for
 from quarterbook.llm.batches import whole_text
 from quarterbook.llm.byte_bpe import ByteBpe, encode_texts, vocabulary_path
 from quarterbook.llm.corpus import read_corpus_table
@@ -99,7 +99,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         path = table_path(folder, name)
         is_resuming = is_resuming and storage.is_complete(spark, path)
         if not is_resuming:
-            with storage.scratch_space(spark):
-                write_table(stage(spark, docs, sf_dir), path)
+            with storage.scratch_space(spark), sized_shuffles(spark):
+                write_table(stage(spark, widen_shuffles_for(docs), sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
