@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from quarterbook.core.graphs import connected_components, lowest_linked
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import top_k_per_group
-from quarterbook.core.sizing import MAX_PARTITIONS
+from quarterbook.core.sizing import MAX_PARTITIONS, shuffle_partitions
 from quarterbook.core.storage import (
     counting,
     materialize,
@@ -147,15 +147,17 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}.")
-    cores = fingerprinted.sparkSession.sparkContext.defaultParallelism
     distinct, count = materialize_counted(
         fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     )
-    tasks = min(max(cores, count // _FINGERPRINTS_PER_TASK), MAX_PARTITIONS)
-    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    cores = fingerprinted.sparkSession.sparkContext.defaultParallelism
+    tasks = min(count // _FINGERPRINTS_PER_TASK, MAX_PARTITIONS)
+    spread = distinct.select("fingerprint").repartition(max(tasks, cores), "fingerprint")
+    # The keys take the session's shuffle partitions, unless they need more.
+    by_key = (tasks, "key") if tasks > shuffle_partitions(spread) else ("key",)
     links = (
         _tiled(spread, max_distance, tile_size)
-        .repartition(tasks, "key")
+        .repartition(*by_key)
         .sortWithinPartitions("key", "side")
         .mapInArrow(partial(_join_sides, max_distance=max_distance), "a long, b long")
     )

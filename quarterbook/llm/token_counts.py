@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ from quarterbook.llm.byte_bpe import ByteBpe, split_pieces
 
 PIECES_PER_SEGMENT = 16
 
-_TREE = "token_tree struct<chars: array<int>, tokens: array<int>>, n_tokens long"
+_TREE = "struct<chars:array<int>,tokens:array<int>>"
+_COUNTED = f"token_tree {_TREE}, n_tokens long"
 _CHARS, _TOKENS = 0, 1
 
 
@@ -147,24 +149,33 @@ def _tree_fields(trees: list[_SegmentTree]) -> dict[str, pa.Array | np.ndarray]:
     }
 
 
-def _stored_trees(stored: pa.StructArray, texts: list[str]) -> list[_SegmentTree]:
+def _new_trees(texts: pa.Array, vocabulary: ByteBpe) -> list[_SegmentTree]:
+    return list(map(_SegmentTree.over, _segments(texts, vocabulary)))
+
+
+def _trees_of(texts: pa.Array, stored: pa.StructArray, vocabulary: ByteBpe) -> list[_SegmentTree]:
+    """The ``stored`` trees, and new ones for the texts that have none."""
     (chars, bounds), (tokens, _) = map(values_of, stored.flatten())
     sums = np.vstack([chars, tokens])
-    trees = [_SegmentTree(sums[:, start:stop]) for start, stop in pairwise(bounds.tolist())]
-    if any(tree.sums[_CHARS, 1:2].tolist() != [len(text)] for tree, text in zip(trees, texts)):
+    new = iter(_new_trees(texts.filter(np.diff(bounds) == 0), vocabulary))
+    trees = [
+        _SegmentTree(sums[:, start:stop]) if stop > start else next(new)
+        for start, stop in pairwise(bounds.tolist())
+    ]
+    if [tree.sums[_CHARS, 1] for tree in trees] != pc.utf8_length(texts).to_pylist():
         raise ValueError("A token_tree does not belong to its text. Count the tokens again.")
     return trees
 
 
 def _count(texts: pa.Array, vocabulary: ByteBpe) -> pa.StructArray:
-    return as_records(**_tree_fields(list(map(_SegmentTree.over, _segments(texts, vocabulary)))))
+    return as_records(**_tree_fields(_new_trees(texts, vocabulary)))
 
 
 def _edit(
     column: pa.Array, stored: pa.StructArray, edits: pa.ListArray, vocabulary: ByteBpe
 ) -> pa.StructArray:
-    texts = column.to_pylist()
-    trees = _stored_trees(stored, texts)
+    texts, trees = column.to_pylist(), _trees_of(column, stored, vocabulary)
+    before = np.array([tree.sums[_TOKENS, 1] for tree in trees], np.int64)
     touched, contents, reencoded = [], [], np.zeros(len(texts), np.int64)
     for row, (text, tree, own_edits) in enumerate(zip(texts, trees, edits.to_pylist())):
         regions = _touched_regions(tree, len(text), own_edits or [])
@@ -177,8 +188,8 @@ def _edit(
     # From right to left, because a replacement may renumber the leaves after it.
     for (tree, region), segments in zip(reversed(touched), reversed(new_segments)):
         tree.replace(region.first, region.last, segments)
-    edited = pa.array(texts, pa.string())
-    return as_records(text=edited, **_tree_fields(trees), n_reencoded_chars=reencoded)
+    edited = {"text": pa.array(texts, pa.string())} | _tree_fields(trees)
+    return as_records(**edited, n_tokens_before=before, n_reencoded_chars=reencoded)
 
 
 def count_tokens(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -187,7 +198,7 @@ def count_tokens(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     A null or empty text has 0 tokens. Long texts are counted whole, repeated rows get equal counts,
     an empty table stays empty, and columns that have these names already are replaced.
     """
-    count = sliced_udf(partial(_count, vocabulary=vocabulary), _TREE)
+    count = sliced_udf(partial(_count, vocabulary=vocabulary), _COUNTED)
     return with_fields(documents, count(whole_text()))
 
 
@@ -196,7 +207,8 @@ def apply_edits(counted: DataFrame, edits: Column | str, vocabulary: ByteBpe) ->
 
     ``edits`` is an array of ``start``, ``end`` and ``replacement``, all in positions of the text as
     it is now. Only the segments that they touch are encoded again; ``n_reencoded_chars`` says how
-    much that was. The result can be edited in turn.
+    much that was, and ``n_tokens_before`` keeps the old count. The result can be edited in turn. A
+    row that has no tree yet is counted first, in the same pass.
 
     Edits apply by start, then end, then as listed. Positions outside the text mean its nearest
     end, and an edit that overlaps an earlier one begins where that ends. One without a start or an
@@ -214,6 +226,8 @@ def apply_edits(counted: DataFrame, edits: Column | str, vocabulary: ByteBpe) ->
 
     placed = F.filter(edits, lambda edit: edit.start.isNotNull() & edit.end.isNotNull())
     edit = sliced_udf(
-        partial(_edit, vocabulary=vocabulary), f"text string, {_TREE}, n_reencoded_chars long"
+        partial(_edit, vocabulary=vocabulary),
+        f"text string, {_COUNTED}, n_tokens_before long, n_reencoded_chars long",
     )
-    return with_fields(counted, edit(whole_text(), "token_tree", F.transform(placed, typed)))
+    trees = F.col("token_tree") if ("token_tree", _TREE) in counted.dtypes else F.lit(None)
+    return with_fields(counted, edit(whole_text(), trees.cast(_TREE), F.transform(placed, typed)))

@@ -69,6 +69,20 @@ def test_odd_edits(spark, vocabulary):
     assert apply_edits(count_tokens(rows.limit(0), vocabulary), "edits", vocabulary).isEmpty()
 
 
+def test_rows_without_a_tree_are_counted_in_the_same_pass(spark, vocabulary):
+    texts = [(at, prose(at), [(5, 9, "x")]) for at in range(9)]
+    rows = table(spark, texts, f"doc_id long, text string, {EDITS}")
+    some = count_tokens(rows, vocabulary).withColumn(
+        "token_tree", F.expr("if(doc_id % 2 = 0, token_tree, null)")
+    )
+    expected = [
+        (len(token_ids(text)), len(token_ids(f"{text[:5]}x{text[9:]}"))) for _, text, _ in texts
+    ]
+    for given in (rows, some, rows.withColumn("token_tree", F.lit("something else"))):
+        edited = apply_edits(given, "edits", vocabulary)
+        assert_rows(edited.select("n_tokens_before", "n_tokens"), expected)
+
+
 def test_a_tree_of_another_text_is_refused(spark, vocabulary):
     counted = count_tokens(table(spark, [("short", [])], f"text string, {EDITS}"), vocabulary)
     with pytest.raises(PythonException, match="does not belong"):
