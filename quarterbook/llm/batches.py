@@ -1,11 +1,13 @@
 """Running vectorized Python over columns, in slices of a bounded number of bytes."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.core.columns import with_pinned
@@ -31,16 +33,35 @@ def slices_of(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return portions(measure(column).fill_null(0).to_numpy(), limit)
 
 
+class _WithCode:
+    """Unpickles as ``function``, also where this package is not installed."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._function),)
+
+
+def per_worker(function: Callable) -> Broadcast:
+    """Share ``function`` and the model that it is bound to, which must have a bounded size.
+
+    Each Python worker unpacks them once and keeps them, caches included, from task to task.
+    """
+    return SparkSession.active().sparkContext.broadcast(_WithCode(function))
+
+
 def sliced_udf(
     function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """An Arrow UDF that gives ``function`` its arguments in ``slices_of`` the first of them."""
+    shared = per_worker(function)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices_of(columns[0], limit):
-                yield function(*(column[rows] for column in columns))
+                yield shared.value(*(column[rows] for column in columns))
 
     return F.arrow_udf(apply, returns)
 

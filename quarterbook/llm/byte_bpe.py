@@ -1,21 +1,23 @@
 """Byte-level BPE with the tokenizers library: texts to ids and offsets, and ids back to bytes.
 
 Most of a corpus is words that were seen before. Each batch is cut where the library would cut it
-anyway, and only the pieces that the task has not met yet go through the library.
+anyway, and only the pieces that the worker has not met yet go through the library.
 """
 
 import base64
+import codecs
 import json
 import os
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from quarterbook.llm.arrays import (
     as_binaries,
@@ -32,12 +34,17 @@ from quarterbook.llm.words import byte_class
 # A vocabulary writes these bytes as the Latin-1 characters that they are, and the others, in order,
 # as the characters from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_CHARACTER_OF_BYTE = {
-    byte: 0x100 + rank for rank, byte in enumerate(sorted({*range(256)} - {*_VISIBLE_BYTES}))
-}
-_BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
+_OTHER_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+_CHARACTER_OF_BYTE = "".join(
+    chr(byte if byte in _VISIBLE_BYTES else 0x100 + _OTHER_BYTES.index(byte)) for byte in range(256)
+)
+_BYTE_OF_CHARACTER = {ord(character): byte for byte, character in enumerate(_CHARACTER_OF_BYTE)}
+
+# The library's cost is mostly per word, so it is given many as one, with gaps between them. No byte
+# is written as a space, so nothing merges across a gap.
+_GAP, _PRE_TOKENS_PER_WORD = " ", 64
 
-# A task forgets the pieces that it has encoded once they take about this much memory.
+# A worker forgets the pieces that it has encoded once they take about this much memory.
 CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 140
 
@@ -83,10 +90,27 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     return str(Path(folder, file_name))
 
 
-def _from_ranks(lines: list[str]) -> Tokenizer:
-    """A tokenizer that merges any two tokens that spell a third, lowest rank of the third first."""
+def _written(content: bytes) -> str:
+    return codecs.charmap_decode(content, "strict", _CHARACTER_OF_BYTE)[0]
+
+
+def _pre_tokens(pieces: pa.BinaryArray) -> list[str]:
+    """The pre-tokens of ``pieces`` as a vocabulary writes them. A plain word needs no splitting."""
+    split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+    are_words = np.asarray(pc.match_substring_regex(pieces.view(pa.string()), r"\A ?\pL+\z"))
+    found = []
+    for piece, is_word in zip(pieces.to_numpy(zero_copy_only=False), are_words.tolist()):
+        if is_word:
+            found.append(_written(piece))
+        else:
+            found += (pre_token for pre_token, _ in split(piece.decode()))
+    return found
+
+
+def _model_of_ranks(lines: list[str]) -> dict:
+    """A model that merges any two tokens that spell a third, lowest rank of the third first."""
     vocabulary = {
-        base64.b64decode(token).decode("latin-1").translate(_CHARACTER_OF_BYTE): int(rank)
+        _written(base64.b64decode(token)): int(rank)
         for token, rank in map(str.split, filter(None, lines))
     }
     merges = [
@@ -95,79 +119,87 @@ def _from_ranks(lines: list[str]) -> Tokenizer:
         for cut in range(1, len(token))
         if token[:cut] in vocabulary and token[cut:] in vocabulary
     ]
-    tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    return tokenizer
+    return {"type": "BPE", "vocab": vocabulary, "merges": merges, "ignore_merges": True}
 
 
 class ByteBpe:
-    """A byte-level BPE vocabulary. It travels with the tasks, so executors need no file.
+    """A byte-level BPE ``model`` of the tokenizers library, whose ids are below ``size``.
 
-    The strings of special tokens are ordinary text.
+    It is sent to the executors, so they need no file. The strings of special tokens are ordinary
+    text.
     """
 
-    def __init__(self, definition: str):
-        self._definition = definition
+    def __init__(self, model: dict):
+        tokens = model["vocab"]
+        by_id = {
+            number: token.translate(_BYTE_OF_CHARACTER).encode("latin-1")
+            for token, number in tokens.items()
+        }
+        self.size = max(by_id) + 1
+        # After the bytes of the last id come those that stand for an unknown one.
+        self._spellings = pa.array([by_id.get(at, "�".encode()) for at in range(self.size + 1)])
+        self._token_bytes = np.diff(bytes_of(self._spellings)[1])
+        self._definition = json.dumps({"model": model | {"vocab": tokens | {_GAP: self.size}}})
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
+        self._per_word = _PRE_TOKENS_PER_WORD
+        # A token that no merges lead to is only found when it stands alone.
+        if model.get("ignore_merges") and not self._merges_reach(list(tokens)):
+            self._per_word = 1
 
-    def __reduce__(self):
-        return type(self), (self._definition,)
+    def __getstate__(self) -> dict:
+        state = vars(self) | {"_known": {}, "_known_bytes": 0}
+        state.pop("_tokenizer", None)
+        return state
 
     @classmethod
     def load(cls, path: str) -> "ByteBpe":
         """Read a ``.tiktoken`` file of ranks, or a JSON file of the tokenizers library."""
         content = Path(path).read_text(encoding="utf-8")
         if path.endswith(".tiktoken"):
-            return cls(_from_ranks(content.splitlines()).to_str())
+            return cls(_model_of_ranks(content.splitlines()))
         definition = json.loads(content)
         splitter = {"use_regex": True} | (definition.get("pre_tokenizer") or {})
         expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         if definition.get("normalizer") or not expected.items() <= splitter.items():
             raise ValueError(f"{path} is not a byte-level tokenizer that leaves texts as they are.")
-        return cls(json.dumps({part: definition[part] for part in ("pre_tokenizer", "model")}))
+        return cls(definition["model"])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
-    @cached_property
-    def _spellings(self) -> pa.BinaryArray:
-        """The bytes of each id, and after the last one those that stand for an unknown id."""
-        by_id = {
-            number: token.translate(_BYTE_OF_CHARACTER).encode("latin-1")
-            for token, number in self._tokenizer.get_vocab().items()
-        }
-        return pa.array([by_id.get(number, "�".encode()) for number in range(max(by_id) + 2)])
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        return np.diff(bytes_of(self._spellings)[1])
-
-    @property
-    def size(self) -> int:
-        """One more than the highest id."""
-        return len(self._spellings) - 1
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        words = [piece.decode() for piece in pieces]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        piece_bounds = bounds_of(np.fromiter(map(len, pieces), np.int64))
-        cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds) * ids.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(pieces, (packed[a:b] for a, b in pairwise(cuts.tolist()))))
-        self._known_bytes += piece_bounds[-1] + len(packed) + _ENTRY_BYTES * len(pieces)
+    def _merge(self, pre_tokens: list[str]) -> np.ndarray:
+        """The ids of ``pre_tokens``, one after the other."""
+        starts = range(0, len(pre_tokens), self._per_word)
+        words = [_GAP.join(pre_tokens[start : start + self._per_word]) for start in starts]
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return ids[ids != self.size]
+
+    def _merges_reach(self, tokens: list[str]) -> bool:
+        return len(self._merge([token + _GAP for token in tokens])) == len(tokens)
+
+    def _learn(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """Encode and remember ``pieces``. The ids of each are returned as their bytes."""
+        ids = self._merge(_pre_tokens(pieces))
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bytes_of(pieces)[1])
+        packed = as_binaries(ids, bounds)
+        self._known.update(zip(np.asarray(pieces), np.asarray(packed)))
+        self._known_bytes += pieces.nbytes + ids.nbytes + _ENTRY_BYTES * len(pieces)
+        return packed
 
     def encode_pieces(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces from ``split_pieces``, and the bounds of each piece among them."""
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if new := [piece for piece in distinct if piece not in self._known]:
-            self._learn(new)
-        packed = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        packed = pa.array(list(map(self._known.get, np.asarray(encoded.dictionary))), pa.binary())
+        if packed.null_count:
+            learned = self._learn(encoded.dictionary.filter(packed.is_null()))
+            packed = pc.replace_with_mask(packed, packed.is_null(), learned)
         data, bounds = bytes_of(packed.take(encoded.indices))
         return data.view(np.int32), bounds // 4
 

@@ -16,13 +16,14 @@ from quarterbook.core import storage
 from quarterbook.core.files import filesystem_of
 from quarterbook.core.sizing import tasks_for
 from quarterbook.llm.arrays import as_binaries, as_lists, portions
-from quarterbook.llm.batches import slices_of, whole_text
+from quarterbook.llm.batches import per_worker, slices_of, whole_text
 from quarterbook.llm.byte_bpe import ByteBpe
 from quarterbook.llm.token_planes import PlaneLayout, PlaneReader, PlaneWriter
 
 MANIFEST = "manifest.json"
 SHARD_INPUT_BYTES = 128 << 20
 _IDS_PER_BATCH = 1 << 20
+_SHARD = "file string, n_documents long, n_tokens long"
 
 
 def _write_shard(
@@ -91,11 +92,12 @@ def write_tokens(
         end_id=end_id,
         layout=PlaneLayout(max(vocabulary.size - 1, end_id).bit_length(), plane_bits, block_ids),
     )
+    shared = per_worker(write)
     written = (
         documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         .repartitionByRange(shards or tasks_for(documents, SHARD_INPUT_BYTES), "doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(write, "file string, n_documents long, n_tokens long")
+        .mapInArrow(lambda batches: shared.value(batches), _SHARD)
     )
     files = sorted(written.collect())
     starts = accumulate((file.n_tokens for file in files), initial=0)

@@ -1,4 +1,5 @@
 import random
+from base64 import b64encode
 from itertools import pairwise
 
 import pyarrow as pa
@@ -39,6 +40,13 @@ def test_forgetting_pieces_changes_nothing(vocabulary, monkeypatch):
         assert encoded(vocabulary, [text]) == [token_ids(text)]
 
 
+def test_a_token_that_no_merges_lead_to_is_still_found(tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    ranks = tmp_path / "ranks.tiktoken"
+    ranks.write_text("".join(f"{b64encode(one).decode()} {at}\n" for at, one in enumerate(tokens)))
+    assert encoded(ByteBpe.load(str(ranks)), ["abc.abcd"]) == [[256, *b".abcd"]]
+
+
 def test_a_tokenizer_that_rewrites_texts_is_refused():
     with pytest.raises(ValueError, match="not a byte-level"):
         ByteBpe.load(vocabulary_path("word_bpe_49k.json"))
