@@ -13,6 +13,9 @@ _MAY_WIDEN = "spark.quarterbook.widenShuffles"
 BYTES_PER_PARTITION = 64 << 20
 MAX_PARTITIONS = 1 << 15
 
+# What the planner takes as the size of a table that it cannot measure.
+_UNKNOWN_BYTES = 2**63 - 1
+
 _UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -87,6 +90,21 @@ def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     return max(wanted, rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """A task for each ``spark.sql.files.maxPartitionBytes`` of the tables that ``rows`` reads.
+
+    Unlike ``tasks_for`` it follows the input past the session's shuffle partitions. Those count
+    only if the planner does not know the size of a table.
+    """
+    spark = rows.sparkSession
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+    if size >= _UNKNOWN_BYTES:
+        return shuffle_partitions(rows)
+    splits = -(-size // _byte_count(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    return max(min(splits, MAX_PARTITIONS), spark.sparkContext.defaultParallelism)
+
+
 def spread_if_small(table: DataFrame, *by: str) -> DataFrame:
     """Deal a table that is too small to be scanned by all cores over them, ahead of costly work."""
     spark = table.sparkSession

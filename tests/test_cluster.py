@@ -70,6 +70,13 @@ def test_shuffles_widen_with_the_input_but_only_for_the_job(spark):
     assert spark.conf.getAll == before
 
 
+def test_scan_tasks_follow_the_tables_and_not_the_estimate_of_a_join(spark):
+    large, unmeasured = spark.range(2**30), spark.createDataFrame([(1,)], "id long")
+    tables = large, large.join(large, "id"), spark.range(1), unmeasured
+    cores, usual = spark.sparkContext.defaultParallelism, sizing.shuffle_partitions(large)
+    assert list(map(sizing.scan_tasks, tables)) == [64, 128, cores, usual]
+
+
 @pytest.mark.parametrize("threshold, fits", [("8k", True), ("1MB", True), ("8191b", False)])
 def test_the_broadcast_threshold_is_read_in_any_unit(spark, threshold, fits):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
