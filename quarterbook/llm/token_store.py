@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.core import storage
 from quarterbook.core.files import filesystem_of
-from quarterbook.core.sizing import tasks_for
+from quarterbook.core.sizing import scan_tasks
 from quarterbook.llm.arrays import as_binaries, as_lists, portions
 from quarterbook.llm.batches import per_worker, slices_of, whole_text
 from quarterbook.llm.byte_bpe import ByteBpe
 from quarterbook.llm.token_planes import PlaneLayout, PlaneReader, PlaneWriter
 
 MANIFEST = "manifest.json"
-SHARD_INPUT_BYTES = 128 << 20
 _IDS_PER_BATCH = 1 << 20
 _SHARD = "file string, n_documents long, n_tokens long"
 
@@ -72,9 +71,10 @@ def write_tokens(
 ) -> None:
     """Store the ids of every text, each followed by ``end_id``, in the order of ``doc_id``.
 
-    The texts are shuffled once, into ``shards`` ranges, and each task encodes and writes its own.
-    The manifest is written last and says where in the stream each shard starts. A folder that has
-    one is never written to again; a run that stopped before it can simply be repeated.
+    The texts are shuffled once, into ``shards`` ranges or else one for each split of the input, and
+    each task encodes and writes its own. The manifest is written last and says where in the stream
+    each shard starts. A folder that has one is never written to again; a run that stopped before it
+    can simply be repeated.
 
     A null or empty text is the end id alone, and a long one spans blocks. Rows without an id come
     first, equal ids are ordered by text, and repeated rows are all stored. An empty table gives a
@@ -95,7 +95,7 @@ def write_tokens(
     shared = per_worker(write)
     written = (
         documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .repartitionByRange(shards or tasks_for(documents, SHARD_INPUT_BYTES), "doc_id")
+        .repartitionByRange(shards or scan_tasks(documents), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(lambda batches: shared.value(batches), _SHARD)
     )
