@@ -69,11 +69,16 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
+def year_first(text: Column) -> Column:
+    """A date written ``DD/MM/YYYY`` as ``YYYY-MM-DD``, and any other text as it is."""
+    return F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1")
+
+
 def written_date(text: Column) -> Column:
     """A date written ``YYYY-MM-DD`` or ``DD/MM/YYYY``, or the start of quarter ``YYYY_0Q``."""
     by_quarter = r"\A(\d{4})_0([1-4])\z"
     return F.coalesce(
-        iso_date(F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1")),
+        iso_date(year_first(text)),
         quarter_start(number_in(text, by_quarter, 1), number_in(text, by_quarter, 2)),
     )
 

@@ -7,7 +7,7 @@ from quarterbook.core.graphs import connected_components
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.storage import materialize
 from quarterbook.functions.money import total_of
-from quarterbook.functions.periods import iso_date
+from quarterbook.functions.periods import iso_date, year_first
 from quarterbook.functions.tax_ids import tax_id_number
 from quarterbook.operators.ledger import filter_account_prefix, parse_amounts, source_periods
 from quarterbook.operators.validation import check_tax_ids
@@ -38,6 +38,17 @@ def registry_history(registry: DataFrame) -> DataFrame:
     )
 
 
+def with_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """The entries of ``registry`` followed by its later ``changes``, for ``registry_history``.
+
+    A change may be dated day first, and it outranks a registry entry of the same day.
+    """
+    later = changes.withColumn("data_registro", year_first(F.col("data_registro")))
+    both = registry.unionByName(later, allowMissingColumns=True)
+    # An entry has no change_id, and a null sorts first.
+    return both.withColumn("entry_id", F.struct("change_id", "entry_id"))
+
+
 def expenses_as_registered(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Each registration's quarterly expenses with its registry version at the quarter's end.
 

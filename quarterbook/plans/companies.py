@@ -33,11 +33,14 @@ def expenses_as_registered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each quarter's expenses to the operator as it was registered at the time.
 
     Unlike consolidation, this counts a line once however many entries its registration has, and it
-    follows moves and renamings. There is one row per registration and quarter. The version is null
-    where none had begun by the quarter's end, or where the lines have no date.
+    follows moves and renamings, those in ``registry_changes`` too. There is one row per
+    registration and quarter. The version is null where none had begun by the quarter's last day, or
+    where the lines have no date.
     """
     ledger = read_table(spark, data_dir, "ledger_lines")
-    return registry.expenses_as_registered(ledger, read_registry(spark, data_dir))
+    changes = read_table(spark, data_dir, "registry_changes")
+    entries = registry.with_changes(read_registry(spark, data_dir), changes)
+    return registry.expenses_as_registered(ledger, entries)
 
 
 def operator_identity_groups(

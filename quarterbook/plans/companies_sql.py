@@ -6,11 +6,11 @@ DEDUP_REGISTRY = f"""WITH {FIRST_ENTRIES}
 SELECT entry_id, cnpj, registro_operadora, razao_social, modalidade, uf, entry_count
 FROM first_entries"""
 
-REGISTRY_HISTORY = r"""
+_VERSIONS = r"""
 WITH daily AS (
     SELECT *, TRY_CAST(data_registro AS DATE) AS valid_from,
         [cnpj, razao_social, modalidade, uf] AS state
-    FROM operator_registry
+    FROM entries
     WHERE registro_operadora IS NOT NULL AND regexp_full_match(data_registro, '\d{4}-\d\d-\d\d')
         AND valid_from >= DATE '0001-01-01'
     QUALIFY entry_id = max(entry_id) OVER (PARTITION BY registro_operadora, data_registro)),
@@ -21,7 +21,17 @@ SELECT registro_operadora, CAST(row_number() OVER timeline AS INT) AS version_no
     razao_social, modalidade, uf, valid_from, lead(valid_from) OVER timeline AS valid_to
 FROM changes WINDOW timeline AS (PARTITION BY registro_operadora ORDER BY valid_from)"""
 
-EXPENSES_AS_REGISTERED = f"""WITH {LEDGER}, versions AS ({REGISTRY_HISTORY}),
+REGISTRY_HISTORY = f"WITH entries AS (FROM operator_registry) FROM ({_VERSIONS})"
+
+_ENTRIES_AND_CHANGES = r"""
+SELECT * REPLACE ([0, entry_id] AS entry_id) FROM operator_registry
+UNION ALL BY NAME
+SELECT [1, change_id] AS entry_id, * REPLACE (
+    regexp_replace(data_registro, '^(\d\d)/(\d\d)/(\d{4})$', '\3-\2-\1') AS data_registro)
+FROM registry_changes"""
+
+EXPENSES_AS_REGISTERED = f"""WITH {LEDGER}, entries AS ({_ENTRIES_AND_CHANGES}),
+versions AS ({_VERSIONS}),
 totals AS (
     SELECT reg_ans, quarter_start, quarter_start + INTERVAL 3 MONTH - INTERVAL 1 DAY AS last_day,
         count(*) AS line_count, {total("amount")} AS total

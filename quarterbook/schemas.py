@@ -51,6 +51,15 @@ TABLES = {
         uf=_TEXT,
         data_registro=_TEXT,
     ),
+    "registry_changes": _schema(
+        change_id=_LONG,
+        registro_operadora=_TEXT,
+        cnpj=_TEXT,
+        razao_social=_TEXT,
+        modalidade=_TEXT,
+        uf=_TEXT,
+        data_registro=_TEXT,
+    ),
     "consolidated_lines": _schema(
         record_id=_LONG,
         cnpj=_TEXT,

@@ -185,4 +185,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             [None, *(Decimal(amount).scaleb(-2) for amount in cents)],
         ),
         "api_requests": requests + requests[:40],
+        "registry_changes": rows(
+            60, REGISTRATIONS, TAX_IDS, NAMES, CATEGORIES, STATES, registry_dates + WRITTEN_DATES
+        ),
     }

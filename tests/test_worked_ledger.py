@@ -22,6 +22,11 @@ REGISTRY = [
     (4, "003", C, None, "Odonto", "MG", None),
     (5, "004", None, "X", None, None, "2020-02-30"),
 ]
+CHANGES = [
+    (0, "001", *ALFA_MOVED[:3], "ES", "2025-05-10"),
+    (1, "003", C, "GAMA", "Odonto", "MG", "30/06/2025"),
+    (2, "002", B, "BETA NOVA", None, None, "2025-07-01"),
+]
 LEDGER = [
     (1, *FIRST, "2025-01-01", "001", "411", "x", "0", "100,00"),
     (2, *FIRST, "2025-01-01", "001", "41", "x", "0", "100,00"),
@@ -91,11 +96,11 @@ EXPECTED = {
     ],
     "expenses_as_registered": [
         ("001", Q1, 1, *ALFA, 2, 200),
-        ("001", Q2, 2, *ALFA_MOVED, 1, 300),
+        ("001", Q2, 2, *ALFA_MOVED[:3], "ES", 1, 300),
         ("002", Q1, 1, *BETA, 2, 100),
         ("002", Q2, 1, *BETA, 2, 370),
         ("002", None, *NO_VERSION, 1, 0),
-        ("003", Q2, *NO_VERSION, 1, 7),
+        ("003", Q2, 1, C, "GAMA", "Odonto", "MG", 1, 7),
         ("2.0", Q2, *NO_VERSION, 1, 9),
     ],
     "stage_file_round_trip": [
@@ -133,6 +138,7 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory) -> str:
     rows = {
+        "registry_changes": CHANGES,
         "ledger_lines": [(*line, datetime(2024 + line[0] % 2, 6, 1)) for line in LEDGER],
         "operator_registry": [(*one[:4], None, one[4], None, *one[5:]) for one in REGISTRY],
         "consolidated_lines": [(*line, "1", "2023", amount) for *line, amount in CONSOLIDATED],
