@@ -32,7 +32,6 @@ def labelled_sample(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id")
         .agg(F.min(whole_text()).alias("text"), F.max("label").alias("label"))
-        .repartition(documents.sparkSession.sparkContext.defaultParallelism, "text")
         .select("text", "label")
         .distinct()
     )
