@@ -4,17 +4,21 @@ A call is known by its ``conversation`` and its ``place`` in the log. It stays t
 the result of a later call, directly or through others. Then it moves to just behind the latest such
 call, its ``anchor``. The calls behind one anchor are ordered by ``depth``, with Kahn's algorithm.
 
-Everything is a join on single calls, so no conversation has to fit in a task. A pass is needed for
-each link in the longest chain of calls that move; a log that is in order takes one.
+There are two ways to the same result. ``order_in_rows`` gathers the calls of a conversation, which
+must be few. ``order_by_joins`` joins single calls, so no conversation has to fit in a task, but it
+takes a pass for each link in the longest chain of calls that move.
 """
 
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.columns import with_pinned
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.storage import counting, materialize, materialize_counted
+from quarterbook.llm.spans import let
 
 # The depth of a call that waits, directly or not, for a cycle among those behind its anchor.
 CYCLIC = 2**31 - 1
@@ -65,17 +69,102 @@ def _depths(needs: DataFrame) -> DataFrame:
     return depths.groupBy(*_CALL).agg(F.max("depth").alias("depth"))
 
 
-def moved_calls(needs: DataFrame) -> DataFrame:
-    """The ``anchor`` and ``depth`` of the calls that cannot stay where they are.
-
-    ``needs`` has a ``conversation``, the ``place`` of a call and that of a call that is ``needed``
-    for it. Sorting by anchor, depth and place, with its own place and depth 0 for any other call,
-    puts every call that is not ``CYCLIC`` behind all that it needs.
-    """
-    needs = materialize(needs.select(*_CALL, "needed"))
+def _moved_calls(needs: DataFrame) -> DataFrame:
+    """The ``anchor`` and ``depth`` of the calls that cannot stay where they are."""
     anchors = _anchors(needs)
     one_end = _with_needed(needs, anchors.withColumnRenamed("anchor", "needed_anchor"), "left")
     both_ends = lookup_join(materialize(one_end), anchors, _CALL, spread_by=["needed"])
     within = both_ends.where("coalesce(anchor, place) = coalesce(needed_anchor, needed)")
     depths = _depths(within.select(*_CALL, "needed"))
-    return depths.join(anchors, _CALL, "left").withColumn("anchor", F.coalesce("anchor", "place"))
+    return depths.join(anchors, _CALL, "left")
+
+
+def order_by_joins(calls: DataFrame) -> DataFrame:
+    """Add to every call its ``anchor``, its ``depth`` and whether a reference of it ``dangles``.
+
+    A call has a ``call_id`` that is unique in its conversation, and the ids that it needs as
+    ``references``. Sorting by anchor, depth and place puts every call that is not ``CYCLIC`` behind
+    all that it needs.
+    """
+    calls, by_id = materialize(calls), ["conversation", "call_id"]
+    mentions = calls.select(*_CALL, F.explode("references").alias("call_id"))
+    targets = calls.select(*by_id, F.col("place").alias("needed"))
+    resolved = lookup_join(mentions, targets, by_id, spread_by=["place"], bounded_by=calls)
+    needs = materialize(resolved.select(*_CALL, "needed"))
+    dangling = needs.where("needed is null").select(*_CALL, F.lit(True).alias("dangles"))
+    return (
+        calls.join(_moved_calls(needs.where("needed is not null")), _CALL, "left")
+        .join(dangling.distinct(), _CALL, "left")
+        .withColumn("anchor", F.coalesce("anchor", "place"))
+        .fillna({"depth": 0, "dangles": False})
+    )
+
+
+def _settled(start: Column, step: Callable[[Column], Column]) -> Column:
+    """Apply ``step`` to the array ``start`` until it stays the same, at most once for each item."""
+
+    def state(numbers: Column, is_settled: Column) -> Column:
+        return F.struct(numbers.alias("numbers"), is_settled.alias("is_settled"))
+
+    def advance(now: Column, _: Column) -> Column:
+        following = let(step(now.numbers), lambda numbers: state(numbers, numbers == now.numbers))
+        return F.when(now.is_settled, now).otherwise(following)
+
+    return F.aggregate(start, state(start, F.lit(False)), advance).numbers
+
+
+def _highest(numbers: Column, indexes: Column) -> Column:
+    """The highest of the ``numbers`` at ``indexes``, or -1."""
+    return F.aggregate(indexes, F.lit(-1), lambda most, at: F.greatest(most, numbers[at]))
+
+
+def _anchor_indexes(needs: Column) -> Column:
+    """Per call the index of its anchor, from the indexes of the calls that each one ``needs``."""
+
+    def follow(anchors: Column) -> Column:
+        return F.transform(needs, lambda needed, at: F.greatest(at, _highest(anchors, needed)))
+
+    return _settled(F.sequence(F.lit(0), F.size(needs) - 1), follow)
+
+
+def _kahn_rounds(needs: Column, anchors: Column) -> Column:
+    """Per call its depth. Each counts as cyclic until all that it waits for have been set free."""
+
+    def behind_same_anchor(needed: Column, anchor: Column) -> Column:
+        return F.filter(needed, lambda at: anchors[at] == anchor)
+
+    def rounds(waits: Column) -> Column:
+        def set_free(depths: Column) -> Column:
+            latest = F.transform(waits, lambda awaited: _highest(depths, awaited))
+            return F.transform(latest, lambda depth: F.least(depth, F.lit(CYCLIC - 1)) + 1)
+
+        return _settled(F.array_repeat(F.lit(CYCLIC), F.size(waits)), set_free)
+
+    return let(F.zip_with(needs, anchors, behind_same_anchor), rounds)
+
+
+def order_in_rows(calls: DataFrame) -> DataFrame:
+    """``order_by_joins`` in one shuffle, for conversations with few calls and references."""
+    listed, needs, anchors = F.col("calls"), F.col("needs"), F.col("anchors")
+
+    def needed_indexes(call: Column) -> Column:
+        found = F.transform(call.references, lambda one: F.array_position(F.col("ids"), one) - 1)
+        return F.filter(found.cast("array<int>"), lambda at: at >= 0)
+
+    def placed(call: Column, at: Column) -> Column:
+        return (
+            call.withField("anchor", listed[anchors[at]].place)
+            .withField("depth", F.col("depths")[at])
+            .withField("dangles", F.size(needs[at]) < F.size(call.references))
+        )
+
+    call = F.struct("place", *calls.drop(*_CALL).columns)
+    return (
+        calls.groupBy("conversation")
+        .agg(F.sort_array(F.collect_list(call)).alias("calls"))
+        .transform(with_pinned, "ids", listed.call_id)
+        .transform(with_pinned, "needs", F.transform(listed, needed_indexes))
+        .transform(with_pinned, "anchors", _anchor_indexes(needs))
+        .transform(with_pinned, "depths", _kahn_rounds(needs, anchors))
+        .select("conversation", F.inline(F.transform(listed, placed)))
+    )

@@ -1,32 +1,37 @@
 """Turning logged conversations with tool calls into checked, ordered lines of canonical JSON.
 
 All of it is DataFrame operations. Linking and ordering work on an outline without the texts, which
-are shuffled once, at the end. No step gathers a conversation in one task.
+are shuffled once, at the end. Conversations are measured first: a short one is ordered by one task,
+and a long one is shared by all of them, with the same result.
 """
 
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.core.columns import conform_schema, with_pinned
 from quarterbook.core.joins import lookup_join
 from quarterbook.core.ordering import dedup_keep_first, number_within
-from quarterbook.core.storage import materialize
-from quarterbook.llm.call_order import CYCLIC, moved_calls
+from quarterbook.core.storage import materialize, materialize_unless_empty
+from quarterbook.llm.call_order import CYCLIC, order_by_joins, order_in_rows
 from quarterbook.llm.json_schema import REFERENCE, canonical, parsed, violations
 
 MESSAGE, CALL, RESULT = "message", "tool_call", "tool_result"
 TOOL_ROLE = "tool"
 
+# A conversation is short if it has at most this many events and references between its calls.
+MAX_SHORT_SIZE = 4096
+
 _MESSAGE_COLUMNS = (
     "turn long, role string, text string, tool_call_id string,"
     " tool_calls array<struct<id: string, name: string, arguments: string>>"
 )
 _EVENT = ["conversation", "place"]
 _CALL_ID = ["conversation", "call_id"]
+_ORDER = ["anchor", "depth", "call_place", "is_result"]
 
 
 def tool_table(spark: SparkSession, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -65,29 +70,23 @@ def _events(messages: DataFrame) -> DataFrame:
 
 def _references(arguments: Column) -> Column:
     quoted = F.regexp_extract_all(canonical(parsed(arguments)), F.lit(REFERENCE), 1)
-    return F.transform(F.array_distinct(quoted), lambda one: F.parse_json(one).cast("string"))
+    ids = F.transform(F.array_distinct(quoted), lambda one: F.parse_json(one).cast("string"))
+    return F.coalesce(ids, F.array())
 
 
 def _pairs(outline: DataFrame) -> DataFrame:
     """The first call of each id, and the place of the first result that answers it, if any."""
 
-    def firsts(kind: str) -> DataFrame:
+    def firsts(kind: str, *columns: str) -> DataFrame:
         own = outline.where((F.col("kind") == kind) & F.col("call_id").isNotNull())
-        return dedup_keep_first(own.select(*_CALL_ID, "place", "name"), _CALL_ID, ["place"])
+        return dedup_keep_first(own.select(*_CALL_ID, "place", *columns), _CALL_ID, ["place"])
 
-    results = firsts(RESULT).select(*_CALL_ID, F.col("place").alias("result_place"))
-    return firsts(CALL).join(results.hint("shuffle_hash"), _CALL_ID, "left")
+    results = firsts(RESULT).withColumnRenamed("place", "result_place")
+    return firsts(CALL, "name", "references").join(results.hint("shuffle_hash"), _CALL_ID, "left")
 
 
-def _links(outline: DataFrame) -> DataFrame:
+def _links(ordered_pairs: DataFrame) -> DataFrame:
     """Per linked call and result: where it belongs, its tool and the ``faults`` of its links."""
-    pairs = materialize(_pairs(outline))
-    mentions = outline.select(*_EVENT, F.explode("references").alias("call_id"))
-    targets = pairs.select(*_CALL_ID, F.col("place").alias("needed"))
-    needs = materialize(
-        lookup_join(mentions, targets, _CALL_ID, spread_by=["place"], bounded_by=pairs)
-    )
-    dangling = needs.where("needed is null").select(*_EVENT, F.lit(True).alias("dangles"))
     faults = F.array(
         F.when(F.col("result_place").isNull(), "missing_result"),
         F.when(F.col("dangles"), "unknown_reference"),
@@ -97,35 +96,63 @@ def _links(outline: DataFrame) -> DataFrame:
         F.struct("place", F.array_compact(faults).alias("faults")),
         F.struct(F.col("result_place").alias("place"), F.array().alias("faults")),
     )
+    return ordered_pairs.select(
+        "conversation",
+        "anchor",
+        "depth",
+        F.col("place").alias("call_place"),
+        F.col("name").alias("called"),
+        F.inline(ends),
+    ).where("place is not null")
+
+
+def _merged(events_and_links: DataFrame) -> DataFrame:
+    """One row for an event, its repeats and its link, with all the columns of ``_ORDER``."""
+    others = events_and_links.drop(*_EVENT).columns
     return (
-        pairs.join(moved_calls(needs.where("needed is not null")), _EVENT, "left")
-        .join(dangling.distinct(), _EVENT, "left")
-        .select(
-            "conversation",
-            F.coalesce("anchor", "place").alias("anchor"),
-            "depth",
-            F.col("place").alias("call_place"),
-            F.col("name").alias("called"),
-            F.inline(ends),
+        events_and_links.groupBy(*_EVENT)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in others))
+        .withColumns(
+            {
+                "anchor": F.coalesce("anchor", "place"),
+                "depth": F.coalesce("depth", F.lit(0)),
+                "call_place": F.coalesce("call_place", "place"),
+                "is_result": F.col("kind") == RESULT,
+            }
         )
-        .where("place is not null")
     )
 
 
-def _positions(events: DataFrame) -> DataFrame:
-    """The ``position`` of every distinct event, with what ``_links`` knows of it."""
+def _place_short(events: DataFrame, outline: DataFrame) -> DataFrame:
+    """Send the events and links of a conversation to one task, which merges and numbers them."""
+    links = _links(order_in_rows(_pairs(outline)))
+    together = events.unionByName(links, allowMissingColumns=True).repartition("conversation")
+    position = F.row_number().over(Window.partitionBy("conversation").orderBy(*_ORDER))
+    return _merged(together).withColumn("position", position.cast("long")).drop(*_ORDER)
+
+
+def _place_long(events: DataFrame, outline: DataFrame) -> DataFrame:
+    """Number the outline in slices, and join the events to it one by one."""
+    links = _links(order_by_joins(_pairs(outline)))
+    together = outline.select(*_EVENT, "kind").unionByName(links, allowMissingColumns=True)
+    numbered = number_within(materialize(_merged(together)), ["conversation"], _ORDER, "position")
+    return events.dropDuplicates(_EVENT).join(numbered.drop("kind", *_ORDER), _EVENT)
+
+
+def _placed(events: DataFrame, max_short_size: int) -> DataFrame:
+    """Every distinct event with its ``position``, and what ``_links`` knows of it."""
     references = _references(F.col("arguments")).alias("references")
-    outline = materialize(events.select(*_EVENT, "kind", "call_id", "name", references).distinct())
-    order = {
-        "anchor": F.coalesce("anchor", "place"),
-        "depth": F.coalesce("depth", F.lit(0)),
-        "call_place": F.coalesce("call_place", "place"),
-        "is_result": F.col("kind") == RESULT,
-    }
-    linked = outline.select(*_EVENT, "kind").join(_links(outline), _EVENT, "left")
-    placed = materialize(linked.withColumns(order))
-    numbered = number_within(placed, ["conversation"], list(order), "position")
-    return numbered.select(*_EVENT, "position", "called", "faults")
+    outline = materialize(events.select(*_EVENT, "kind", "call_id", "name", references))
+    sizes = outline.groupBy("conversation").agg(F.sum(1 + F.size("references")).alias("size"))
+    long_ones = materialize_unless_empty(sizes.where(F.col("size") > max_short_size).drop("size"))
+    if long_ones is None:
+        return _place_short(events, outline)
+
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, long_ones, ["conversation"], how, spread_by=["place"])
+
+    short = _place_short(part(events, "anti"), part(outline, "anti"))
+    return short.unionByName(_place_long(part(events, "semi"), part(outline, "semi")))
 
 
 def _problems() -> Column:
@@ -157,7 +184,9 @@ def _serialized() -> Column:
     return F.to_json(record, {"ignoreNullFields": "true"})
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
+def link_tool_calls(
+    messages: DataFrame, tools: DataFrame, max_short_size: int = MAX_SHORT_SIZE
+) -> DataFrame:
     """One row for each message, tool call and tool result, linked, ordered, checked and serialized.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. A row may have ``tool_calls``,
@@ -178,10 +207,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     conversation, a null turn comes first, and a hash of the content orders equal turns. A repeated
     row counts once, and of several schemas for a tool the least text does. Null fields are left out
     of the JSON. An empty table gives an empty one, and other columns are not read.
+
+    ``max_short_size`` bounds what one task holds of a conversation. It never changes the result.
     """
-    events = _events(messages)
     schemas = tools.groupBy("name").agg(parsed(F.min("parameters")).alias("schema"))
-    placed = events.dropDuplicates(_EVENT).join(_positions(events), _EVENT)
+    placed = _placed(_events(messages), max_short_size)
     described = lookup_join(placed, schemas, ["name"], spread_by=_EVENT, bounded_by=tools)
     described = with_pinned(described, "value", parsed(F.col("arguments")))
     return (

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.llm.json_schema import canonical, parsed, violations
-from quarterbook.llm.tool_calls import link_tool_calls, tool_table
+from quarterbook.llm.tool_calls import MAX_SHORT_SIZE, link_tool_calls, tool_table
 from tests.llm.samples import table
 from tests.support import largest_task_share
 
@@ -48,11 +48,11 @@ def answering(conv_id, turn, call_id, text="done") -> tuple:
     return conv_id, turn, "tool", text, None, call_id
 
 
-def linked(spark, tools, rows: list[tuple]) -> dict[int, list]:
+def linked(spark, tools, rows: list[tuple], max_short_size=MAX_SHORT_SIZE) -> dict[int, list]:
     """The events of each conversation in order."""
     messages = table(spark, rows, MESSAGES).selectExpr("*", "0 position", "0 part", "0 json")
-    conversations = {}
-    for event in sorted(link_tool_calls(messages, tools).collect(), key=lambda row: row.position):
+    found, conversations = link_tool_calls(messages, tools, max_short_size).collect(), {}
+    for event in sorted(found, key=lambda row: row.position):
         conversations.setdefault(event.conv_id, []).append(event)
     for events in conversations.values():
         assert [event.position for event in events] == list(range(1, len(events) + 1))
@@ -93,8 +93,8 @@ def test_arguments_are_checked_to_any_depth(spark):
     assert [problems for (problems,) in found.collect()] == [problems for _, problems in cases]
 
 
-@pytest.fixture(scope="module")
-def conversations(spark, tools):
+@pytest.fixture(scope="module", params=[MAX_SHORT_SIZE, 0], ids=["short", "long"])
+def conversations(request, spark, tools):
     booking = "b", "book", '{"nights": 2,  "city": {"$ref": "a\\"1"}}'
     rows = [
         (1, 0, "user", 'Book "it"\n', None, None),
@@ -109,7 +109,7 @@ def conversations(spark, tools):
         *[(None, None, None, None, [None], None), (None, 1, "user", "", None, None)] * 2,
         (None, 1, "user", "tied", None, None),
     ]
-    return linked(spark, tools, rows)
+    return linked(spark, tools, rows, request.param)
 
 
 def test_a_call_moves_behind_the_result_that_it_needs(conversations):
@@ -172,6 +172,17 @@ def test_shuffled_calls_come_out_in_an_order_that_can_be_run(spark, tools):
         assert conv_id >= 10 or order == sorted(order)
 
 
+def test_short_and_long_conversations_are_ordered_alike(spark, tools):
+    chance, rows = random.Random(1), []
+    for conv_id in [None, *range(150)]:
+        for _ in range(chance.randint(1, 6)):
+            needed = chance.sample("abcde", chance.randint(0, 2))
+            rows.append(calling(conv_id, chance.randrange(4), call(chance.choice("abcd"), *needed)))
+            rows.append(answering(conv_id, chance.randrange(6), chance.choice("abcde")))
+    rows += rows[::7]
+    assert linked(spark, tools, rows, max_short_size=8) == linked(spark, tools, rows)
+
+
 def test_one_long_conversation_is_shared_by_the_tasks(spark, tools, without_broadcasts):
     rows = [calling(1, at, call(str(at), *{"0", str(at - 1)} if at else ())) for at in range(3000)]
     events = link_tool_calls(table(spark, rows, MESSAGES), tools)
