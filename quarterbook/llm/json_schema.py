@@ -13,6 +13,9 @@ from quarterbook.llm.spans import let
 # In canonical JSON, the object that stands for the result of another call. It captures the id.
 REFERENCE = r'\{"\$ref":("(?:[^"\\]++|\\.)*+")\}'
 
+# The type of a value by the first character of its JSON. Any other value is a number.
+_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+
 
 def parsed(text: Column) -> Column:
     """The variant of a JSON text; null if it is malformed or an object in it repeats a key.
@@ -43,12 +46,16 @@ def _members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
+def _number(text: Column) -> Column:
+    """The number that canonical JSON spells. Other values are not cast, as failing is slow."""
+    return F.when(~F.substring(text, 1, 1).isin(*_TYPES), text.try_cast("double"))
+
+
 def _type_names(text: Column) -> Column:
     """The schema types that a value has, from its canonical JSON."""
-    by_first = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean"}
-    pairs = (F.lit(part) for pair in (by_first | {"n": "null"}).items() for part in pair)
+    pairs = (F.lit(part) for pair in _TYPES.items() for part in pair)
     name = F.try_element_at(F.create_map(*pairs), F.substring(text, 1, 1))
-    is_whole = text.try_cast("double") % 1 == 0
+    is_whole = _number(text) % 1 == 0
     return F.array(F.coalesce(name, F.lit("number")), F.when(is_whole, "integer").otherwise(""))
 
 
@@ -57,10 +64,10 @@ def _own_violations(node: Column) -> Column:
         _keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string"))
     )
     choices = F.transform(_keyword(node, "enum", "array<variant>"), canonical)
-    number = node.text.try_cast("double")
+    number = _number(node.text)
     length = F.when(node.text.startswith('"'), F.length(node.value.try_cast("string")))
     failures = {
-        "is not allowed": canonical(node.schema) == "false",
+        "is not allowed": ~F.try_variant_get(node.schema, "$", "boolean"),
         "has the wrong type": ~F.arrays_overlap(types, _type_names(node.text)),
         "is not among the choices": ~F.array_contains(choices, node.text),
         "is too small": number < _keyword(node, "minimum", "double"),
@@ -92,7 +99,8 @@ def _children(node: Column) -> Column:
         return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, schema)
 
     def item(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node.path, index), value, _keyword(node, "items"))
+        path = F.concat(node.path, F.lit("["), index.cast("string"), F.lit("]"))
+        return _node(path, value, _keyword(node, "items"))
 
     members = F.transform(F.map_entries(_members(node.value)), member)
     items = F.transform(F.try_variant_get(node.value, "$", "array<variant>"), item)
@@ -105,7 +113,7 @@ def _children(node: Column) -> Column:
 def violations(value: Column, schema: Column) -> Column:
     """How the variant ``value`` breaks the variant ``schema``, such as ``$.limit is too large``.
 
-    The value is walked level by level, for as many levels as the schema has objects.
+    The value is walked level by level, until no part of it that has a schema is left.
     """
 
     def state(nodes: Column, found: Column) -> Column:
@@ -113,8 +121,12 @@ def violations(value: Column, schema: Column) -> Column:
 
     def descend(walk: Column, _: Column) -> Column:
         found = F.concat(walk.found, F.flatten(F.transform(walk.nodes, _own_violations)))
-        return state(F.flatten(F.transform(walk.nodes, _children)), found)
+        deeper = state(F.flatten(F.transform(walk.nodes, _children)), found)
+        return F.when(F.size(walk.nodes) > 0, deeper).otherwise(walk)
+
+    def walk_from(root: Column) -> Column:
+        levels = F.array_repeat(F.lit(0), F.regexp_count(root.text, F.lit(r"[\[{]")) + 1)
+        start = state(F.array(root), F.array().cast("array<string>"))
+        return F.aggregate(levels, start, descend).found
 
-    levels = F.array_repeat(F.lit(0), F.regexp_count(canonical(schema), F.lit(r"\{")) + 1)
-    start = state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
-    return F.aggregate(levels, start, descend).found
+    return let(_node(F.lit("$"), value, schema), walk_from)

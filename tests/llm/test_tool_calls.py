@@ -93,6 +93,20 @@ def test_arguments_are_checked_to_any_depth(spark):
     assert [problems for (problems,) in found.collect()] == [problems for _, problems in cases]
 
 
+def test_boolean_schemas_and_nested_arrays(spark):
+    grid = {"items": {"items": {"items": {"minimum": 0}}}}
+    cases = [
+        (1, True, []),
+        (1, False, ["$ is not allowed"]),
+        (-1e300, {"type": "integer", "minimum": 0}, ["$ is too small"]),
+        ([[[0, -1, "-1 [{"]]], grid, ["$[0][0][1] is too small"]),
+    ]
+    texts = [(json.dumps(value), json.dumps(schema)) for value, schema, _ in cases]
+    rows = table(spark, texts, "value string, schema string")
+    found = rows.select(violations(parsed(F.col("value")), parsed(F.col("schema"))))
+    assert [problems for (problems,) in found.collect()] == [case[-1] for case in cases]
+
+
 @pytest.fixture(scope="module", params=[MAX_SHORT_SIZE, 0], ids=["short", "long"])
 def conversations(request, spark, tools):
     booking = "b", "book", '{"nights": 2,  "city": {"$ref": "a\\"1"}}'
