@@ -24,6 +24,9 @@ MANIFEST = "manifest.json"
 _IDS_PER_BATCH = 1 << 20
 _SHARD = "file string, n_documents long, n_tokens long"
 
+# A shard's bound has an id and this much of a text, so the rows of one id can fill several shards.
+_BOUND_CHARACTERS = 128
+
 
 def _write_shard(
     batches: Iterable[pa.RecordBatch],
@@ -92,10 +95,10 @@ def write_tokens(
         end_id=end_id,
         layout=PlaneLayout(max(vocabulary.size - 1, end_id).bit_length(), plane_bits, block_ids),
     )
-    shared = per_worker(write)
+    shared, opening = per_worker(write), F.substring("text", 1, _BOUND_CHARACTERS)
     written = (
         documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .repartitionByRange(shards or scan_tasks(documents), "doc_id")
+        .repartitionByRange(shards or scan_tasks(documents), "doc_id", opening)
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(lambda batches: shared.value(batches), _SHARD)
     )

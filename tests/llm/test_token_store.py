@@ -12,7 +12,7 @@ from quarterbook.llm.token_planes import PlaneLayout, PlaneReader, PlaneWriter
 from quarterbook.llm.token_store import read_tokens, write_tokens
 from tests.llm.brute_force import packed, token_ids
 from tests.llm.samples import documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_task_share
 
 
 def written(ids: np.ndarray, layout: PlaneLayout) -> bytes:
@@ -70,6 +70,14 @@ def test_odd_rows_are_stored_in_order(spark, vocabulary, odd_rows, tmp_path, pla
     assert len(list(tmp_path.glob("*/shard-*"))) > 1
 
 
+def test_the_rows_of_a_common_id_are_shared_by_the_shards(spark, vocabulary, tmp_path):
+    texts = sorted(prose(seed, 30) for seed in range(120))
+    rows = [(None, text) for text in texts] + [(1, texts[0])] * 2
+    write_tokens(documents(spark, rows[::-1]), str(tmp_path), vocabulary, 2, shards=4)
+    assert_rows(read_tokens(spark, str(tmp_path)), stream_of(rows))
+    assert largest_task_share(read_tokens(spark, str(tmp_path))) < 0.4
+
+
 def test_an_empty_store_reads_back_and_is_not_replaced(spark, vocabulary, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), vocabulary, 2)
     assert read_tokens(spark, str(tmp_path)).collect() == []
