@@ -1,14 +1,16 @@
 """Finding passages of test items in training texts, and cutting them out.
 
 Texts are compared by their words, so case, punctuation and spacing hide nothing. The corpus is not
-shuffled: the items go to it, as a ``SuffixAutomaton`` of bounded size.
+shuffled: the items go to it, as a ``SuffixAutomaton`` of bounded size. If they fill several, a
+``WindowSieve`` first picks the texts that those have to read.
 """
 
 import math
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from quarterbook.llm import spans
 from quarterbook.llm.arrays import as_lists, as_records, characters_before, values_of
 from quarterbook.llm.batches import sliced_udf, spare_name, whole_text, with_fields
 from quarterbook.llm.suffix_automaton import Item, SuffixAutomaton
+from quarterbook.llm.window_sieve import BYTES_PER_WINDOW, WindowSieve
 from quarterbook.llm.words import NOT_PUNCTUATION, Words, split_words
 
 # The ellipsis is a word of its own, so the words on its two sides cannot join into a new match.
@@ -111,21 +114,59 @@ def _leaking_texts(documents: DataFrame, items: list[Item]) -> DataFrame:
     return materialize(found.select(_text_key().alias("key"), "longest_match", "item_ids", "leaks"))
 
 
-def _with_earlier(scanned: DataFrame, earlier: list[DataFrame]) -> DataFrame:
-    """Add to the findings of the last block those that were stored for the blocks before it."""
+def _joined_up(leaks: Column) -> Column:
+    """The leaks of several blocks in order, those that overlap joined into one.
+
+    With starts and ends each sorted, a new leak opens wherever an end comes before the next start.
+    """
+
+    def leak(first: Column, last: Column) -> Column:
+        return first.withField("end", last.end).withField("end_word", last.end_word)
+
+    def paired(starts: Column, ends: Column) -> Column:
+        def opens(at: Column) -> Column:
+            return F.coalesce(F.get(ends, at - 1).end <= F.get(starts, at).start, F.lit(True))
+
+        firsts = F.filter(starts, lambda _, at: opens(at))
+        return F.zip_with(firsts, F.filter(ends, lambda _, at: opens(at + 1)), leak)
+
+    by_end = F.sort_array(F.transform(leaks, lambda one: one.dropFields("start", "start_word")))
+    return spans.let(F.sort_array(leaks), lambda starts: spans.let(by_end, partial(paired, starts)))
+
+
+def _with_stored(scanned: DataFrame, per_block: list[DataFrame]) -> DataFrame:
+    """Give the texts of ``scanned`` the findings that ``_leaking_texts`` stored for each block."""
     key, more = spare_name(), spare_name()
-    merged = F.struct(
-        F.max("longest_match").alias("longest_match"),
-        *(F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "leaks")),
-    )
-    stored = reduce(DataFrame.union, earlier).groupBy("key").agg(merged).toDF(key, more)
-    joined = lookup_join(scanned.withColumn(key, _text_key()), stored, [key], spread_by=["doc_id"])
-    both = {
-        name: F.concat(name, F.coalesce(F.col(more)[name], F.array()))
-        for name in ("item_ids", "leaks")
+    merged = {
+        "longest_match": F.max("longest_match"),
+        "item_ids": F.flatten(F.collect_set("item_ids")),
+        "leaks": spans.let(F.flatten(F.collect_set("leaks")), _joined_up),
     }
-    longest = F.greatest("longest_match", F.col(more).longest_match)
-    return joined.withColumns(both | {"longest_match": longest}).drop(key, more)
+    record = F.struct(*(value.alias(name) for name, value in merged.items()))
+    stored = reduce(DataFrame.union, per_block).groupBy("key").agg(record).toDF(key, more)
+    joined = lookup_join(scanned.withColumn(key, _text_key()), stored, [key], spread_by=["doc_id"])
+    found = {name: F.coalesce(F.col(more)[name], name) for name in merged}
+    return joined.withColumns(found).drop(key, more)
+
+
+def _sift(texts: pa.Array, sieve: WindowSieve) -> pa.BooleanArray:
+    return pa.array(sieve.suspects(split_words(pc.ascii_lower(texts), NOT_PUNCTUATION)))
+
+
+def _word_count(benchmark: DataFrame) -> int:
+    words = F.regexp_count(F.lower(whole_text()), F.lit(_WORD.pattern))
+    return benchmark.agg(F.sum(words)).first()[0]
+
+
+def _scan_in_blocks(
+    documents: DataFrame, blocks: Iterable[list[Item]], sieve: WindowSieve
+) -> DataFrame:
+    """Store the rows that the sieve suspects, and let each block read only those."""
+    is_suspect = sliced_udf(partial(_sift, sieve=sieve), "boolean")(whole_text())
+    suspects, nothing_found = materialize(documents.where(is_suspect)), _findings([])
+    per_block = [_leaking_texts(suspects, items) for items in blocks]
+    cleared = with_fields(documents.where(~is_suspect), nothing_found)
+    return cleared.union(_with_stored(with_fields(suspects, nothing_found), per_block))
 
 
 def decontaminate(
@@ -135,6 +176,7 @@ def decontaminate(
     min_coverage: float = 1.0,
     max_hit_share: float = 0.5,
     block_words: int = 500_000,
+    max_sieve_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Find and cut what ``documents`` share with the ``item_id`` and ``text`` of ``benchmark``.
 
@@ -148,8 +190,9 @@ def decontaminate(
     - ``clean_text``: the text with ``CUT_MARK`` in place of each leak;
     - ``kept``: false if more than ``max_hit_share`` of the words are hit.
 
-    An automaton holds at most ``block_words`` words. A larger benchmark takes a scan of the texts
-    for each block, with the same hits.
+    An automaton holds at most ``block_words`` words. A larger benchmark gives the same hits in two
+    scans of the corpus, however many blocks it has: they read only the texts that pass a sieve of
+    at most ``max_sieve_bytes``. Past a word for every four of those bytes, more clean texts pass.
 
     A null or empty text has no words and is kept, and such an item matches nothing. Items with one
     id count as one, and an item without an id is cut but not listed. Long texts and items are read
@@ -158,19 +201,17 @@ def decontaminate(
     """
     if not (0 < min_words <= block_words and 0 < min_coverage <= 1):
         raise ValueError("Need 0 < min_words <= block_words and 0 < min_coverage <= 1.")
-    blocks = _item_blocks(benchmark, min_words, min_coverage, block_words)
-    items, earlier = next(blocks), []
-    for following in blocks:
-        earlier.append(_leaking_texts(documents, items))
-        items = following
-    scanned = with_fields(documents, _findings(items))
-    if earlier:
-        scanned = _with_earlier(scanned, earlier)
+    blocks = partial(_item_blocks, benchmark, min_words, min_coverage, block_words)
+    items, *others = islice(blocks(), 2)
+    if others:
+        size = min(BYTES_PER_WINDOW * _word_count(benchmark), max_sieve_bytes)
+        scanned = _scan_in_blocks(documents, blocks(), WindowSieve(blocks(), size))
+    else:
+        scanned = with_fields(documents, _findings(items))
     leaks = F.col("leaks")
     return scanned.withColumns(
         {
             "item_ids": F.sort_array(F.array_distinct("item_ids")),
-            "leaks": F.sort_array(leaks),
             "n_hit": spans.covered(leaks.start_word, leaks.end_word, F.col("n_words")),
             "contaminated": F.size(leaks) > 0,
             "clean_text": spans.masked(whole_text(), leaks, CUT_MARK),

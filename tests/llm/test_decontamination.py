@@ -1,10 +1,14 @@
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quarterbook.llm import jobs
 from quarterbook.llm.decontamination import decontaminate
 from quarterbook.llm.suffix_automaton import Item, SuffixAutomaton
+from quarterbook.llm.window_sieve import BYTES_PER_WINDOW, WindowSieve
+from quarterbook.llm.words import NOT_PUNCTUATION, split_words
 from tests.llm.brute_force import item_windows, leaks, sha256
 from tests.llm.samples import benchmark, documents, prose
 from tests.support import assert_rows, table_rows
@@ -45,6 +49,48 @@ def test_hits_equal_those_of_comparing_all_windows(spark, min_words, coverage, b
         assert leaks(row.clean_text, windows)[1] == 0
 
 
+@pytest.mark.parametrize("bytes_per_window", [BYTES_PER_WINDOW, 1])
+def test_the_sieve_misses_no_window_and_with_room_suspects_no_other_text(bytes_per_window):
+    chance = random.Random(2)
+    items = [Item(None, letters(chance, 7, 30, "abcdé"), 4 + at % 4) for at in range(20)]
+    texts = [letters(chance, 0, 12, "abcdé") for _ in range(3000)]
+    windows = {
+        words[at : at + size] for _, words, size in items for at in range(len(words) - size + 1)
+    }
+    sieve = WindowSieve([items[:3], [], items[3:]], bytes_per_window * len(windows))
+    is_suspect = sieve.suspects(split_words(pa.array(map(" ".join, texts)), NOT_PUNCTUATION))
+    leaking = [at for at, text in enumerate(texts) if any(window in text for window in windows)]
+    assert len(leaking) > 100 and is_suspect[leaking].all()
+    assert (is_suspect.sum() == len(leaking)) == (bytes_per_window == BYTES_PER_WINDOW)
+
+
+@pytest.mark.parametrize("max_sieve_bytes", [1 << 20, 1])
+def test_blocks_change_no_column(spark, odd_rows, without_broadcasts, max_sieve_bytes):
+    chance = random.Random(3)
+    items = benchmark(spark, [(at, " ".join(letters(chance, 3, 12))) for at in range(12)])
+    rows = [(None, " ".join(letters(chance, 0, 40))) for _ in range(100)] * 2
+    texts = documents(spark, odd_rows + rows).withColumns({"LEAKS": F.lit(1), "a.b": F.lit(2)})
+    in_blocks = decontaminate(texts, items, 5, block_words=40, max_sieve_bytes=max_sieve_bytes)
+    at_once = decontaminate(texts, items, 5)
+    assert in_blocks.dtypes == at_once.dtypes
+    assert_rows(in_blocks, at_once)
+
+
+def test_many_blocks_take_two_scans_of_the_corpus(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rows = [(at, prose(at, 30)) for at in range(50)]
+    texts = documents(spark, rows).withColumn("text", counted.asNondeterministic()("text"))
+    found = decontaminate(texts, benchmark(spark, rows[:5]), block_words=30).collect()
+    assert sorted(row.doc_id for row in found if row.contaminated) == list(range(5))
+    assert len(found) == len(rows) and reads.value == 2 * len(rows)
+
+
 def test_only_the_leak_is_cut(spark):
     item = "one two three four five six seven eight nine ten eleven"
     texts = [
