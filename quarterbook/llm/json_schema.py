@@ -1,10 +1,16 @@
 """Parsing JSON and checking it against a JSON Schema, as column expressions over variants.
 
 The schema is a column too, so one plan serves any number of schemas. These keywords are checked, to
-any depth: type, enum, minimum, maximum, minLength, maxLength, required, properties,
-additionalProperties and items. Others are ignored.
+any depth: type, enum, const, minimum, maximum, exclusiveMinimum, exclusiveMaximum, minLength,
+maxLength, minItems, maxItems, uniqueItems, required, properties, additionalProperties and items.
+
+A ``$ref`` into the schema's ``$defs`` or ``definitions`` is followed. So is ``anyOf`` or ``oneOf``
+where the value's type leaves at most one alternative, as for an optional argument. Where it leaves
+several they are ignored, like all other keywords.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +22,9 @@ REFERENCE = r'\{"\$ref":("(?:[^"\\]++|\\.)*+")\}'
 # The type of a value by the first character of its JSON. Any other value is a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+# So many references and alternatives in a row are followed for one value; they may form a circle.
+MAX_HOPS = 4
+
 
 def parsed(text: Column) -> Column:
     """The variant of a JSON text; null if it is malformed or an object in it repeats a key.
@@ -38,14 +47,18 @@ def canonical(value: Column) -> Column:
     return F.to_json(value)
 
 
-def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(node.schema, f"$.{name}", kind)
+def _keyword(schema: Column, name: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(schema, f"$.{name}", kind)
 
 
 def _members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
+def _items(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
 def _number(text: Column) -> Column:
     """The number that canonical JSON spells. Other values are not cast, as failing is slow."""
     return F.when(~F.substring(text, 1, 1).isin(*_TYPES), text.try_cast("double"))
@@ -59,25 +72,34 @@ def _type_names(text: Column) -> Column:
     return F.array(F.coalesce(name, F.lit("number")), F.when(is_whole, "integer").otherwise(""))
 
 
+def _has_wrong_type(text: Column, schema: Column) -> Column:
+    many, one = (_keyword(schema, "type", kind) for kind in ("array<string>", "string"))
+    return F.arrays_overlap(F.coalesce(many, F.array(one)), _type_names(text)).eqNullSafe(False)
+
+
 def _own_violations(node: Column) -> Column:
-    types = F.coalesce(
-        _keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string"))
-    )
-    choices = F.transform(_keyword(node, "enum", "array<variant>"), canonical)
+    keyword = partial(_keyword, node.schema)
+    choices = F.transform(keyword("enum", "array<variant>"), canonical)
     number = _number(node.text)
     length = F.when(node.text.startswith('"'), F.length(node.value.try_cast("string")))
+    size = F.when(node.text.startswith("["), F.size(_items(node.value)))
+    has_repeats = F.size(F.array_distinct(F.transform(_items(node.value), canonical))) < size
     failures = {
         "is not allowed": ~F.try_variant_get(node.schema, "$", "boolean"),
-        "has the wrong type": ~F.arrays_overlap(types, _type_names(node.text)),
+        "has the wrong type": _has_wrong_type(node.text, node.schema),
         "is not among the choices": ~F.array_contains(choices, node.text),
-        "is too small": number < _keyword(node, "minimum", "double"),
-        "is too large": number > _keyword(node, "maximum", "double"),
-        "is too short": length < _keyword(node, "minLength", "long"),
-        "is too long": length > _keyword(node, "maxLength", "long"),
+        "is not the one value allowed": canonical(keyword("const")) != node.text,
+        "is too small": (number < keyword("minimum", "double"))
+        | (number <= _number(canonical(keyword("exclusiveMinimum")))),
+        "is too large": (number > keyword("maximum", "double"))
+        | (number >= _number(canonical(keyword("exclusiveMaximum")))),
+        "is too short": length < keyword("minLength", "long"),
+        "is too long": length > keyword("maxLength", "long"),
+        "has too few items": size < keyword("minItems", "long"),
+        "has too many items": size > keyword("maxItems", "long"),
+        "repeats an item": F.when(size > 1, F.when(keyword("uniqueItems", "boolean"), has_repeats)),
     }
-    absent = F.array_except(
-        _keyword(node, "required", "array<string>"), F.map_keys(_members(node.value))
-    )
+    absent = F.array_except(keyword("required", "array<string>"), F.map_keys(_members(node.value)))
     missing = F.transform(absent, lambda name: F.format_string(".%s is missing", name))
     failed = F.array_compact(F.array(*(F.when(test, f" {why}") for why, test in failures.items())))
     return F.transform(
@@ -94,22 +116,63 @@ def _children(node: Column) -> Column:
     """The members or items of a value that have a schema. A reference fits any schema."""
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_members(_keyword(node, "properties")), entry.key)
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
+        declared = F.try_element_at(_members(_keyword(node.schema, "properties")), entry.key)
+        schema = F.coalesce(declared, _keyword(node.schema, "additionalProperties"))
         return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, schema)
 
     def item(value: Column, index: Column) -> Column:
         path = F.concat(node.path, F.lit("["), index.cast("string"), F.lit("]"))
-        return _node(path, value, _keyword(node, "items"))
+        return _node(path, value, _keyword(node.schema, "items"))
 
     members = F.transform(F.map_entries(_members(node.value)), member)
-    items = F.transform(F.try_variant_get(node.value, "$", "array<variant>"), item)
+    items = F.transform(_items(node.value), item)
     return F.filter(
         F.coalesce(members, items, F.array()),
         lambda child: child.schema.isNotNull() & ~child.text.rlike(rf"\A{REFERENCE}\z"),
     )
 
 
+def _definition(node: Column, root: Column) -> Column:
+    """The part of the ``root`` schema that the node's schema refers to, if any."""
+    target = _keyword(node.schema, "$ref", "string")
+
+    def under(section: str) -> Column:
+        prefix = f"#/{section}/"
+        name = F.substr(target, F.lit(len(prefix) + 1))
+        defined = F.try_element_at(_members(_keyword(root, section)), name)
+        return F.when(target.startswith(prefix), defined)
+
+    return F.when(target.isNotNull(), F.coalesce(under("$defs"), under("definitions")))
+
+
+def _alternative(node: Column) -> Column:
+    """The only alternative that allows the value's type, or the first if none does."""
+
+    def chosen(listed: Column) -> Column:
+        return let(
+            F.filter(listed, lambda schema: ~_has_wrong_type(node.text, schema)),
+            lambda fitting: F.when(F.size(fitting) <= 1, F.get(F.concat(fitting, listed), 0)),
+        )
+
+    options = (_keyword(node.schema, name, "array<variant>") for name in ("anyOf", "oneOf"))
+    return let(F.coalesce(*options), lambda listed: F.when(listed.isNotNull(), chosen(listed)))
+
+
+def _with_implied(node: Column, root: Column) -> Column:
+    """The node, and one for each schema that references and alternatives lead to from its own."""
+
+    def hop(schemas: Column, _: Column) -> Column:
+        last = F.element_at(schemas, -1)
+        implied = let(
+            node.withField("schema", last),
+            lambda here: F.array(F.coalesce(_definition(here, root), _alternative(here))),
+        )
+        return F.when(last.isNull(), schemas).otherwise(F.concat(schemas, implied))
+
+    schemas = F.aggregate(F.array_repeat(F.lit(0), MAX_HOPS), F.array(node.schema), hop)
+    return F.transform(F.array_compact(schemas), lambda schema: node.withField("schema", schema))
+
+
 def violations(value: Column, schema: Column) -> Column:
     """How the variant ``value`` breaks the variant ``schema``, such as ``$.limit is too large``.
 
@@ -120,13 +183,16 @@ def violations(value: Column, schema: Column) -> Column:
         return F.struct(nodes.alias("nodes"), found.alias("found"))
 
     def descend(walk: Column, _: Column) -> Column:
-        found = F.concat(walk.found, F.flatten(F.transform(walk.nodes, _own_violations)))
-        deeper = state(F.flatten(F.transform(walk.nodes, _children)), found)
-        return F.when(F.size(walk.nodes) > 0, deeper).otherwise(walk)
+        def deeper(nodes: Column) -> Column:
+            found = F.concat(walk.found, F.flatten(F.transform(nodes, _own_violations)))
+            return state(F.flatten(F.transform(nodes, _children)), found)
+
+        nodes = F.flatten(F.transform(walk.nodes, lambda node: _with_implied(node, schema)))
+        return F.when(F.size(walk.nodes) > 0, let(nodes, deeper)).otherwise(walk)
 
     def walk_from(root: Column) -> Column:
         levels = F.array_repeat(F.lit(0), F.regexp_count(root.text, F.lit(r"[\[{]")) + 1)
         start = state(F.array(root), F.array().cast("array<string>"))
-        return F.aggregate(levels, start, descend).found
+        return F.array_distinct(F.aggregate(levels, start, descend).found)
 
     return let(_node(F.lit("$"), value, schema), walk_from)

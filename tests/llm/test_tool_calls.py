@@ -93,6 +93,13 @@ def test_arguments_are_checked_to_any_depth(spark):
     assert [problems for (problems,) in found.collect()] == [problems for _, problems in cases]
 
 
+def assert_violations(spark, cases: list[tuple]) -> None:
+    texts = [(json.dumps(value), json.dumps(schema)) for value, schema, _ in cases]
+    rows = table(spark, texts, "value string, schema string")
+    found = rows.select(violations(parsed(F.col("value")), parsed(F.col("schema"))))
+    assert [problems for (problems,) in found.collect()] == [case[-1] for case in cases]
+
+
 def test_boolean_schemas_and_nested_arrays(spark):
     grid = {"items": {"items": {"items": {"minimum": 0}}}}
     cases = [
@@ -101,10 +108,45 @@ def test_boolean_schemas_and_nested_arrays(spark):
         (-1e300, {"type": "integer", "minimum": 0}, ["$ is too small"]),
         ([[[0, -1, "-1 [{"]]], grid, ["$[0][0][1] is too small"]),
     ]
-    texts = [(json.dumps(value), json.dumps(schema)) for value, schema, _ in cases]
-    rows = table(spark, texts, "value string, schema string")
-    found = rows.select(violations(parsed(F.col("value")), parsed(F.col("schema"))))
-    assert [problems for (problems,) in found.collect()] == [case[-1] for case in cases]
+    assert_violations(spark, cases)
+
+
+def test_constants_open_bounds_and_sizes_of_arrays(spark):
+    share = {"exclusiveMinimum": 0, "exclusiveMaximum": 1}
+    pair = {"minItems": 1, "maxItems": 2, "uniqueItems": True}
+    cases = [
+        (None, {"const": None}, []),
+        ("1", {"const": 1}, ["$ is not the one value allowed"]),
+        (0.5, share, []),
+        (0, share, ["$ is too small"]),
+        (1, share, ["$ is too large"]),
+        (0.5, {"minimum": 0, "exclusiveMinimum": True}, []),
+        ("no array", pair, []),
+        ([1, "1"], pair, []),
+        ([], pair, ["$ has too few items"]),
+        ([1, 2, 1.0], pair, ["$ has too many items", "$ repeats an item"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_definitions_and_optional_arguments_are_followed(spark):
+    step = {"$ref": "#/$defs/Step"}
+    fields = {"n": {"type": "integer"}, "then": {"anyOf": [step, {"type": "null"}]}}
+    steps = step | {"$defs": {"Step": {"type": "object", "required": ["n"], "properties": fields}}}
+    either = {"oneOf": [{"type": "string", "minLength": 2}, {"type": "integer", "minimum": 0}]}
+    circle = {"$ref": "#/definitions/it", "minimum": 0}
+    cases = [
+        ({"n": 1, "then": {"n": 2, "then": None}}, steps, []),
+        ({"n": 1, "then": {"n": 2, "then": {}}}, steps, ["$.then.then.n is missing"]),
+        ({"n": 1, "then": 2}, steps, ["$.then has the wrong type"]),
+        ("a", either, ["$ is too short"]),
+        (-1, either, ["$ is too small"]),
+        (0.5, either, ["$ has the wrong type"]),
+        (5, {"anyOf": [{"maximum": 0}, {"minimum": 5}]}, []),
+        (-1, circle | {"definitions": {"it": circle}}, ["$ is too small"]),
+        (1, {"$ref": "#/$defs/Absent", "anyOf": []}, []),
+    ]
+    assert_violations(spark, cases)
 
 
 @pytest.fixture(scope="module", params=[MAX_SHORT_SIZE, 0], ids=["short", "long"])
