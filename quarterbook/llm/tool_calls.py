@@ -7,6 +7,7 @@ and a long one is shared by all of them, with the same result.
 
 import json
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,13 +42,18 @@ def tool_table(spark: SparkSession, schemas: Mapping[str, Mapping]) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.inline(tools))
 
 
-def _events(messages: DataFrame) -> DataFrame:
-    """A row for each message, call and result, with a ``place`` that sorts them as logged."""
+def _logged(messages: DataFrame) -> DataFrame:
+    """The ``_MESSAGE_COLUMNS``, and a ``conversation`` that is never null."""
     if "tool_calls" in messages.columns:
         listed = F.array_compact("tool_calls")
         by_name = F.transform(listed, lambda one: F.struct(one.id, one["name"], one.arguments))
         messages = messages.withColumn("tool_calls", by_name)
     rows = conform_schema(messages, StructType.fromDDL(_MESSAGE_COLUMNS), keep=["conv_id"])
+    return rows.withColumn("conversation", F.struct("conv_id")).drop("conv_id")
+
+
+def _events(logged: DataFrame) -> DataFrame:
+    """A row for each message, call and result, with a ``place`` that sorts them as logged."""
     is_result = F.col("role").eqNullSafe(TOOL_ROLE)
     calls = F.coalesce(F.when(~is_result, F.col("tool_calls")), F.array())
     has_own_event = F.col("text").isNotNull() | (F.size(calls) == 0)
@@ -55,9 +61,9 @@ def _events(messages: DataFrame) -> DataFrame:
     call = F.get(calls, part - 1)
     content = F.xxhash64(F.to_json(F.struct("role", "text", "tool_call_id", "tool_calls")))
     parts = F.explode(F.sequence(F.when(has_own_event, 0).otherwise(1), F.size(calls)))
-    split = rows.withColumn("content", content).withColumn("part", parts)
+    split = logged.withColumn("content", content).withColumn("part", parts)
     return split.select(
-        F.struct("conv_id").alias("conversation"),
+        "conversation",
         F.struct("turn", "content", "part").alias("place"),
         F.when(part > 0, CALL).when(is_result, RESULT).otherwise(MESSAGE).alias("kind"),
         "role",
@@ -123,36 +129,38 @@ def _merged(events_and_links: DataFrame) -> DataFrame:
     )
 
 
-def _place_short(events: DataFrame, outline: DataFrame) -> DataFrame:
-    """Send the events and links of a conversation to one task, which merges and numbers them."""
+def _place_short(logged: DataFrame, outline: DataFrame) -> DataFrame:
+    """Send a conversation to the task that ordered its calls, and split it into events there."""
     links = _links(order_in_rows(_pairs(outline)))
-    together = events.unionByName(links, allowMissingColumns=True).repartition("conversation")
+    events = _events(logged.repartition("conversation"))
+    # Both sides are partitioned by conversation, so their union is too.
+    together = events.unionByName(links, allowMissingColumns=True)
     position = F.row_number().over(Window.partitionBy("conversation").orderBy(*_ORDER))
     return _merged(together).withColumn("position", position.cast("long")).drop(*_ORDER)
 
 
-def _place_long(events: DataFrame, outline: DataFrame) -> DataFrame:
+def _place_long(logged: DataFrame, outline: DataFrame) -> DataFrame:
     """Number the outline in slices, and join the events to it one by one."""
     links = _links(order_by_joins(_pairs(outline)))
     together = outline.select(*_EVENT, "kind").unionByName(links, allowMissingColumns=True)
     numbered = number_within(materialize(_merged(together)), ["conversation"], _ORDER, "position")
-    return events.dropDuplicates(_EVENT).join(numbered.drop("kind", *_ORDER), _EVENT)
+    return _events(logged).dropDuplicates(_EVENT).join(numbered.drop("kind", *_ORDER), _EVENT)
 
 
-def _placed(events: DataFrame, max_short_size: int) -> DataFrame:
+def _placed(logged: DataFrame, max_short_size: int) -> DataFrame:
     """Every distinct event with its ``position``, and what ``_links`` knows of it."""
     references = _references(F.col("arguments")).alias("references")
-    outline = materialize(events.select(*_EVENT, "kind", "call_id", "name", references))
+    outline = materialize(_events(logged).select(*_EVENT, "kind", "call_id", "name", references))
     sizes = outline.groupBy("conversation").agg(F.sum(1 + F.size("references")).alias("size"))
     long_ones = materialize_unless_empty(sizes.where(F.col("size") > max_short_size).drop("size"))
     if long_ones is None:
-        return _place_short(events, outline)
+        return _place_short(logged, outline)
 
-    def part(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, long_ones, ["conversation"], how, spread_by=["place"])
+    def part(how: str) -> tuple[DataFrame, DataFrame]:
+        chosen = partial(lookup_join, lookup=long_ones, on=["conversation"], how=how)
+        return chosen(logged, spread_by=logged.columns), chosen(outline, spread_by=["place"])
 
-    short = _place_short(part(events, "anti"), part(outline, "anti"))
-    return short.unionByName(_place_long(part(events, "semi"), part(outline, "semi")))
+    return _place_short(*part("anti")).unionByName(_place_long(*part("semi")))
 
 
 def _problems() -> Column:
@@ -211,7 +219,7 @@ def link_tool_calls(
     ``max_short_size`` bounds what one task holds of a conversation. It never changes the result.
     """
     schemas = tools.groupBy("name").agg(parsed(F.min("parameters")).alias("schema"))
-    placed = _placed(_events(messages), max_short_size)
+    placed = _placed(_logged(messages), max_short_size)
     described = lookup_join(placed, schemas, ["name"], spread_by=_EVENT, bounded_by=tools)
     described = with_pinned(described, "value", parsed(F.col("arguments")))
     return (
