@@ -9,8 +9,6 @@ where the value's type leaves at most one alternative, as for an optional argume
 several they are ignored, like all other keywords.
 """
 
-from functools import partial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +20,17 @@ REFERENCE = r'\{"\$ref":("(?:[^"\\]++|\\.)*+")\}'
 # The type of a value by the first character of its JSON. Any other value is a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+_OBJECT = "map<string, variant>"
+
+# Exclusive bounds are read as text, because the booleans of early drafts would pass as numbers.
+_KEYWORDS = f"""struct<
+    type: variant, enum: array<variant>, const: variant,
+    minimum: double, maximum: double, exclusiveMinimum: string, exclusiveMaximum: string,
+    minLength: long, maxLength: long, minItems: long, maxItems: long, uniqueItems: boolean,
+    required: array<string>, properties: {_OBJECT}, additionalProperties: variant, items: variant,
+    `$ref`: string, anyOf: array<variant>, oneOf: array<variant>
+>"""
+
 # So many references and alternatives in a row are followed for one value; they may form a circle.
 MAX_HOPS = 4
 
@@ -47,12 +56,13 @@ def canonical(value: Column) -> Column:
     return F.to_json(value)
 
 
-def _keyword(schema: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(schema, f"$.{name}", kind)
+def _keywords(schema: Column) -> Column:
+    """All keywords of a schema, read in one pass. One that is absent or ill-typed is null."""
+    return F.try_variant_get(schema, "$", _KEYWORDS)
 
 
 def _members(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string, variant>")
+    return F.try_variant_get(value, "$", _OBJECT)
 
 
 def _items(value: Column) -> Column:
@@ -72,34 +82,32 @@ def _type_names(text: Column) -> Column:
     return F.array(F.coalesce(name, F.lit("number")), F.when(is_whole, "integer").otherwise(""))
 
 
-def _has_wrong_type(text: Column, schema: Column) -> Column:
-    many, one = (_keyword(schema, "type", kind) for kind in ("array<string>", "string"))
+def _has_wrong_type(text: Column, rules: Column) -> Column:
+    many, one = (F.try_variant_get(rules.type, "$", kind) for kind in ("array<string>", "string"))
     return F.arrays_overlap(F.coalesce(many, F.array(one)), _type_names(text)).eqNullSafe(False)
 
 
 def _own_violations(node: Column) -> Column:
-    keyword = partial(_keyword, node.schema)
-    choices = F.transform(keyword("enum", "array<variant>"), canonical)
-    number = _number(node.text)
+    rules, number = node.rules, _number(node.text)
+    choices = F.transform(rules.enum, canonical)
     length = F.when(node.text.startswith('"'), F.length(node.value.try_cast("string")))
     size = F.when(node.text.startswith("["), F.size(_items(node.value)))
-    has_repeats = F.size(F.array_distinct(F.transform(_items(node.value), canonical))) < size
+    has_repeats = size > F.size(F.array_distinct(F.transform(_items(node.value), canonical)))
+    # Each keyword is on the left, so that the value is not measured for one that is absent.
     failures = {
         "is not allowed": ~F.try_variant_get(node.schema, "$", "boolean"),
-        "has the wrong type": _has_wrong_type(node.text, node.schema),
+        "has the wrong type": _has_wrong_type(node.text, rules),
         "is not among the choices": ~F.array_contains(choices, node.text),
-        "is not the one value allowed": canonical(keyword("const")) != node.text,
-        "is too small": (number < keyword("minimum", "double"))
-        | (number <= _number(canonical(keyword("exclusiveMinimum")))),
-        "is too large": (number > keyword("maximum", "double"))
-        | (number >= _number(canonical(keyword("exclusiveMaximum")))),
-        "is too short": length < keyword("minLength", "long"),
-        "is too long": length > keyword("maxLength", "long"),
-        "has too few items": size < keyword("minItems", "long"),
-        "has too many items": size > keyword("maxItems", "long"),
-        "repeats an item": F.when(size > 1, F.when(keyword("uniqueItems", "boolean"), has_repeats)),
+        "is not the one value allowed": canonical(rules.const) != node.text,
+        "is too small": (rules.minimum > number) | (_number(rules.exclusiveMinimum) >= number),
+        "is too large": (rules.maximum < number) | (_number(rules.exclusiveMaximum) <= number),
+        "is too short": rules.minLength > length,
+        "is too long": rules.maxLength < length,
+        "has too few items": rules.minItems > size,
+        "has too many items": rules.maxItems < size,
+        "repeats an item": F.when(rules.uniqueItems, has_repeats),
     }
-    absent = F.array_except(keyword("required", "array<string>"), F.map_keys(_members(node.value)))
+    absent = F.array_except(rules.required, F.map_keys(_members(node.value)))
     missing = F.transform(absent, lambda name: F.format_string(".%s is missing", name))
     failed = F.array_compact(F.array(*(F.when(test, f" {why}") for why, test in failures.items())))
     return F.transform(
@@ -108,7 +116,8 @@ def _own_violations(node: Column) -> Column:
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
-    fields = {"path": path, "value": value, "text": canonical(value), "schema": schema}
+    fields = {"path": path, "value": value, "text": canonical(value)}
+    fields |= {"schema": schema, "rules": _keywords(schema)}
     return F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
@@ -116,61 +125,64 @@ def _children(node: Column) -> Column:
     """The members or items of a value that have a schema. A reference fits any schema."""
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_members(_keyword(node.schema, "properties")), entry.key)
-        schema = F.coalesce(declared, _keyword(node.schema, "additionalProperties"))
+        declared = F.try_element_at(node.rules.properties, entry.key)
+        schema = F.coalesce(declared, node.rules.additionalProperties)
         return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, schema)
 
     def item(value: Column, index: Column) -> Column:
         path = F.concat(node.path, F.lit("["), index.cast("string"), F.lit("]"))
-        return _node(path, value, _keyword(node.schema, "items"))
+        return _node(path, value, node.rules.items)
 
     members = F.transform(F.map_entries(_members(node.value)), member)
-    items = F.transform(_items(node.value), item)
     return F.filter(
-        F.coalesce(members, items, F.array()),
+        F.coalesce(members, F.transform(_items(node.value), item), F.array()),
         lambda child: child.schema.isNotNull() & ~child.text.rlike(rf"\A{REFERENCE}\z"),
     )
 
 
 def _definition(node: Column, root: Column) -> Column:
     """The part of the ``root`` schema that the node's schema refers to, if any."""
-    target = _keyword(node.schema, "$ref", "string")
+    target = node.rules["$ref"]
 
     def under(section: str) -> Column:
-        prefix = f"#/{section}/"
+        prefix, defined = f"#/{section}/", F.try_variant_get(root, f"$.{section}", _OBJECT)
         name = F.substr(target, F.lit(len(prefix) + 1))
-        defined = F.try_element_at(_members(_keyword(root, section)), name)
-        return F.when(target.startswith(prefix), defined)
+        return F.when(target.startswith(prefix), F.try_element_at(defined, name))
+
+    return F.coalesce(under("$defs"), under("definitions"))
 
-    return F.when(target.isNotNull(), F.coalesce(under("$defs"), under("definitions")))
 
+def _alternatives(node: Column) -> Column:
+    return F.coalesce(node.rules.anyOf, node.rules.oneOf)
 
-def _alternative(node: Column) -> Column:
+
+def _chosen_alternative(node: Column) -> Column:
     """The only alternative that allows the value's type, or the first if none does."""
+    listed = _alternatives(node)
+    return let(
+        F.filter(listed, lambda schema: ~_has_wrong_type(node.text, _keywords(schema))),
+        lambda fitting: F.when(F.size(fitting) <= 1, F.get(F.concat(fitting, listed), 0)),
+    )
+
 
-    def chosen(listed: Column) -> Column:
-        return let(
-            F.filter(listed, lambda schema: ~_has_wrong_type(node.text, schema)),
-            lambda fitting: F.when(F.size(fitting) <= 1, F.get(F.concat(fitting, listed), 0)),
-        )
+def _leads_on(node: Column) -> Column:
+    return node.rules["$ref"].isNotNull() | _alternatives(node).isNotNull()
 
-    options = (_keyword(node.schema, name, "array<variant>") for name in ("anyOf", "oneOf"))
-    return let(F.coalesce(*options), lambda listed: F.when(listed.isNotNull(), chosen(listed)))
 
+def _with_implied(nodes: Column, root: Column) -> Column:
+    """``nodes``, each followed by one for every schema that references and alternatives lead to."""
 
-def _with_implied(node: Column, root: Column) -> Column:
-    """The node, and one for each schema that references and alternatives lead to from its own."""
+    def implied(node: Column) -> Column:
+        schema = F.coalesce(_definition(node, root), _chosen_alternative(node))
+        return F.transform(F.array(schema), lambda found: _node(node.path, node.value, found))
 
-    def hop(schemas: Column, _: Column) -> Column:
-        last = F.element_at(schemas, -1)
-        implied = let(
-            node.withField("schema", last),
-            lambda here: F.array(F.coalesce(_definition(here, root), _alternative(here))),
-        )
-        return F.when(last.isNull(), schemas).otherwise(F.concat(schemas, implied))
+    def hop(chain: Column, _: Column) -> Column:
+        last = F.element_at(chain, -1)
+        return F.when(_leads_on(last), F.concat(chain, let(last, implied))).otherwise(chain)
 
-    schemas = F.aggregate(F.array_repeat(F.lit(0), MAX_HOPS), F.array(node.schema), hop)
-    return F.transform(F.array_compact(schemas), lambda schema: node.withField("schema", schema))
+    hops = F.array_repeat(F.lit(0), MAX_HOPS)
+    chains = F.transform(nodes, lambda node: F.aggregate(hops, F.array(node), hop))
+    return F.when(F.exists(nodes, _leads_on), F.flatten(chains)).otherwise(nodes)
 
 
 def violations(value: Column, schema: Column) -> Column:
@@ -187,7 +199,7 @@ def violations(value: Column, schema: Column) -> Column:
             found = F.concat(walk.found, F.flatten(F.transform(nodes, _own_violations)))
             return state(F.flatten(F.transform(nodes, _children)), found)
 
-        nodes = F.flatten(F.transform(walk.nodes, lambda node: _with_implied(node, schema)))
+        nodes = _with_implied(walk.nodes, schema)
         return F.when(F.size(walk.nodes) > 0, let(nodes, deeper)).otherwise(walk)
 
     def walk_from(root: Column) -> Column:
