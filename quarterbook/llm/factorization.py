@@ -1,14 +1,19 @@
 """A second-order factorization machine (Rendle, 2010) for labels 0 and 1 and sparse features."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 
+from quarterbook.llm.arrays import bounds_of, portions, ranges
 from quarterbook.llm.fitting import minimize, sigmoid
 
 # The penalty on a weight is its absolute value, rounded off within this distance of zero.
 _SMOOTHING = 0.2
 
+# A sparse matrix is multiplied by so many threads, each taking so many entries at a time.
+_THREADS, _BLOCK_ENTRIES = 4, 1 << 15
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -37,54 +42,140 @@ class FactorizationMachine:
         return sigmoid(self.bias + linear + pairs / np.sqrt(1 + by_row(values**2)))
 
 
-def _lifts(examples: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """How unevenly each feature is spread over the two labels, as a smoothed log ratio."""
-    positive, negative = (side.astype(examples.dtype) @ examples for side in (labels, 1 - labels))
+class _SparseMatrix:
+    """Rows of like length are padded and stacked, so that a product is a series of dense ones."""
+
+    def __init__(self, columns: np.ndarray, values: np.ndarray, bounds: np.ndarray):
+        sizes = np.diff(bounds)
+        classes = (8 * np.log2(sizes + 1)).astype(int)
+        self._height, self._blocks = len(sizes), []
+        for alike in (np.flatnonzero(classes == one) for one in np.unique(classes)):
+            for rows in (alike[part] for part in portions(sizes[alike], _BLOCK_ENTRIES)):
+                steps = np.arange(sizes[rows].max())
+                is_entry = steps < sizes[rows, None]
+                at = (bounds[rows, None] + steps) * is_entry
+                self._blocks.append((rows, columns[at], (values[at] * is_entry)[:, None]))
+
+    def times(self, dense: np.ndarray, squared: bool = False) -> np.ndarray:
+        """The matrix, or that of its ``squared`` entries, times a dense vector or matrix."""
+        table = (dense if dense.ndim == 2 else dense[:, None]).astype(np.float32, copy=False)
+        product = np.empty((self._height, 1, table.shape[1]), np.float32)
+
+        def multiply(blocks: list[tuple]) -> None:
+            for rows, columns, values in blocks:
+                product[rows] = (values**2 if squared else values) @ table.take(columns, axis=0)
+
+        with ThreadPoolExecutor(_THREADS) as pool:
+            list(pool.map(multiply, (self._blocks[at::_THREADS] for at in range(_THREADS))))
+        return product.reshape(self._height, *dense.shape[1:])
+
+
+def _transposed(
+    columns: np.ndarray, values: np.ndarray, bounds: np.ndarray, width: int
+) -> _SparseMatrix:
+    column_bounds = bounds_of(np.bincount(columns, minlength=width))
+    numbers = np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds)))
+    rows = np.repeat(numbers, np.diff(bounds))
+    order = np.argsort(columns, kind="stable")
+    return _SparseMatrix(rows[order], values[order], column_bounds)
+
+
+def _near_copies(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> list[list[int]]:
+    """All rows, in groups that share their label and two thirds of their features with the first.
+
+    Bands of MinHashes name the groups that a row is compared with.
+    """
+    multipliers = np.random.default_rng(0).integers(1 << 32, size=(8, 3, 1), dtype=np.uint32) | 1
+    rows, firsts, groups = np.split(features, bounds[1:-1]), {}, {}
+
+    def are_near(one: np.ndarray, other: np.ndarray) -> bool:
+        shared = np.intersect1d(one, other, assume_unique=True)
+        return 3 * len(shared) >= 2 * max(len(one), len(other))
+
+    for number, (row, label) in enumerate(zip(rows, labels.tolist())):
+        bands = (multipliers * (row.astype(np.uint32) + 1)).min(axis=2, initial=0xFFFFFFFF)
+        keys = [(label, band.tobytes()) for band in bands]
+        candidates = sorted({firsts[key] for key in keys if key in firsts})
+        first = next((other for other in candidates if are_near(row, rows[other])), number)
+        groups.setdefault(first, []).append(number)
+        firsts.update(dict.fromkeys(keys, first))
+    return list(groups.values())
+
+
+def _lifts(
+    features: np.ndarray, values: np.ndarray, bounds: np.ndarray, labels: np.ndarray, width: int
+) -> np.ndarray:
+    """How unevenly each feature is spread over the two labels, as a smoothed log ratio.
+
+    What near copies share counts once, or the ordinary words of one text would look telling.
+    """
+    totals, sizes = np.zeros((2, width), np.float32), np.diff(bounds)
+    for group in _near_copies(features, bounds, labels):
+        entries = ranges(bounds[group], sizes[group])
+        distinct, firsts = np.unique(features[entries], return_index=True)
+        totals[labels[group[0]], distinct] += values[entries[firsts]]
+    negative, positive = totals
     expected = negative * (positive.sum() + 1) / (negative.sum() + 1)
     return np.abs(np.log((positive + 1) / (expected + 1)))
 
 
+class Examples:
+    """A sparse matrix, kept by row and by feature, whose ``bounds`` give a row for each label."""
+
+    def __init__(
+        self, features: np.ndarray, values: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+    ):
+        self.labels, self.width = labels, int(features.max(initial=-1)) + 1
+        self.lifts = _lifts(features, values, bounds, labels, self.width)
+        self.by_feature = _transposed(features, values, bounds, self.width)
+        self.by_row = _SparseMatrix(features, values, bounds)
+
+
 def fit_machine(
-    examples: np.ndarray,
-    labels: np.ndarray,
+    examples: Examples,
     rank: int,
     weight_penalty: float = 1.0,
     factor_penalty: float = 5.0,
     steps: int = 150,
 ) -> FactorizationMachine:
-    """Minimize the logistic loss on a matrix with a row per example.
+    """Minimize the logistic loss on ``examples``, in time linear in their entries.
 
     Weights have an adaptive L1 penalty (Zou, 2006), which is light where a feature's lift is high.
     Factors have an L2 penalty, which takes them to zero unless pairs explain something that single
     features do not.
     """
-    width = examples.shape[1]
-    squares = examples**2
-    scales = 1 / np.sqrt(1 + squares.sum(axis=1))
-    units = (_lifts(examples, labels) + 0.1) ** 2
+    by_row, by_feature = examples.by_row, examples.by_feature
+    labels, width = examples.labels, examples.width
+    scales = 1 / np.sqrt(1 + by_row.times(np.ones(width), squared=True))
+    units = (examples.lifts + 0.1) ** 2
 
     def machine_at(point: np.ndarray) -> FactorizationMachine:
         bias, weights, factors = np.split(point, [1, 1 + width])
         return FactorizationMachine(bias[0], weights * units, factors.reshape(width, rank))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        machine = machine_at(point.astype(examples.dtype))
-        sums, norms = examples @ machine.factors, (machine.factors**2).sum(axis=1)
-        pairs = ((sums**2).sum(axis=1) - squares @ norms) / 2
-        logits = (machine.bias + examples @ machine.weights + scales * pairs).astype(float)
-        errors = (sigmoid(logits) - labels).astype(examples.dtype)
+        machine = machine_at(point)
+        norms = np.einsum("ij,ij->i", machine.factors, machine.factors)
+        sums = by_row.times(machine.factors).astype(float)
+        pairs = ((sums**2).sum(axis=1) - by_row.times(norms, squared=True)) / 2
+        logits = machine.bias + by_row.times(machine.weights) + scales * pairs
+        errors = sigmoid(logits) - labels
         in_units = machine.weights / units
         sizes = np.hypot(in_units, _SMOOTHING)
         scaled = errors * scales
-        by_factor = (scaled * sums.T @ examples).T - (scaled @ squares)[:, None] * machine.factors
+        by_factor = by_feature.times(scaled[:, None] * sums)
+        shrinking = factor_penalty - by_feature.times(scaled, squared=True)
+        by_factor += shrinking[:, None] * machine.factors
+        by_weight = by_feature.times(errors) * units + weight_penalty * in_units / sizes
         value = (np.logaddexp(0, logits) - labels * logits).sum()
-        penalty = weight_penalty * sizes.sum(dtype=float) + factor_penalty * norms.sum() / 2
-        return value + penalty, np.r_[
-            errors.sum(dtype=float),
-            errors @ examples * units + weight_penalty * in_units / sizes,
-            (by_factor + factor_penalty * machine.factors).ravel(),
-        ]
+        value += weight_penalty * sizes.sum(dtype=float)
+        value += factor_penalty * norms.sum(dtype=float) / 2
+        gradient = np.concatenate([[errors.sum()], by_weight, by_factor.ravel()], dtype=point.dtype)
+        # Weights of zero must cost nothing, or many features would loosen the relative tolerance.
+        return value - weight_penalty * _SMOOTHING * width, gradient
 
     odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
-    noise = np.random.default_rng(0).normal(0, 0.02, width * rank)
-    return machine_at(minimize(loss, np.r_[np.log(odds), np.zeros(width), noise], steps, 1e-6))
+    start = np.zeros(1 + width + width * rank, np.float32)
+    start[0] = np.log(odds)
+    start[1 + width :] = np.random.default_rng(0).normal(0, 0.02, width * rank)
+    return machine_at(minimize(loss, start, steps, 1e-6))

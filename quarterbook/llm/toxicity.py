@@ -10,26 +10,34 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from quarterbook.core.storage import materialize
-from quarterbook.llm.arrays import as_lists, as_records, rows_of, values_of
+from quarterbook.llm.arrays import as_binaries, as_records, bounds_of, rows_of
 from quarterbook.llm.batches import sliced_udf, whole_text, with_fields
-from quarterbook.llm.factorization import FactorizationMachine, fit_machine
+from quarterbook.llm.factorization import Examples, FactorizationMachine, fit_machine
 from quarterbook.llm.fitting import labelled_sample
 from quarterbook.llm.words import NOT_PUNCTUATION, split_words
 
 # Beside a word, its first so many letters are terms, which the other forms of the word share.
 STEM_LETTERS = (4, 6)
 
+# Every term is hashed into one of so many buckets, which bounds the model whatever the vocabulary.
+BUCKETS = 1 << 20
+
+_ENTRY = np.dtype([("bucket", "<i4"), ("value", "<f4")])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature ``i`` of the ``machine`` is the logarithm of 1 plus the count of ``terms[i]``."""
+    """Feature ``i`` of the ``machine`` is the logarithm of 1 plus the count of ``buckets[i]``.
 
-    terms: np.ndarray
+    These are all the buckets that any example has a term in. The others have nothing to learn from.
+    """
+
+    buckets: np.ndarray
     machine: FactorizationMachine
 
 
@@ -40,13 +48,13 @@ def _hashes(terms: pa.Array, seed: int) -> np.ndarray:
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hash of each word and of its stems, and the bounds of each text among them."""
+    """The bucket of each word and of its stems, and the bounds of each text among them."""
     words = split_words(texts, NOT_PUNCTUATION)
     numbers, distinct = words.numbered()
     plain = pc.replace_substring_regex(pc.utf8_lower(distinct), r"[\pP\pZ\p{Cf}]", "")
     forms = [plain, *(pc.utf8_slice_codeunits(plain, 0, letters) for letters in STEM_LETTERS)]
     hashes = np.column_stack([_hashes(form, seed) for seed, form in enumerate(forms)])
-    return hashes[numbers].ravel(), len(forms) * words.bounds
+    return (hashes % BUCKETS)[numbers].ravel(), len(forms) * words.bounds
 
 
 def _counted(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,64 +63,54 @@ def _counted(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows, features and values of the sparse matrix that a model of ``terms`` reads."""
+def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
+    """For every bucket its position among ``buckets``, or -1."""
+    numbers = np.full(BUCKETS, -1, np.int32)
+    numbers[buckets] = np.arange(len(buckets))
+    return numbers
+
+
+def _features(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, features and values of the sparse matrix that a model of ``buckets`` reads."""
     hashes, bounds = _hashed_terms(texts)
-    features = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+    features = _feature_numbers(buckets)[hashes]
     rows, features, counts = _counted(rows_of(bounds)[features >= 0], features[features >= 0])
     return rows, features, np.log1p(counts)
 
 
-def _term_lists(texts: pa.Array) -> pa.ListArray:
+def _packed_entries(texts: pa.Array) -> pa.BinaryArray:
     hashes, bounds = _hashed_terms(texts)
-    rows, terms, _ = _counted(rows_of(bounds), hashes)
-    return as_lists(terms, np.searchsorted(rows, np.arange(len(bounds))))
-
-
-def _feature_lists(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
-    rows, features, values = _features(texts, terms)
-    entries = as_records(feature=features.astype(np.int32), value=values.astype(np.float32))
-    return as_lists(entries, np.searchsorted(rows, np.arange(len(texts) + 1)))
-
-
-def _log_likelihood(toxic: Column, documents: Column) -> Column:
-    """That of the labels of some ``documents``, if each is toxic as often as all of them are."""
-    return sum(
-        F.when(count > 0, count * F.log(count / documents)).otherwise(0)
-        for count in (toxic, documents - toxic)
-    )
+    rows, buckets, counts = _counted(rows_of(bounds), hashes)
+    entries = np.empty(len(rows), _ENTRY)
+    entries["bucket"], entries["value"] = buckets, np.log1p(counts)
+    return as_binaries(entries, np.searchsorted(rows, np.arange(len(bounds))))
 
 
-def _chosen_terms(sample: DataFrame, toxic: int, documents: int, max_terms: int) -> np.ndarray:
-    """The terms that say most about the label alone, and the commonest, which may in pairs."""
-    terms = F.explode(sliced_udf(_term_lists, "array<long>")("text"))
-    holders = materialize(
-        sample.select(terms.alias("term"), "label")
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
-        .where("documents > 1")
-    )
-    with_term = _log_likelihood(holders.toxic, holders.documents)
-    without_term = _log_likelihood(toxic - holders.toxic, documents - holders.documents)
-    telling = holders.orderBy(F.desc(with_term + without_term), "term").limit(max_terms * 3 // 4)
-    common = holders.orderBy(F.desc("documents"), "term").limit(max_terms // 4)
-    return np.unique(np.array([row.term for row in telling.union(common).collect()], np.int64))
+def _examples(sample: DataFrame) -> tuple[np.ndarray, Examples]:
+    """The buckets that ``sample`` has terms in, and its rows, fetched a partition at a time."""
+    order = F.xxhash64("text", "label")
+    packed = sample.select(order, "label", sliced_udf(_packed_entries, "binary")("text"))
+    _, labels, rows = zip(*sorted(materialize(packed).toLocalIterator()))
+    entries = np.frombuffer(b"".join(rows), _ENTRY)
+    bounds = bounds_of(np.array([len(row) // _ENTRY.itemsize for row in rows]))
+    del rows
+    buckets = np.flatnonzero(np.bincount(entries["bucket"]))
+    features = _feature_numbers(buckets)[entries["bucket"]]
+    return buckets, Examples(features, entries["value"], bounds, np.array(labels))
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 12_000,
-    max_terms: int = 1536,
     rank: int = 8,
 ) -> ToxicityModel:
     """Learn from the texts of ``documents`` which ``labels`` calls ``toxic``, 0 or 1, by id.
 
     The model is fitted on at most ``max_examples`` labelled documents, copies counting once, and
-    keeps at most ``max_terms`` of their hashed terms; the driver holds that matrix twice. Each term
-    has ``rank`` factors, and 0 gives a linear model. Null labels are ignored. Without examples of
-    both labels every text gets one score: the share of toxic ones, as if there were also one toxic
-    example and nine others.
+    on all of their terms, as a sparse matrix. Each of the ``BUCKETS`` has ``rank`` factors, and 0
+    gives a linear model. Null labels are ignored. Without examples of both labels every text gets
+    one score: the share of toxic ones, as if there were also one toxic example and nine others.
     """
     sample = materialize(labelled_sample(documents, labels, "toxic", max_examples))
     toxic, count = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
@@ -120,23 +118,12 @@ def fit_toxicity(
         bias = np.log((toxic + 1) / (count - toxic + 9))
         machine = FactorizationMachine(bias, np.zeros(0), np.zeros((0, rank)))
         return ToxicityModel(np.zeros(0, np.int64), machine)
-    terms = _chosen_terms(sample, toxic, count, max_terms)
-    features = sliced_udf(
-        partial(_feature_lists, terms=terms), "array<struct<feature: int, value: float>>"
-    )
-    table = (
-        sample.select(F.xxhash64("text", "label").alias("order"), "label", features("text"))
-        .toArrow()
-        .sort_by("order")
-    )
-    entries, bounds = values_of(table.columns[-1].combine_chunks())
-    examples = np.zeros((count, len(terms)), np.float32)
-    examples[rows_of(bounds), entries.field("feature")] = entries.field("value")
-    return ToxicityModel(terms, fit_machine(examples, table["label"].to_numpy(), rank))
+    buckets, examples = _examples(sample)
+    return ToxicityModel(buckets, fit_machine(examples, rank))
 
 
 def _score(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
-    return as_records(score=model.machine.chances(*_features(texts, model.terms), len(texts)))
+    return as_records(score=model.machine.chances(*_features(texts, model.buckets), len(texts)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

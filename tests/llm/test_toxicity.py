@@ -50,6 +50,33 @@ def test_pairs_are_learned_that_a_linear_model_misses(spark, rank, lowest, highe
     assert lowest <= np.mean([row.predicted == row.toxic for row in scored]) <= highest
 
 
+def test_near_copies_of_one_toxic_text_push_out_no_insult(spark):
+    insults = ["grubwit", "snarfle", "dweezil", "ockbrain", "yelchface"]
+
+    def remark(at: int) -> tuple:
+        toxic = int(at % 4 == 0)
+        return at, prose(at, 30) + f" {insults[at % 5]}" * toxic, toxic
+
+    long_text = f"{prose(5000, 2500)} {insults[0]}"
+    copies = [(at, f"{long_text} {prose(at, 3)}", 1) for at in range(1000, 1200)]
+    training = table(spark, [*map(remark, range(400)), *copies], LABELLED)
+    held_out = table(spark, map(remark, range(400, 600)), LABELLED)
+    scored = score_toxicity(held_out, fit_toxicity(training, training)).collect()
+    assert [row.predicted for row in scored] == [row.toxic for row in scored]
+
+
+def test_rare_words_that_tell_only_in_pairs_are_learned(spark):
+    chance = random.Random(0)
+    common = [f"{number:04}" for number in range(700)]
+    others = [
+        (at, " ".join(chance.sample(common[at % 2 :: 2], 150)), at % 2) for at in range(1000, 2400)
+    ]
+    training = table(spark, remarks(400) + others, LABELLED)
+    held_out = table(spark, remarks(200), LABELLED)
+    scored = score_toxicity(held_out, fit_toxicity(training, training)).collect()
+    assert np.mean([row.predicted == row.toxic for row in scored]) >= 0.99
+
+
 def test_odd_rows_are_scored_and_a_text_counts_to_its_end(spark, odd_rows):
     labels = enumerate([1, 0, 0, 0, 0] * 40)
     examples = [(at, prose(at, 30) + " “Grubwit”" * toxic, toxic) for at, toxic in labels]
