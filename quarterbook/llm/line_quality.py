@@ -57,6 +57,9 @@ _BYTE_KINDS = {
 _KIND_OF_BYTE = np.argmax(list(_BYTE_KINDS.values()), axis=0).astype(np.uint8)
 _SENTENCE_END = r"""[.!?…。！？]["')»”]?\s*$"""
 
+# With this seed, a digest made in Python equals that of Spark's ``xxhash64``.
+_digest = partial(xxh64_intdigest, seed=42)
+
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -139,18 +142,34 @@ def _example_lines(texts: pa.Array) -> pa.ListArray:
     count, width = lines.features.shape
     contents = lines.texts.cast(pa.binary()).to_pylist()
     records = as_records(
-        digest=np.fromiter(map(xxh64_intdigest, contents), np.uint64).view(np.int64),
+        digest=np.fromiter(map(_digest, contents), np.uint64).view(np.int64),
         n_words=lines.counts["n_words"],
         features=as_lists(lines.features.ravel(), np.arange(count + 1) * width),
     )
     return as_lists(records, lines.bounds)
 
 
-def _is_furniture(lines: pa.StructArray, bounds: np.ndarray, min_documents: int = 5) -> np.ndarray:
+def _holders(documents: DataFrame, digests: pa.Array) -> np.ndarray:
+    """For the digest of each line, how many distinct texts of all ``documents`` have that line."""
+    wanted = documents.sparkSession.createDataFrame(pa.table({"digest": digests.unique()}))
+    held = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line))
+    counts = (
+        documents.select(F.xxhash64(whole_text()).alias("holder"), held.alias("digests"))
+        .select("holder", F.explode_outer("digests").alias("digest"))
+        .join(F.broadcast(wanted), "digest", "semi")
+        .groupBy("digest")
+        .agg(F.count_distinct("holder").alias("holders"))
+        .toArrow()
+    )
+    return counts["holders"].take(pc.index_in(digests, counts["digest"])).fill_null(0).to_numpy()
+
+
+def _is_furniture(
+    documents: DataFrame, lines: pa.StructArray, bounds: np.ndarray, min_documents: int = 5
+) -> np.ndarray:
     """Whether a line is a short one that many documents share without being copies otherwise."""
     rows, n_words = rows_of(bounds), lines.field("n_words").to_numpy()
-    holders = pd.Series(rows).groupby(lines.field("digest").to_numpy()).transform("nunique")
-    is_shared = holders.to_numpy() >= min_documents
+    is_shared = _holders(documents, lines.field("digest")) >= min_documents
     is_copy = 2 * row_sums(n_words * is_shared, bounds) > row_sums(n_words, bounds)
     return is_shared & ~is_copy[rows] & (n_words <= SHORT_LINE_WORDS)
 
@@ -161,9 +180,10 @@ def fit_line_model(
     """Train the line labeller on documents whose ``quality``, 0 or 1, ``labels`` has by ``doc_id``.
 
     Nobody has to label lines. A line is taken as content if its document is good, it repeats no
-    earlier line and it is no header or footer that many documents share. The model is fitted on
-    at most ``max_examples`` documents, leaving out those of over ``max_lines`` lines. Without both
-    good and bad examples it is ``PRIOR_MODEL``.
+    earlier line and it is no header or footer that many documents share. Those are counted over
+    all ``documents``, labelled or not, exact copies counting once. The model is fitted on at most
+    ``max_examples`` documents, leaving out those of over ``max_lines`` lines. Without both good and
+    bad examples it is ``PRIOR_MODEL``.
     """
     describe = sliced_udf(
         _example_lines, "array<struct<digest: long, n_words: long, features: array<float>>>"
@@ -182,7 +202,7 @@ def fit_line_model(
     lines, bounds = values_of(examples["lines"].combine_chunks())
     features = lines.field("features").flatten().to_numpy().reshape(len(lines), -1)
     is_repeat = features[:, list(PRIOR_WEIGHTS).index("repeats_a_line")] == 1
-    is_content = is_good[rows_of(bounds)] & ~is_repeat & ~_is_furniture(lines, bounds)
+    is_content = is_good[rows_of(bounds)] & ~is_repeat & ~_is_furniture(documents, lines, bounds)
     return PRIOR_MODEL.refit(features, is_content, bounds)
 
 

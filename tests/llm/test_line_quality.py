@@ -83,6 +83,18 @@ def test_without_both_kinds_of_example_the_prior_stands(spark, labels):
     assert fit_line_model(examples, table(spark, labels, "doc_id long, quality int")) is PRIOR_MODEL
 
 
+@pytest.mark.parametrize("seeds, is_content", [([2, 3, 4, 5], False), ([2, 3, 4, 4, 4], True)])
+def test_a_footer_is_counted_in_unlabelled_documents_too(spark, monkeypatch, seeds, is_content):
+    # The footer is made up for the test.
+    footer = "Écrit par la rédaction du journal de Bafigor\r"
+    texts = [f"{prose(0, 40)}\n{footer}", prose(1, 40)]
+    texts += [f"{footer}\n{prose(seed, 40)}\n{footer}" for seed in seeds]
+    labels = table(spark, [(0, 1), (1, 0)], "doc_id long, quality int")
+    monkeypatch.setattr(ChainModel, "refit", lambda model, features, targets, bounds: targets)
+    targets = fit_line_model(documents(spark, enumerate([*texts, None])), labels)
+    assert (len(targets), targets.sum()) == (3, 1 + is_content)
+
+
 def test_held_out_documents_are_judged_as_labelled(spark, sample_dir):
     texts, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     model = fit_line_model(texts, labels.where(~is_held_out()))
