@@ -4,9 +4,10 @@ The schema is a column too, so one plan serves any number of schemas. These keyw
 any depth: type, enum, const, minimum, maximum, exclusiveMinimum, exclusiveMaximum, minLength,
 maxLength, minItems, maxItems, uniqueItems, required, properties, additionalProperties and items.
 
-A ``$ref`` into the schema's ``$defs`` or ``definitions`` is followed. So is ``anyOf`` or ``oneOf``
-where the value's type leaves at most one alternative, as for an optional argument. Where it leaves
-several they are ignored, like all other keywords.
+A ``$ref`` is followed to any part of the schema that its JSON pointer names, through any number of
+steps; one that leads to no such part is reported. ``anyOf`` and ``oneOf`` are followed where the
+value's type leaves at most one alternative, as for an optional argument. Where it leaves several
+they are ignored, like all other keywords.
 """
 
 from pyspark.sql import Column
@@ -31,8 +32,8 @@ _KEYWORDS = f"""struct<
     `$ref`: string, anyOf: array<variant>, oneOf: array<variant>
 >"""
 
-# So many references and alternatives in a row are followed for one value; they may form a circle.
-MAX_HOPS = 4
+# In canonical JSON, a keyword that leads from one schema to another for the same value.
+_LEAD = r'"(?:\$ref|anyOf|oneOf)":'
 
 
 def parsed(text: Column) -> Column:
@@ -95,6 +96,7 @@ def _own_violations(node: Column) -> Column:
     has_repeats = size > F.size(F.array_distinct(F.transform(_items(node.value), canonical)))
     # Each keyword is on the left, so that the value is not measured for one that is absent.
     failures = {
+        "has an unresolved schema": node.schema.isNull(),
         "is not allowed": ~F.try_variant_get(node.schema, "$", "boolean"),
         "has the wrong type": _has_wrong_type(node.text, rules),
         "is not among the choices": ~F.array_contains(choices, node.text),
@@ -140,48 +142,69 @@ def _children(node: Column) -> Column:
     )
 
 
-def _definition(node: Column, root: Column) -> Column:
-    """The part of the ``root`` schema that the node's schema refers to, if any."""
-    target = node.rules["$ref"]
+def _definition(target: Column, root: Column) -> Column:
+    """The schema within ``root`` that the reference ``target`` points to, if any."""
 
-    def under(section: str) -> Column:
-        prefix, defined = f"#/{section}/", F.try_variant_get(root, f"$.{section}", _OBJECT)
-        name = F.substr(target, F.lit(len(prefix) + 1))
-        return F.when(target.startswith(prefix), F.try_element_at(defined, name))
+    def step(part: Column, token: Column) -> Column:
+        name = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        item = F.get(_items(part), token.try_cast("int"))
+        return F.coalesce(F.try_element_at(_members(part), name), item)
 
-    return F.coalesce(under("$defs"), under("definitions"))
+    def pointed_at(tokens: Column) -> Column:
+        part = F.aggregate(F.slice(tokens, 2, F.size(tokens)), root, step)
+        return F.when(F.get(tokens, 0) == "#", part)
 
-
-def _alternatives(node: Column) -> Column:
-    return F.coalesce(node.rules.anyOf, node.rules.oneOf)
+    decoded = F.try_url_decode(F.replace(target, F.lit("+"), F.lit("%2B")))
+    return let(
+        let(F.split(F.coalesce(decoded, target), "/"), pointed_at),
+        lambda part: F.when(F.substring(canonical(part), 1, 1).isin("{", "t", "f"), part),
+    )
 
 
-def _chosen_alternative(node: Column) -> Column:
+def _chosen_alternative(text: Column, listed: Column) -> Column:
     """The only alternative that allows the value's type, or the first if none does."""
-    listed = _alternatives(node)
     return let(
-        F.filter(listed, lambda schema: ~_has_wrong_type(node.text, _keywords(schema))),
+        F.filter(listed, lambda schema: ~_has_wrong_type(text, _keywords(schema))),
         lambda fitting: F.when(F.size(fitting) <= 1, F.get(F.concat(fitting, listed), 0)),
     )
 
 
 def _leads_on(node: Column) -> Column:
-    return node.rules["$ref"].isNotNull() | _alternatives(node).isNotNull()
+    rules = node.rules
+    return rules["$ref"].isNotNull() | rules.anyOf.isNotNull() | rules.oneOf.isNotNull()
+
+
+def _next_schemas(text: Column, rules: Column, root: Column) -> Column:
+    """The JSON of the schemas that ``rules`` lead a value to; null for an unresolved reference."""
+    targets = F.array_compact(F.array(rules["$ref"]))
+    defined = F.transform(targets, lambda target: canonical(_definition(target, root)))
+    lists = F.array(rules.anyOf, rules.oneOf)
+    chosen = F.transform(lists, lambda listed: canonical(_chosen_alternative(text, listed)))
+    return F.concat(defined, F.array_compact(chosen))
 
 
 def _with_implied(nodes: Column, root: Column) -> Column:
-    """``nodes``, each followed by one for every schema that references and alternatives lead to."""
+    """``nodes``, each followed by one for every schema that references and alternatives lead to.
+
+    A schema is listed once for a node, which ends circles. Each ``_LEAD`` of ``root`` can thus add
+    at most one, and that many steps reach them all.
+    """
 
-    def implied(node: Column) -> Column:
-        schema = F.coalesce(_definition(node, root), _chosen_alternative(node))
-        return F.transform(F.array(schema), lambda found: _node(node.path, node.value, found))
+    def chain(node: Column, steps: Column) -> Column:
+        def hop(seen: Column, at: Column) -> Column:
+            rules = _keywords(F.try_parse_json(F.get(seen, at)))
+            further = let(rules, lambda bound: _next_schemas(node.text, bound, root))
+            return F.when(at < F.size(seen), F.array_union(seen, further)).otherwise(seen)
 
-    def hop(chain: Column, _: Column) -> Column:
-        last = F.element_at(chain, -1)
-        return F.when(_leads_on(last), F.concat(chain, let(last, implied))).otherwise(chain)
+        texts = F.aggregate(steps, F.array(canonical(node.schema)), hop)
+        schemas = F.transform(texts, lambda text: F.try_parse_json(text))
+        implied = F.transform(schemas, lambda schema: _node(node.path, node.value, schema))
+        return F.when(_leads_on(node), implied).otherwise(F.array(node))
 
-    hops = F.array_repeat(F.lit(0), MAX_HOPS)
-    chains = F.transform(nodes, lambda node: F.aggregate(hops, F.array(node), hop))
+    chains = let(
+        F.sequence(F.lit(0), F.regexp_count(canonical(root), F.lit(_LEAD))),
+        lambda steps: F.transform(nodes, lambda node: chain(node, steps)),
+    )
     return F.when(F.exists(nodes, _leads_on), F.flatten(chains)).otherwise(nodes)
 
 

@@ -144,7 +144,27 @@ def test_definitions_and_optional_arguments_are_followed(spark):
         (0.5, either, ["$ has the wrong type"]),
         (5, {"anyOf": [{"maximum": 0}, {"minimum": 5}]}, []),
         (-1, circle | {"definitions": {"it": circle}}, ["$ is too small"]),
-        (1, {"$ref": "#/$defs/Absent", "anyOf": []}, []),
+        (1, {"$ref": "#/$defs/Absent", "anyOf": []}, ["$ has an unresolved schema"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_references_are_followed_to_their_end_or_reported(spark):
+    links = {f"d{at}": {"anyOf": [{"$ref": f"#/$defs/d{at + 1}"}]} for at in range(30)}
+    end = {"d30": {"properties": {"n": {"minimum": 0}}}}
+    far = {"$ref": "#/$defs/d0", "$defs": links | end}
+    tree = {"properties": {"n": {"type": "integer"}, "child": {"$ref": "#"}}}
+    escaped = {"$ref": "#/parts/a~1b~0%20c+/1", "parts": {"a/b~ c+": [True, {"maximum": 0}]}}
+    both = {"$ref": "#/$defs/a", "$defs": {"a": {"minimum": 2}}, "oneOf": [{"maximum": 0}]}
+    nowhere = ["other.json#/title", "#anchor", "#/title", "#/title/0"]
+    cases = [
+        ({"n": 1}, far, []),
+        ({"n": -1}, far, ["$.n is too small"]),
+        ({"child": {"child": {"n": "1"}}}, tree, ["$.child.child.n has the wrong type"]),
+        (1, {"$ref": "#"}, []),
+        (1, escaped, ["$ is too large"]),
+        (1, both, ["$ is too small", "$ is too large"]),
+        *((1, {"$ref": one, "title": "t"}, ["$ has an unresolved schema"]) for one in nowhere),
     ]
     assert_violations(spark, cases)
 
