@@ -50,14 +50,15 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", string.digits + string.ascii_letters + "+/_-", 3.75),
 )
 
-# Candidates that only look random: numbers, words, names made of words, UUIDs, placeholders.
+# What only looks random: whole candidates that are numbers, words, names made of words or UUIDs,
+# and placeholders within any candidate.
 ALLOW_LIST = (
     r"\A[0-9+/_-]+\z",
     r"\A(?:[a-z+/_-]+|[A-Z+/_-]+)\z",
     r"\A(?:[A-Z]{0,4}+[a-z]{2,}+|[/_-])++[0-9]{0,4}\z",
     r"\A[/_-]*+(?:(?:[A-Za-z][a-z]*+[0-9]?|[A-Z]++[0-9]?|[0-9]++)(?:[/_-]++|\z))++\z",
     r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z",
-    r"(?i)example|placeholder|changeme|x{6}|abcdefgh|01234567",
+    r"(?i)example|placeholder|changeme|x{6,}|abcdefgh|01234567",
 )
 
 MASK = "[SECRET]"
@@ -125,16 +126,21 @@ def _class_of(candidate: Column) -> Column:
 def _by_entropy(text: Column, allow_list: Sequence[str], rank: int) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
+    def with_pieces(match: Column) -> Column:
+        pieces = F.filter(F.split(match.value, allowed), lambda piece: F.length(piece) >= WINDOW)
+        return match.withField("pieces", pieces)
+
     def judged(match: Column) -> Column:
         def within(found: Column) -> Column:
+            peaks = F.transform(match.pieces, lambda piece: peak_entropy(piece, found.alphabet))
             return let(
-                peak_entropy(match.value, found.alphabet),
+                F.array_max(peaks),
                 lambda bits: F.when(bits >= found.min_bits, _secret(match, rank, found.kind, bits)),
             )
 
-        return let(_class_of(match.value), within)
+        return F.when(F.size(match.pieces) > 0, let(_class_of(match.value), within))
 
-    candidates = F.filter(matches(text, CANDIDATE), lambda match: ~match.value.rlike(allowed))
+    candidates = F.transform(matches(text, CANDIDATE), with_pieces)
     return F.array_compact(F.transform(candidates, judged))
 
 
@@ -148,8 +154,9 @@ def scan_secrets(
 
     A secret has a ``kind``, a ``start`` and an ``end``. ``rules`` find those of a known form. The
     others are runs of key characters in which a sliding window reaches the entropy of their
-    character class; they carry that as ``bits``. A run in which a pattern of ``allow_list`` is
-    found is not reported, but nothing that a rule finds is ever suppressed.
+    character class; they carry that as ``bits``. A match of ``allow_list`` in a run suppresses only
+    the windows that overlap it, so a pattern has to match a whole run to spare all of it. Nothing
+    that a rule finds is ever suppressed.
 
     Secrets are ordered by start, and a tie by the order of the rules, with entropy last. They may
     overlap, and ``redacted_text`` has one ``mask`` for each stretch that they cover.

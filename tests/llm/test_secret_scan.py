@@ -79,6 +79,14 @@ def test_padding_hides_no_key_and_the_allow_list_spares_what_is_none(spark):
     assert len(scan_secrets(rows, allow_list=[]).collect()[2].secrets) >= len(harmless) - 1
 
 
+def test_a_placeholder_suppresses_only_the_windows_that_overlap_it(spark):
+    beside = [f"com/examples/hooks/{KEY}", f"{KEY}_changeme", f"xxxxxxx{KEY[:WINDOW]}EXAMPLE"]
+    across = [f"{KEY[: WINDOW - 1]}{word}{KEY[: WINDOW - 1]}" for word in ("example", "x" * 8)]
+    found = scan_secrets(documents(spark, enumerate(beside + across))).collect()
+    assert [row.redacted_text for row in found] == ["[SECRET]"] * len(beside) + across
+    assert found[2].secrets[0].bits == pytest.approx(brute_force.peak_entropy(KEY[:WINDOW], WINDOW))
+
+
 def test_the_allow_list_cannot_suppress_a_rule(spark):
     found = scan_secrets(documents(spark, [(1, f"token={KEY}")]), allow_list=[KEY]).first()
     assert [secret.kind for secret in found.secrets] == ["assign"]
