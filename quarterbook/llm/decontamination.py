@@ -2,29 +2,30 @@
 
 Texts are compared by their words, so case, punctuation and spacing hide nothing. The corpus is not
 shuffled: the items go to it, as a ``SuffixAutomaton`` of bounded size. If they fill several, a
-``WindowSieve`` first picks the texts that those have to read.
+``WindowSieve`` first picks the texts that those have to read. Both are built by tasks.
 """
 
 import math
+import pickle
 import re
 import string
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.core.joins import lookup_join
-from quarterbook.core.storage import materialize
+from quarterbook.core.storage import checkpoint, materialize
 from quarterbook.llm import spans
 from quarterbook.llm.arrays import as_lists, as_records, characters_before, values_of
-from quarterbook.llm.batches import sliced_udf, spare_name, whole_text, with_fields
+from quarterbook.llm.batches import sliced_udf, slices_of, spare_name, whole_text, with_fields
 from quarterbook.llm.suffix_automaton import Item, SuffixAutomaton
-from quarterbook.llm.window_sieve import BYTES_PER_WINDOW, WindowSieve
+from quarterbook.llm.window_sieve import BYTES_PER_WINDOW, PAGE, WindowSieve, merged_page
 from quarterbook.llm.words import NOT_PUNCTUATION, Words, split_words
 
 # The ellipsis is a word of its own, so the words on its two sides cannot join into a new match.
@@ -37,18 +38,25 @@ _FINDINGS = (
     " leaks array<struct<start: int, end: int, start_word: int, end_word: int>>"
 )
 
+# Items are dealt to tasks by number and not by length, so a task's share leaves room in its block.
+_BLOCK_FILL = 0.9
+# An automaton is unpacked once for a bundle of so many bytes of text.
+_BUNDLE_BYTES = 16 << 20
+
+_Batches = Iterable[pa.RecordBatch]
+_Blocks = Callable[[_Batches], Iterator[list[Item]]]
+
 
 def _item_blocks(
-    benchmark: DataFrame, min_words: int, min_coverage: float, block_words: int
+    batches: _Batches, min_words: int, min_coverage: float, block_words: int
 ) -> Iterator[list[Item]]:
-    """The items in at least one block of at most ``block_words`` words, a partition at a time.
+    """The items of a task in at least one block of at most ``block_words`` words.
 
     An item that is longer than a block is cut into parts that overlap by all but a word of its
     window, so that every window is in one of them.
     """
     block, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), whole_text())
-    for item_id, text in rows.toLocalIterator():
+    for item_id, text in (row.values() for batch in batches for row in batch.to_pylist()):
         words = _WORD.findall(text.translate(_ASCII_LOWER))
         window = max(min(min_words, math.ceil(min_coverage * len(words))), 1)
         for start in range(0, len(words) - window + 1, block_words - window + 1):
@@ -100,18 +108,64 @@ def _scan(texts: pa.Array, automaton: SuffixAutomaton) -> pa.StructArray:
     )
 
 
-def _findings(items: list[Item]) -> Column:
-    return sliced_udf(partial(_scan, automaton=SuffixAutomaton(items)), _FINDINGS)(whole_text())
+def _findings(automaton: SuffixAutomaton) -> Column:
+    return sliced_udf(partial(_scan, automaton=automaton), _FINDINGS)(whole_text())
+
+
+def _automata(items: DataFrame, blocks: _Blocks, tasks: int) -> DataFrame:
+    """A row for each block, with its pickled ``automaton``."""
+
+    def build(batches: _Batches) -> _Batches:
+        for block in blocks(batches):
+            yield pa.record_batch({"automaton": [cloudpickle.dumps(SuffixAutomaton(block))]})
+
+    return items.repartition(tasks).mapInArrow(build, "automaton binary")
+
+
+def _sieve(items: DataFrame, blocks: _Blocks, tasks: int, size: int) -> WindowSieve:
+    """The sieve of all items. Each task fills one with its share, and those are merged by page."""
+
+    def build(batches: _Batches) -> _Batches:
+        return WindowSieve(blocks(batches), size).pages()
+
+    shares = items.repartition(min(tasks, items.sparkSession.sparkContext.defaultParallelism))
+    pages = shares.mapInArrow(build, PAGE).groupBy("start").applyInArrow(merged_page, PAGE)
+    sieve = WindowSieve([], size)
+    for page in pages.collect():
+        sieve.add_page(*page)
+    return sieve
 
 
 def _text_key() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _leaking_texts(documents: DataFrame, items: list[Item]) -> DataFrame:
-    """The findings in the texts that have any, stored under a digest of the text."""
-    found = with_fields(documents.select("text"), _findings(items)).where("longest_match > 0")
-    return materialize(found.select(_text_key().alias("key"), "longest_match", "item_ids", "leaks"))
+def _bundled(batches: _Batches) -> _Batches:
+    for batch in batches:
+        for rows in slices_of(batch["text"], _BUNDLE_BYTES):
+            texts = as_records(key=batch["key"][rows], text=batch["text"][rows])
+            yield pa.record_batch({"bundle": as_lists(texts, np.array([0, len(texts)]))})
+
+
+def _scan_bundles(batches: _Batches) -> _Batches:
+    for batch in batches:
+        for bundle, pickled in zip(batch["bundle"], batch["automaton"]):
+            automaton, (keys, texts) = pickle.loads(pickled.as_buffer()), bundle.values.flatten()
+            for rows in slices_of(texts):
+                found = pa.RecordBatch.from_struct_array(_scan(texts[rows], automaton))
+                has_leak = pc.greater(found["longest_match"], 0)
+                yield found.append_column("key", keys[rows]).filter(has_leak)
+
+
+def _leaking_texts(documents: DataFrame, automata: DataFrame) -> DataFrame:
+    """The findings of each automaton in the texts that have any, stored under a digest of the text.
+
+    All blocks run in one job, with a task for each pair of a partition of texts and one of blocks.
+    """
+    texts = documents.select(_text_key().alias("key"), whole_text().alias("text"))
+    bundles = texts.mapInArrow(_bundled, "bundle array<struct<key: binary, text: string>>")
+    pairs = bundles.crossJoin(checkpoint(automata).hint("shuffle_replicate_nl"))
+    return materialize(pairs.mapInArrow(_scan_bundles, f"{_FINDINGS}, key binary").drop("n_words"))
 
 
 def _joined_up(leaks: Column) -> Column:
@@ -134,7 +188,7 @@ def _joined_up(leaks: Column) -> Column:
     return spans.let(F.sort_array(leaks), lambda starts: spans.let(by_end, partial(paired, starts)))
 
 
-def _with_stored(scanned: DataFrame, per_block: list[DataFrame]) -> DataFrame:
+def _with_stored(scanned: DataFrame, per_block: DataFrame) -> DataFrame:
     """Give the texts of ``scanned`` the findings that ``_leaking_texts`` stored for each block."""
     key, more = spare_name(), spare_name()
     merged = {
@@ -143,7 +197,7 @@ def _with_stored(scanned: DataFrame, per_block: list[DataFrame]) -> DataFrame:
         "leaks": spans.let(F.flatten(F.collect_set("leaks")), _joined_up),
     }
     record = F.struct(*(value.alias(name) for name, value in merged.items()))
-    stored = reduce(DataFrame.union, per_block).groupBy("key").agg(record).toDF(key, more)
+    stored = per_block.groupBy("key").agg(record).toDF(key, more)
     joined = lookup_join(scanned.withColumn(key, _text_key()), stored, [key], spread_by=["doc_id"])
     found = {name: F.coalesce(F.col(more)[name], name) for name in merged}
     return joined.withColumns(found).drop(key, more)
@@ -155,16 +209,14 @@ def _sift(texts: pa.Array, sieve: WindowSieve) -> pa.BooleanArray:
 
 def _word_count(benchmark: DataFrame) -> int:
     words = F.regexp_count(F.lower(whole_text()), F.lit(_WORD.pattern))
-    return benchmark.agg(F.sum(words)).first()[0]
+    return benchmark.agg(F.sum(words)).first()[0] or 0
 
 
-def _scan_in_blocks(
-    documents: DataFrame, blocks: Iterable[list[Item]], sieve: WindowSieve
-) -> DataFrame:
+def _scan_in_blocks(documents: DataFrame, automata: DataFrame, sieve: WindowSieve) -> DataFrame:
     """Store the rows that the sieve suspects, and let each block read only those."""
     is_suspect = sliced_udf(partial(_sift, sieve=sieve), "boolean")(whole_text())
-    suspects, nothing_found = materialize(documents.where(is_suspect)), _findings([])
-    per_block = [_leaking_texts(suspects, items) for items in blocks]
+    suspects = materialize(documents.where(is_suspect))
+    per_block, nothing_found = _leaking_texts(suspects, automata), _findings(SuffixAutomaton([]))
     cleared = with_fields(documents.where(~is_suspect), nothing_found)
     return cleared.union(_with_stored(with_fields(suspects, nothing_found), per_block))
 
@@ -201,13 +253,20 @@ def decontaminate(
     """
     if not (0 < min_words <= block_words and 0 < min_coverage <= 1):
         raise ValueError("Need 0 < min_words <= block_words and 0 < min_coverage <= 1.")
-    blocks = partial(_item_blocks, benchmark, min_words, min_coverage, block_words)
-    items, *others = islice(blocks(), 2)
-    if others:
-        size = min(BYTES_PER_WINDOW * _word_count(benchmark), max_sieve_bytes)
-        scanned = _scan_in_blocks(documents, blocks(), WindowSieve(blocks(), size))
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
+    blocks = partial(
+        _item_blocks, min_words=min_words, min_coverage=min_coverage, block_words=block_words
+    )
+    words = _word_count(items)
+    if words > block_words:
+        tasks = math.ceil(words / (_BLOCK_FILL * block_words))
+        sieve = _sieve(items, blocks, tasks, min(BYTES_PER_WINDOW * words, max_sieve_bytes))
+        scanned = _scan_in_blocks(documents, _automata(items, blocks, tasks), sieve)
+    elif words:
+        (only,) = _automata(items, blocks, tasks=1).collect()
+        scanned = with_fields(documents, _findings(pickle.loads(only.automaton)))
     else:
-        scanned = with_fields(documents, _findings(items))
+        scanned = with_fields(documents, _findings(SuffixAutomaton([])))
     leaks = F.col("leaks")
     return scanned.withColumns(
         {

@@ -7,6 +7,7 @@ of many automata.
 from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh64_intdigest
 
 from quarterbook.llm.arrays import bounds_of, rows_of
@@ -16,6 +17,10 @@ from quarterbook.llm.words import Words
 # With this much room, about one run of words in three million is taken for a window by mistake.
 BYTES_PER_WINDOW, PROBES = 4, 16
 
+# A sieve travels as rows, each with a stretch of its bytes and the lengths of its windows.
+PAGE = "start long, bits binary, lengths array<long>"
+_PAGE_BYTES = 1 << 16
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,6 +46,18 @@ def _runs(
             yield length, starts, hashes
 
 
+def _page(start: int, bits: np.ndarray, lengths: Collection[int]) -> pa.RecordBatch:
+    listed = pa.array([sorted(lengths)], pa.list_(pa.int64()))
+    return pa.record_batch({"start": [start], "bits": [bits.tobytes()], "lengths": listed})
+
+
+def merged_page(pages: pa.Table) -> pa.Table:
+    """The union of ``pages``, which start at the same place in sieves of the same size."""
+    bits = np.bitwise_or.reduce([np.frombuffer(one, np.uint8) for one in pages["bits"].to_pylist()])
+    lengths = set().union(*pages["lengths"].to_pylist())
+    return pa.Table.from_batches([_page(pages["start"][0].as_py(), bits, lengths)])
+
+
 class WindowSieve:
     """The windows of all ``blocks`` in ``size`` bytes. Too few only make more texts suspect."""
 
@@ -65,6 +82,15 @@ class WindowSieve:
                 np.bitwise_or.at(self._bits, *self._slots(probes))
         self._lengths |= lengths
 
+    def pages(self) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(self._bits), _PAGE_BYTES):
+            yield _page(start, self._bits[start : start + _PAGE_BYTES], self._lengths)
+
+    def add_page(self, start: int, bits: bytes, lengths: Iterable[int]) -> None:
+        """Add the windows in a page of another sieve of the same size."""
+        self._bits[start : start + len(bits)] |= np.frombuffer(bits, np.uint8)
+        self._lengths.update(lengths)
+
     def suspects(self, words: Words) -> np.ndarray:
         """Per text, whether it may have a window. The texts beside it make no difference."""
         numbers, distinct = words.numbered()

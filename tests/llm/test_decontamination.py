@@ -91,6 +91,29 @@ def test_many_blocks_take_two_scans_of_the_corpus(spark):
     assert len(found) == len(rows) and reads.value == 2 * len(rows)
 
 
+@pytest.mark.parametrize("block_words", [500_000, 8000])
+def test_the_items_stay_in_the_tasks(spark, monkeypatch, block_words):
+    rows = [(at, prose(at, 500)) for at in range(60)]
+    texts, items = documents(spark, rows), benchmark(spark, rows[:40])
+    monkeypatch.setattr(type(items), "toLocalIterator", None)
+    found = decontaminate(texts, items, block_words=block_words).where("contaminated")
+    assert_rows(found.select("item_ids", "n_hit"), [([str(at)], 500) for at in range(40)])
+
+
+def test_more_blocks_take_no_more_jobs(spark):
+    context, rows = spark.sparkContext, [(at, prose(at, 30)) for at in range(8)]
+
+    def job_count(blocks: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", f"{blocks} blocks")
+        try:
+            decontaminate(documents(spark, rows), benchmark(spark, rows[:blocks]), block_words=30)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{blocks} blocks"))
+
+    assert job_count(8) == job_count(2)
+
+
 def test_only_the_leak_is_cut(spark):
     item = "one two three four five six seven eight nine ten eleven"
     texts = [
