@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.core.grouping import aggregate_many_keys
 from quarterbook.core.joins import lookup_join
 from quarterbook.functions.money import total_of
 from quarterbook.functions.periods import written_date
@@ -77,11 +78,12 @@ def repeated_lines(ledger: DataFrame) -> DataFrame:
     """Each line that one file holds more than once, and the expenses that its copies add."""
     file = ["archive_name", "arquivo_origem"]
     copies = F.col("copy_count")
-    repeated = (
-        ledger.groupBy(*file, *CELL_COLUMNS)
-        .agg(F.min("line_id").alias("line_id"), (F.count("*") - 1).alias("copy_count"))
-        .where(copies > 0)
-    )
+    repeated = aggregate_many_keys(
+        ledger,
+        [*file, *CELL_COLUMNS],
+        F.min("line_id").alias("line_id"),
+        (F.count("*") - 1).alias("copy_count"),
+    ).where(copies > 0)
     excess = F.coalesce(F.when(is_expense(), F.col("amount") * copies), F.lit(0)).cast(TOTAL)
     return parse_amounts(repeated).select(
         "line_id", *file, "reg_ans", "cd_conta_contabil", copies, excess.alias("excess_total")
