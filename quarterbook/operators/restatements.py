@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.core.columns import where_computed
 from quarterbook.core.joins import lookup_join
+from quarterbook.core.sizing import holding_tasks
 from quarterbook.functions.money import brazilian_decimal, total_of
 from quarterbook.operators.ledger import (
     is_expense,
@@ -85,7 +86,8 @@ def with_standing(ledger: DataFrame, filings: DataFrame) -> DataFrame:
     )
     stray = F.when(is_placed(), 0).otherwise(F.col("line_id"))
     lines = source_periods(ledger).withColumn("stray", stray)
-    matched = lookup_join(lines, winners, key, spread_by=["line_id"], counts=counts)
+    tasks = holding_tasks(ledger)
+    matched = lookup_join(lines, winners, key, spread_by=["line_id"], counts=counts, tasks=tasks)
     return matched.select(*ledger.columns, standing.alias("standing"))
 
 

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from quarterbook.core import sizing, storage
 from quarterbook.core.ordering import number_rows
@@ -102,3 +103,16 @@ def test_a_table_is_replaced_whole_in_a_session_that_overwrites_by_partition(spa
             rows = spark.range(1).selectExpr("id", f"'{part}' as part")
             stored = write_table(rows, str(tmp_path), partition_by=["part"])
     assert_rows(stored.rows, [(0, "new")])
+
+
+def test_a_few_directories_are_written_at_once_and_not_by_sorting(spark, tmp_path, monkeypatch):
+    setting, write, limits = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        limits.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows, before = spark.range(30).selectExpr("id", "id % 3 as part"), spark.conf.getAll
+    assert_rows(write_table(rows, str(tmp_path), partition_by=["part"]).rows, rows)
+    assert limits[0] > 3 and spark.conf.getAll == before
