@@ -2,15 +2,21 @@
 
 A plain ``groupBy`` first gathers all keys of a file split in the task that scans it. Where few rows
 share a key, that saves nothing and takes many times the split's size in memory. Here the rows are
-shuffled first, to as many tasks as their size asks for.
+shuffled first, to as many tasks as their size asks for. A table that could be broadcast would not
+overload a task even whole, and is spared that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from quarterbook.core.joins import split_heavy
-from quarterbook.core.sizing import holding_tasks
+from quarterbook.core.sizing import fits_broadcast, holding_tasks
+
+
+def in_small_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare ``rows`` for a ``groupBy`` by ``keys`` in one pass, without weighing the keys."""
+    return rows if fits_broadcast(rows) else rows.repartition(holding_tasks(rows), *keys)
 
 
 def _deal(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -18,6 +24,8 @@ def _deal(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame |
 
     One task's worth of rows tells them apart. That sample decides a row's way and not the result.
     """
+    if fits_broadcast(rows):
+        return rows, None
     tasks = holding_tasks(rows)
     ordinary, heavy = split_heavy(rows, keys, tasks, rows.sample(1 / tasks, seed=0))
     return ordinary.repartition(tasks, *keys), heavy
@@ -28,3 +36,23 @@ def aggregate_many_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Colum
     dealt, heavy = _deal(rows, keys)
     found = dealt.groupBy(*keys).agg(*aggregates)
     return found if heavy is None else found.union(heavy.groupBy(*keys).agg(*aggregates))
+
+
+def aggregate_expanded(
+    rows: DataFrame,
+    group: Sequence[str],
+    expand: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    *aggregates: Column,
+) -> DataFrame:
+    """Aggregate by ``group`` and ``keys`` the several rows that ``expand`` makes of each row.
+
+    A group that fits a task is shuffled whole and expanded there. A larger one is expanded first,
+    so that its ``keys`` spread it over all tasks.
+    """
+    whole_key = [*group, *keys]
+    dealt, heavy = _deal(rows, group)
+    found = expand(dealt).groupBy(*whole_key).agg(*aggregates)
+    if heavy is None:
+        return found
+    return found.union(aggregate_many_keys(expand(heavy), whole_key, *aggregates))

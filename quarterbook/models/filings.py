@@ -119,7 +119,9 @@ def score_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     An aspect scores 0 up to the median gap and 1 at the gap that a tenth of filings exceed.
     ``score`` is the length of the vector of the three.
     """
-    filings = materialize(_with_category(materialize(_profiles(ledger)), registry))
+    # Profiles are far fewer than accounts, and would otherwise be stored as many tiny files.
+    profiles = materialize(_profiles(ledger).repartition(*FILING))
+    filings = materialize(_with_category(profiles, registry))
     gaps = checkpoint(_with_gaps(_with_baseline(filings, materialize(_baselines(filings)))))
     norms = gaps.groupBy("compared_with").agg(
         *(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.core.columns import where_computed
+from quarterbook.core.grouping import aggregate_expanded, in_small_tasks
 from quarterbook.core.joins import lookup_join, split_heavy
 from quarterbook.core.storage import materialize
 from quarterbook.functions.money import ratio, total_of
@@ -40,11 +41,14 @@ def _balances(ledger: DataFrame, filing: Sequence[str] = FILING) -> DataFrame:
     """The lines and sums of each plain numeric ``code`` in each ``filing``.
 
     They are stored, since all that follows takes several passes and the ledger should take one.
+    A filing has few lines per code, so lines are dealt to small tasks before they are summed.
     """
     code, amount = F.col("cd_conta_contabil"), F.col("amount")
+    lines = parse_amounts(ledger.where(F.col("reg_ans").isNotNull() & is_all_digits(code)))
+    key = [*filing, "code"]
     return materialize(
-        parse_amounts(ledger.where(F.col("reg_ans").isNotNull() & is_all_digits(code)))
-        .groupBy(*filing, code.alias("code"))
+        in_small_tasks(lines.withColumn("code", code), key)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("line_count"),
             total_of(amount).alias("balance"),
@@ -124,13 +128,17 @@ def _with_leaves(balances: DataFrame, filing: Sequence[str] = FILING) -> DataFra
     size, is_own = F.col("size"), F.col("size") == F.length("code")
     sizes = F.array_union(F.lit(_parent_lengths(balances)), F.array(F.length("code")))
     own = (F.max(F.when(is_own, F.col(name))).alias(name) for name in _SUMS)
-    return (
-        balances.withColumn("size", F.explode(sizes))
-        .where(size <= F.length("code"))
-        .groupBy(*filing, F.left("code", size).alias("account"))
-        .agg(*own, F.bool_and(is_own).alias("is_leaf"))
-        .where(F.col("line_count") > 0)
-    )
+    is_leaf = F.bool_and(is_own).alias("is_leaf")
+
+    def marks(codes: DataFrame) -> DataFrame:
+        return (
+            codes.withColumn("size", F.explode(sizes))
+            .where(size <= F.length("code"))
+            .withColumn("account", F.left("code", size))
+        )
+
+    accounts = aggregate_expanded(balances, filing, marks, ["account"], *own, is_leaf)
+    return accounts.where(F.col("line_count") > 0)
 
 
 def expense_accounts(ledger: DataFrame) -> DataFrame:

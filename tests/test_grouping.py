@@ -8,7 +8,7 @@ from tests.support import assert_rows, largest_task_share
 
 
 @pytest.fixture(autouse=True)
-def small_tasks(monkeypatch):
+def small_tasks(monkeypatch, without_broadcasts):
     """A task for each thousand rows of a range."""
     monkeypatch.setattr(sizing, "HELD_BYTES_PER_TASK", 8000)
 
@@ -23,3 +23,12 @@ def test_heavy_and_null_keys_are_aggregated_exactly(skewed):
     aggregates = F.count("*"), F.min("id")
     found = grouping.aggregate_many_keys(skewed, ["key"], *aggregates)
     assert_rows(found, skewed.groupBy("key").agg(*aggregates))
+
+
+def test_a_large_group_is_expanded_over_many_tasks(skewed):
+    def parts(rows):
+        return rows.withColumn("part", F.explode(F.array("id", F.lit(-1), F.lit(None))))
+
+    found = grouping.aggregate_expanded(skewed, ["key"], parts, ["part"], F.count("*"))
+    assert_rows(found, parts(skewed).groupBy("key", "part").count())
+    assert largest_task_share(found) < 0.1
