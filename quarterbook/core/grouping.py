@@ -6,13 +6,25 @@ shuffled first, to as many tasks as their size asks for. A table that could be b
 overload a task even whole, and is spared that.
 """
 
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quarterbook.core.joins import split_heavy
+from quarterbook.core.joins import split_heavy, spread_ways
 from quarterbook.core.sizing import fits_broadcast, holding_tasks
 
+# A scanning task counts this many bytes of cells at a time, however large its file split is.
+PIECE_BYTES = 16 << 20
+
+# A group's column gets this many buckets per half a task of rows, so that tasks fill evenly.
+BUCKETS_PER_SHARE = 4
+
+_BUNDLES = "key string, bucket int, cell array<string>, count array<long>, position int"
+
 
 def in_small_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare ``rows`` for a ``groupBy`` by ``keys`` in one pass, without weighing the keys."""
@@ -56,3 +68,77 @@ def aggregate_expanded(
     if heavy is None:
         return found
     return found.union(aggregate_many_keys(expand(heavy), whole_key, *aggregates))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= PIECE_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _hashes(cells: pa.DictionaryArray) -> np.ndarray:
+    """A hash of each cell that follows from its text alone, so that all tasks agree on it."""
+    texts = cells.dictionary.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, texts), np.int64)[cells.indices.to_numpy()]
+
+
+def _bundle(keys: pa.DictionaryArray, ways: np.ndarray, cells: pa.Array) -> dict[str, pa.Array]:
+    """A row for each key and each of its ``ways`` buckets, with the distinct cells and counts."""
+    cells = cells.dictionary_encode(null_encoding="encode")
+    shape = len(keys.dictionary), ways.max(), len(cells.dictionary)
+    places = keys.indices, _hashes(cells) % ways, cells.indices
+    codes, counts = np.unique(np.ravel_multi_index(places, shape), return_counts=True)
+    routes, cell_codes = np.divmod(codes, len(cells.dictionary))
+    starts = np.flatnonzero(np.diff(routes, prepend=-1))
+    key_codes, buckets = np.divmod(routes[starts], ways.max())
+    offsets = pa.array(np.append(starts, len(codes)), pa.int32())
+    return {
+        "key": keys.dictionary.take(key_codes),
+        "bucket": pa.array(buckets, pa.int32()),
+        "cell": pa.ListArray.from_arrays(offsets, cells.dictionary.take(cell_codes)),
+        "count": pa.ListArray.from_arrays(offsets, counts),
+    }
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bundle, piece by piece, rows that hold a key, its number of buckets and then their cells."""
+    for piece in _pieces(batches):
+        keys, ways, *columns = piece.columns
+        keys = keys.dictionary_encode(null_encoding="encode")
+        for position, cells in enumerate(columns):
+            bundles = _bundle(keys, ways.to_numpy(), cells)
+            positions = np.full(len(bundles["key"]), position, np.int32)
+            yield pa.record_batch(bundles | {"position": positions})
+
+
+def count_cells(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
+    """Per value of the text ``by``, the ``count`` of each ``cell`` in each of the text ``columns``.
+
+    A column is named by its ``position``. Cells are counted piece by piece as they are read, so a
+    frequent one is shuffled once a piece. Their hash deals them to buckets far smaller than a task,
+    and those of a bucket share a row of the shuffle. A sample of ``by`` says how many buckets a
+    group needs. It decides a cell's way and not the result.
+    """
+    cells = [F.col(name).cast("string").alias(f"cell_{at}") for at, name in enumerate(columns)]
+    if fits_broadcast(rows):
+        numbered = rows.select(by, F.posexplode(F.array(*cells)).alias("position", "cell"))
+        return numbered.groupBy(by, "position", "cell").count()
+    tasks = holding_tasks(rows)
+    shares = spread_ways(rows.select(by).sample(1 / tasks, seed=0), [by], None, tasks)
+    ways = F.lit(1 if shares is None else shares) * BUCKETS_PER_SHARE
+    route = ["key", "position", "bucket"]
+    return (
+        rows.select(by, ways.alias("ways"), *cells)
+        .mapInArrow(_bundles, _BUNDLES)
+        .repartition(tasks, *route)
+        .select(*route, F.inline(F.arrays_zip("cell", "count")))
+        .groupBy(*route, "cell")
+        .agg(F.sum("count").alias("count"))
+        .select(F.col("key").alias(by), "position", "cell", "count")
+    )

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.core.grouping import aggregate_expanded, aggregate_many_keys
+from quarterbook.core.grouping import aggregate_many_keys, count_cells
 from quarterbook.core.joins import lookup_join
 from quarterbook.functions.money import total_of
 from quarterbook.functions.periods import written_date
@@ -58,14 +58,8 @@ def ledger_profile(ledger: DataFrame, columns: Sequence[str] = CELL_COLUMNS) ->
     """
     cell, count = F.col("cell"), F.col("count")
     is_padded = F.btrim(cell, F.lit(" \t")) != cell
-
-    def cells(lines: DataFrame) -> DataFrame:
-        numbered = F.posexplode(F.array(*columns)).alias("position", "cell")
-        return lines.select("archive_name", numbered)
-
-    occurrences = F.count("*").alias("count")
     return (
-        aggregate_expanded(ledger, ["archive_name"], cells, ["position", "cell"], occurrences)
+        count_cells(ledger, "archive_name", columns)
         .groupBy("archive_name", F.get(F.lit(list(columns)), "position").alias("column_name"))
         .agg(
             F.sum(count).alias("line_count"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.core import grouping, sizing
-from tests.support import assert_rows, largest_task_share
+from tests.support import assert_rows, largest_task_share, settings
 
 
 @pytest.fixture(autouse=True)
@@ -32,3 +32,27 @@ def test_a_large_group_is_expanded_over_many_tasks(skewed):
     found = grouping.aggregate_expanded(skewed, ["key"], parts, ["part"], F.count("*"))
     assert_rows(found, parts(skewed).groupBy("key", "part").count())
     assert largest_task_share(found) < 0.1
+
+
+def test_cells_are_counted_exactly_across_pieces(spark, skewed, monkeypatch):
+    monkeypatch.setattr(grouping, "PIECE_BYTES", 50_000)
+    # Made up for the test: texts that differ only in case, padding or Unicode form.
+    texts = F.lit([None, "", " ", "a", "A", "a\t", "a\0", "\u00e9", "e\u0301", "\U0001f600", "a"])
+    rows = skewed.select(
+        "key",
+        F.col("id").cast("string").alias("unique"),
+        F.get(texts, F.col("id") % 11).alias("alike"),
+        F.lit(None).cast("string").alias("missing"),
+    )
+    expected = rows.selectExpr("key", "posexplode(array(unique, alike, missing))")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
+        found = grouping.count_cells(rows, "key", ["unique", "alike", "missing"])
+        assert_rows(found, expected.groupBy("key", "pos", "col").count())
+
+
+@pytest.mark.parametrize("size", [4000, 40_000])
+@pytest.mark.parametrize("group_size", [400, 40_000])
+def test_a_task_holds_no_more_cells_of_larger_tables_or_groups(spark, size, group_size):
+    key = f"string(id div {group_size}) as key"
+    rows = spark.range(size).selectExpr(key, "string(id) as a", "hex(id) as b")
+    assert largest_task_share(grouping.count_cells(rows, "key", ["a", "b"])) * size < 2000
